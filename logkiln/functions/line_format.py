@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logkiln.functions.text import ascii_lower, ascii_part, null_if_empty
+
 # The fields of the combined log format. Each is the group of its pattern's first match, so a
 # damaged line still gives up the fields that it has.
 FIELD_PATTERNS = {
@@ -25,8 +27,8 @@ FILE_PREFIX = "access.log-"
 DATED_FILE = r"access\.log-[0-9]{8}(?:\.gz)?"
 
 _MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
-_TIME_LAYOUT = "dd/MMM/yyyy:HH:mm:ss +ZZzz"
-_TIME_SHAPE = r"^\d\d/[A-Za-z]{3}/\d{4}:\d\d:\d\d:[0-5]\d [+-](?:[01]\d|2[0-3])[0-5]\d\z"
+_TIME_LAYOUT = "dd/MMM/yyyy:HH:mm:ss +hhmm"
+_TIME_SHAPE = r"^\d\d/[A-Za-z]{3}/\d{4}:\d\d:\d\d:\d\d [+-](?:[01]\d|2[0-3])[0-5]\d\z"
 _LONE_DIGIT = r"(?<![^:])(\d)(?=[/: ])"
 _MAX_BYTES_PER_CHAR = 4
 _LONG_LINE_BYTES = 1_000
@@ -34,8 +36,8 @@ _LONG_LINE_BYTES = 1_000
 
 def file_date(file_name: Column) -> Column:
     """The date in a rotated file's name; null for other names and for impossible dates."""
-    start = len(FILE_PREFIX) + 1
-    parts = [file_name.substr(start + skip, width) for skip, width in ((0, 4), (4, 2), (6, 2))]
+    spans = ((0, 4), (4, 2), (6, 2))
+    parts = [ascii_part(file_name, len(FILE_PREFIX) + at, width) for at, width in spans]
     return F.when(file_name.rlike(rf"^{DATED_FILE}\z"), F.concat_ws("-", *parts).try_cast("date"))
 
 
@@ -73,40 +75,53 @@ def zero_padded(time: Column) -> Column:
 def utc_time(padded: Column) -> Column:
     """The UTC moment of a zero-padded logged time; null unless it is a real time.
 
-    Reading fixed positions is several times faster than a format-driven parser, and doesn't
-    depend on the session's parser policy.
+    The text is rearranged into ISO order and cast. That is faster than a format-driven parser,
+    and doesn't depend on the session's parser policy or time zone.
     """
 
     def part(letters: str) -> Column:
-        return padded.substr(_TIME_LAYOUT.index(letters) + 1, len(letters))
-
-    def number(letters: str) -> Column:
-        return part(letters).cast("int")
-
-    month = F.find_in_set(F.lower(part("MMM")), F.lit(_MONTHS))
-    local = F.try_make_timestamp_ntz(
-        number("yyyy"), month, number("dd"), number("HH"), number("mm"), F.lit(0)
-    )
-    offset = (number("ZZ") * 3600 + number("zz") * 60) * F.when(part("+") == "-", -1).otherwise(1)
-    return F.when(
-        padded.rlike(_TIME_SHAPE), F.timestamp_add("SECOND", number("ss") - offset, local)
+        return ascii_part(padded, _TIME_LAYOUT.index(letters), len(letters))
+
+    month = F.find_in_set(ascii_lower(part("MMM")), F.lit(_MONTHS))
+    date = F.concat_ws("-", part("yyyy"), month.cast("string"), part("dd"))
+    local = F.concat_ws(" ", date, part("HH:mm:ss")).try_cast("timestamp_ntz")
+    offset = part("+hhmm").cast("int")
+    minutes_ahead = (offset / 100).cast("int") * 60 + offset % 100
+    utc = F.when(padded.endswith("0000"), local).otherwise(
+        F.timestamp_add("MINUTE", -minutes_ahead, local)
     )
+    return F.when(padded.rlike(_TIME_SHAPE), utc)
 
 
 def request_fields(line: Column) -> dict[str, Column]:
-    """The typed columns of a request, other than its time."""
+    """The typed columns of a request, other than its time.
+
+    Searching the whole line for each field is what makes parsing slow. These patterns all begin
+    at a quote, so each is first tried on the short piece after the quote where a usual line has
+    its field. Only where that doesn't settle the first match is the whole line searched.
+    """
+    pieces = F.split(line, '"')
+    request = F.get(pieces, 1)
+    # A request that begins with a space could itself look like a response.
+    response = F.when(~request.startswith(" "), F.get(pieces, 2))
+
+    def in_piece(piece: Column, name: str, then: str = "") -> Column:
+        pattern = "^" + FIELD_PATTERNS[name].removeprefix('"') + then
+        return null_if_empty(F.regexp_extract(piece, pattern, 1))
 
-    def optional(text: Column) -> Column:
-        return F.nullif(text, F.lit(""))
+    def number(name: str, kind: str) -> Column:
+        digits = F.coalesce(in_piece(response, name), null_if_empty(field(line, name)))
+        return digits.try_cast(kind)
 
-    # The agent lies between the line's last two quotes, so earlier ones needn't be tried.
-    last_quoted = F.substring_index(line, '"', -3)
+    ends_quoted = (F.size(pieces) > 2) & line.endswith('"')
+    agent = F.when(ends_quoted, F.element_at(pieces, -2)).otherwise(field(line, "user_agent"))
     return {
         "remote_ip": field(line, "remote_ip"),
-        "method": field(line, "method"),
-        "path": field(line, "path"),
-        "status": optional(field(line, "status")).try_cast("smallint"),
-        "bytes": optional(field(line, "bytes")).try_cast("bigint"),
-        "user_agent": optional(field(last_quoted, "user_agent")),
+        "method": F.coalesce(in_piece(request, "method"), field(line, "method")),
+        # A path that reaches the end of its piece would go on beyond the quote.
+        "path": F.coalesce(in_piece(request, "path", then=r"\s"), field(line, "path")),
+        "status": number("status", "smallint"),
+        "bytes": number("bytes", "bigint"),
+        "user_agent": null_if_empty(agent),
         "line_hash": F.md5(line),
     }

@@ -1,10 +1,10 @@
 """Expressions over the columns of a parsed or stored request."""
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logkiln.functions.text import ascii_lower, null_if_empty
+
 # Kept as SQL text so that catalog views and DataFrames share one definition.
 PATH_CLEAN = "substring_index(path, '?', 1) AS path_clean"
 STATUS_CLASS = "concat(CAST(status DIV 100 AS STRING), 'xx') AS status_class"
@@ -36,8 +36,7 @@ def route(page: Column) -> Column:
 def agent_product() -> Column:
     """The client software: the agent's first word, without version, in ASCII lower case."""
     word = F.regexp_extract("user_agent", r"^ *+(?!-(?:[/ ]|\z))([^/ ]+)", 1)
-    product = F.translate(F.nullif(word, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return product.alias("product")
+    return ascii_lower(null_if_empty(word)).alias("product")
 
 
 def is_success() -> Column:

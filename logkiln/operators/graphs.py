@@ -1,135 +1,189 @@
 """Graph algorithms as rounds of joins over an edge list with the columns ``src`` and ``dst``.
 
-Each runs until its answer is complete, and checkpoints its state between rounds, which keeps
-plans short and lets it carry on after the loss of an executor.
+Each runs until its answer is complete, and checkpoints its state as it goes, which keeps plans
+short and lets it carry on after the loss of an executor.
 """
 
 import math
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logkiln.runtime import checkpoint
+from logkiln.runtime import checkpoint, session_settings, shuffle_partitions, written_out
 
 _STEPS_PER_CHECKPOINT = 6
+_LINKS_PER_TASK = 50_000
 
 
-def _nodes(edges: DataFrame) -> DataFrame:
-    return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+class _Graph:
+    """A weighted graph, laid out for passing values along its edges many times.
 
+    Nodes get numbers, which are cheaper to shuffle than names. The edges out of a hub are cut
+    into ``parts`` of bounded size, so that no task has them all. Every node also links to itself,
+    with a null ``share``, which keeps it in the result of each step.
+    """
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    """``(node, score)`` for edges with a ``weight``, each score within ``tolerance`` of the truth.
+    def __init__(self, edges: DataFrame, links_per_task: int) -> None:
+        self._spark = edges.sparkSession
+        edges = checkpoint(edges)
+        self.nodes = checkpoint(
+            edges.select(F.col("src").alias("name"), "weight")
+            .union(edges.select("dst", F.lit(None)))
+            .groupBy("name")
+            .agg(F.sum("weight").alias("outflow"), F.count("weight").alias("degree"))
+            .withColumn("parts", (F.col("degree") / links_per_task).cast("int") + 1)
+            .withColumn("node", F.monotonically_increasing_id())
+        )
+        self.size, self.senders, links, self._has_hubs = self.nodes.agg(
+            F.count("*"), F.count("outflow"), F.sum(F.col("degree") + 1), F.max("parts") > 1
+        ).first()
+        # Without hubs, a step's result is already divided as the next step needs it.
+        self._keys = ["node", "part"] if self._has_hubs else ["node"]
+
+        # The layout is fixed here, so that the checkpointed links are never shuffled again.
+        # Adaptive execution would forget it, and would plan each short step anew.
+        tasks = min(2 + (links or 0) // links_per_task, shuffle_partitions(self._spark))
+        self._settings = {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": tasks,
+            # Lets all steps share one compiled class.
+            "spark.sql.codegen.useIdInClassName": "false",
+        }
+        numbered = checkpoint(self._numbered_links(edges))
+        with session_settings(self._spark, self._settings):
+            self._links = checkpoint(numbered.repartition(tasks, *self._keys))
+
+    def _numbered_links(self, edges: DataFrame) -> DataFrame:
+        targets = self.nodes.select("name", "node", "parts").toDF("dst", "target", "target_parts")
+        real = (
+            edges.join(self.nodes, F.col("src") == F.col("name"))
+            .join(targets, "dst")
+            .select(
+                "node",
+                F.pmod(F.hash("target"), "parts").alias("part"),
+                "target",
+                "target_parts",
+                (F.col("weight") / F.col("outflow")).alias("share"),
+            )
+        )
+        return real.union(self.nodes.select("node", F.lit(0), "node", "parts", F.lit(None)))
+
+    def propagate(self, state: DataFrame, steps: int, **updates: Column) -> DataFrame:
+        """Send each row of ``state`` along its node's links and aggregate what arrives, repeatedly.
+
+        ``state`` has the columns ``node`` and ``parts``, and whatever the ``updates`` refer to.
+        """
+        part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+        receiver = F.col("target").alias("node")
+        updates = {"parts": F.max("target_parts"), **updates}
+        aggregates = [update.alias(name) for name, update in updates.items()]
+        for _ in range(steps):
+            senders = state.select("*", part) if self._has_hubs else state
+            sent = self._links.join(senders.hint("shuffle_hash"), self._keys)
+            state = sent.groupBy(receiver).agg(*aggregates)
+        with session_settings(self._spark, self._settings):
+            return checkpoint(state)
+
+
+def _own(column: str) -> Column:
+    """A node's own value before a step, which reaches it through its link to itself."""
+    return F.max(F.when(F.col("share").isNull(), F.col(column)))
+
+
+def page_rank(
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-3,
+    links_per_task: int = _LINKS_PER_TASK,
+) -> DataFrame:
+    """``(name, score)`` for edges with a ``weight``; no score is off by more than ``tolerance``.
 
     Nodes without outgoing edges pass their score on to all nodes evenly. That only rescales the
-    solution of ``x = base + damping * P x``, so this simpler system is iterated, with ``base``
-    retuned at each checkpoint to keep the total steady, and the result is normalised.
+    solution of ``x = 1 + damping * P x``, so this simpler system is solved and then normalised.
     """
-    edges = checkpoint(edges)
-    outflow = checkpoint(
-        edges.select(F.col("src").alias("node"), "weight")
-        .union(edges.select("dst", F.lit(0)))
-        .groupBy("node")
-        .agg(F.sum("weight").alias("outflow"))
+    graph = _Graph(edges, links_per_task)
+    score = F.col("score")
+    state = graph.nodes.select(
+        "node", "parts", F.lit(1.0).alias("score"), (F.col("degree") > 0).alias("sends")
     )
-    count, passing_on = outflow.agg(F.count("*"), F.count_if(F.col("outflow") > 0)).first()
-    scores = outflow.select("node", F.lit(1.0).alias("score"))
-    if count == 0:
-        return scores
-
-    # Every node also links to itself with no share. That keeps it in each step's result, and
-    # carries its previous score along without a second join.
-    shares = edges.join(outflow, F.col("src") == F.col("node")).select(
-        "node", "dst", (damping * F.col("weight") / F.col("outflow")).alias("share")
-    )
-    loops = outflow.select(
-        "node", F.col("node").alias("dst"), (F.col("outflow") > 0).alias("has_edges")
-    )
-    links = checkpoint(shares.unionByName(loops, allowMissingColumns=True))
-
-    def step(current: DataFrame, base: float) -> DataFrame:
-        inflow = F.coalesce(F.sum(F.col("share") * F.col("score")), F.lit(0.0))
-        return (
-            links.join(current.select("node", "score").hint("shuffle_hash"), "node")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(
-                (base + inflow).alias("score"),
-                F.max(F.when(F.col("share").isNull(), F.col("score"))).alias("previous"),
-                F.max("has_edges").alias("has_edges"),
-            )
-        )
 
-    # A relative change per step bounds the relative error once it is multiplied by the mean length
-    # of the walks that make up a score, which is at most this. Normalising can double the error.
-    longest_mean_walk = math.log(count / (1 - damping)) / -math.log(damping) + 1 / (1 - damping)
-    total, change = float(count), math.inf
-    while 2 * longest_mean_walk * change > tolerance:
-        base = (total - damping * passing_on) / count
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = step(scores, base)
-        scores = checkpoint(scores)
-        total, passing_on, change = scores.agg(
-            F.sum("score"),
-            F.sum(F.when(F.col("has_edges"), F.col("score"))),
-            F.max(F.abs(F.col("previous") / F.col("score") - 1)),
+    # If a step moves no score by more than e * (1 + score / walk), none is off by more than the
+    # share e. Here walk is an upper bound on the mean length of the walks that make up a score.
+    walk = math.log1p(graph.size / (1 - damping)) / -math.log(damping) + 1 / (1 - damping)
+    error_bound = F.max(F.abs(score - F.col("previous")) / (1 + score / walk))
+
+    total, passed_on, error = graph.size, graph.senders, math.inf
+    # Normalising can double the error.
+    while graph.size and 2 * error > tolerance:
+        # The solution's total is known from what is passed on, and jumping there saves many steps.
+        rescaled = state.withColumn("score", score * (graph.size / (total - damping * passed_on)))
+        state = graph.propagate(
+            rescaled,
+            _STEPS_PER_CHECKPOINT,
+            score=1 + damping * F.zeroifnull(F.sum(F.col("share") * score)),
+            previous=_own("score"),
+            sends=_own("sends"),
+        )
+        total, passed_on, error = state.agg(
+            F.sum(score), F.sum(F.when(F.col("sends"), score)), error_bound
         ).first()
-    return scores.select("node", (F.col("score") / total).alias("score"))
+    return state.join(graph.nodes, "node").select(
+        "name", F.try_divide(score, F.lit(total)).alias("score")
+    )
 
 
-def shortest_routes(edges: DataFrame, start: str) -> DataFrame:
-    """``(node, depth, via)``: the fewest edges from ``start``, and the least node just before.
+def shortest_routes(
+    edges: DataFrame, start: str, links_per_task: int = _LINKS_PER_TASK
+) -> DataFrame:
+    """``(name, depth, via)``: the fewest edges from ``start``, and the least node just before.
 
-    Both are null for nodes that can't be reached. Each round follows the edges out of the newest
-    level and discards those that lead into it, so the search shrinks as it goes.
+    Both are null for nodes that can't be reached.
     """
-    edges = checkpoint(edges.select("src", "dst"))
-    nodes = _nodes(edges)
-    level = nodes.where(F.col("node") == start).select(
-        "node", F.lit(0).alias("depth"), F.lit(None).cast("string").alias("via")
-    )
-    levels = [level]
-    open_edges = edges.where(F.col("dst") != start)
-    while True:
-        level = checkpoint(
-            open_edges.join(level.select(F.col("node").alias("src")), "src", "left_semi")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.lit(len(levels)).alias("depth"), F.min("src").alias("via"))
-        )
-        if level.isEmpty():
-            return nodes.join(reduce(DataFrame.union, levels), "node", "left")
-        levels.append(level)
-        open_edges = checkpoint(
-            open_edges.join(level.select(F.col("node").alias("dst")), "dst", "left_anti")
-        )
+    graph = _Graph(edges.withColumn("weight", F.lit(1)), links_per_task)
+    is_edge = F.col("share").isNotNull()
+    depth = F.min(F.col("depth") + is_edge.cast("int"))
+
+    origin = graph.nodes.where(F.col("name") == start)
+    state, steps = origin.select("node", "parts", F.lit(0).alias("depth")), 0
+    while state.agg(F.max("depth")).first()[0] == steps:
+        state = graph.propagate(state, _STEPS_PER_CHECKPOINT, depth=depth)
+        steps += _STEPS_PER_CHECKPOINT
+
+    names = graph.nodes.select("node", "name")
+    nearest = F.min(F.when(is_edge, F.struct("depth", "name")))
+    via = F.when(depth > 0, nearest["name"])
+    routes = graph.propagate(state.join(names, "node"), 1, depth=depth, via=via)
+    return names.join(routes, "node", "left").select("name", "depth", "via")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)``, naming each component by its least node. Direction is ignored.
+    """``(name, component)``, naming each component by its least node. Direction is ignored.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). Edges never multiply, and even a long chain takes few rounds.
+    Both sides of each join are stored first, which lets Spark split up the edges of a hub.
     """
     high, low, least = F.col("high"), F.col("low"), F.col("least")
-    links = checkpoint(
+    links = written_out(
         edges.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
         .where(high != low)
         .distinct()
     )
     while True:
-        neighbourhoods = checkpoint(
-            links.select(high.alias("node"), low.alias("other"))
+        around = checkpoint(
+            links.select(high.alias("name"), low.alias("other"))
             .union(links.select(low, low))
-            .groupBy("node")
+            .groupBy("name")
             .agg(F.min("other").alias("least"), F.max("other").alias("greatest"))
         )
-        # Done once every node either has a single lesser neighbour or only greater ones.
-        if neighbourhoods.where(least != F.col("greatest")).isEmpty():
-            return neighbourhoods.select("node", least.alias("component"))
-
-        large_star = links.join(neighbourhoods, low == F.col("node")).select(high, least.alias("low"))
-        minima = large_star.groupBy(high).agg(F.min(low).alias("least"))
-        links = checkpoint(
+        # Done once every node either has a single, lesser neighbour or only greater ones.
+        if around.where(least != F.col("greatest")).isEmpty():
+            return around.select("name", least.alias("component"))
+
+        large_star = links.join(around, low == F.col("name")).select(high, least.alias("low"))
+        large_star = checkpoint(large_star)
+        minima = checkpoint(large_star.groupBy(high).agg(F.min(low).alias("least")))
+        links = written_out(
             large_star.join(minima, "high")
             .select(F.when(low == least, high).otherwise(low).alias("high"), least.alias("low"))
             .distinct()

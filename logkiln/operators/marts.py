@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logkiln.functions.clock import HOUR, event_date, slot, slot_start
 from logkiln.functions.requests import is_client_error, is_error, is_server_error, path_clean
+from logkiln.functions.text import without_case_and_accents
 from logkiln.operators.parsing import parse
 from logkiln.schemas import ERROR_COLUMNS, ERROR_GROUP, HOURLY_COLUMNS, KEY
 
@@ -69,16 +70,11 @@ def daily_errors(requests: DataFrame) -> DataFrame:
 
 
 def daily_errors_folded(requests: DataFrame) -> DataFrame:
-    """``daily_errors`` with paths that differ only in case or accents taken together.
-
-    The collation alone would also equate kinds of white space and skip control characters, so
-    everything but the letters is compared exactly as well.
-    """
-    letters = F.collate(F.col("path_clean"), "UNICODE_CI_AI").alias("letters")
-    outline = F.regexp_replace("path_clean", r"\p{L}\p{M}*+", "a").alias("outline")
+    """``daily_errors`` with paths that differ only in case or accents taken together."""
     return (
         error_requests(requests)
-        .groupBy("log_date", "status", outline, letters)
+        .withColumn("folded", without_case_and_accents(F.col("path_clean")))
+        .groupBy("log_date", "folded", "status")
         .agg(
             F.min("path_clean").alias("path_clean"),
             F.count("*").alias("error_count"),

@@ -2,12 +2,14 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from logkiln.functions.line_format import file_date, is_counted
+from logkiln.functions.clock import event_date
+from logkiln.functions.line_format import is_counted
 from logkiln.functions.requests import broken_limit, fits
-from logkiln.operators.parsing import timed_lines, with_request_fields
+from logkiln.operators.parsing import dated_lines, timed_lines, with_request_fields
+from logkiln.schemas import KEY, PARSED_COLUMNS
 from logkiln.settings import MAX_LOSS_PCT
 
 
@@ -51,34 +53,32 @@ def loss_message(verdict: Row, max_loss_pct: float) -> str:
 def file_inventory(lines: DataFrame) -> DataFrame:
     """Lines and bytes per rotated file."""
     counted = is_counted(F.col("line"))
-    return (
-        lines.groupBy("file_name")
-        .agg(
-            file_date(F.col("file_name")).alias("log_date"),
-            F.count("*").alias("all_lines"),
-            F.count_if(counted).alias("counted_lines"),
-            F.sum(F.when(counted, F.octet_length("line")).otherwise(0)).alias("counted_bytes"),
-        )
-        .where(F.col("log_date").isNotNull())
+    files = lines.groupBy("file_name").agg(
+        F.count("*").alias("all_lines"),
+        F.count_if(counted).alias("counted_lines"),
+        F.sum(F.when(counted, F.octet_length("line")).otherwise(0)).alias("counted_bytes"),
     )
+    return dated_lines(files)
 
 
 def delivery_calendar(inventory: DataFrame) -> DataFrame:
     """Every date from the first file to the last, as 'missing', 'empty' or 'present'."""
-    every_date = inventory.agg(F.sequence(F.min("log_date"), F.max("log_date")).alias("dates"))
+    # One row per date, so the window is small. Each date brings along the missing ones after it.
+    before_next = F.lead("log_date").over(Window.orderBy("log_date")) - 1
+    has_file = F.col("date") == F.col("log_date")
     return (
-        every_date.select(F.explode("dates").alias("log_date"))
-        .unionByName(inventory, allowMissingColumns=True)
-        .groupBy("log_date")
-        .agg(
-            F.count("file_name").alias("files"),
-            F.coalesce(F.sum("counted_lines"), F.lit(0)).alias("counted_lines"),
-        )
-        .withColumn(
-            "state",
-            F.when(F.col("files") == 0, "missing")
-            .when(F.col("counted_lines") == 0, "empty")
-            .otherwise("present"),
+        inventory.groupBy("log_date")
+        .agg(F.count("*").alias("files"), F.sum("counted_lines").alias("lines"))
+        .withColumn("until", F.coalesce(before_next, "log_date"))
+        .withColumn("date", F.explode(F.sequence("log_date", "until")))
+        .select(
+            F.col("date").alias("log_date"),
+            F.when(has_file, F.col("files")).otherwise(0).alias("files"),
+            F.when(has_file, F.col("lines")).otherwise(0).alias("counted_lines"),
+            F.when(~has_file, "missing")
+            .when(F.col("lines") == 0, "empty")
+            .otherwise("present")
+            .alias("state"),
         )
     )
 
@@ -134,3 +134,38 @@ def field_gaps(staged: DataFrame) -> DataFrame:
         *(F.count_if(gap).alias(name) for name, gap in gaps.items()),
         F.count_if(~F.greatest(*gaps.values())).alias("complete_rows"),
     )
+
+
+def table_violations(requests: DataFrame) -> DataFrame:
+    """Per day, the stored rows that break the request table's rules, which Parquet can't enforce."""
+    lacks_value = F.greatest(*(F.col(name).isNull() for name in (*KEY, "remote_ip")))
+    return (
+        requests.groupBy(event_date())
+        .agg(
+            F.count("*").alias("row_count"),
+            (F.count("*") - F.count_distinct(F.struct(*KEY))).alias("repeated_keys"),
+            F.count_if(lacks_value).alias("missing_values"),
+            F.count_if(~fits()).alias("over_limit"),
+        )
+        .withColumn("sound", F.greatest("repeated_keys", "missing_values", "over_limit") == 0)
+    )
+
+
+def compare_copies(original: DataFrame, copy: DataFrame) -> DataFrame:
+    """Per log date, whether two sets of staged rows have the same content, in whatever order.
+
+    Each side is reduced to a count and a sum of row hashes, so no row is shuffled.
+    """
+    # The hash skips nulls, so it is also told where they are.
+    row_hash = F.xxhash64(*PARSED_COLUMNS, *(F.col(name).isNull() for name in PARSED_COLUMNS))
+
+    def digest(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy("log_date").agg(
+            F.count("*").alias(f"{side}_rows"),
+            F.sum(row_hash.cast("decimal(28, 0)")).alias(f"{side}_sum"),
+        )
+
+    counts = ["original_rows", "copy_rows"]
+    same = F.col("original_sum").eqNullSafe(F.col("copy_sum")) & F.equal_null(*counts)
+    both = digest(original, "original").join(digest(copy, "copy"), "log_date", "full")
+    return both.select("log_date", *counts, same.alias("identical")).fillna(0, counts)

@@ -69,6 +69,11 @@ def diff_staged_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.differences(snapshot.staged(spark, data_dir), snapshot.requests(spark, data_dir))
 
 
+def check_request_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, stored rows with a repeated key, a missing value or an over-long one."""
+    return quality.table_violations(snapshot.requests(spark, data_dir))
+
+
 def staging_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored requests with the derived columns that the marts use, as a view."""
     table = snapshot.register_requests(spark, data_dir)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from logkiln.operators.audit import ARCHIVE
 from logkiln.operators.keys import join_null_safe
-from logkiln.runtime import checkpoint
+from logkiln.operators.quality import compare_copies
+from logkiln.runtime import checkpoint, rebalanced, uneven_files
 from logkiln.sources.audit_trail import AuditTrail
 from logkiln.sources.dated_folders import (
     date_folder,
@@ -52,16 +53,30 @@ def sync_archive(warehouse: Warehouse, dates: Collection[dt.date]) -> None:
     """
     root = warehouse.settings.require("archive_root")
     dates = set(warehouse.staged_dates(dates))
-    known = dates & set(folder_dates(warehouse.spark, root))
-    if known:
-        _update(warehouse, root, known)
-    if dates - known:
-        _writer(_staged_files(warehouse, dates - known), *_FOLDER).mode("append").save(root)
+    known = archived_dates(warehouse, dates)
+    with uneven_files(warehouse.spark):
+        if known:
+            _update(warehouse, root, known)
+        if dates - known:
+            _writer(_staged_files(warehouse, dates - known), *_FOLDER).save(root, mode="append")
 
 
 def read_archive(warehouse: Warehouse, dates: Collection[dt.date] | None = None) -> DataFrame:
-    """Archived dates in the shape of staged rows."""
-    return read_dated_folders(warehouse.spark, warehouse.settings.require("archive_root"), dates)
+    """The archived rows of the given dates, or of all, in the shape of staged rows."""
+    root = warehouse.settings.require("archive_root")
+    return read_dated_folders(warehouse.spark, root, archived_dates(warehouse, dates))
+
+
+def archived_dates(warehouse: Warehouse, among: Collection[dt.date] | None = None) -> set[dt.date]:
+    dates = folder_dates(warehouse.spark, warehouse.settings.require("archive_root"))
+    return {date for date in dates if among is None or date in among}
+
+
+def verify_archive(warehouse: Warehouse) -> DataFrame:
+    """Per staged date, whether the archive holds exactly its rows."""
+    dates = warehouse.staged_dates()
+    compared = compare_copies(warehouse.staged_rows(dates), read_archive(warehouse, dates))
+    return compared.toDF("log_date", "staged_rows", "archived_rows", "identical")
 
 
 def _update(warehouse: Warehouse, root: str, dates: set[dt.date]) -> None:
@@ -118,5 +133,5 @@ def _staged_files(warehouse: Warehouse, dates: Collection[dt.date]) -> DataFrame
 
 
 def _writer(rows: DataFrame, *folders: str) -> DataFrameWriter:
-    arranged = rows.hint("rebalance", *folders)
+    arranged = rebalanced(rows, *folders)
     return arranged.write.format("parquet").option("compression", "zstd").partitionBy(*folders)

@@ -27,7 +27,7 @@ from logkiln.functions.requests import fits
 from logkiln.operators import keys
 from logkiln.operators.audit import LOAD
 from logkiln.operators.quality import split_by_limits
-from logkiln.runtime import checkpoint
+from logkiln.runtime import checkpoint, uneven_files
 from logkiln.schemas import KEY
 from logkiln.sources.audit_trail import AuditTrail
 from logkiln.sources.jdbc import ExternalTable
@@ -51,11 +51,9 @@ def admit(warehouse: Warehouse, dates: Dates | None = None) -> Batches:
     """Take stock of the given staged dates, or of all, and quarantine rows that don't fit."""
     dates = set(warehouse.staged_dates() if dates is None else dates)
     staged = warehouse.staged_rows(dates)
-    stock = (
-        staged.groupBy("log_date", event_date(), fits().alias("fits"))
-        .agg(F.count("*").alias("rows"))
-        .collect()
-    )
+    parts = staged.groupBy("log_date", event_date(), fits().alias("fits"))
+    with uneven_files(warehouse.spark):
+        stock = parts.agg(F.count("*").alias("rows")).collect()
     row_counts: Counter[dt.date] = Counter()
     for part in stock:
         row_counts[part.log_date] += part.rows
@@ -128,7 +126,8 @@ def merge(warehouse: Warehouse, dates: Dates | None = None) -> DataFrame:
     batches = admit(warehouse, dates)
     table = warehouse.requests
     changes = keys.merge_changes(batches.fitting_rows, table.read(batches.event_dates))
-    changes = checkpoint(changes.select("*", event_date()))
+    with uneven_files(warehouse.spark):
+        changes = checkpoint(changes.select("*", event_date()))
     corrects = F.bool_or(F.col("merge_action") == "updated")
     days = changes.groupBy("event_date").agg(corrects).collect()
     corrected = [day for day, has_correction in days if has_correction]
@@ -143,7 +142,8 @@ def merge(warehouse: Warehouse, dates: Dates | None = None) -> DataFrame:
 def deliver(warehouse: Warehouse, dates: Dates | None = None) -> DataFrame:
     """Add the keys that the external table lacks, each from its earliest batch, and return it."""
     external = _external_table(warehouse)
-    external.insert_missing(keys.earliest_per_key(admit(warehouse, dates).fitting_rows))
+    with uneven_files(warehouse.spark):
+        external.insert_missing(keys.earliest_per_key(admit(warehouse, dates).fitting_rows))
     return external.read()
 
 

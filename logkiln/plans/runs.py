@@ -17,7 +17,13 @@ from logkiln.plans import archiving, loading, modelling, staging
 from logkiln.runtime import small_frame
 from logkiln.schemas import schema_of
 from logkiln.sources.audit_trail import AuditTrail
-from logkiln.sources.log_files import LogFile, await_log_files, find_log_files, first_names
+from logkiln.sources.log_files import (
+    LogFile,
+    MissingLogError,
+    await_log_files,
+    find_log_files,
+    first_names,
+)
 from logkiln.sources.warehouse import Warehouse
 
 _OUTCOMES = schema_of("log_date", "outcome", "raw_lines", "parsed_lines")
@@ -74,15 +80,28 @@ def resume(warehouse: Warehouse) -> list[dt.date]:
     return sorted(stopped)
 
 
+def restore(warehouse: Warehouse, dates: Collection[dt.date] | None = None) -> None:
+    """Load the given dates, or all, from the archive, for when their raw files are gone."""
+    available = archiving.archived_dates(warehouse, dates)
+    if missing := set(dates or ()) - available:
+        raise MissingLogError(f"Not in the archive: {', '.join(map(str, sorted(missing)))}")
+    staging.stage_rows(warehouse, archiving.read_archive(warehouse, available), available)
+    _load_and_finish(warehouse, available, AuditTrail(warehouse))
+
+
+def _load_and_finish(warehouse: Warehouse, dates: Collection[dt.date], audit: AuditTrail) -> None:
+    loading.replace_days(warehouse, dates, audit)
+    modelling.build_marts(warehouse, dates, audit)
+    staging.drop_staged(warehouse, dates)
+
+
 def _run_files(warehouse: Warehouse, files: Sequence[LogFile]) -> list[Row]:
     """Take files through all steps. A date that fails the gate stays staged and holds up no other."""
     verdicts = staging.stage_and_gate(warehouse, files)
     if passed := [verdict.log_date for verdict in verdicts if verdict.passed]:
         audit = AuditTrail(warehouse, first_names(files))
         archiving.archive_days(warehouse, passed, audit)
-        loading.replace_days(warehouse, passed, audit)
-        modelling.build_marts(warehouse, passed, audit)
-        staging.drop_staged(warehouse, passed)
+        _load_and_finish(warehouse, passed, audit)
     return verdicts
 
 

@@ -22,9 +22,8 @@ from logkiln.sources.warehouse import STAGING, STAGING_BY_HOUR, UNPARSED_LINES,
 _DATES_PER_PASS = 32
 
 
-def stage_rows(warehouse: Warehouse, rows: DataFrame) -> None:
-    """Stage rows that are parsed already, in place of what their log dates had."""
-    dates = [row.log_date for row in rows.select("log_date").distinct().collect()]
+def stage_rows(warehouse: Warehouse, rows: DataFrame, dates: Collection[dt.date]) -> None:
+    """Stage the already parsed rows of ``dates``, in place of what those dates had."""
     warehouse.table(STAGING).replace(dates, to_folder_layout(rows))
 
 

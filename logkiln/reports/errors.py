@@ -115,15 +115,19 @@ def new_errors(requests: DataFrame, quiet_days: int = 7) -> DataFrame:
 def recoveries(requests: DataFrame, within: int = 10 * MINUTE) -> DataFrame:
     """Each server error with the same client's next success of the same request, if any.
 
-    This is an as-of join. Successes are packed into one row per request and slot of ``within``
-    seconds, holding at most that many distinct times. An error meets just two such rows, those
-    of its own slot and the next, however often the request is repeated.
+    This is an as-of join. The successes near an error are packed into one row per request and
+    slot of ``within`` seconds, holding at most that many distinct times. An error meets just two
+    such rows, those of its own slot and the next, however often the request is repeated.
     """
     same_request = ["remote_ip", "method", "path", "slot"]
     own_slot = slot("ts", within)
+    errors = requests.where(is_server_error()).withColumn(
+        "slot", F.explode(F.array(own_slot, own_slot + 1))
+    )
     successes = (
         requests.where(is_success())
         .withColumn("slot", own_slot)
+        .join(errors.select(*same_request).distinct(), same_request, "left_semi")
         .groupBy(*same_request)
         .agg(F.collect_set(epoch_seconds("ts")).alias("seconds"))
     )
@@ -131,9 +135,7 @@ def recoveries(requests: DataFrame, within: int = 10 * MINUTE) -> DataFrame:
     shortest = F.array_min(F.filter(waits, lambda wait: wait.between(1, within)))
     recovered_at = from_epoch_seconds(epoch_seconds("ts") + F.col("wait_seconds"))
     return (
-        requests.where(is_server_error())
-        .withColumn("slot", F.explode(F.array(own_slot, own_slot + 1)))
-        .join(successes, same_request, "left")
+        errors.join(successes, same_request, "left")
         .groupBy(*KEY, "remote_ip", "status")
         .agg(F.min(shortest).alias("wait_seconds"))
         .select(*KEY, "remote_ip", "status", recovered_at.alias("recovered_at"), "wait_seconds")

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logkiln.functions.clock import HOUR, event_date, slot, slot_start
@@ -13,8 +13,8 @@ from logkiln.schemas import KEY, STORED_COLUMNS
 
 # 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
 _HLL_PRECISION = 14
-# The quantile summaries' rank error is at most one part in this many.
-_QUANTILE_ACCURACY = 1_000
+# A KLL sketch of this size is exact up to as many values, and off by some 0.07% in rank beyond.
+_QUANTILE_SKETCH_SIZE = 4_096
 # A frequent-items sketch of this size miscounts by at most 0.05% of all rows.
 _TRACKED_ITEMS = 6_000
 _TASKS_PER_MERGE = 256
@@ -48,8 +48,12 @@ def address_estimates(sketches: DataFrame) -> DataFrame:
 
 
 def size_quantiles(requests: DataFrame, percents: tuple[int, ...] = (50, 95, 99)) -> DataFrame:
-    """Response size quantiles per day and status class, with a rank error of at most 0.1%."""
-    found = F.percentile_approx("bytes", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    """Estimated response size quantiles per day and status class.
+
+    Unlike ``percentile_approx``, the sketch keeps whole numbers, so each is a size that occurred.
+    """
+    sketch = F.kll_sketch_agg_bigint("bytes", _QUANTILE_SKETCH_SIZE)
+    found = F.kll_sketch_get_quantile_bigint(sketch, F.lit([percent / 100 for percent in percents]))
     return (
         requests.where(F.col("bytes").isNotNull())
         .groupBy(event_date(), status_class())
@@ -79,6 +83,8 @@ def heavy_hitters(requests: DataFrame, share: float = 0.005, margin: float = 0.0
             F.count("*").alias("rows"),
             *(sketch("accumulate", values).alias(name) for name, values in dimensions.items()),
         )
+        # Grouped, because combining fails on the row that an ungrouped aggregate makes of no input.
+        .groupBy(F.col("rows") > 0)
         .agg(
             F.sum("rows").alias("total_requests"),
             *(sketch("combine", F.col(name)).alias(name) for name in dimensions),
@@ -99,12 +105,29 @@ def heavy_hitters(requests: DataFrame, share: float = 0.005, margin: float = 0.0
 def stratified_sample(requests: DataFrame, per_stratum: int = 100) -> DataFrame:
     """A repeatable sample per day and status class, with weights that scale counts back up.
 
-    The line hash serves as the random order, so the same rows are drawn on every run.
+    The line hash serves as the random order, so the same rows are drawn on every run. To avoid
+    sorting all rows, a first pass counts hashes by how they begin, up to the first digit that
+    isn't zero. That shows exactly how far down each stratum's draw can reach.
     """
     stratum = ["event_date", "status_class"]
-    rows = requests.select(*STORED_COLUMNS, event_date(), status_class())
-    size = F.count("*")
+    bucket = F.regexp_extract("line_hash", "(?s)^0*+.?", 0).alias("bucket")
+    rows = requests.select(*STORED_COLUMNS, event_date(), status_class(), bucket)
+
+    in_order = Window.partitionBy(*stratum).orderBy("bucket")
+    size = F.sum("count")
     # One row per day and status class, so it may be broadcast.
-    weights = rows.groupBy(*stratum).agg((size / F.least(size, F.lit(per_stratum))).alias("weight"))
-    drawn = top_per_group(rows, stratum, KEY, per_stratum, "draw").drop("draw")
-    return join_null_safe(drawn, F.broadcast(weights), stratum, "inner")
+    strata = (
+        rows.groupBy(*stratum, "bucket")
+        .count()
+        .withColumn("rows_before", size.over(in_order) - F.col("count"))
+        .groupBy(*stratum)
+        .agg(
+            F.max(F.when(F.col("rows_before") < per_stratum, F.col("bucket"))).alias("reach"),
+            (size / F.least(size, F.lit(per_stratum))).alias("weight"),
+        )
+    )
+    within_reach = join_null_safe(rows, F.broadcast(strata), stratum, "inner").where(
+        F.col("bucket") <= F.col("reach")
+    )
+    drawn = top_per_group(within_reach, stratum, KEY, per_stratum, "draw")
+    return drawn.select(*STORED_COLUMNS, *stratum, "weight")

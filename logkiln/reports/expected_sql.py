@@ -190,6 +190,16 @@ SELECT from_path, to_path, count(*) AS moves, count(DISTINCT remote_ip) AS uniqu
        count(*) / sum(count(*)) OVER (PARTITION BY from_path) AS from_share
 FROM moves GROUP BY from_path, to_path"""
 
+CLICK_DEPTH = f"""
+WITH RECURSIVE {_HITS}, {_MOVES},
+pages AS (SELECT from_path AS path_clean FROM moves UNION SELECT to_path FROM moves),
+reached(path_clean, depth, via_path) USING KEY (path_clean) AS (
+    SELECT path_clean, 0, NULL::VARCHAR FROM pages WHERE path_clean = '/'
+    UNION ALL
+    SELECT to_path, min(depth) + 1, min(from_path) FROM reached JOIN moves ON path_clean = from_path
+    WHERE to_path NOT IN (SELECT path_clean FROM recurring.reached) GROUP BY to_path)
+SELECT * FROM pages LEFT JOIN reached USING (path_clean)"""
+
 SCANNER_GROUPS = f"""
 WITH RECURSIVE {_HITS},
 probes AS (

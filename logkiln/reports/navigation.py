@@ -16,8 +16,9 @@ def transitions(requests: DataFrame) -> DataFrame:
         .groupBy("from_path", "to_path")
         .agg(F.count("*").alias("moves"), F.count_distinct("remote_ip").alias("unique_ips"))
     )
-    # A join rather than a window, which would gather all moves out of the home page in one task.
-    leaving = moves.groupBy("from_path").agg(F.sum("moves").alias("moves_out"))
+    # A window would gather all moves out of the home page in one task. A join of two stored sides
+    # doesn't, as Spark splits its skewed partitions.
+    leaving = checkpoint(moves.groupBy("from_path").agg(F.sum("moves").alias("moves_out")))
     return moves.join(leaving, "from_path").select(
         *moves.columns, (F.col("moves") / F.col("moves_out")).alias("from_share")
     )
@@ -33,13 +34,13 @@ def _page_graph(requests: DataFrame) -> DataFrame:
 
 def page_ranks(requests: DataFrame) -> DataFrame:
     """Each page's PageRank in the graph of observed moves, weighted by how often they occur."""
-    return graphs.page_rank(_page_graph(requests)).withColumnRenamed("node", "path_clean")
+    return graphs.page_rank(_page_graph(requests)).withColumnRenamed("name", "path_clean")
 
 
 def click_depths(requests: DataFrame, home: str = "/") -> DataFrame:
     """The fewest observed moves from the home page to each page, and the page just before it."""
     routes = graphs.shortest_routes(_page_graph(requests), home)
-    return routes.withColumnsRenamed({"node": "path_clean", "via": "via_path"})
+    return routes.withColumnsRenamed({"name": "path_clean", "via": "via_path"})
 
 
 def scanner_groups(requests: DataFrame, max_addresses: int = 20) -> DataFrame:
@@ -58,7 +59,7 @@ def scanner_groups(requests: DataFrame, max_addresses: int = 20) -> DataFrame:
         .distinct()
     )
     is_rare = F.every(F.col("remote_ip").isNotNull()) & F.count("*").between(2, max_addresses)
-    rare = (
+    rare = checkpoint(
         tries.groupBy("path_clean")
         .agg(F.min("remote_ip").alias("least_ip"), is_rare.alias("is_rare"))
         .where("is_rare")
@@ -69,7 +70,7 @@ def scanner_groups(requests: DataFrame, max_addresses: int = 20) -> DataFrame:
         .agg(F.count("*").alias("probes"))
     )
     members = graphs.connected_components(probes).toDF("remote_ip", "group_id")
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    sizes = checkpoint(members.groupBy("group_id").agg(F.count("*").alias("group_size")))
     counts = probes.groupBy(F.col("src").alias("remote_ip")).agg(F.sum("probes").alias("probes"))
     return (
         members.join(counts, "remote_ip")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,16 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Folders by status or day hold a few large files among many tiny ones. Spark's defaults weigh each
+# tiny file as 4 MB, which packs all the large ones into one task, and have one task write all
+# the tiny ones.
+_UNEVEN_FILE_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
+# With fewer shuffle partitions than this, several large folders would often share one.
+_MIN_FOLDER_PARTITIONS = 64
+
 
 def shared_root(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach.
@@ -44,6 +54,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written_out(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but through a Parquet table, from which Spark learns the true size.
+
+    A checkpoint keeps its plan's size estimate, and that squares with each round of self-joins.
+    """
+    folder = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for several actions. The lineage stays, so lost blocks are recomputed."""
@@ -54,6 +74,40 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings for the enclosed work, and leave the caller's session as it was."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def uneven_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Plan the enclosed work for files of very different sizes, unless the session says how."""
+    defaults = _UNEVEN_FILE_SETTINGS.items()
+    return session_settings(spark, {k: v for k, v in defaults if spark.conf.get(k, None) is None})
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def rebalanced(rows: DataFrame, *folders: str) -> DataFrame:
+    """Arrange rows for writing: few, well-sized files per folder, and a hot folder split up."""
+    if not folders:
+        return rows.hint("rebalance")
+    partitions = max(shuffle_partitions(rows.sparkSession), _MIN_FOLDER_PARTITIONS)
+    return rows.hint("rebalance", partitions, *folders)
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that would leave most cores idle; one with enough splits is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

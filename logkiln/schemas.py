@@ -46,6 +46,7 @@ ERROR_COLUMNS = (*ERROR_GROUP, "error_count", "affected_ips")
 LINES = schema_of("line_id", "file_name", "line")
 STAGED = schema_of(*STAGED_COLUMNS)
 STORED = schema_of(*STORED_COLUMNS)
+GATE_VERDICTS = schema_of("log_date", "raw_lines", "parsed_lines", "loss_pct", "passed")
 LABELS = schema_of("remote_ip", "is_bot", "labelled_on")
 
 # Declared in full because its ``status`` is a step's outcome, not a response status.

@@ -49,10 +49,12 @@ class AuditTrail:
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def states(self, dates: Iterable[dt.date]) -> dict[dt.date, Row]:
-        """The row of ``run_states`` for each of the dates that has been run."""
-        rows = run_states(self.read().where(F.col("log_date").isin(list(dates)))).collect()
-        return {row.log_date: row for row in rows}
+    def states(self, dates: Iterable[dt.date] | None = None) -> dict[dt.date, Row]:
+        """The row of ``run_states`` for each of the given dates, or of all, that has been run."""
+        audit = self.read()
+        if dates is not None:
+            audit = audit.where(F.col("log_date").isin(list(dates)))
+        return {row.log_date: row for row in run_states(audit).collect()}
 
     def finished(self, dates: Iterable[dt.date]) -> set[dt.date]:
         return {date for date, state in self.states(dates).items() if state.next_step is None}

@@ -7,7 +7,6 @@ import math
 import re
 import time
 from collections.abc import Iterable, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +18,9 @@ from logkiln.runtime import small_frame
 from logkiln.schemas import schema_of
 from logkiln.sources.filesystem import list_folder
 
-# How much of a gzip file one task should parse. Logs shrink about tenfold.
-GZIP_BYTES_PER_TASK = 16 * 1024 * 1024
+# The least and the most gzip that one task should parse. Logs shrink about tenfold.
+_MIN_GZIP_SHARE = 512 * 1024
+_MAX_GZIP_SHARE = 32 * 1024 * 1024
 
 _FILE_GLOB = f"{FILE_PREFIX}????????{{,.gz}}"
 
@@ -35,6 +35,10 @@ class LogFile(NamedTuple):
     path: str
     size: int
 
+    @property
+    def is_gzip(self) -> bool:
+        return self.name.endswith(".gz")
+
 
 def _date_in(name: str) -> dt.date | None:
     if not re.fullmatch(DATED_FILE, name):
@@ -90,26 +94,28 @@ def _named_lines(text: DataFrame) -> DataFrame:
 def read_log_files(spark: SparkSession, files: Sequence[LogFile]) -> DataFrame:
     """The files' lines as ``(file_name, line)``. Only a line feed ends a line.
 
-    A gzip file can't be split, so one task has to unpack it. The lines of large ones are then
-    dealt out to other tasks, which share the far greater work of parsing.
+    A gzip file can't be split, so one task has to unpack it. The lines of a file that is well
+    over a task's share are then dealt out to other tasks, for the far greater work of parsing.
+    Plain and gzip files are scanned apart, as Spark would otherwise weigh their bytes alike.
     """
 
     def read(chosen: Iterable[LogFile]) -> DataFrame:
         return _named_lines(spark.read.text([file.path for file in chosen], lineSep="\n"))
 
-    def is_large_gzip(file: LogFile) -> bool:
-        return file.name.endswith(".gz") and file.size > 2 * GZIP_BYTES_PER_TASK
-
-    parts = [read(file for file in files if not is_large_gzip(file))]
-    if large := [file for file in files if is_large_gzip(file)]:
-        tasks = math.ceil(sum(file.size for file in large) / GZIP_BYTES_PER_TASK)
-        parts.append(read(large).repartition(max(tasks, spark.sparkContext.defaultParallelism)))
-    return reduce(DataFrame.unionByName, parts)
+    zipped = [file for file in files if file.is_gzip]
+    per_core = sum(file.size for file in zipped) / spark.sparkContext.defaultParallelism
+    share = min(max(per_core, _MIN_GZIP_SHARE), _MAX_GZIP_SHARE)
+    lines = read(file for file in files if not file.is_gzip)
+    if small := [file for file in zipped if file.size <= 2 * share]:
+        lines = lines.union(read(small))
+    if large := [file for file in zipped if file.size > 2 * share]:
+        tasks = math.ceil(sum(file.size for file in large) / share)
+        lines = lines.union(read(large).repartition(tasks))
+    return lines
 
 
-def measure_log_folder(spark: SparkSession, log_dir: str) -> DataFrame:
-    """Lines and bytes per rotated file of a folder. A file without any line gets zeros."""
-    files = find_log_files(spark, log_dir)
+def measure_log_files(spark: SparkSession, files: Sequence[LogFile]) -> DataFrame:
+    """Lines and bytes per file name. A file without any line gets zeros."""
     dates = {file.name: file.log_date for file in files}
     names = ({"file_name": name, "log_date": date} for name, date in dates.items())
     listed = small_frame(spark, names, schema_of("file_name", "log_date"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from logkiln import schemas
-from logkiln.runtime import new_folder
+from logkiln.runtime import new_folder, rebalanced
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -53,7 +53,7 @@ def publish(rows: DataFrame, table: str, output_dir: str | None, *partition_by:
     """
     spark = rows.sparkSession
     output_dir = output_dir or new_folder(spark, "output")
-    rows.hint("rebalance", *partition_by).write.parquet(
+    rebalanced(rows, *partition_by).write.parquet(
         table_path(output_dir, table),
         mode="overwrite",
         partitionBy=list(partition_by) or None,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Collection, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logkiln.operators.keys import join_null_safe
+from logkiln.runtime import rebalanced, uneven_files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -71,14 +73,14 @@ class Table:
         return {folder[0] for folder in self._all_folders()}
 
     def append(self, rows: DataFrame) -> None:
-        self._arranged(rows).write.insertInto(self.name)
+        self._insert(self._arranged(rows), overwrite=False)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         if self.spec.partition_by:
             self.replace(self.partitions(), rows)
         else:
-            self._arranged(rows).write.insertInto(self.name, overwrite=True)
+            self._insert(self._arranged(rows), overwrite=True)
 
     def replace(
         self,
@@ -97,7 +99,7 @@ class Table:
         arranged = last_step(self._arranged(rows))
         if before:
             arranged = arranged.observe(seen, filled)
-        arranged.write.insertInto(self.name, overwrite=True)
+        self._insert(arranged, overwrite=True)
         if before:
             self._drop_folders(before - {_as_folder(values) for values in seen.get["filled"]})
 
@@ -121,8 +123,11 @@ class Table:
         self._drop_folders(self._folders(partitions))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives each folder few, well-sized files and splits a hot one across tasks."""
-        return rows.select(*self.spec.columns).hint("rebalance", *self.spec.partition_by)
+        return rebalanced(rows.select(*self.spec.columns), *self.spec.partition_by)
+
+    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+        with uneven_files(rows.sparkSession) if self.spec.partition_by else nullcontext():
+            rows.write.insertInto(self.name, overwrite)
 
     def _all_folders(self) -> set[Folder]:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Collection
 from dataclasses import replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,7 +48,7 @@ class Warehouse:
             f"CREATE DATABASE IF NOT EXISTS {self.database}{location}",
             args={"folder": settings.warehouse_dir},
         )
-        self.location = spark.catalog.getDatabase(self.database).locationUri.rstrip("/")
+        self.location = unquote(spark.catalog.getDatabase(self.database).locationUri).rstrip("/")
         self._tables: dict[str, Table] = {}
 
     def table(self, spec: TableSpec) -> Table:

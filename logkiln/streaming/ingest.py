@@ -65,7 +65,7 @@ def start_dedup(
     any more and goes to the table of late rows. Spark's own watermark would drop it unseen, which
     is why the remembered keys are kept in a table: one version per batch, the last two retained.
     """
-    output, late_rows, memory = map(warehouse.table, (FIRST_DELIVERIES, LATE_ROWS, RECENT_KEYS))
+    output, late, memory = map(warehouse.table, (FIRST_DELIVERIES, LATE_ROWS, RECENT_KEYS))
     second = epoch_seconds("ts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -78,7 +78,7 @@ def start_dedup(
         )
         is_late = F.lit(False) if newest_before is None else second < newest_before - horizon
         firsts = keys.earliest_per_key(batch.where(~is_late))
-        _write_batch(late_rows, batch.where(is_late), batch_id)
+        _write_batch(late, batch.where(is_late), batch_id)
         _write_batch(output, firsts.join(remembered, list(KEY), "left_anti"), batch_id)
 
         known = remembered.union(output.read([batch_id]).select(*KEY))
@@ -93,6 +93,11 @@ def first_deliveries(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(FIRST_DELIVERIES).read().drop("batch_id")
 
 
+def late_rows(warehouse: Warehouse) -> DataFrame:
+    """What ``start_dedup`` has set aside so far."""
+    return warehouse.table(LATE_ROWS).read().drop("batch_id")
+
+
 def start_loading(
     warehouse: Warehouse, lines: DataFrame, interval: str | None = None
 ) -> StreamingQuery:

@@ -6,14 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logkiln.functions.requests import is_server_error
 from logkiln.operators.quality import line_counts, loss_gate
-from logkiln.schemas import schema_of
+from logkiln.schemas import GATE_VERDICTS, schema_of
 from logkiln.sources.tables import TableSpec
 from logkiln.sources.warehouse import Warehouse
 from logkiln.streaming.runner import start_summary
 
-PARSE_LOSS = TableSpec(
-    "live_parse_loss", schema_of("log_date", "raw_lines", "parsed_lines", "loss_pct", "passed")
-)
+PARSE_LOSS = TableSpec("live_parse_loss", GATE_VERDICTS)
 ERROR_ALERTS = TableSpec(
     "live_error_alerts", schema_of("window_start", "window_end", "requests", "errors_5xx")
 )

@@ -5,12 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from logkiln.runtime import cached
+from logkiln.runtime import cached, session_settings
 from logkiln.sources.tables import TableSpec
 from logkiln.sources.warehouse import Warehouse
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_SUMMARY_STATE_PARTITIONS = 4
+_FEW_STATE_STORES = {"spark.sql.shuffle.partitions": 4}
 
 
 def start(
@@ -62,13 +61,8 @@ def start_summary(
             table.overwrite(current)
 
     writer = summary.writeStream.outputMode("complete").foreachBatch(publish)
-    conf = warehouse.spark.conf
-    usual = conf.get(_SHUFFLE_PARTITIONS)
-    conf.set(_SHUFFLE_PARTITIONS, _SUMMARY_STATE_PARTITIONS)
-    try:
+    with session_settings(summary.sparkSession, _FEW_STATE_STORES):
         return start(warehouse, spec.name, writer, interval)
-    finally:
-        conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def periods_in(rows: DataFrame, period: Column | str) -> list:

@@ -1,0 +1,81 @@
+import os
+import uuid
+from pathlib import Path
+
+import pytest
+
+from logkiln.session import session_builder
+from logkiln.settings import Settings
+from logkiln.sources.warehouse import Warehouse
+from tests import snapshots
+
+# This zone skips 2026-03-08 02:00 to 03:00, so any reliance on it shows in the results.
+AWKWARD_ZONE = "America/New_York"
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    scratch = tmp_path_factory.mktemp("spark")
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(scratch / "checkpoints"),
+        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        "spark.sql.session.timeZone": AWKWARD_ZONE,
+    }
+    session = session_builder(local_cores=4).config(map=settings).getOrCreate()
+    session.sparkContext.setLogLevel("ERROR")
+    java = session._jvm.java
+    java.util.TimeZone.setDefault(java.util.TimeZone.getTimeZone(AWKWARD_ZONE))
+    java.lang.System.setProperty("derby.stream.error.file", str(scratch / "derby.log"))
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def data_root():
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def shop_dir(data_root):
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return snapshots.write(tmp_path_factory.mktemp("odd"), snapshots.odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return snapshots.write(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session", params=["shop_dir", "odd_dir", "empty_dir"])
+def data_dir(request):
+    """Each kind of snapshot in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def log_dir(tmp_path):
+    folder = tmp_path / "log files"
+    folder.mkdir()
+    return folder
+
+
+@pytest.fixture
+def open_warehouse(spark, tmp_path, log_dir):
+    """Opens the test's own warehouse, with any settings changed."""
+    usual = {
+        "database": f"test_{uuid.uuid4().hex}",
+        "log_dir": str(log_dir),
+        "warehouse_dir": str(tmp_path / "ware house"),
+        "archive_root": str(tmp_path / "archive"),
+    }
+    return lambda **changed: Warehouse(spark, Settings(**usual | changed))
+
+
+@pytest.fixture
+def warehouse(open_warehouse):
+    return open_warehouse()
