@@ -1,21 +1,17 @@
-"""The command line: ``python -m logkiln --settings logkiln.toml <command>``."""
-
-from __future__ import annotations
+"""What each command does. A command gets the warehouse and its options, and may return a result."""
 
 import argparse
 import datetime as dt
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from logkiln import schemas
-from logkiln.learning import anomalies, bots, forecast, segments, templates
-from logkiln.operators import audit, keys, marts, parsing, quality, sessions
+from logkiln.cli.reports import REPORTS, Period, compute_report
+from logkiln.learning import bots, forecast
+from logkiln.operators import audit
 from logkiln.plans import archiving, loading, modelling, retention, runs, staging
-from logkiln.reports import clients, errors, estimates, navigation, traffic
-from logkiln.session import session_builder
-from logkiln.settings import Settings
 from logkiln.sources import log_files, views
 from logkiln.sources.audit_trail import AuditTrail, utc_now
 from logkiln.sources.warehouse import Warehouse
@@ -23,90 +19,10 @@ from logkiln.streaming import ingest, monitors
 from logkiln.streaming import marts as live_marts
 from logkiln.streaming import sessions as live_sessions
 
-logger = logging.getLogger("logkiln")
+logger = logging.getLogger(__name__)
 
 Arguments = argparse.Namespace
 
-
-def _files(warehouse: Warehouse, args: Arguments) -> list[log_files.LogFile]:
-    log_dir = warehouse.settings.require("log_dir")
-    return log_files.find_log_files(warehouse.spark, log_dir, args.first, args.last)
-
-
-def _lines(warehouse: Warehouse, args: Arguments) -> DataFrame:
-    return log_files.read_log_files(warehouse.spark, _files(warehouse, args))
-
-
-def _unparsed(warehouse: Warehouse, args: Arguments) -> DataFrame:
-    return parsing.unparsed(parsing.timed_lines(_lines(warehouse, args)))
-
-
-def _inventory(warehouse: Warehouse, args: Arguments) -> DataFrame:
-    return log_files.measure_log_files(warehouse.spark, _files(warehouse, args))
-
-
-def _within(rows: DataFrame, column: str, args: Arguments) -> DataFrame:
-    return rows.where(rows[column].between(str(args.first), str(args.last)))
-
-
-def _staged(warehouse: Warehouse, args: Arguments) -> DataFrame:
-    return _within(warehouse.staged_rows(), "log_date", args)
-
-
-def _requests(warehouse: Warehouse, args: Arguments) -> DataFrame:
-    return _within(warehouse.requests.read(), "event_date", args).select(*schemas.STORED_COLUMNS)
-
-
-def _sketches(warehouse: Warehouse, args: Arguments) -> DataFrame:
-    return estimates.hourly_address_sketches(_requests(warehouse, args))
-
-
-def _audit(warehouse: Warehouse, args: Arguments) -> DataFrame:
-    return _within(AuditTrail(warehouse).read(), "log_date", args)
-
-
-# Each report: the function that computes it, then the readers of its inputs.
-REPORTS = {
-    "files": (lambda inventory: inventory, _inventory),
-    "calendar": (quality.delivery_calendar, _inventory),
-    "funnel": (quality.funnel, _lines),
-    "line-templates": (templates.learn_templates, _unparsed),
-    "broken-links": (errors.broken_links, _lines),
-    "deliveries": (keys.deliveries, _staged),
-    "field-gaps": (quality.field_gaps, _staged),
-    "spillover": (keys.spillover, _staged),
-    "differences": (keys.differences, _staged, _requests),
-    "runs": (audit.resume_points, _audit),
-    "reconcile": (audit.reconcile, _audit, _requests),
-    "violations": (quality.table_violations, _requests),
-    "rollup": (traffic.rollup, _requests),
-    "top-paths": (traffic.top_paths, _requests),
-    "agents": (traffic.agent_shares, _requests),
-    "routes": (traffic.routes, _requests),
-    "gaps": (traffic.gaps, _requests),
-    "errors": (errors.ranked, _requests),
-    "errors-folded": (marts.daily_errors_folded, _requests),
-    "spikes": (errors.spikes, _requests),
-    "outages": (errors.outages, _requests),
-    "new-errors": (errors.new_errors, _requests),
-    "recoveries": (errors.recoveries, _requests),
-    "top-clients": (clients.top_clients, _requests),
-    "rolling-addresses": (clients.rolling_addresses, _requests),
-    "retention": (clients.weekly_retention, _requests),
-    "peak-rates": (clients.peak_rates, _requests),
-    "sessions": (sessions.sessions, _requests),
-    "transitions": (navigation.transitions, _requests),
-    "page-ranks": (navigation.page_ranks, _requests),
-    "click-depths": (navigation.click_depths, _requests),
-    "scanner-groups": (navigation.scanner_groups, _requests),
-    "address-estimates": (estimates.address_estimates, _sketches),
-    "size-quantiles": (estimates.size_quantiles, _requests),
-    "heavy-hitters": (estimates.heavy_hitters, _requests),
-    "sample": (estimates.stratified_sample, _requests),
-    "segments": (segments.segment, _requests),
-    "anomalies": (anomalies.unusual_clients, _requests),
-}
-
 LOAD_MODES = {
     "days": loading.replace_days,
     "files": loading.replace_files,
@@ -139,17 +55,28 @@ def _date(name: str, **how) -> tuple[tuple[str, ...], dict]:
 
 _RANGE = (_date("--first", default=dt.date.min), _date("--last", default=dt.date.max))
 _DATES = _date("--dates", nargs="+", help="default: all")
-_COMMANDS: dict[str, tuple[Callable, tuple]] = {}
+
+# Each command by name: its function, whose docstring is its help, and its options.
+COMMANDS: dict[str, tuple[Callable, tuple]] = {}
 
 
 def _command(name: str, *options: tuple) -> Callable[[Callable], Callable]:
     def register(action: Callable) -> Callable:
-        _COMMANDS[name] = action, options
+        COMMANDS[name] = action, options
         return action
 
     return register
 
 
+def _period(warehouse: Warehouse, args: Arguments) -> Period:
+    return Period(warehouse, args.first, args.last)
+
+
+def _chosen_dates(warehouse: Warehouse, args: Arguments) -> list[dt.date]:
+    """The staged dates to work on. One that failed the gate is taken only if it is named."""
+    return warehouse.staged_dates(args.dates) if args.dates else staging.cleared_dates(warehouse)
+
+
 @_command("run", _date("date"), _option("--wait", type=float, default=0, metavar="SECONDS"))
 def _run(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Run one date from its log files to the marts."""
@@ -183,27 +110,34 @@ def _restore(warehouse: Warehouse, args: Arguments) -> None:
 @_command("stage", *_RANGE)
 def _stage(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Parse log files into the staging area and gate each date."""
-    verdicts = staging.stage_and_gate(warehouse, _files(warehouse, args))
+    verdicts = staging.stage_and_gate(warehouse, _period(warehouse, args).files())
     return warehouse.spark.createDataFrame(verdicts, schemas.GATE_VERDICTS)
 
 
 @_command("quarantine", *_RANGE)
 def _quarantine(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Store the lines that don't parse, with the reason."""
-    return staging.quarantine_unparsed(warehouse, _files(warehouse, args))
+    return staging.quarantine_unparsed(warehouse, _period(warehouse, args).files())
 
 
 @_command("archive", _DATES, _option("--verify", action="store_true"))
 def _archive(warehouse: Warehouse, args: Arguments) -> DataFrame | None:
     """Copy staged dates to the archive."""
-    archiving.archive_days(warehouse, warehouse.staged_dates(args.dates))
-    return archiving.verify_archive(warehouse) if args.verify else None
+    dates = _chosen_dates(warehouse, args)
+    archiving.archive_days(warehouse, dates)
+    return archiving.verify_archive(warehouse, dates) if args.verify else None
 
 
 @_command("load", _DATES, _option("--mode", choices=LOAD_MODES, default="days"))
 def _load(warehouse: Warehouse, args: Arguments) -> None:
     """Load staged dates into the request table."""
-    LOAD_MODES[args.mode](warehouse, warehouse.staged_dates(args.dates))
+    LOAD_MODES[args.mode](warehouse, _chosen_dates(warehouse, args))
+
+
+@_command("import", _option("folder", help="Parquet files with the request table's columns"))
+def _import(warehouse: Warehouse, args: Arguments) -> None:
+    """Take over the requests of an earlier installation."""
+    loading.import_history(warehouse, warehouse.spark.read.parquet(args.folder))
 
 
 @_command("marts", _DATES)
@@ -230,8 +164,9 @@ def _clean_up(warehouse: Warehouse, args: Arguments) -> None:
 
 @_command("delete-day", _date("day"))
 def _delete_day(warehouse: Warehouse, args: Arguments) -> None:
-    """Take one UTC day out of the request table."""
+    """Take one UTC day out of the request table and the marts."""
     retention.delete_day(warehouse, args.day)
+    modelling.refresh_marts(warehouse, [args.day])
 
 
 @_command("expire", _option("keep_days", type=int), _date("--today"))
@@ -255,15 +190,14 @@ def _audit_trail(warehouse: Warehouse, args: Arguments) -> DataFrame:
 @_command("report", _option("name", choices=REPORTS), *_RANGE)
 def _report(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Compute a report."""
-    compute, *inputs = REPORTS[args.name]
-    return compute(*(read(warehouse, args) for read in inputs))
+    return compute_report(args.name, _period(warehouse, args))
 
 
 @_command("bots", _option("labels", help="Parquet folder"), _date("hold_out_from"), *_RANGE)
 def _bots(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Score addresses as automated or not, learning from labelled ones."""
     verdicts = warehouse.spark.read.schema(schemas.LABELS).parquet(args.labels)
-    return bots.classify(_requests(warehouse, args), verdicts, args.hold_out_from)
+    return bots.classify(_period(warehouse, args).requests(), verdicts, args.hold_out_from)
 
 
 @_command("forecast", _date("cut_off"))
@@ -290,40 +224,3 @@ def _stream(warehouse: Warehouse, args: Arguments) -> None:
     else:
         raise SystemExit(f"The stream '{args.name}' needs --source, a folder of Parquet files")
     start(warehouse, stream, args.interval).awaitTermination()
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="logkiln", description="Process web access logs.")
-    parser.add_argument("--settings", default="logkiln.toml", help="default: %(default)s")
-    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
-    parser.add_argument("--output", help="write the result to this new Parquet folder")
-    parser.add_argument("--rows", type=int, default=50, help="how many result rows to print")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, (action, options) in _COMMANDS.items():
-        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        command.set_defaults(action=action)
-        for names, how in options:
-            command.add_argument(*names, **how)
-    return parser
-
-
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit code is 1 if a file is missing or a date fails the loss gate."""
-    args = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logger.setLevel(logging.INFO)
-    settings = Settings.from_file(args.settings)
-    # Tables must outlive the process, so they are kept in the metastore.
-    spark = spark or session_builder(args.local).enableHiveSupport().getOrCreate()
-    try:
-        result = args.action(Warehouse(spark, settings), args)
-    except (log_files.MissingLogError, quality.ParseLossError) as error:
-        logger.error("%s", error)
-        return 1
-    if result is None:
-        return 0
-    if args.output:
-        result.write.parquet(args.output, compression="zstd")
-    else:
-        result.show(args.rows, truncate=100)
-    return int("outcome" in result.columns and not result.where("outcome = 'failed'").isEmpty())

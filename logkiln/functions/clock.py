@@ -4,12 +4,18 @@
 moves times that fall into a daylight saving gap. These helpers count epoch seconds instead.
 """
 
+import datetime as dt
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
+EPOCH = dt.date(1970, 1, 1)
+
+_EVENT_HOUR = f"floor(unix_timestamp(ts) / {HOUR})"
 
 
 def epoch_seconds(ts: Column | str) -> Column:
@@ -32,3 +38,19 @@ def slot_start(number: Column, length: int) -> Column:
 def event_date() -> Column:
     """The UTC date of a request, as opposed to the ``log_date`` of the file it came in."""
     return F.to_date("ts").alias("event_date")
+
+
+def event_hour() -> Column:
+    """The UTC hour of a request, counted from the epoch."""
+    return F.expr(_EVENT_HOUR).alias("hour")
+
+
+def within_hours(hours: Collection[int]) -> Column:
+    """Whether ``event_hour`` is among ``hours``. As SQL text, a long list is quick to build."""
+    listed = ", ".join(map(str, sorted(hours)))
+    return F.expr(f"{_EVENT_HOUR} IN ({listed})") if hours else F.lit(False)
+
+
+def day_of(hour: int) -> dt.date:
+    """The UTC date that a value of ``event_hour`` falls on."""
+    return EPOCH + dt.timedelta(days=hour * HOUR // DAY)

@@ -75,8 +75,8 @@ def zero_padded(time: Column) -> Column:
 def utc_time(padded: Column) -> Column:
     """The UTC moment of a zero-padded logged time; null unless it is a real time.
 
-    The text is rearranged into ISO order and cast. That is faster than a format-driven parser,
-    and doesn't depend on the session's parser policy or time zone.
+    The text is rearranged into ISO order and cast. Unlike a format-driven parser, that doesn't
+    depend on the session's parser policy or time zone.
     """
 
     def part(letters: str) -> Column:

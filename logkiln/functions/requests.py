@@ -11,10 +11,10 @@ STATUS_CLASS = "concat(CAST(status DIV 100 AS STRING), 'xx') AS status_class"
 
 # What the request table can hold, in the order of checking: column, unit of length, limit.
 LENGTH_LIMITS = (
-    ("remote_ip", F.length, 45),
-    ("method", F.length, 10),
-    ("path", F.octet_length, 65_535),
-    ("user_agent", F.octet_length, 65_535),
+    ("remote_ip", "char_length", 45),
+    ("method", "char_length", 10),
+    ("path", "octet_length", 65_535),
+    ("user_agent", "octet_length", 65_535),
 )
 
 
@@ -55,20 +55,19 @@ def is_server_error() -> Column:
     return F.col("status").between(500, 599)
 
 
+def lacks_required() -> Column:
+    """Whether one of the values is null that every stored request must have."""
+    return F.expr("line_hash IS NULL OR ts IS NULL OR remote_ip IS NULL")
+
+
 def broken_limit() -> Column:
     """``(bad_column, found_length)`` for the first limit that a row breaks; null if it fits."""
-    return F.coalesce(
-        *(
-            F.when(
-                length(name) > limit,
-                F.struct(
-                    F.lit(name).alias("bad_column"),
-                    length(name).cast("bigint").alias("found_length"),
-                ),
-            )
-            for name, length, limit in LENGTH_LIMITS
-        )
+    cases = (
+        f"WHEN {length}({name}) > {limit} "
+        f"THEN struct('{name}' AS bad_column, bigint({length}({name})) AS found_length)"
+        for name, length, limit in LENGTH_LIMITS
     )
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def fits() -> Column:

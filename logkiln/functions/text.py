@@ -8,7 +8,8 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ACCENTS = r"[̀-ͯ]+"
+# The combining diacritical marks.
+_ACCENTS = r"[\u0300-\u036f]+"
 # No character beyond Unicode's first two planes has a case or an accent.
 _LETTER_CODES = range(0x20000)
 

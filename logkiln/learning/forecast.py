@@ -9,7 +9,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logkiln.functions.clock import HOUR, slot, slot_start
+from logkiln.functions.clock import EPOCH, HOUR, event_hour, slot_start
 
 _DAY_HOURS = 24
 _WEEK_HOURS = 7 * _DAY_HOURS
@@ -26,7 +26,7 @@ def forecast_week(requests: DataFrame, cut_off: dt.date, history_weeks: int = 8)
 
     Only requests before the cut-off influence the forecast.
     """
-    zero = (cut_off - dt.date(1970, 1, 1)).days * _DAY_HOURS
+    zero = (cut_off - EPOCH).days * _DAY_HOURS
     hours = _hourly_counts(requests, zero - history_weeks * _WEEK_HOURS, zero + _WEEK_HOURS)
     hours = hours.withColumns(
         {
@@ -53,7 +53,7 @@ def _hourly_counts(requests: DataFrame, first: int, end: int) -> DataFrame:
     inside = requests.where((F.col("ts") >= start_time) & (F.col("ts") < end_time))
     calendar = requests.sparkSession.range(first, end, numPartitions=1)
     return (
-        inside.select(slot("ts", HOUR).alias("hour"), F.lit(1).alias("requests"))
+        inside.select(event_hour(), F.lit(1).alias("requests"))
         .union(calendar.select("id", F.lit(0)))
         .groupBy("hour")
         .agg(F.sum("requests").alias("requests"))

@@ -68,8 +68,8 @@ def _fit_centres(points: DataFrame, count: int) -> list[list[float]]:
     cell = F.transform("point", lambda value: F.round(value, _GRID_DECIMALS)).alias("cell")
     with cached(points.groupBy(cell).agg(F.count("*").alias("weight"))) as cells:
         size = cells.count()
-        if size == 0:
-            return []
+        if size <= count:
+            return sorted(row.cell for row in cells.take(count))
         laid_out = (
             cells.repartition(1 + size // _CELLS_PER_TASK, "cell")
             .sortWithinPartitions("cell")

@@ -1,4 +1,4 @@
-"""Graph algorithms as rounds of joins over an edge list with the columns ``src`` and ``dst``.
+"""Graph algorithms as repeated joins over an edge list with the columns ``src`` and ``dst``.
 
 Each runs until its answer is complete, and checkpoints its state as it goes, which keeps plans
 short and lets it carry on after the loss of an executor.
@@ -160,7 +160,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``(name, component)``, naming each component by its least node. Direction is ignored.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). Edges never multiply, and even a long chain takes few rounds.
+    MapReduce and Beyond" (2014). Edges never multiply, and even a long chain takes few passes.
     Both sides of each join are stored first, which lets Spark split up the edges of a hub.
     """
     high, low, least = F.col("high"), F.col("low"), F.col("least")

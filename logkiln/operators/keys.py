@@ -14,18 +14,22 @@ from logkiln.functions.clock import event_date
 from logkiln.schemas import KEY, REQUEST_FIELDS, STORED_COLUMNS
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Column) -> DataFrame:
-    """Each key's first row. Spark applies the limit on both sides of the shuffle."""
-    position = F.row_number().over(Window.partitionBy(*key).orderBy(order))
-    return rows.withColumn("_position", position).where("_position = 1").drop("_position")
+def _first_per_key(staged: DataFrame, order: Column) -> DataFrame:
+    """Each key's first row. Spark applies the limit on both sides of the shuffle.
+
+    Time leads the sort: logs are nearly in that order already, and files written in it can be
+    skipped by time.
+    """
+    position = F.row_number().over(Window.partitionBy("ts", "line_hash").orderBy(order))
+    return staged.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
 def earliest_per_key(staged: DataFrame) -> DataFrame:
-    return first_per_key(staged, KEY, F.asc("log_date"))
+    return _first_per_key(staged, F.asc("log_date"))
 
 
 def latest_per_key(staged: DataFrame) -> DataFrame:
-    return first_per_key(staged, KEY, F.desc("log_date"))
+    return _first_per_key(staged, F.desc("log_date"))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -7,7 +7,7 @@ so a busy hour is spread over the cluster and a busy address is combined before
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logkiln.functions.clock import HOUR, event_date, slot, slot_start
+from logkiln.functions.clock import HOUR, event_date, event_hour, slot_start
 from logkiln.functions.requests import is_client_error, is_error, is_server_error, path_clean
 from logkiln.functions.text import without_case_and_accents
 from logkiln.operators.parsing import parse
@@ -25,7 +25,7 @@ def _percent(part: Column, whole: Column) -> Column:
 def hourly_requests(requests: DataFrame) -> DataFrame:
     """Per UTC hour: requests, addresses, bytes, errors and the server error rate."""
     return (
-        requests.groupBy(slot("ts", HOUR).alias("hour"))
+        requests.groupBy(event_hour())
         .agg(
             F.count("*").alias("requests"),
             F.count_distinct("remote_ip").alias("unique_ips"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logkiln.functions.clock import event_date
 from logkiln.functions.line_format import is_counted
-from logkiln.functions.requests import broken_limit, fits
+from logkiln.functions.requests import broken_limit, fits, lacks_required
 from logkiln.operators.parsing import dated_lines, timed_lines, with_request_fields
 from logkiln.schemas import KEY, PARSED_COLUMNS
 from logkiln.settings import MAX_LOSS_PCT
@@ -138,13 +138,12 @@ def field_gaps(staged: DataFrame) -> DataFrame:
 
 def table_violations(requests: DataFrame) -> DataFrame:
     """Per day, the stored rows that break the request table's rules, which Parquet can't enforce."""
-    lacks_value = F.greatest(*(F.col(name).isNull() for name in (*KEY, "remote_ip")))
     return (
         requests.groupBy(event_date())
         .agg(
             F.count("*").alias("row_count"),
             (F.count("*") - F.count_distinct(F.struct(*KEY))).alias("repeated_keys"),
-            F.count_if(lacks_value).alias("missing_values"),
+            F.count_if(lacks_required()).alias("missing_values"),
             F.count_if(~fits()).alias("over_limit"),
         )
         .withColumn("sound", F.greatest("repeated_keys", "missing_values", "over_limit") == 0)

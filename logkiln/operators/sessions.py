@@ -17,6 +17,11 @@ SESSION_COLUMNS = (
 )
 
 _MOVE_SLOT_SECONDS = 5 * MINUTE
+# To find floods, slots are counted in hash buckets. A bucket holds one if it is far fuller than
+# the thousandth fullest, so no slot that stays whole has much more than 0.2% of all views.
+_SLOT_BUCKETS = 4_096
+_FULLEST_BUCKETS = 1_000
+_FLOOD_VIEWS = 50_000
 
 
 def session_pieces(requests: DataFrame, *extra) -> DataFrame:
@@ -68,28 +73,45 @@ def sessions(requests: DataFrame) -> DataFrame:
     )
 
 
-def page_moves(requests: DataFrame) -> DataFrame:
+def page_views(requests: DataFrame, flood_views: int = _FLOOD_VIEWS) -> DataFrame:
+    """The page views, with a ``slot`` and ``part`` that cut each address's into short runs.
+
+    A page view is a successful GET of a path without a dot, which leaves out assets. A slot lasts
+    five minutes, but one that an address floods is cut by second and by how the hashes begin.
+    Which slots those are affects only how the work is shared out.
+    """
+    second, page = F.col("second"), F.col("page")
+    fetches = requests.where((F.col("method") == "GET") & is_success()).select(
+        "remote_ip", "line_hash", epoch_seconds("ts").alias("second"), path_clean().alias("page")
+    )
+    slot_start = second - F.pmod(second, _MOVE_SLOT_SECONDS)
+    bucket = F.pmod(F.xxhash64("remote_ip", slot_start), _SLOT_BUCKETS)
+    sizes = fetches.groupBy(bucket).count()
+    fullest = sizes.orderBy(F.desc("count")).take(_FULLEST_BUCKETS)
+    usual = fullest[-1]["count"] if len(fullest) == _FULLEST_BUCKETS else 0
+    is_flood = bucket.isin([number for number, size in fullest if size > 2 * usual + flood_views])
+    return fetches.where((page != "") & ~page.contains(".")).withColumns(
+        {
+            "slot": F.when(is_flood, second).otherwise(slot_start),
+            "part": F.when(is_flood, F.substring("line_hash", 1, 2)),
+        }
+    )
+
+
+def page_moves(requests: DataFrame, flood_views: int = _FLOOD_VIEWS) -> DataFrame:
     """One row ``(remote_ip, from_path, to_path)`` per change of page within a visit.
 
-    A page view is a successful GET of a path without a dot, which leaves out assets. Most views
-    follow one in their own slot. The first of a slot follows the last of an earlier one, so only
-    those two per slot are ordered again per address.
+    Most views follow one in their own slot. The first of a slot follows the last of an earlier
+    one, so only those two per slot are ordered again per address.
     """
     page = F.col("page")
-    views = requests.where((F.col("method") == "GET") & is_success()).select(
-        "remote_ip",
-        "line_hash",
-        epoch_seconds("ts").alias("second"),
-        slot("ts", _MOVE_SLOT_SECONDS).alias("slot"),
-        path_clean().alias("page"),
-    )
-    in_slot = Window.partitionBy("remote_ip", "slot").orderBy("second", "line_hash")
-    linked = views.where((page != "") & ~page.contains(".")).withColumns(
+    in_slot = Window.partitionBy("remote_ip", "slot", "part").orderBy("second", "line_hash")
+    linked = page_views(requests, flood_views).withColumns(
         {"before": F.lag(page).over(in_slot), "is_last": F.lead("second").over(in_slot).isNull()}
     )
 
     is_first = F.col("before").isNull()
-    in_address = Window.partitionBy("remote_ip").orderBy("slot", "is_last")
+    in_address = Window.partitionBy("remote_ip").orderBy("slot", "part", "is_last")
     in_time = F.col("second") - F.lag("second").over(in_address) <= IDLE_SECONDS
     across_slots = linked.where(is_first | F.col("is_last")).withColumn(
         "before", F.when(is_first & in_time, F.lag(page).over(in_address))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from logkiln.operators.audit import ARCHIVE
 from logkiln.operators.keys import join_null_safe
 from logkiln.operators.quality import compare_copies
-from logkiln.runtime import checkpoint, rebalanced, uneven_files
+from logkiln.runtime import checkpoint, uneven_files
 from logkiln.sources.audit_trail import AuditTrail
 from logkiln.sources.dated_folders import (
     date_folder,
@@ -23,6 +23,7 @@ from logkiln.sources.dated_folders import (
     read_dated_folders,
     scan_dated_folders,
 )
+from logkiln.sources.tables import PARQUET_OPTIONS
 from logkiln.sources.warehouse import Warehouse
 
 _FOLDER = ("date", "status")
@@ -72,9 +73,9 @@ def archived_dates(warehouse: Warehouse, among: Collection[dt.date] | None = Non
     return {date for date in dates if among is None or date in among}
 
 
-def verify_archive(warehouse: Warehouse) -> DataFrame:
-    """Per staged date, whether the archive holds exactly its rows."""
-    dates = warehouse.staged_dates()
+def verify_archive(warehouse: Warehouse, dates: Collection[dt.date] | None = None) -> DataFrame:
+    """For the given staged dates, or all, whether the archive holds exactly their rows."""
+    dates = warehouse.staged_dates(dates)
     compared = compare_copies(warehouse.staged_rows(dates), read_archive(warehouse, dates))
     return compared.toDF("log_date", "staged_rows", "archived_rows", "identical")
 
@@ -133,5 +134,5 @@ def _staged_files(warehouse: Warehouse, dates: Collection[dt.date]) -> DataFrame
 
 
 def _writer(rows: DataFrame, *folders: str) -> DataFrameWriter:
-    arranged = rebalanced(rows, *folders)
-    return arranged.write.format("parquet").option("compression", "zstd").partitionBy(*folders)
+    """Staged files are well sized already, so each task copies its own and nothing is shuffled."""
+    return rows.write.format("parquet").options(**PARQUET_OPTIONS).partitionBy(*folders)

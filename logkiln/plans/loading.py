@@ -18,19 +18,19 @@ import datetime as dt
 from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logkiln.functions.clock import event_date
-from logkiln.functions.requests import fits
+from logkiln.functions.clock import day_of, event_date, event_hour, within_hours
+from logkiln.functions.requests import fits, lacks_required
 from logkiln.operators import keys
 from logkiln.operators.audit import LOAD
 from logkiln.operators.quality import split_by_limits
-from logkiln.runtime import checkpoint, uneven_files
-from logkiln.schemas import KEY
+from logkiln.runtime import concurrently, uneven_files, written_out
+from logkiln.schemas import KEY, STORED, STORED_COLUMNS
 from logkiln.sources.audit_trail import AuditTrail
-from logkiln.sources.jdbc import ExternalTable
 from logkiln.sources.tables import Table
 from logkiln.sources.warehouse import REJECTED_ROWS, REQUESTS_BY_FILE, Warehouse
 
@@ -38,39 +38,40 @@ Dates = Collection[dt.date]
 
 
 @dataclass(frozen=True)
-class Batches:
-    """Staged batches that are ready to load."""
+class Stock:
+    """What staged batches hold: each one's row count, and the hours of the rows that fit."""
 
-    dates: set[dt.date]
-    fitting_rows: DataFrame
-    event_dates: set[dt.date]
     row_counts: Counter[dt.date]
+    hours: set[int]
 
 
-def admit(warehouse: Warehouse, dates: Dates | None = None) -> Batches:
-    """Take stock of the given staged dates, or of all, and quarantine rows that don't fit."""
-    dates = set(warehouse.staged_dates() if dates is None else dates)
-    staged = warehouse.staged_rows(dates)
-    parts = staged.groupBy("log_date", event_date(), fits().alias("fits"))
+def admit(warehouse: Warehouse, staged: DataFrame, dates: Dates) -> Stock:
+    """Take stock of the staged rows of ``dates``, and quarantine those that don't fit."""
+    parts = staged.groupBy("log_date", event_hour(), fits().alias("fits"))
     with uneven_files(warehouse.spark):
-        stock = parts.agg(F.count("*").alias("rows")).collect()
+        found = parts.agg(F.count("*").alias("rows")).collect()
     row_counts: Counter[dt.date] = Counter()
-    for part in stock:
+    for part in found:
         row_counts[part.log_date] += part.rows
 
     quarantine = warehouse.table(REJECTED_ROWS)
-    if with_rejects := {part.log_date for part in stock if not part.fits}:
-        quarantine.replace(dates, split_by_limits(warehouse.staged_rows(with_rejects))[1])
+    if with_rejects := {part.log_date for part in found if not part.fits}:
+        _, rejected = split_by_limits(staged.where(F.col("log_date").isin(with_rejects)))
+        quarantine.replace(dates, rejected)
     else:
         quarantine.drop(dates)
-    event_dates = {part.event_date for part in stock if part.fits}
-    return Batches(dates, split_by_limits(staged)[0], event_dates, row_counts)
+    return Stock(row_counts, {part.hour for part in found if part.fits})
+
 
+def read_hours(table: Table, hours: Collection[int]) -> DataFrame:
+    """The rows of some hours, from a table that is divided by the UTC date of ``ts``."""
+    return table.read(set(map(day_of, hours))).where(within_hours(hours))
 
-def insert_missing(table: Table, rows: DataFrame, days: Dates) -> None:
-    """Append those of ``rows``, one per key and all on ``days``, that the table lacks."""
-    if days:
-        missing = rows.join(table.read(days).select(*KEY), list(KEY), "left_anti")
+
+def insert_missing(table: Table, rows: DataFrame, hours: Collection[int]) -> None:
+    """Append those of ``rows``, one per key and all within ``hours``, that the table lacks."""
+    if hours:
+        missing = rows.join(read_hours(table, hours).select(*KEY), list(KEY), "left_anti")
         table.append(missing.select("*", event_date()))
 
 
@@ -83,21 +84,28 @@ def replace_days(
     that is named but has no staged rows empties its day. If an external database is configured,
     its table is changed in the same way.
     """
-    dates = set(warehouse.staged_dates() if dates is None else dates)
+    dates, staged = _batches(warehouse, dates)
     if not dates:
         return set()
+    table = warehouse.requests
+    own_days, other_days = keys.split_day_loads(staged.where(fits()), dates)
+
+    def write_own_days() -> None:
+        # The shuffle by key has already cut a single day into even files.
+        table.replace(dates, own_days.select("*", event_date()), rebalance=len(dates) > 1)
+
     with (audit or AuditTrail(warehouse)).step(LOAD, dates) as entries:
-        batches = admit(warehouse, dates)
-        own_days, other_days = keys.split_day_loads(batches.fitting_rows, dates)
-        warehouse.requests.replace(dates, own_days.select("*", event_date()))
-        insert_missing(warehouse.requests, other_days, batches.event_dates - dates)
+        take_stock = partial(admit, warehouse, staged, dates)
+        _, stock = concurrently(warehouse.spark, write_own_days, take_stock)
+        other_hours = [hour for hour in stock.hours if day_of(hour) not in dates]
+        insert_missing(table, other_days, other_hours)
         if warehouse.settings.jdbc:
-            external = _external_table(warehouse)
+            external = warehouse.external_table()
             external.delete_days(dates)
             external.insert_missing(own_days.unionByName(other_days))
         for entry in entries.values():
-            entry.mysql_rows = batches.row_counts[entry.log_date]
-    return dates | batches.event_dates
+            entry.mysql_rows = stock.row_counts[entry.log_date]
+    return dates | set(map(day_of, stock.hours))
 
 
 def replace_files(warehouse: Warehouse, dates: Dates | None = None) -> DataFrame:
@@ -105,17 +113,35 @@ def replace_files(warehouse: Warehouse, dates: Dates | None = None) -> DataFrame
 
     Rows that spill over midnight stay with their file, so the order of loading doesn't matter.
     """
-    batches = admit(warehouse, dates)
-    table = warehouse.table(REQUESTS_BY_FILE)
-    table.replace(batches.dates, batches.fitting_rows.distinct())
+    dates, staged = _batches(warehouse, dates)
+    fitting, rejected = split_by_limits(staged)
+    table, quarantine = map(warehouse.table, (REQUESTS_BY_FILE, REJECTED_ROWS))
+    concurrently(
+        warehouse.spark,
+        partial(table.replace, dates, fitting.distinct(), rebalance=len(dates) > 1),
+        partial(quarantine.replace, dates, rejected),
+    )
     return table.read().select(*REQUESTS_BY_FILE.schema.names)
 
 
 def append_missing(warehouse: Warehouse, dates: Dates | None = None) -> None:
     """Add the keys that the table lacks, each from its earliest batch. Stored rows never change."""
-    batches = admit(warehouse, dates)
-    rows = keys.earliest_per_key(batches.fitting_rows)
-    insert_missing(warehouse.requests, rows, batches.event_dates)
+    dates, staged = _batches(warehouse, dates)
+    hours = admit(warehouse, staged, dates).hours
+    insert_missing(warehouse.requests, keys.earliest_per_key(staged.where(fits())), hours)
+
+
+def import_history(warehouse: Warehouse, requests: DataFrame) -> None:
+    """Take over the requests of an earlier installation, adding each key that the table lacks.
+
+    Columns are matched by name. Nothing is added if any row breaks the table's rules.
+    """
+    rows = requests.select(*STORED_COLUMNS).to(STORED)
+    found = rows.groupBy(event_hour()).agg(F.count_if(lacks_required() | ~fits())).collect()
+    if unfit := sum(count for _, count in found):
+        raise ValueError(f"{unfit} row(s) lack a required value or hold an over-long one")
+    once = keys.earliest_per_key(rows.withColumn("log_date", event_date()))
+    insert_missing(warehouse.requests, once, [hour for hour, _ in found])
 
 
 def merge(warehouse: Warehouse, dates: Dates | None = None) -> DataFrame:
@@ -123,11 +149,12 @@ def merge(warehouse: Warehouse, dates: Dates | None = None) -> DataFrame:
 
     Only days with a correction are rewritten; days that merely gain rows are appended to.
     """
-    batches = admit(warehouse, dates)
+    dates, staged = _batches(warehouse, dates)
     table = warehouse.requests
-    changes = keys.merge_changes(batches.fitting_rows, table.read(batches.event_dates))
+    stored = read_hours(table, admit(warehouse, staged, dates).hours)
+    changes = keys.merge_changes(staged.where(fits()), stored)
     with uneven_files(warehouse.spark):
-        changes = checkpoint(changes.select("*", event_date()))
+        changes = written_out(changes.select("*", event_date()))
     corrects = F.bool_or(F.col("merge_action") == "updated")
     days = changes.groupBy("event_date").agg(corrects).collect()
     corrected = [day for day, has_correction in days if has_correction]
@@ -141,13 +168,18 @@ def merge(warehouse: Warehouse, dates: Dates | None = None) -> DataFrame:
 
 def deliver(warehouse: Warehouse, dates: Dates | None = None) -> DataFrame:
     """Add the keys that the external table lacks, each from its earliest batch, and return it."""
-    external = _external_table(warehouse)
-    with uneven_files(warehouse.spark):
-        external.insert_missing(keys.earliest_per_key(admit(warehouse, dates).fitting_rows))
+    dates, staged = _batches(warehouse, dates)
+    fitting, rejected = split_by_limits(staged)
+    external, quarantine = warehouse.external_table(), warehouse.table(REJECTED_ROWS)
+    concurrently(
+        warehouse.spark,
+        partial(external.insert_missing, keys.earliest_per_key(fitting)),
+        partial(quarantine.replace, dates, rejected),
+    )
     return external.read()
 
 
-def _external_table(warehouse: Warehouse) -> ExternalTable:
-    external = ExternalTable(warehouse.spark, warehouse.settings.require("jdbc"))
-    external.create_if_absent()
-    return external
+def _batches(warehouse: Warehouse, dates: Dates | None) -> tuple[set[dt.date], DataFrame]:
+    """The given dates, or all that are staged, and their staged rows."""
+    dates = set(warehouse.staged_dates() if dates is None else dates)
+    return dates, warehouse.staged_rows(dates)

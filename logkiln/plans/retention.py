@@ -5,13 +5,13 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logkiln.runtime import checkpoint
+from logkiln.runtime import checkpoint, periods_in
 from logkiln.sources.warehouse import Warehouse
 
 
 def delete_day(warehouse: Warehouse, day: dt.date) -> None:
     """Withdraw one UTC day. A day without rows is no error."""
-    warehouse.requests.drop([day])
+    _drop_days(warehouse, [day])
 
 
 def expire_days(warehouse: Warehouse, today: dt.date, keep_days: int) -> DataFrame:
@@ -28,5 +28,12 @@ def expire_days(warehouse: Warehouse, today: dt.date, keep_days: int) -> DataFra
         return table.read().groupBy("event_date").agg(F.count("*").alias(name))
 
     before = checkpoint(count_rows("rows_before"))
-    table.drop([day.event_date for day in before.where(F.col("event_date") < cut_off).collect()])
+    _drop_days(warehouse, periods_in(before.where(F.col("event_date") < cut_off), "event_date"))
     return before.join(count_rows("rows_after"), "event_date", "left").fillna({"rows_after": 0})
+
+
+def _drop_days(warehouse: Warehouse, days: list[dt.date]) -> None:
+    """The external copy goes first, so that a stopped job finds the days again when it is rerun."""
+    if warehouse.settings.jdbc:
+        warehouse.external_table().delete_days(days)
+    warehouse.requests.drop(days)

@@ -75,7 +75,7 @@ def resume(warehouse: Warehouse) -> list[dt.date]:
             # Not recorded: after a load, an archive row would set the run back before the load.
             archiving.sync_archive(warehouse, unarchived & loaded)
         loading.replace_days(warehouse, stopped - loaded, audit)
-        modelling.build_marts(warehouse, stopped, audit)
+        modelling.finish_runs(warehouse, stopped, audit)
     staging.clean_up(warehouse)
     return sorted(stopped)
 
@@ -91,7 +91,7 @@ def restore(warehouse: Warehouse, dates: Collection[dt.date] | None = None) -> N
 
 def _load_and_finish(warehouse: Warehouse, dates: Collection[dt.date], audit: AuditTrail) -> None:
     loading.replace_days(warehouse, dates, audit)
-    modelling.build_marts(warehouse, dates, audit)
+    modelling.finish_runs(warehouse, dates, audit)
     staging.drop_staged(warehouse, dates)
 
 

@@ -3,23 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from collections.abc import Collection, Iterable, Sequence
-from itertools import batched
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from logkiln.operators import parsing, quality
 from logkiln.operators.audit import FAILED, GATE, PARSE
-from logkiln.runtime import small_frame
+from logkiln.runtime import rebalanced, small_frame
 from logkiln.schemas import STAGED_COLUMNS, schema_of
 from logkiln.sources.audit_trail import AuditEntry, AuditTrail
 from logkiln.sources.dated_folders import from_folder_layout, to_folder_layout
 from logkiln.sources.log_files import LogFile, first_names, read_log_files
 from logkiln.sources.warehouse import STAGING, STAGING_BY_HOUR, UNPARSED_LINES, Warehouse
 
-# Each date of a pass has two counters that every line is tested against.
-_DATES_PER_PASS = 32
+_LINE_COUNTS = schema_of("log_date", "raw_lines", "parsed_lines")
 
 
 def stage_rows(warehouse: Warehouse, rows: DataFrame, dates: Collection[dt.date]) -> None:
@@ -30,37 +29,40 @@ def stage_rows(warehouse: Warehouse, rows: DataFrame, dates: Collection[dt.date]
 def stage_files(warehouse: Warehouse, files: Sequence[LogFile]) -> DataFrame:
     """Parse files into the staging area, in place of what their dates had.
 
-    Returns each date's counted (``raw_lines``) and parsed lines.
+    Returns each date's counted (``raw_lines``) and parsed lines, from the same pass over the text.
+    Unparsed lines ride along through the shuffle, so that the counting happens in the writing
+    tasks. Only there does Spark take each task's figures once, however often it had to be rerun.
     """
-    counts = []
-    for dates in batched(first_names(files), _DATES_PER_PASS):
-        chosen = [file for file in files if file.log_date in dates]
-        counts += _stage_lines(warehouse, read_log_files(warehouse.spark, chosen), dates)
-    return small_frame(warehouse.spark, counts, schema_of("log_date", "raw_lines", "parsed_lines"))
+    dates = list(first_names(files))
+    if not dates:
+        return small_frame(warehouse.spark, [], _LINE_COUNTS)
+    timed = parsing.timed_lines(read_log_files(warehouse.spark, files))
+    counted = parsing.with_request_fields(timed.where("counted")).select(*STAGED_COLUMNS)
+    rows = rebalanced(to_folder_layout(counted), *STAGING.partition_by)
 
+    is_parsed, observed = F.col("ts").isNotNull(), Observation()
+    rows = rows.observe(
+        observed,
+        _rows_per_date(is_parsed, len(dates)).alias("parsed"),
+        _rows_per_date(~is_parsed, len(dates)).alias("lost"),
+    )
+    warehouse.table(STAGING).replace(dates, rows.where(is_parsed), rebalance=False)
 
-def _stage_lines(warehouse: Warehouse, lines: DataFrame, dates: Sequence[dt.date]) -> list[dict]:
-    """Write the parsed rows and count the lines, reading the text only once.
+    parsed, lost = (Counter(dict(observed.get[kind])) for kind in ("parsed", "lost"))
+    counts = (
+        {"log_date": date, "raw_lines": parsed[date] + lost[date], "parsed_lines": parsed[date]}
+        for date in dates
+    )
+    return small_frame(warehouse.spark, counts, _LINE_COUNTS)
 
-    Unparsed lines ride along through the shuffle, so that the counting happens in the writing
-    tasks. Only there does Spark take each task's figures once, however often it had to be rerun.
-    """
-    counted = parsing.with_request_fields(parsing.timed_lines(lines).where("counted"))
-    is_parsed = F.col("ts").isNotNull()
-    counters = Observation()
-    raw = F.array(*(F.count_if(F.col("date") == date) for date in dates))
-    parsed = F.array(*(F.count_if((F.col("date") == date) & is_parsed) for date in dates))
 
-    def count_and_keep_parsed(rows: DataFrame) -> DataFrame:
-        return rows.observe(counters, raw.alias("raw"), parsed.alias("parsed")).where(is_parsed)
+def _rows_per_date(condition: Column, dates: int) -> Column:
+    """``(date, count)`` pairs from a single aggregate, since an observation can't group.
 
-    rows = to_folder_layout(counted.select(*STAGED_COLUMNS))
-    warehouse.table(STAGING).replace(dates, rows, last_step=count_and_keep_parsed)
-    found = counters.get
-    return [
-        {"log_date": date, "raw_lines": raw_lines, "parsed_lines": parsed_lines}
-        for date, raw_lines, parsed_lines in zip(dates, found["raw"], found["parsed"], strict=True)
-    ]
+    The sketch has room for every date and for null, so it never evicts and its counts are exact.
+    """
+    room = F.lit(dates + 1)
+    return F.call_function("approx_top_k", F.when(condition, F.col("date")), room, room)
 
 
 def stage_and_gate(warehouse: Warehouse, files: Sequence[LogFile]) -> list[Row]:
@@ -95,6 +97,13 @@ def _note_verdicts(
             entry.error = quality.loss_message(verdict, limit)
 
 
+def cleared_dates(warehouse: Warehouse) -> list[dt.date]:
+    """The staged dates, without those that the audit trail says must be parsed again."""
+    dates = warehouse.staged_dates()
+    states = AuditTrail(warehouse).states(dates)
+    return [date for date in dates if date not in states or states[date].next_step != PARSE]
+
+
 def quarantine_unparsed(warehouse: Warehouse, files: Sequence[LogFile]) -> DataFrame:
     """Keep the files' unparsed lines, to explain a failed gate, and return them."""
     dates = first_names(files).keys()

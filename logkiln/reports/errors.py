@@ -9,6 +9,7 @@ from logkiln.functions.clock import (
     MINUTE,
     epoch_seconds,
     event_date,
+    event_hour,
     from_epoch_seconds,
     slot,
     slot_start,
@@ -17,6 +18,7 @@ from logkiln.functions.requests import is_error, is_server_error, is_success, pa
 from logkiln.operators.marts import daily_errors
 from logkiln.operators.parsing import parsed_lines
 from logkiln.operators.ranking import with_global_rank
+from logkiln.runtime import written_out
 from logkiln.schemas import ERROR_COLUMNS, ERROR_GROUP, KEY
 
 _MISSING_STATUSES = (404, 410)
@@ -30,7 +32,7 @@ def ranked(requests: DataFrame) -> DataFrame:
 
 def _server_errors_per_hour(requests: DataFrame) -> DataFrame:
     """One row per hour. The calendar bounds its size, so it may be windowed or broadcast whole."""
-    return requests.groupBy(slot("ts", HOUR).alias("hour")).agg(
+    return requests.groupBy(event_hour()).agg(
         F.count("*").alias("requests"), F.count_if(is_server_error()).alias("errors_5xx")
     )
 
@@ -76,7 +78,7 @@ def outages(requests: DataFrame, min_error_pct: int = 20) -> DataFrame:
     )
     return (
         requests.where(is_server_error())
-        .select(slot("ts", HOUR).alias("hour"), "remote_ip")
+        .select(event_hour(), "remote_ip")
         .join(F.broadcast(bad_hours), "hour")
         .groupBy("outage_start", "outage_end", "requests")
         .agg(F.count("*").alias("errors_5xx"), F.count_distinct("remote_ip").alias("affected_ips"))
@@ -119,17 +121,20 @@ def recoveries(requests: DataFrame, within: int = 10 * MINUTE) -> DataFrame:
     slot of ``within`` seconds, holding at most that many distinct times. An error meets just two
     such rows, those of its own slot and the next, however often the request is repeated.
     """
-    same_request = ["remote_ip", "method", "path", "slot"]
-    own_slot = slot("ts", within)
-    errors = requests.where(is_server_error()).withColumn(
-        "slot", F.explode(F.array(own_slot, own_slot + 1))
-    )
+    request, own_slot = ["remote_ip", "method", "path"], F.col("slot")
+    same_request = [*request, "slot"]
+    slotted = requests.withColumn("slot", slot("ts", within))
+    errors = slotted.where(is_server_error())
+
+    # Stored, so that Spark knows its size: while it is small, no other success is shuffled.
+    digests = F.array(*(F.xxhash64(*request, own_slot + ahead) for ahead in (0, 1)))
+    near_errors = written_out(errors.select(F.explode(digests).alias("digest")).distinct())
     successes = (
-        requests.where(is_success())
-        .withColumn("slot", own_slot)
-        .join(errors.select(*same_request).distinct(), same_request, "left_semi")
+        slotted.where(is_success())
+        .join(near_errors, F.xxhash64(*same_request) == F.col("digest"), "left_semi")
         .groupBy(*same_request)
         .agg(F.collect_set(epoch_seconds("ts")).alias("seconds"))
+        .withColumn("slot", F.explode(F.array(own_slot, own_slot - 1)))
     )
     waits = F.transform("seconds", lambda second: second - epoch_seconds("ts"))
     shortest = F.array_min(F.filter(waits, lambda wait: wait.between(1, within)))

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logkiln.functions.clock import HOUR, event_date, slot, slot_start
+from logkiln.functions.clock import HOUR, event_date, event_hour, slot_start
 from logkiln.functions.requests import path_clean, status_class
 from logkiln.operators.keys import join_null_safe
 from logkiln.operators.ranking import top_per_group
@@ -25,7 +25,7 @@ def hourly_address_sketches(requests: DataFrame) -> DataFrame:
     # Addresses are hashed first because the sketch would skip the empty string.
     sketch = F.hll_sketch_agg(F.xxhash64("remote_ip"), _HLL_PRECISION)
     return (
-        requests.groupBy(slot("ts", HOUR).alias("hour"))
+        requests.groupBy(event_hour())
         .agg(F.count("*").alias("requests"), sketch.alias("sketch"))
         .select(slot_start(F.col("hour"), HOUR).alias("hour_start"), "requests", "sketch")
     )
@@ -69,7 +69,7 @@ def heavy_hitters(requests: DataFrame, share: float = 0.005, margin: float = 0.0
     """The paths and addresses with at least ``share`` of all requests, from fixed-size sketches.
 
     Everything estimated above ``share - margin`` is reported, so that no true one is missed.
-    Sketches are merged in two rounds, so that no task has to merge those of all the others.
+    Sketches are merged in two steps, so that no task has to merge those of all the others.
     """
     dimensions = {"path": path_clean(), "remote_ip": F.col("remote_ip")}
     tracked, most_possible = F.lit(_TRACKED_ITEMS), F.lit(math.ceil(1 / (share - 2 * margin)))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -57,7 +59,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def written_out(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but through a Parquet table, from which Spark learns the true size.
 
-    A checkpoint keeps its plan's size estimate, and that squares with each round of self-joins.
+    A checkpoint keeps its plan's size estimate, and that squares with each pass of self-joins.
     """
     folder = new_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)
@@ -90,10 +92,28 @@ def session_settings(spark: SparkSession, values: Mapping[str, str | int]) -> It
                 spark.conf.set(key, value)
 
 
-def uneven_files(spark: SparkSession) -> AbstractContextManager[None]:
+@contextmanager
+def uneven_files(spark: SparkSession) -> Iterator[None]:
     """Plan the enclosed work for files of very different sizes, unless the session says how."""
-    defaults = _UNEVEN_FILE_SETTINGS.items()
-    return session_settings(spark, {k: v for k, v in defaults if spark.conf.get(k, None) is None})
+    unset = [key for key in _UNEVEN_FILE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _UNEVEN_FILE_SETTINGS[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def concurrently(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run jobs that write to different places side by side, and return their results.
+
+    That keeps the cluster busy while one of them commits or waits for its last task. Every job
+    runs to its end before a failure is raised, so none is still writing when a retry begins.
+    """
+    with uneven_files(spark), ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in started]
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -114,6 +134,11 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
+def periods_in(rows: DataFrame, period: Column | str) -> list:
+    """The distinct days or hours that rows touch, to narrow what is read and rewritten."""
+    return [value for (value,) in rows.select(period).distinct().collect()]
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType) -> DataFrame:
     """A DataFrame of a few bookkeeping rows, built without starting Python workers."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)

@@ -42,6 +42,7 @@ class Settings:
     keep_staged: bool = False
     max_loss_pct: float = MAX_LOSS_PCT
     models: tuple[str, ...] = ()
+    incremental_marts: bool = False
     jdbc: JdbcSettings | None = None
 
     def __post_init__(self) -> None:

@@ -85,7 +85,7 @@ class AuditTrail:
         """Add the entries as one file, so that either all of them are recorded or none."""
         if not entries:
             return
-        last_id = self.read().agg(F.max("id")).first()[0] or 0
+        (last_id,) = self.read().select("id").orderBy(F.desc("id")).first() or (0,)
         times = {"started_at": started_at, "finished_at": utc_now()}
         rows = (
             {"id": number, **asdict(entry), **times}

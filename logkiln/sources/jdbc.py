@@ -20,7 +20,8 @@ from logkiln.sources.tables import plain_name
 logger = logging.getLogger(__name__)
 
 # Column types of the request table, by the database named in the JDBC URL. Derby measures text
-# in UTF-16 units, of which one character can take two.
+# in UTF-16 units, of which one character can take two. It keeps times as ISO text, because its
+# own timestamps can't take those that the JVM's zone skips for daylight saving.
 _MYSQL_TYPES = {
     "line_hash": "CHAR(32) NOT NULL",
     "remote_ip": "VARCHAR(45) NOT NULL",
@@ -33,14 +34,13 @@ _MYSQL_TYPES = {
 }
 _DERBY_TYPES = _MYSQL_TYPES | {
     "remote_ip": "VARCHAR(90) NOT NULL",
-    "ts": "TIMESTAMP NOT NULL",
+    "ts": "VARCHAR(26) NOT NULL",
     "method": "CLOB(20)",
     "path": "CLOB(65535)",
     "user_agent": "CLOB(65535)",
 }
 _COLUMN_TYPES = {"mysql": _MYSQL_TYPES, "mariadb": _MYSQL_TYPES, "derby": _DERBY_TYPES}
 
-_TIME_PARTS = ("YEAR", "MONTH", "DAY", "HOUR", "MINUTE", "SECOND")
 _HASH_PREFIXES = 16**4
 _DELIVERY_ATTEMPTS = 4
 
@@ -48,8 +48,8 @@ _DELIVERY_ATTEMPTS = 4
 class ExternalTable:
     """The external table, with the primary key ``(line_hash, ts)``.
 
-    JDBC timestamps pass through the JVM's time zone. To keep them as they are, times are sent as
-    text and fetched as their six numbers.
+    JDBC timestamps pass through the JVM's time zone. To keep them as they are, times are sent and
+    fetched as text.
     """
 
     def __init__(self, spark: SparkSession, settings: JdbcSettings) -> None:
@@ -75,20 +75,20 @@ class ExternalTable:
     def delete_days(self, days: Iterable[dt.date]) -> None:
         with self._statement() as statement:
             for day in days:
-                span = _between(f"{day} 00:00:00", f"{day} 23:59:59")
+                span = f"ts >= '{day} 00:00:00' AND ts < '{day + dt.timedelta(days=1)} 00:00:00'"
                 statement.executeUpdate(f"DELETE FROM {self._name} WHERE {span}")
 
     def read(self, condition: str = "1 = 1") -> DataFrame:
         """The rows that meet a SQL condition, fetched in parallel by ranges of the primary key."""
         columns = [name for name in STORED_COLUMNS if name != "ts"]
-        columns += [f"{part}(ts) AS ts_{part}" for part in _TIME_PARTS]
+        columns.append("CAST(ts AS CHAR(26)) AS ts_text")
         rows = self._spark.read.jdbc(
             self._settings.url,
             f"(SELECT {', '.join(columns)} FROM {self._name} WHERE {condition}) delivered",
             predicates=_hash_ranges(self._settings.connections),
             properties={**self._login, "fetchsize": str(self._settings.batch_rows)},
         )
-        ts = F.make_timestamp_ntz(*(F.col(f"ts_{part}") for part in _TIME_PARTS))
+        ts = F.col("ts_text").cast("timestamp_ntz")
         typed = rows.withColumns({"ts": ts, "status": F.col("status").cast("smallint")})
         return typed.select(*(F.col(name).alias(name, metadata={}) for name in STORED_COLUMNS))
 
@@ -103,7 +103,7 @@ class ExternalTable:
             if first is None:
                 return
             for attempt in range(1, _DELIVERY_ATTEMPTS + 1):
-                present = self.read(_between(first, last)).select(*KEY)
+                present = self.read(f"ts BETWEEN '{first}' AND '{last}'").select(*KEY)
                 try:
                     return self._insert(pending.join(present, list(KEY), "left_anti"))
                 except Py4JJavaError:
@@ -133,10 +133,6 @@ class ExternalTable:
                 yield statement
 
 
-def _between(first: str, last: str) -> str:
-    return f"ts BETWEEN '{first}' AND '{last}'"
-
-
 def _hash_ranges(count: int) -> list[str]:
     """Conditions that split all hashes evenly. The outer ranges are open, so none is missed."""
     cuts = [f"'{part * _HASH_PREFIXES // count:04x}'" for part in range(1, count)]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logkiln.functions.line_format import DATED_FILE, FILE_PREFIX
 from logkiln.operators.quality import file_inventory
-from logkiln.runtime import small_frame
+from logkiln.runtime import rebalanced, small_frame
 from logkiln.schemas import schema_of
 from logkiln.sources.filesystem import list_folder
 
@@ -22,7 +22,7 @@ from logkiln.sources.filesystem import list_folder
 _MIN_GZIP_SHARE = 512 * 1024
 _MAX_GZIP_SHARE = 32 * 1024 * 1024
 
-_FILE_GLOB = f"{FILE_PREFIX}????????{{,.gz}}"
+_PLAIN_GLOB = f"{FILE_PREFIX}????????"
 
 
 class MissingLogError(Exception):
@@ -53,8 +53,8 @@ def find_log_files(
     spark: SparkSession, log_dir: str, first: dt.date = dt.date.min, last: dt.date = dt.date.max
 ) -> list[LogFile]:
     """The rotated files dated ``first`` to ``last``, empty ones included, by date and name."""
-    pattern = f"{FILE_PREFIX}{first:%Y%m%d}*" if first == last else _FILE_GLOB
-    entries = list_folder(spark, log_dir, pattern) + list_folder(spark, log_dir, f"[!._]*/{pattern}")
+    names = f"{FILE_PREFIX}{first:%Y%m%d}*" if first == last else f"{_PLAIN_GLOB}*"
+    entries = list_folder(spark, log_dir, names) + list_folder(spark, log_dir, f"[!._]*/{names}")
     return sorted(
         LogFile(log_date, entry.name, entry.path, entry.size)
         for entry in entries
@@ -126,13 +126,21 @@ def measure_log_files(spark: SparkSession, files: Sequence[LogFile]) -> DataFram
 def watch_log_folder(
     spark: SparkSession, log_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The lines of arriving files as a stream. Files must appear whole, for instance by a rename."""
-    reader = spark.readStream.options(
-        pathGlobFilter=_FILE_GLOB,
-        recursiveFileLookup=True,
-        # By default, a file delivered over a week after its modification time would be skipped.
-        maxFileAge="36500d",
-    )
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _named_lines(reader.text(log_dir, lineSep="\n"))
+    """The lines of arriving files as a stream. Files must appear whole, as by a rename.
+
+    The lines of gzip files are dealt out to other tasks, because one task has to unpack each.
+    ``files_per_batch`` applies to plain and to gzip files separately.
+    """
+
+    def watch(pattern: str) -> DataFrame:
+        reader = spark.readStream.options(
+            pathGlobFilter=pattern,
+            recursiveFileLookup=True,
+            # By default, a file delivered over a week after its modification time would be skipped.
+            maxFileAge="36500d",
+        )
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return _named_lines(reader.text(log_dir, lineSep="\n"))
+
+    return watch(_PLAIN_GLOB).union(rebalanced(watch(f"{_PLAIN_GLOB}.gz")))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 
@@ -14,6 +14,14 @@ from pyspark.sql.types import StructType
 from logkiln.operators.keys import join_null_safe
 from logkiln.runtime import rebalanced, uneven_files
 
+# Short row groups let several tasks share a file and time filters skip most of it. Hashes never
+# repeat, so building a dictionary of them would be wasted.
+PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.block.row.count.limit": "100000",
+    "parquet.enable.dictionary#line_hash": "false",
+}
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # One leaf folder of a table: the value of each partition column, as it stands in the path.
@@ -55,9 +63,10 @@ class Table:
         self.name = f"{plain_name(database)}.{plain_name(spec.name)}"
         divided_by = ", ".join(spec.partition_by)
         partitioning = f"PARTITIONED BY ({divided_by})" if divided_by else ""
+        options = ", ".join(f"'{key}' '{value}'" for key, value in PARQUET_OPTIONS.items())
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({spec.schema.toDDL()}) USING parquet "
-            f"OPTIONS (compression 'zstd', partitionOverwriteMode 'dynamic') {partitioning}"
+            f"OPTIONS ({options}, partitionOverwriteMode 'dynamic') {partitioning}"
         )
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
@@ -82,26 +91,20 @@ class Table:
         else:
             self._insert(self._arranged(rows), overwrite=True)
 
-    def replace(
-        self,
-        partitions: Collection,
-        rows: DataFrame,
-        last_step: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> None:
+    def replace(self, partitions: Collection, rows: DataFrame, rebalance: bool = True) -> None:
         """Make ``rows`` the content of ``partitions``. The old rows stay until the write is done.
 
         A dynamic overwrite leaves alone the folders that get no row, so those are dropped after
-        it. ``last_step`` is applied to the rows after their shuffle, in the tasks that write them.
+        it. Turn ``rebalance`` off for rows that are already divided as their files should be.
         """
-        before = self._folders(partitions)
-        seen = Observation()
-        filled = F.collect_set(F.struct(*self.spec.partition_by)).alias("filled")
-        arranged = last_step(self._arranged(rows))
-        if before:
-            arranged = arranged.observe(seen, filled)
-        self._insert(arranged, overwrite=True)
-        if before:
+        rows = self._arranged(rows) if rebalance else rows.select(*self.spec.columns)
+        if before := self._folders(partitions):
+            seen = Observation()
+            filled = F.collect_set(F.struct(*self.spec.partition_by)).alias("filled")
+            self._insert(rows.observe(seen, filled), overwrite=True)
             self._drop_folders(before - {_as_folder(values) for values in seen.get["filled"]})
+        else:
+            self._insert(rows, overwrite=True)
 
     def upsert(
         self,

@@ -13,6 +13,7 @@ from logkiln import schemas
 from logkiln.schemas import PARSED_COLUMNS, STAGED_COLUMNS, STORED_COLUMNS, schema_of
 from logkiln.settings import Settings
 from logkiln.sources.dated_folders import read_dated_folders
+from logkiln.sources.jdbc import ExternalTable
 from logkiln.sources.tables import Table, TableSpec, plain_name
 
 STAGING = TableSpec("staged", schema_of(*PARSED_COLUMNS, "date"), ("date", "status"))
@@ -64,6 +65,12 @@ class Warehouse:
     def stored_requests(self) -> DataFrame:
         return self.requests.read().select(*STORED_COLUMNS)
 
+    def external_table(self) -> ExternalTable:
+        """The request table's copy in the database of the ``jdbc`` setting, created if absent."""
+        external = ExternalTable(self.spark, self.settings.require("jdbc"))
+        external.create_if_absent()
+        return external
+
     @property
     def staging_root(self) -> str:
         return f"{self.location}/{STAGING.name}"

@@ -1,19 +1,21 @@
 """Taking in lines and staged rows as they arrive: parsing, deduplicating and loading."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logkiln.functions.clock import HOUR, epoch_seconds, event_date
+from logkiln.functions.clock import HOUR, epoch_seconds, event_hour
 from logkiln.operators import keys, parsing
 from logkiln.operators.quality import split_by_limits
 from logkiln.plans.loading import insert_missing
-from logkiln.runtime import cached
+from logkiln.runtime import cached, concurrently, periods_in, use_all_cores
 from logkiln.schemas import KEY, PARSED_COLUMNS, STAGED_COLUMNS, STORED_COLUMNS, schema_of
 from logkiln.sources.dated_folders import from_folder_layout, to_folder_layout
 from logkiln.sources.tables import Table, TableSpec
 from logkiln.sources.warehouse import REJECTED_ROWS, UNPARSED_LINES, Warehouse
-from logkiln.streaming.runner import periods_in, start, start_batches
+from logkiln.streaming.runner import start, start_batches
 
 
 def _per_batch(name: str, *columns: str) -> TableSpec:
@@ -78,11 +80,14 @@ def start_dedup(
         )
         is_late = F.lit(False) if newest_before is None else second < newest_before - horizon
         firsts = keys.earliest_per_key(batch.where(~is_late))
-        _write_batch(late, batch.where(is_late), batch_id)
-        _write_batch(output, firsts.join(remembered, list(KEY), "left_anti"), batch_id)
-
-        known = remembered.union(output.read([batch_id]).select(*KEY))
-        _write_batch(memory, known.where(second + horizon >= F.lit(newest)), batch_id)
+        unseen = firsts.join(remembered, list(KEY), "left_anti")
+        recent = remembered.union(batch.select(*KEY)).where(second + horizon >= F.lit(newest))
+        concurrently(
+            batch.sparkSession,
+            partial(_write_batch, output, unseen, batch_id),
+            partial(_write_batch, late, batch.where(is_late), batch_id),
+            partial(_write_batch, memory, recent.distinct(), batch_id),
+        )
         memory.drop([batch_id - 2])
 
     return start_batches(warehouse, FIRST_DELIVERIES.name, staged, handle, interval)
@@ -110,12 +115,17 @@ def start_loading(
     is_parsed = F.col("ts").isNotNull()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = parsing.with_request_fields(parsing.timed_lines(batch).where("counted"))
+        timed = parsing.timed_lines(use_all_cores(batch)).where("counted")
+        rows = parsing.with_request_fields(timed)
         with cached(rows.withColumn("line", F.when(~is_parsed, F.col("line")))) as rows:
             fitting, rejected = split_by_limits(rows.where(is_parsed).select(*STAGED_COLUMNS))
-            days = periods_in(rows.where(is_parsed), event_date())
-            _write_batch(unparsed_lines, parsing.unparsed(rows, "file_name"), batch_id)
-            _write_batch(rejected_rows, rejected, batch_id)
-            insert_missing(requests, keys.earliest_per_key(fitting), days)
+            unparsed = parsing.unparsed(rows, "file_name")
+            hours = periods_in(rows.where(is_parsed), event_hour())
+            concurrently(
+                batch.sparkSession,
+                partial(insert_missing, requests, keys.earliest_per_key(fitting), hours),
+                partial(_write_batch, unparsed_lines, unparsed, batch_id),
+                partial(_write_batch, rejected_rows, rejected, batch_id),
+            )
 
     return start_batches(warehouse, f"live_{requests.spec.name}", lines, handle, interval)

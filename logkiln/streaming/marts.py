@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logkiln.functions.clock import HOUR, event_date, slot
+from logkiln.functions.clock import day_of, event_hour
 from logkiln.operators import marts
 from logkiln.operators.keys import join_null_safe
-from logkiln.plans.loading import insert_missing
-from logkiln.runtime import cached
+from logkiln.plans.loading import insert_missing, read_hours
+from logkiln.runtime import cached, periods_in, use_all_cores
 from logkiln.schemas import ERROR_COLUMNS, ERROR_GROUP, HOURLY_COLUMNS, schema_of
 from logkiln.sources.tables import TableSpec
 from logkiln.sources.warehouse import ERROR_MART, HOURLY_MART, Warehouse
-from logkiln.streaming.runner import periods_in, start_batches
+from logkiln.streaming.runner import start_batches
 
 LIVE_HOURLY_MART = replace(HOURLY_MART, name="live_requests_hourly")
 LIVE_ERROR_MART = replace(ERROR_MART, name="live_errors_daily")
@@ -41,17 +41,14 @@ def start_hourly_mart(
     A batch adds its unseen lines to a narrow table, from which its hours are then recomputed.
     """
     seen, mart = map(warehouse.table, (SEEN_LINES, LIVE_HOURLY_MART))
-    hour = slot("ts", HOUR).alias("hour")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(marts.distinct_hourly_input(batch)) as rows:
-            touched = periods_in(rows, F.struct(event_date(), hour))
-            days = {period.event_date for period in touched}
-            insert_missing(seen, rows, days)
-        if touched:
-            current = seen.read(days).where(hour.isin([period.hour for period in touched]))
-            with cached(marts.hourly_requests_by_day(current)) as changed:
-                mart.upsert(days, changed, ["hour_bucket"])
+        with cached(marts.distinct_hourly_input(use_all_cores(batch))) as rows:
+            hours = periods_in(rows, event_hour())
+            insert_missing(seen, rows, hours)
+        if hours:
+            with cached(marts.hourly_requests_by_day(read_hours(seen, hours))) as changed:
+                mart.upsert(set(map(day_of, hours)), changed, ["hour_bucket"])
 
     return start_batches(warehouse, LIVE_HOURLY_MART.name, lines, handle, interval)
 

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logkiln.operators.sessions import IDLE_SECONDS, SESSION_COLUMNS, join_pieces, session_pieces
-from logkiln.runtime import cached
+from logkiln.runtime import cached, periods_in
 from logkiln.schemas import schema_of
 from logkiln.sources.tables import TableSpec
 from logkiln.sources.warehouse import Warehouse
-from logkiln.streaming.runner import periods_in, start_batches
+from logkiln.streaming.runner import start_batches
 
 SESSIONS = TableSpec("live_sessions", schema_of(*SESSION_COLUMNS, "end_date"), ("end_date",))
 SESSION_CHANGES = TableSpec(

@@ -17,6 +17,8 @@ AWKWARD_ZONE = "America/New_York"
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
+        # Four cores, and a second try for a failed task, as on a cluster.
+        "spark.master": "local[4,2]",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),

@@ -4,7 +4,7 @@ import uuid
 
 import pytest
 
-from logkiln.plans import loading
+from logkiln.plans import loading, retention
 from logkiln.settings import JdbcSettings
 from logkiln.sources.jdbc import ExternalTable
 from tests.support import at, bag, march, paths, request, requests_frame, stage
@@ -46,7 +46,7 @@ def test_a_task_that_is_repeated_after_its_commit_does_not_fail_the_delivery(
     assert paths(table.read()) == ["/a", "/b", "/c"]
 
 
-def test_day_loads_are_mirrored(spark, open_warehouse, jdbc):
+def test_day_loads_and_deletes_are_mirrored(spark, open_warehouse, jdbc):
     warehouse = open_warehouse(jdbc=jdbc)
     for name in ("first", "second"):
         own_day = [request(name, at(8, 0)), request(name, at(8, 23, 59, 59))]
@@ -55,6 +55,8 @@ def test_day_loads_are_mirrored(spark, open_warehouse, jdbc):
     mirrored = ExternalTable(spark, jdbc).read()
     assert paths(mirrored) == ["/second", "/second", "/spilled"]
     assert bag(mirrored) == bag(warehouse.stored_requests())
+    retention.delete_day(warehouse, march(8))
+    assert paths(ExternalTable(spark, jdbc).read()) == ["/spilled"]
 
 
 def test_unknown_databases_and_oversized_batches_are_refused(spark):

@@ -110,6 +110,11 @@ def test_segments_explain_most_of_the_variation(spark, data_root, scale):
     assert (spread**2).to_numpy().sum() <= 0.45 * (points**2).to_numpy().sum()
 
 
+def test_addresses_that_all_behave_alike_share_one_segment(spark):
+    rows = [request("a", at(8), remote_ip=f"10.0.0.{n}") for n in range(9)]
+    assert [row.segment for row in segments.segment(requests_frame(spark, rows)).collect()] == [0] * 9
+
+
 def test_segments_do_not_depend_on_how_the_input_is_split(spark, shop_dir):
     requests = snapshot.requests(spark, shop_dir)
     assert bag(segments.segment(requests)) == bag(segments.segment(requests.repartition(7)))

@@ -14,6 +14,7 @@ from tests.support import (
     march,
     paths,
     request,
+    requests_frame,
     rewritten_folders,
     stage,
     store,
@@ -119,6 +120,18 @@ def test_merging_corrects_rows_and_rewrites_only_their_days(warehouse):
     assert loading.merge(warehouse).isEmpty()
 
 
+def test_history_is_imported_once_and_only_if_all_of_it_is_sound(spark, warehouse):
+    store(warehouse, [request("a", at(8))])
+    history = [request("a", at(8), path="/other"), *[request("b", at(1))] * 2]
+    unsound = [request("c", at(2), remote_ip=None), request("d", at(2), method="M" * 11)]
+    with pytest.raises(ValueError, match="2 row"):
+        loading.import_history(warehouse, requests_frame(spark, history + unsound))
+    assert paths(warehouse.stored_requests()) == ["/a"]
+    for _ in range(2):
+        loading.import_history(warehouse, requests_frame(spark, history))
+        assert paths(warehouse.stored_requests()) == ["/a", "/b"]
+
+
 def test_deleting_a_day_touches_no_other(warehouse):
     times = {"before": at(7, 23, 59, 59), "first": at(8, 0), "last": at(8, 23, 59, 59)}
     store(warehouse, [request(name, ts) for name, ts in (times | {"after": at(9, 0)}).items()])

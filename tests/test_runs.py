@@ -1,5 +1,6 @@
 import pytest
 
+from logkiln.operators import marts
 from logkiln.operators.quality import ParseLossError
 from logkiln.plans import archiving, modelling, retention, runs
 from logkiln.sources.audit_trail import AuditTrail
@@ -14,9 +15,11 @@ from tests.support import (
     paths,
     record,
     request,
+    rewritten_folders,
     stage,
     stopping_after_write_to,
     store,
+    table_files,
     write_log,
 )
 
@@ -63,6 +66,21 @@ def test_settings_loosen_the_gate_skip_the_archive_and_keep_staged_rows(open_war
     assert (warehouse.staged_dates(), archiving.archived_dates(warehouse)) == ([march(10)], set())
 
 
+def test_incremental_runs_rewrite_only_the_mart_days_that_they_touch(open_warehouse):
+    warehouse = open_warehouse(incremental_marts=True, skip_archive=True)
+    store(warehouse, [request(f"old{day}", at(day)) for day in (7, 8, 9)])
+    modelling.build_marts(warehouse)
+    before = table_files(warehouse, "fct_requests_hourly")
+
+    runs.run_day(warehouse, march(8))
+
+    rewritten = rewritten_folders(before, table_files(warehouse, "fct_requests_hourly"))
+    assert rewritten == {"event_date=2026-03-08", "event_date=2026-03-09"}
+    rebuilt = marts.hourly_requests(warehouse.stored_requests())
+    assert bag(modelling.hourly_mart(warehouse)) == bag(rebuilt)
+    assert audit_steps(warehouse)[-1] == (8, "dbt", "success")
+
+
 def test_a_backfill_gates_each_date_on_its_own(warehouse):
     store(warehouse, [request(f"old{day}", at(day)) for day in (9, 10, 11, 12)])
     assert sorted(runs.backfill(warehouse, march(8), march(12)).collect()) == [
