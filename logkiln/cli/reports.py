@@ -33,7 +33,7 @@ class Period:
         return log_files.read_log_files(self.warehouse.spark, self.files())
 
     def unparsed(self) -> DataFrame:
-        return parsing.unparsed(parsing.timed_lines(self.lines()))
+        return parsing.unparsed(self.lines())
 
     def staged(self) -> DataFrame:
         return self._within(self.warehouse.staged_rows(), "log_date")

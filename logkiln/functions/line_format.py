@@ -28,7 +28,13 @@ DATED_FILE = r"access\.log-[0-9]{8}(?:\.gz)?"
 
 _MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 _TIME_LAYOUT = "dd/MMM/yyyy:HH:mm:ss +hhmm"
-_TIME_SHAPE = r"^\d\d/[A-Za-z]{3}/\d{4}:\d\d:\d\d:\d\d [+-](?:[01]\d|2[0-3])[0-5]\d\z"
+_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d [+-](?:[01]\d|2[0-3])[0-5]\d"
+_TIME_SHAPE = rf"^\d\d/[A-Za-z]{{3}}/\d{{4}}:{_CLOCK}\z"
+# The days that every year has, as servers spell them.
+_USUAL_DAY = (
+    r"(?!(?:29|30|31)/Feb|31/(?:Apr|Jun|Sep|Nov))(?:0[1-9]|[12]\d|3[01])"
+    rf"/(?:{_MONTHS.title().replace(',', '|')})"
+)
 _LONE_DIGIT = r"(?<![^:])(\d)(?=[/: ])"
 _MAX_BYTES_PER_CHAR = 4
 _LONG_LINE_BYTES = 1_000
@@ -66,6 +72,11 @@ def time_text(line: Column) -> Column:
     return field(F.when(F.octet_length(line) > _LONG_LINE_BYTES, closed).otherwise(line), "time")
 
 
+def has_usual_time(line: Column) -> Column:
+    """A quick proof that a line's time is real. It may be real without, as on 29 February."""
+    return line.rlike(rf"^[^\[]*+\[{_USUAL_DAY}/\d{{4}}:{_CLOCK}\]")
+
+
 def zero_padded(time: Column) -> Column:
     """A logged time with its one-digit day, hour, minute or second widened to two."""
     is_narrow = F.octet_length(time) < len(_TIME_LAYOUT)

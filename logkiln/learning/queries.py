@@ -36,5 +36,4 @@ def anomalous_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_line_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recurring shapes of unparsed lines, which point to a new format or a foreign writer."""
-    timed = parsing.timed_lines(snapshot.lines(spark, data_dir))
-    return templates.learn_templates(parsing.unparsed(timed))
+    return templates.learn_templates(parsing.unparsed(snapshot.lines(spark, data_dir)))

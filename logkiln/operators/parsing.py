@@ -26,16 +26,28 @@ def dated_lines(lines: DataFrame) -> DataFrame:
     return dated.where(F.col("log_date").isNotNull())
 
 
+def _with_time(lines: DataFrame, wanted: Column) -> DataFrame:
+    """Add ``ts`` to the ``wanted`` lines. It is null for the others and where it isn't real."""
+    texts = lines.withColumn("_time", F.when(wanted, line_format.time_text(F.col("line"))))
+    padded = texts.withColumn("_time", line_format.zero_padded(F.col("_time")))
+    return _with_computed_once(padded, "ts", line_format.utc_time(F.col("_time"))).drop("_time")
+
+
+def _counted_lines(lines: DataFrame) -> DataFrame:
+    return dated_lines(lines).withColumn("counted", line_format.is_counted(F.col("line")))
+
+
 def timed_lines(lines: DataFrame) -> DataFrame:
     """Dated lines with ``counted`` and ``ts``. A line is parsed exactly if it has a ``ts``."""
-    line = F.col("line")
-    texts = (
-        dated_lines(lines)
-        .withColumn("counted", line_format.is_counted(line))
-        .withColumn("_time", F.when(F.col("counted"), line_format.time_text(line)))
-        .withColumn("_time", line_format.zero_padded(F.col("_time")))
-    )
-    return _with_computed_once(texts, "ts", line_format.utc_time(F.col("_time"))).drop("_time")
+    return _with_time(_counted_lines(lines), F.col("counted"))
+
+
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Dated lines with ``counted`` and ``parsed``, for jobs that don't need the time itself."""
+    counted, usual = F.col("counted"), F.col("_usual")
+    marked = _counted_lines(lines).withColumn("_usual", line_format.has_usual_time(F.col("line")))
+    parsed = counted & (usual | F.col("ts").isNotNull())
+    return _with_time(marked, counted & ~usual).withColumn("parsed", parsed).drop("_usual", "ts")
 
 
 def with_request_fields(timed: DataFrame) -> DataFrame:
@@ -53,8 +65,9 @@ def parse(lines: DataFrame, *keep: str) -> DataFrame:
     return parsed_lines(lines).select(*keep, *STAGED_COLUMNS)
 
 
-def unparsed(timed: DataFrame, *keep: str) -> DataFrame:
-    """The counted lines among ``timed_lines`` that parsing drops, with the reason."""
+def unparsed(lines: DataFrame, *keep: str) -> DataFrame:
+    """The counted lines that parsing drops, with the reason."""
+    timed = timed_lines(lines.where(~line_format.has_usual_time(F.col("line"))))
     has_brackets = line_format.time_text(F.col("line")) != ""
     return timed.where(F.col("counted") & F.col("ts").isNull()).select(
         *keep,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logkiln.functions.clock import event_date
 from logkiln.functions.line_format import is_counted
 from logkiln.functions.requests import broken_limit, fits, lacks_required
-from logkiln.operators.parsing import dated_lines, timed_lines, with_request_fields
+from logkiln.operators.parsing import checked_lines, dated_lines, with_request_fields
 from logkiln.schemas import KEY, PARSED_COLUMNS
 from logkiln.settings import MAX_LOSS_PCT
 
@@ -20,9 +20,9 @@ class ParseLossError(Exception):
 def line_counts(lines: DataFrame) -> DataFrame:
     """Counted (``raw_lines``) and parsed lines per log date."""
     return (
-        timed_lines(lines)
+        checked_lines(lines)
         .groupBy("log_date")
-        .agg(F.count_if("counted").alias("raw_lines"), F.count("ts").alias("parsed_lines"))
+        .agg(F.count_if("counted").alias("raw_lines"), F.count_if("parsed").alias("parsed_lines"))
     )
 
 
@@ -88,9 +88,9 @@ def funnel(lines: DataFrame) -> DataFrame:
 
     Parsed lines are told apart by their SHA-256, so 32 bytes are shuffled instead of the text.
     """
-    is_parsed = F.col("ts").isNotNull()
+    is_parsed = F.col("parsed")
     texts = (
-        with_request_fields(timed_lines(lines))
+        with_request_fields(checked_lines(lines))
         .groupBy(
             "counted",
             F.when(is_parsed, F.unhex(F.sha2("line", 256))).alias("text"),

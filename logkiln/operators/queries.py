@@ -31,7 +31,7 @@ def log_file_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unparsed_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the lines that parsing drops, with the reason, to a quarantine table by date."""
-    dropped = parsing.unparsed(parsing.timed_lines(snapshot.lines(spark, data_dir)), "line_id")
+    dropped = parsing.unparsed(snapshot.lines(spark, data_dir), "line_id")
     return snapshot.publish(dropped, UNPARSED_LINES.name, output_dir, "log_date")
 
 

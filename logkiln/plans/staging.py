@@ -107,9 +107,9 @@ def cleared_dates(warehouse: Warehouse) -> list[dt.date]:
 def quarantine_unparsed(warehouse: Warehouse, files: Sequence[LogFile]) -> DataFrame:
     """Keep the files' unparsed lines, to explain a failed gate, and return them."""
     dates = first_names(files).keys()
-    timed = parsing.timed_lines(read_log_files(warehouse.spark, files))
+    lines = read_log_files(warehouse.spark, files)
     quarantine = warehouse.table(UNPARSED_LINES)
-    quarantine.replace(dates, parsing.unparsed(timed, "file_name"))
+    quarantine.replace(dates, parsing.unparsed(lines, "file_name"))
     return quarantine.read(dates)
 
 

@@ -128,10 +128,15 @@ def rebalanced(rows: DataFrame, *folders: str) -> DataFrame:
     return rows.hint("rebalance", partitions, *folders)
 
 
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a scan has too few splits to keep even half of the cores busy."""
+    return 2 * scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that would leave most cores idle; one with enough splits is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if leaves_cores_idle(scan) else scan
 
 
 def periods_in(rows: DataFrame, period: Column | str) -> list:

@@ -9,6 +9,8 @@ _ONE_MACHINE = {
     "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK -XX:+UseParallelGC",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     "spark.buffer.pageSize": "4m",
+    "spark.driver.memory": "4g",
+    "spark.log.level": "ERROR",
 }
 
 

@@ -55,6 +55,9 @@ class Table:
 
     Spark commits a write only after all its tasks have succeeded, so a lost executor costs a
     retry and nothing else. There are no locks: a table takes one writer at a time.
+
+    Writes shuffle their rows into few, well-sized files. Turn ``rebalance`` off for rows that are
+    already divided as their files should be.
     """
 
     def __init__(self, spark: SparkSession, database: str, spec: TableSpec) -> None:
@@ -79,10 +82,10 @@ class Table:
 
     def partitions(self) -> set[str]:
         """The values of the first partition column, as text. Reads only the catalog."""
-        return {folder[0] for folder in self._all_folders()}
+        return {folder[0] for folder in self._list_folders()}
 
-    def append(self, rows: DataFrame) -> None:
-        self._insert(self._arranged(rows), overwrite=False)
+    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
+        self._insert(self._arranged(rows, rebalance), overwrite=False)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -94,10 +97,9 @@ class Table:
     def replace(self, partitions: Collection, rows: DataFrame, rebalance: bool = True) -> None:
         """Make ``rows`` the content of ``partitions``. The old rows stay until the write is done.
 
-        A dynamic overwrite leaves alone the folders that get no row, so those are dropped after
-        it. Turn ``rebalance`` off for rows that are already divided as their files should be.
+        A dynamic overwrite leaves alone the folders that get no row, so those are then dropped.
         """
-        rows = self._arranged(rows) if rebalance else rows.select(*self.spec.columns)
+        rows = self._arranged(rows, rebalance)
         if before := self._folders(partitions):
             seen = Observation()
             filled = F.collect_set(F.struct(*self.spec.partition_by)).alias("filled")
@@ -125,31 +127,35 @@ class Table:
         """Drop whole partitions without touching any other. Absent ones are no error."""
         self._drop_folders(self._folders(partitions))
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return rebalanced(rows.select(*self.spec.columns), *self.spec.partition_by)
+    def _arranged(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
+        rows = rows.select(*self.spec.columns)
+        return rebalanced(rows, *self.spec.partition_by) if rebalance else rows
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         with uneven_files(rows.sparkSession) if self.spec.partition_by else nullcontext():
             rows.write.insertInto(self.name, overwrite)
 
-    def _all_folders(self) -> set[Folder]:
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+    def _list_folders(self, under: Folder = ()) -> set[Folder]:
+        narrowed = self._clause(under) if under else ""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name} {narrowed}").collect()
         return {tuple(part.partition("=")[2] for part in path.split("/")) for (path,) in listed}
 
     def _folders(self, partitions: Collection) -> set[Folder]:
+        """A stream asks for one partition per batch, which mustn't list all the earlier ones."""
         wanted = {str(value) for value in partitions}
-        return {folder for folder in self._all_folders() if folder[0] in wanted}
+        found = self._list_folders(under=tuple(wanted) if len(wanted) == 1 else ())
+        return {folder for folder in found if folder[0] in wanted}
 
     def _drop_folders(self, folders: Collection[Folder]) -> None:
-        def clause(folder: Folder) -> str:
-            values = ("NULL" if text == _NULL_PARTITION else f"'{text}'" for text in folder)
-            pairs = map("{} = {}".format, self.spec.partition_by, values)
-            return f"PARTITION ({', '.join(pairs)})"
-
         if folders:
-            clauses = ", ".join(map(clause, folders))
+            clauses = ", ".join(map(self._clause, folders))
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
 
+    def _clause(self, folder: Folder) -> str:
+        values = ("NULL" if text == _NULL_PARTITION else f"'{text}'" for text in folder)
+        pairs = map("{} = {}".format, self.spec.partition_by, values)
+        return f"PARTITION ({', '.join(pairs)})"
+
 
 def _as_folder(values: Sequence) -> Folder:
     return tuple(_NULL_PARTITION if value is None else str(value) for value in values)

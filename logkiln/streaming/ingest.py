@@ -117,9 +117,10 @@ def start_loading(
     def handle(batch: DataFrame, batch_id: int) -> None:
         timed = parsing.timed_lines(use_all_cores(batch)).where("counted")
         rows = parsing.with_request_fields(timed)
+        # Only unparsed lines are needed again as text.
         with cached(rows.withColumn("line", F.when(~is_parsed, F.col("line")))) as rows:
             fitting, rejected = split_by_limits(rows.where(is_parsed).select(*STAGED_COLUMNS))
-            unparsed = parsing.unparsed(rows, "file_name")
+            unparsed = parsing.unparsed(rows.select("file_name", "line"), "file_name")
             hours = periods_in(rows.where(is_parsed), event_hour())
             concurrently(
                 batch.sparkSession,
