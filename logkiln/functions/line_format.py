@@ -1,9 +1,14 @@
-"""The fields of a combined-format access-log line, and the date in a rotated file's name."""
+"""The fields of a combined-format access-log line, and the date in a rotated file's name.
+
+``FIELD_PATTERNS`` define the fields. Regular expressions are also what makes parsing slow, so each
+field is first cut out of the place where a usual line has it. The cut is used only if it must be
+the pattern's first match; otherwise the line is searched.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logkiln.functions.text import ascii_lower, ascii_part, null_if_empty
+from logkiln.functions.text import ascii_lower, ascii_part, is_word, null_if_empty, unsigned
 
 # The fields of the combined log format. Each is the group of its pattern's first match, so a
 # damaged line still gives up the fields that it has.
@@ -24,27 +29,27 @@ MAX_LINE_BYTES = 10_000_000
 
 # Rotated files are named access.log-YYYYMMDD, plus .gz once they are compressed.
 FILE_PREFIX = "access.log-"
+GZIP_SUFFIX = ".gz"
 DATED_FILE = r"access\.log-[0-9]{8}(?:\.gz)?"
 
-_MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
+_NAME_LAYOUT = f"{FILE_PREFIX}YYYYMMDD"
 _TIME_LAYOUT = "dd/MMM/yyyy:HH:mm:ss +hhmm"
-_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d [+-](?:[01]\d|2[0-3])[0-5]\d"
-_TIME_SHAPE = rf"^\d\d/[A-Za-z]{{3}}/\d{{4}}:{_CLOCK}\z"
-# The days that every year has, as servers spell them.
-_USUAL_DAY = (
-    r"(?!(?:29|30|31)/Feb|31/(?:Apr|Jun|Sep|Nov))(?:0[1-9]|[12]\d|3[01])"
-    rf"/(?:{_MONTHS.title().replace(',', '|')})"
-)
-_LONE_DIGIT = r"(?<![^:])(\d)(?=[/: ])"
+_TIME_SHAPE = r"^\d\d/\w\w\w/\d\d\d\d:\d\d:\d\d:\d\d [+-](?:[01]\d|2[0-3])[0-5]\d\z"
+_MONTHS = "Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec"
+_USUAL_METHODS = ("GET", "POST", "HEAD", "PUT", "PATCH", "DELETE", "OPTIONS")
 _MAX_BYTES_PER_CHAR = 4
 _LONG_LINE_BYTES = 1_000
 
 
+def _parts(text: Column, layout: str, *names: str) -> list[Column]:
+    """What stands in ``text`` where each of ``names`` stands in its fixed-width layout."""
+    return [ascii_part(text, layout.index(name), len(name)) for name in names]
+
+
 def file_date(file_name: Column) -> Column:
     """The date in a rotated file's name; null for other names and for impossible dates."""
-    spans = ((0, 4), (4, 2), (6, 2))
-    parts = [ascii_part(file_name, len(FILE_PREFIX) + at, width) for at, width in spans]
-    return F.when(file_name.rlike(rf"^{DATED_FILE}\z"), F.concat_ws("-", *parts).try_cast("date"))
+    date = F.concat_ws("-", *_parts(file_name, _NAME_LAYOUT, "YYYY", "MM", "DD"))
+    return F.when(file_name.rlike(rf"^{DATED_FILE}\z"), date.try_cast("date"))
 
 
 def is_counted(line: Column) -> Column:
@@ -68,19 +73,18 @@ def time_text(line: Column) -> Column:
     No match can reach beyond the last ``]``. Long lines are searched only up to there, because a
     flood of unclosed ``[`` would take the search quadratic time.
     """
+    width = len(_TIME_LAYOUT)
+    opened = ascii_part(line, F.octet_length(F.substring_index(line, "[", 1)) + 1, width + 1)
+    cut = ascii_part(opened, 0, width)
     closed = F.left(line, F.length(line) - F.length(F.substring_index(line, "]", -1)))
-    return field(F.when(F.octet_length(line) > _LONG_LINE_BYTES, closed).otherwise(line), "time")
-
-
-def has_usual_time(line: Column) -> Column:
-    """A quick proof that a line's time is real. It may be real without, as on 29 February."""
-    return line.rlike(rf"^[^\[]*+\[{_USUAL_DAY}/\d{{4}}:{_CLOCK}\]")
+    searched = F.when(F.octet_length(line) > _LONG_LINE_BYTES, closed).otherwise(line)
+    return F.when(opened.endswith("]") & ~cut.contains("]"), cut).otherwise(field(searched, "time"))
 
 
 def zero_padded(time: Column) -> Column:
     """A logged time with its one-digit day, hour, minute or second widened to two."""
-    is_narrow = F.octet_length(time) < len(_TIME_LAYOUT)
-    return F.when(is_narrow, F.regexp_replace(time, _LONE_DIGIT, "0$1")).otherwise(time)
+    widened = F.regexp_replace(time, r"(?<![^:])(\d)(?=[/: ])", "0$1")
+    return F.when(F.octet_length(time) < len(_TIME_LAYOUT), widened).otherwise(time)
 
 
 def utc_time(padded: Column) -> Column:
@@ -89,50 +93,71 @@ def utc_time(padded: Column) -> Column:
     The text is rearranged into ISO order and cast. Unlike a format-driven parser, that doesn't
     depend on the session's parser policy or time zone.
     """
-
-    def part(letters: str) -> Column:
-        return ascii_part(padded, _TIME_LAYOUT.index(letters), len(letters))
-
-    month = F.find_in_set(ascii_lower(part("MMM")), F.lit(_MONTHS))
-    date = F.concat_ws("-", part("yyyy"), month.cast("string"), part("dd"))
-    local = F.concat_ws(" ", date, part("HH:mm:ss")).try_cast("timestamp_ntz")
-    offset = part("+hhmm").cast("int")
-    minutes_ahead = (offset / 100).cast("int") * 60 + offset % 100
-    utc = F.when(padded.endswith("0000"), local).otherwise(
-        F.timestamp_add("MINUTE", -minutes_ahead, local)
+    year, month, day, clock, offset = _parts(
+        padded, _TIME_LAYOUT, "yyyy", "MMM", "dd", "HH:mm:ss", "+hhmm"
     )
+    date = F.concat_ws("-", year, _month_number(month).cast("string"), day)
+    local = F.concat_ws(" ", date, clock).try_cast("timestamp_ntz")
+    offset = offset.try_cast("int")
+    minutes_ahead = (offset / 100).cast("int") * 60 + offset % 100
+    utc = F.when(offset == 0, local).otherwise(F.timestamp_add("MINUTE", -minutes_ahead, local))
     return F.when(padded.rlike(_TIME_SHAPE), utc)
 
 
-def request_fields(line: Column) -> dict[str, Column]:
-    """The typed columns of a request, other than its time.
+def _month_number(name: Column) -> Column:
+    """1 to 12 for an English month in any case, else 0."""
+    as_usual = F.find_in_set(name, F.lit(_MONTHS))
+    in_any_case = F.find_in_set(ascii_lower(name), F.lit(_MONTHS.lower()))
+    return F.when(as_usual > 0, as_usual).otherwise(in_any_case)
 
-    Searching the whole line for each field is what makes parsing slow. These patterns all begin
-    at a quote, so each is first tried on the short piece after the quote where a usual line has
-    its field. Only where that doesn't settle the first match is the whole line searched.
-    """
-    pieces = F.split(line, '"')
-    request = F.get(pieces, 1)
-    # A request that begins with a space could itself look like a response.
-    response = F.when(~request.startswith(" "), F.get(pieces, 2))
 
-    def in_piece(piece: Column, name: str, then: str = "") -> Column:
-        pattern = "^" + FIELD_PATTERNS[name].removeprefix('"') + then
-        return null_if_empty(F.regexp_extract(piece, pattern, 1))
+def quote_pieces(line: Column) -> Column:
+    return F.split(line, '"')
 
-    def number(name: str, kind: str) -> Column:
-        digits = F.coalesce(in_piece(response, name), null_if_empty(field(line, name)))
-        return digits.try_cast(kind)
 
-    ends_quoted = (F.size(pieces) > 2) & line.endswith('"')
-    agent = F.when(ends_quoted, F.element_at(pieces, -2)).otherwise(field(line, "user_agent"))
+def request_fields(line: Column, pieces: Column) -> dict[str, Column]:
+    """The typed columns of a request, other than its time, from a line and its ``quote_pieces``."""
+    usual = _usual_fields(line, pieces)
+
+    def text(name: str) -> Column:
+        return F.coalesce(usual[name], field(line, name))
+
+    def number(name: str) -> Column:
+        return F.coalesce(usual[name], null_if_empty(field(line, name)).try_cast("bigint"))
+
     return {
-        "remote_ip": field(line, "remote_ip"),
-        "method": F.coalesce(in_piece(request, "method"), field(line, "method")),
-        # A path that reaches the end of its piece would go on beyond the quote.
-        "path": F.coalesce(in_piece(request, "path", then=r"\s"), field(line, "path")),
-        "status": number("status", "smallint"),
-        "bytes": number("bytes", "bigint"),
-        "user_agent": null_if_empty(agent),
+        "remote_ip": text("remote_ip"),
+        "method": text("method"),
+        "path": text("path"),
+        "status": number("status").cast("smallint"),
+        "bytes": number("bytes"),
+        "user_agent": null_if_empty(text("user_agent")),
         "line_hash": F.md5(line),
     }
+
+
+def _usual_fields(line: Column, pieces: Column) -> dict[str, Column]:
+    """The fields of ``address … "method path protocol" status size … "agent"``; null in doubt."""
+    address = F.substring_index(line, " ", 1)
+    request, response = F.get(pieces, 1), F.get(pieces, 2)
+
+    method = F.substring_index(request, " ", 1)
+    after_method = ascii_part(request, F.octet_length(method) + 1, MAX_LINE_BYTES)
+    path = F.substring_index(after_method, " ", 1)
+    has_request = method.isin(*_USUAL_METHODS) & is_word(path) & (path != after_method)
+
+    status, size = ascii_part(response, 1, 3), ascii_part(response, 5, MAX_LINE_BYTES)
+    # A request that begins with a space could itself look like a response.
+    has_status = (
+        ~request.startswith(" ")
+        & response.startswith(F.concat(F.lit(" "), status, F.lit(" ")))
+        & (unsigned(status) >= 100)
+    )
+    return {
+        "remote_ip": F.when(is_word(address), address),
+        "method": F.when(has_request, method),
+        "path": F.when(has_request, path),
+        "status": F.when(has_status, unsigned(status)),
+        "bytes": F.when(has_status, unsigned(size)),
+        "user_agent": F.when(response.isNotNull() & line.endswith('"'), F.element_at(pieces, -2)),
+    }

@@ -19,9 +19,19 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def ascii_part(text: Column, offset: int, length: int) -> Column:
+def ascii_part(text: Column, offset: Column | int, length: int) -> Column:
     """A substring by byte positions, which unlike character positions needn't be counted out."""
-    return text.cast("binary").substr(offset + 1, length).cast("string")
+    return F.substring(text.cast("binary"), offset + 1, length).cast("string")
+
+
+def unsigned(text: Column) -> Column:
+    """The number in a text that begins with a digit; null if it is none or beyond bigint."""
+    return F.when((text >= "0") & (text < ":"), text.try_cast("bigint"))
+
+
+def is_word(text: Column) -> Column:
+    """Whether a text that was cut at spaces is not empty and has no other white space either."""
+    return (text != "") & ~F.greatest(*map(text.contains, "\t\n\v\f\r"))
 
 
 def null_if_empty(text: Column) -> Column:

@@ -4,55 +4,57 @@ The input has the columns ``file_name`` and ``line``; any others, such as a line
 along. Nothing here shuffles, and all of it works on streams too.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.functions import line_format
-from logkiln.schemas import STAGED_COLUMNS
+from logkiln.schemas import REQUEST_FIELDS, STAGED_COLUMNS
+
+
+@cache
+def _line_columns() -> dict[str, Column]:
+    """What is derived from a line. Built once, as that takes hundreds of calls into the JVM."""
+    line, time = F.col("line"), F.col("_time")
+    return {
+        "log_date": line_format.file_date(F.col("file_name")),
+        "counted": line_format.is_counted(line),
+        "_time": line_format.time_text(line),
+        "_padded": F.when(F.col("counted"), line_format.zero_padded(time)),
+        "ts": line_format.utc_time(F.col("_padded")),
+        "_pieces": line_format.quote_pieces(line),
+        **line_format.request_fields(line, F.col("_pieces")),
+    }
 
 
-def _with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+def _with(lines: DataFrame, *names: str) -> DataFrame:
+    return lines.withColumns({name: _line_columns()[name] for name in names})
+
+
+def _with_computed_once(lines: DataFrame, name: str) -> DataFrame:
     """Add a costly column that will be filtered on.
 
     Catalyst would copy the whole expression into the filter. It can't look through a generator,
     so exploding a one-element array keeps the work to once per row.
     """
-    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+    return _with(lines, name).withColumn(name, F.explode(F.array(name)))
 
 
 def dated_lines(lines: DataFrame) -> DataFrame:
     """The lines of rotated files, with the ``log_date`` from the file's name."""
-    dated = _with_computed_once(lines, "log_date", line_format.file_date(F.col("file_name")))
-    return dated.where(F.col("log_date").isNotNull())
-
-
-def _with_time(lines: DataFrame, wanted: Column) -> DataFrame:
-    """Add ``ts`` to the ``wanted`` lines. It is null for the others and where it isn't real."""
-    texts = lines.withColumn("_time", F.when(wanted, line_format.time_text(F.col("line"))))
-    padded = texts.withColumn("_time", line_format.zero_padded(F.col("_time")))
-    return _with_computed_once(padded, "ts", line_format.utc_time(F.col("_time"))).drop("_time")
-
-
-def _counted_lines(lines: DataFrame) -> DataFrame:
-    return dated_lines(lines).withColumn("counted", line_format.is_counted(F.col("line")))
+    return _with_computed_once(lines, "log_date").where(F.col("log_date").isNotNull())
 
 
 def timed_lines(lines: DataFrame) -> DataFrame:
     """Dated lines with ``counted`` and ``ts``. A line is parsed exactly if it has a ``ts``."""
-    return _with_time(_counted_lines(lines), F.col("counted"))
-
-
-def checked_lines(lines: DataFrame) -> DataFrame:
-    """Dated lines with ``counted`` and ``parsed``, for jobs that don't need the time itself."""
-    counted, usual = F.col("counted"), F.col("_usual")
-    marked = _counted_lines(lines).withColumn("_usual", line_format.has_usual_time(F.col("line")))
-    parsed = counted & (usual | F.col("ts").isNotNull())
-    return _with_time(marked, counted & ~usual).withColumn("parsed", parsed).drop("_usual", "ts")
+    padded = _with(_with(dated_lines(lines), "counted", "_time"), "_padded")
+    return _with_computed_once(padded, "ts").drop("_time", "_padded")
 
 
 def with_request_fields(timed: DataFrame) -> DataFrame:
     """Add the request's fields. Those that a job doesn't select are never extracted."""
-    return timed.withColumns(line_format.request_fields(F.col("line")))
+    return _with(_with(timed, "_pieces"), *REQUEST_FIELDS, "line_hash").drop("_pieces")
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def parse(lines: DataFrame, *keep: str) -> DataFrame:
 
 def unparsed(lines: DataFrame, *keep: str) -> DataFrame:
     """The counted lines that parsing drops, with the reason."""
-    timed = timed_lines(lines.where(~line_format.has_usual_time(F.col("line"))))
+    timed = timed_lines(lines)
     has_brackets = line_format.time_text(F.col("line")) != ""
     return timed.where(F.col("counted") & F.col("ts").isNull()).select(
         *keep,

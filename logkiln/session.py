@@ -2,6 +2,13 @@
 
 from pyspark.sql import SparkSession
 
+_ANYWHERE = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Noting the Python call site of every expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Without Hadoop's native library, every local file costs a chmod process, and its checksum file
 # another. These settings drop the checksum files and make starting a process cheap.
 _ONE_MACHINE = {
@@ -16,9 +23,7 @@ _ONE_MACHINE = {
 
 def session_builder(local_cores: int | None = None) -> SparkSession.Builder:
     """A builder for a session on ``local_cores`` of this machine, or else as Spark is configured."""
-    builder = SparkSession.builder.appName("logkiln").config(
-        map={"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
-    )
+    builder = SparkSession.builder.appName("logkiln").config(map=_ANYWHERE)
     if local_cores is None:
         return builder
     return builder.master(f"local[{local_cores}]").config(

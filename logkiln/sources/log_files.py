@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logkiln.functions.line_format import DATED_FILE, FILE_PREFIX
+from logkiln.functions.line_format import DATED_FILE, FILE_PREFIX, GZIP_SUFFIX
 from logkiln.operators.quality import file_inventory
 from logkiln.runtime import rebalanced, small_frame
 from logkiln.schemas import schema_of
@@ -37,14 +37,14 @@ class LogFile(NamedTuple):
 
     @property
     def is_gzip(self) -> bool:
-        return self.name.endswith(".gz")
+        return self.name.endswith(GZIP_SUFFIX)
 
 
 def _date_in(name: str) -> dt.date | None:
     if not re.fullmatch(DATED_FILE, name):
         return None
     try:
-        return dt.date.fromisoformat(name.removeprefix(FILE_PREFIX).removesuffix(".gz"))
+        return dt.date.fromisoformat(name.removeprefix(FILE_PREFIX).removesuffix(GZIP_SUFFIX))
     except ValueError:
         return None
 
@@ -143,4 +143,4 @@ def watch_log_folder(
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return _named_lines(reader.text(log_dir, lineSep="\n"))
 
-    return watch(_PLAIN_GLOB).union(rebalanced(watch(f"{_PLAIN_GLOB}.gz")))
+    return watch(_PLAIN_GLOB).union(rebalanced(watch(_PLAIN_GLOB + GZIP_SUFFIX)))

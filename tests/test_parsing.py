@@ -5,6 +5,7 @@ import hashlib
 import random
 import re
 import time
+from collections import Counter
 
 from logkiln import schemas
 from logkiln.functions.line_format import FIELD_PATTERNS, MAX_LINE_BYTES
@@ -55,6 +56,19 @@ def plain_fields(text):
     return (*texts, number("status"), number("bytes"), group("user_agent") or None)
 
 
+def plain_time(text):
+    """The time by the standard library's parser, held to the widths that servers write."""
+    bracketed = re.search(FIELD_PATTERNS["time"], text)
+    shape = r"\d\d?/\w+/\d{4}(:\d\d?){3} [+-]\d{4}"
+    if not (bracketed and re.fullmatch(shape, bracketed[1], re.ASCII)):
+        return None
+    try:
+        local = dt.datetime.strptime(bracketed[1], "%d/%b/%Y:%H:%M:%S %z")
+    except ValueError:
+        return None
+    return local.astimezone(dt.UTC).replace(tzinfo=None)
+
+
 def parsed_fields(spark, texts):
     rows = parsing.parse(lines_frame(spark, texts), "line_id").orderBy("line_id")
     return [tuple(row) for row in rows.select(*schemas.REQUEST_FIELDS).collect()]
@@ -87,6 +101,20 @@ def test_shortcuts_agree_with_the_plain_patterns_on_scrambled_lines(spark):
     assert parsed_fields(spark, texts) == [plain_fields(text) for text in texts]
 
 
+def test_shortcuts_agree_with_the_plain_patterns_on_lines_with_one_flaw(spark):
+    usual = f'{HEAD} "GET /a HTTP/1.1" 200 512 "-" "PUT b" 404 7 "c"'
+    flaws = ["", *'"[] \t\v\f\r\x00+-.:0TZé٣']
+    texts = [
+        usual[:place] + flaw + usual[place + replaced :]
+        for place in range(len(usual) + 1)
+        for flaw in flaws
+        for replaced in (0, 1)
+    ]
+    rows = parsing.with_request_fields(parsing.timed_lines(lines_frame(spark, texts)))
+    expected = Counter((text, plain_time(text), *plain_fields(text)) for text in texts)
+    assert bag(rows, "line", "ts", *schemas.REQUEST_FIELDS) == expected
+
+
 def test_only_real_times_parse_whatever_the_session(spark):
     lines = lines_frame(spark, [f"host [{text}] x" for text in TIMES])
     lenient = {"spark.sql.ansi.enabled": "false", "spark.sql.legacy.timeParserPolicy": "LEGACY"}
@@ -120,7 +148,7 @@ def test_length_limits_count_characters_below_and_bytes_above(spark):
 
 def test_reasons_for_unparsed_lines(spark):
     texts = ["nothing bracketed", "empty [] brackets", f"[::1] {HEAD}", f"[] {HEAD}", "short"]
-    dropped = parsing.unparsed(parsing.timed_lines(lines_frame(spark, texts)), "line_id")
+    dropped = parsing.unparsed(lines_frame(spark, texts), "line_id")
     assert set(bag(dropped, "line_id", "reason")) == {(0, "no_time"), (1, "no_time"), (2, "bad_time")}
 
 
