@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from logkiln.functions.text import ascii_lower, null_if_empty
+from logkiln.schemas import PARSED_COLUMNS
 
 # Kept as SQL text so that catalog views and DataFrames share one definition.
 PATH_CLEAN = "substring_index(path, '?', 1) AS path_clean"
@@ -39,6 +40,11 @@ def agent_product() -> Column:
     return ascii_lower(null_if_empty(word)).alias("product")
 
 
+def content_hash() -> Column:
+    """A 64-bit hash of all values. It skips nulls, so it is also told where they are."""
+    return F.xxhash64(*PARSED_COLUMNS, *(F.isnull(name) for name in PARSED_COLUMNS))
+
+
 def is_success() -> Column:
     return F.col("status").between(200, 399)
 

@@ -2,14 +2,14 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from logkiln.functions.clock import event_date
 from logkiln.functions.line_format import is_counted
-from logkiln.functions.requests import broken_limit, fits, lacks_required
+from logkiln.functions.requests import broken_limit, content_hash, fits, lacks_required
 from logkiln.operators.parsing import dated_lines, timed_lines, with_request_fields
-from logkiln.schemas import KEY, PARSED_COLUMNS
+from logkiln.schemas import KEY
 from logkiln.settings import MAX_LOSS_PCT
 
 
@@ -150,18 +150,20 @@ def table_violations(requests: DataFrame) -> DataFrame:
     )
 
 
+def checksum(row_hash: Column) -> Column:
+    """An aggregate of 64-bit hashes that doesn't depend on their order, and counts repeats."""
+    return F.sum(row_hash.cast("decimal(28, 0)"))
+
+
 def compare_copies(original: DataFrame, copy: DataFrame) -> DataFrame:
     """Per log date, whether two sets of staged rows have the same content, in whatever order.
 
     Each side is reduced to a count and a sum of row hashes, so no row is shuffled.
     """
-    # The hash skips nulls, so it is also told where they are.
-    row_hash = F.xxhash64(*PARSED_COLUMNS, *(F.col(name).isNull() for name in PARSED_COLUMNS))
 
     def digest(rows: DataFrame, side: str) -> DataFrame:
         return rows.groupBy("log_date").agg(
-            F.count("*").alias(f"{side}_rows"),
-            F.sum(row_hash.cast("decimal(28, 0)")).alias(f"{side}_sum"),
+            F.count("*").alias(f"{side}_rows"), checksum(content_hash()).alias(f"{side}_sum")
         )
 
     counts = ["original_rows", "copy_rows"]

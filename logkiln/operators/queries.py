@@ -29,10 +29,10 @@ def log_file_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.delivery_calendar(quality.file_inventory(snapshot.lines(spark, data_dir)))
 
 
-def unparsed_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def unparsed_lines(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Write the lines that parsing drops, with the reason, to a quarantine table by date."""
     dropped = parsing.unparsed(snapshot.lines(spark, data_dir), "line_id")
-    return snapshot.publish(dropped, UNPARSED_LINES.name, output_dir, "log_date")
+    return snapshot.publish(dropped, UNPARSED_LINES.name, database, "log_date")
 
 
 def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,11 +46,11 @@ def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def constraint_rejects(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
     """Write the staged rows that break a length limit to a side table, and list the reasons."""
     _, rejected = quality.split_by_limits(snapshot.staged(spark, data_dir))
-    side_table = snapshot.publish(rejected, REJECTED_ROWS.name, output_dir, "log_date")
+    side_table = snapshot.publish(rejected, REJECTED_ROWS.name, database, "log_date")
     return side_table.select("log_date", *KEY, "bad_column", "found_length")
 
 
@@ -85,16 +85,16 @@ def select_day(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2026,
     return views.requests_on_day(spark, table=snapshot.register_requests(spark, data_dir), day=day)
 
 
-def requests_hourly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def requests_hourly(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Build the hourly request mart: requests, addresses, bytes and errors."""
     mart = marts.hourly_requests(snapshot.requests(spark, data_dir))
-    return snapshot.publish(mart, HOURLY_MART.name, output_dir)
+    return snapshot.publish(mart, HOURLY_MART.name, database)
 
 
-def errors_daily(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def errors_daily(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Build the daily error mart: failed requests and addresses per day, path and status."""
     mart = marts.daily_errors(snapshot.requests(spark, data_dir))
-    return snapshot.publish(mart, ERROR_MART.name, output_dir)
+    return snapshot.publish(mart, ERROR_MART.name, database)
 
 
 def errors_daily_folded(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,33 +1,39 @@
 """Copying staged dates to the archive, which may lie on any file system that Spark can write to.
 
-Each archived row names the staged file that it came from. The archive thereby says itself what
-it holds: there is no manifest that a stopped copy could leave out of step.
+Nothing in the archive is ever overwritten or deleted, so a bad re-run can't destroy a day whose
+raw files are gone. Each archived row says which staged file it came from and when it was copied.
+When a date's content changes, its outdated copies are listed in ``_superseded``, and
+``read_archive`` passes over them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logkiln.functions.requests import content_hash
 from logkiln.operators.audit import ARCHIVE
-from logkiln.operators.keys import join_null_safe
-from logkiln.operators.quality import compare_copies
-from logkiln.runtime import checkpoint, uneven_files
+from logkiln.operators.quality import checksum, compare_copies
+from logkiln.runtime import periods_in, uneven_files, written_out
+from logkiln.schemas import schema_of
 from logkiln.sources.audit_trail import AuditTrail
 from logkiln.sources.dated_folders import (
     date_folder,
     folder_dates,
-    read_dated_folders,
+    from_folder_layout,
     scan_dated_folders,
 )
+from logkiln.sources.filesystem import list_folder
 from logkiln.sources.tables import PARQUET_OPTIONS
-from logkiln.sources.warehouse import Warehouse
+from logkiln.sources.warehouse import STAGING, Warehouse
 
-_FOLDER = ("date", "status")
-_FILE = (*_FOLDER, "source_file")
+_SUPERSEDED = "_superseded"
+# What tells the copies in the archive apart.
+_COPY = ("date", "source_file", "copied_at_ns")
 
 
 def archive_days(
@@ -39,7 +45,7 @@ def archive_days(
     """
     if warehouse.settings.skip_archive:
         return
-    root = warehouse.settings.require("archive_root")
+    root = _root(warehouse)
     dates = warehouse.staged_dates() if dates is None else dates
     with (audit or AuditTrail(warehouse)).step(ARCHIVE, dates) as entries:
         sync_archive(warehouse, dates)
@@ -52,24 +58,22 @@ def sync_archive(warehouse: Warehouse, dates: Collection[dt.date]) -> None:
 
     A date that isn't staged is left as it is, so the archive never loses a day to a cleanup.
     """
-    root = warehouse.settings.require("archive_root")
     dates = set(warehouse.staged_dates(dates))
     known = archived_dates(warehouse, dates)
     with uneven_files(warehouse.spark):
         if known:
-            _update(warehouse, root, known)
+            _update(warehouse, known)
         if dates - known:
-            _writer(_staged_files(warehouse, dates - known), *_FOLDER).save(root, mode="append")
+            _copy(warehouse, _staged_files(warehouse, dates - known))
 
 
 def read_archive(warehouse: Warehouse, dates: Collection[dt.date] | None = None) -> DataFrame:
     """The archived rows of the given dates, or of all, in the shape of staged rows."""
-    root = warehouse.settings.require("archive_root")
-    return read_dated_folders(warehouse.spark, root, archived_dates(warehouse, dates))
+    return from_folder_layout(_current_copies(warehouse, archived_dates(warehouse, dates)))
 
 
 def archived_dates(warehouse: Warehouse, among: Collection[dt.date] | None = None) -> set[dt.date]:
-    dates = folder_dates(warehouse.spark, warehouse.settings.require("archive_root"))
+    dates = folder_dates(warehouse.spark, _root(warehouse))
     return {date for date in dates if among is None or date in among}
 
 
@@ -80,59 +84,60 @@ def verify_archive(warehouse: Warehouse, dates: Collection[dt.date] | None = Non
     return compared.toDF("log_date", "staged_rows", "archived_rows", "identical")
 
 
-def _update(warehouse: Warehouse, root: str, dates: set[dt.date]) -> None:
+def _update(warehouse: Warehouse, dates: Collection[dt.date]) -> None:
     """Bring dates up to date that have been archived before.
 
-    New files are added. A status folder that holds anything outdated is written anew, and so is a
-    whole date once one of its statuses no longer occurs.
+    A quick check by name, size and time reads no request. Only dates that fail it, as they do
+    after every new parse, are compared by content.
     """
-    files = checkpoint(_compare_files(warehouse, root, dates))
-    staged, archived = F.col("staged_rows"), F.col("archived_rows")
-    folders = files.groupBy(*_FOLDER).agg(
-        F.when(F.count(staged) == 0, "gone")
-        .when(F.bool_or(archived.isNotNull() & ~archived.eqNullSafe(staged)), "outdated")
-        .when(F.bool_or(archived.isNull()), "grown")
-        .alias("state")
-    )
-    found = folders.select("date", "state").distinct().collect()
-    rewritten = {date for date, state in found if state == "gone"}
-    for date in rewritten:
-        rows = _staged_files(warehouse, [date]).drop("date")
-        _writer(rows, "status").save(
-            date_folder(root, date), mode="overwrite", partitionOverwriteMode="static"
-        )
-
-    def copy(state: str, candidates: DataFrame, mode: str) -> None:
-        if affected := {row.date for row in found if row.state == state} - rewritten:
-            in_state = folders.where(F.col("state") == state)
-            chosen = join_null_safe(candidates, in_state, _FOLDER, "left_semi")
-            rows = join_null_safe(_staged_files(warehouse, affected), chosen, _FILE, "left_semi")
-            _writer(rows, *_FOLDER).save(root, mode=mode, partitionOverwriteMode="dynamic")
-
-    copy("outdated", files, "overwrite")
-    copy("grown", files.where(archived.isNull()), "append")
-
-
-def _compare_files(warehouse: Warehouse, root: str, dates: Collection[dt.date]) -> DataFrame:
-    """Per staged file, past or present, its rows on either side. No request column is read."""
-    staged = _staged_files(warehouse, dates)
-    archived = scan_dated_folders(warehouse.spark, root, dates, "source_file")
-    return (
-        staged.select(*_FILE, F.lit(1).alias("staged"))
-        .unionByName(archived.select(*_FILE, F.lit(1).alias("archived")), allowMissingColumns=True)
-        .groupBy(*_FILE)
-        .agg(F.sum("staged").alias("staged_rows"), F.sum("archived").alias("archived_rows"))
+    dates = periods_in(_unmatched_files(warehouse, dates, F.col("source_file")), "date")
+    if not dates:
+        return
+    unmatched = written_out(_unmatched_files(warehouse, dates, content_hash()))
+    missing = unmatched.where(F.col("copied_at_ns").isNull())
+    outdated = unmatched.where(F.col("copied_at_ns").isNotNull())
+    if not missing.isEmpty():
+        _copy(warehouse, _staged_files(warehouse, dates).join(missing, "source_file", "left_semi"))
+    if not outdated.isEmpty():
+        outdated.write.json(f"{_root(warehouse)}/{_SUPERSEDED}", mode="append")
+
+
+def _unmatched_files(warehouse: Warehouse, dates: Collection[dt.date], mark: Column) -> DataFrame:
+    """The staged files and copies that are left when those with the same marks are paired off."""
+    staged, copies = _staged_files(warehouse, dates), _current_copies(warehouse, dates)
+    files = (
+        staged.unionByName(copies, allowMissingColumns=True)
+        .groupBy(*_COPY, "status")
+        .agg(F.count("*").alias("rows"), checksum(mark).alias("checksum"))
     )
+    alike, is_copy = ("date", "status", "rows", "checksum"), F.col("copied_at_ns").isNotNull()
+    among_alike = Window.partitionBy(*alike)
+    pairs = F.least(F.count_if(is_copy).over(among_alike), F.count_if(~is_copy).over(among_alike))
+    number = F.row_number().over(Window.partitionBy(*alike, is_copy).orderBy(*_COPY))
+    return files.withColumn("is_left", number > pairs).where("is_left").select(*_COPY)
 
 
 def _staged_files(warehouse: Warehouse, dates: Collection[dt.date]) -> DataFrame:
-    """Staged rows with ``source_file``, a digest of their file's name, size and time."""
+    """Staged rows with ``source_file``, a hash of their file's path, size and time."""
     file = F.col("_metadata")
-    version = F.xxhash64(file.file_name, file.file_size, file.file_modification_time)
+    version = F.xxhash64(file.file_path, file.file_size, file.file_modification_time)
     rows = scan_dated_folders(warehouse.spark, warehouse.staging_root, dates)
     return rows.withColumn("source_file", version)
 
 
-def _writer(rows: DataFrame, *folders: str) -> DataFrameWriter:
+def _current_copies(warehouse: Warehouse, dates: Collection[dt.date]) -> DataFrame:
+    spark, root = warehouse.spark, _root(warehouse)
+    rows = scan_dated_folders(spark, root, dates, "source_file", "copied_at_ns")
+    if lists := [file.path for file in list_folder(spark, root, f"{_SUPERSEDED}/*.json")]:
+        return rows.join(spark.read.json(lists, schema_of(*_COPY)), list(_COPY), "left_anti")
+    return rows
+
+
+def _copy(warehouse: Warehouse, rows: DataFrame) -> None:
     """Staged files are well sized already, so each task copies its own and nothing is shuffled."""
-    return rows.write.format("parquet").options(**PARQUET_OPTIONS).partitionBy(*folders)
+    writer = rows.withColumn("copied_at_ns", F.lit(time.time_ns())).write.options(**PARQUET_OPTIONS)
+    writer.parquet(_root(warehouse), mode="append", partitionBy=list(STAGING.partition_by))
+
+
+def _root(warehouse: Warehouse) -> str:
+    return warehouse.settings.require("archive_root")

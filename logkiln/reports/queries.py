@@ -107,12 +107,10 @@ def scanner_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return navigation.scanner_groups(snapshot.requests(spark, data_dir))
 
 
-def approx_unique_ips(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def approx_unique_ips(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Store an address sketch per hour, and estimate hours, days and the total from those."""
     sketches = estimates.hourly_address_sketches(snapshot.requests(spark, data_dir))
-    return estimates.address_estimates(snapshot.publish(sketches, "address_sketches", output_dir))
+    return estimates.address_estimates(snapshot.publish(sketches, "address_sketches", database))
 
 
 def approx_bytes_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ _COLUMNS_BY_TYPE = {
     T.LongType(): (
         "line_id", "bytes", "found_length", "raw_lines", "parsed_lines", "requests", "errors",
         "unique_ips", "total_bytes", "errors_5xx", "errors_4xx", "error_count", "affected_ips",
-        "batch_id", "change", "source_file",
+        "batch_id", "change", "source_file", "copied_at_ns",
     ),
     T.TimestampNTZType(): ("ts", "session_start", "session_end", "window_start", "window_end"),
     T.DateType(): ("log_date", "event_date", "date", "end_date", "labelled_on"),

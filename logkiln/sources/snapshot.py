@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from logkiln import schemas
 from logkiln.runtime import new_folder, rebalanced
+from logkiln.sources.tables import PARQUET_OPTIONS, Table, TableSpec
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -46,17 +47,17 @@ def register_requests(spark: SparkSession, data_dir: str) -> str:
     return name
 
 
-def publish(rows: DataFrame, table: str, output_dir: str | None, *partition_by: str) -> DataFrame:
-    """Write ``rows`` as a whole table of ``output_dir`` and return them as read back.
+def publish(rows: DataFrame, table: str, database: str | None, *partition_by: str) -> DataFrame:
+    """Make ``rows`` the whole content of a table in ``database``, and return them as read back.
 
-    Without an ``output_dir`` the table goes to a fresh folder in the shared scratch space.
+    Without a ``database`` the table goes to a fresh folder in the shared scratch space.
     """
     spark = rows.sparkSession
-    output_dir = output_dir or new_folder(spark, "output")
-    rebalanced(rows, *partition_by).write.parquet(
-        table_path(output_dir, table),
-        mode="overwrite",
-        partitionBy=list(partition_by) or None,
-        compression="zstd",
-    )
-    return _read(spark, output_dir, table, rows.schema).select(*rows.columns)
+    if database:
+        target = Table(spark, database, TableSpec(table, rows.schema.toNullable(), partition_by))
+        target.overwrite(rows)
+        return target.read().select(*rows.columns)
+    folder = new_folder(spark, "output")
+    writer = rebalanced(rows, *partition_by).write.options(**PARQUET_OPTIONS)
+    writer.partitionBy(*partition_by).parquet(table_path(folder, table))
+    return _read(spark, folder, table, rows.schema).select(*rows.columns)

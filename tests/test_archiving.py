@@ -1,22 +1,34 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from logkiln.plans import archiving, staging
 from logkiln.sources.audit_trail import AuditTrail
 from logkiln.sources.dated_folders import to_folder_layout
 from logkiln.sources.warehouse import STAGING
-from tests.support import at, audit_steps, bag, data_files, march, request, stage, staged_frame
+from tests.support import (
+    Stopped,
+    at,
+    audit_steps,
+    bag,
+    data_files,
+    march,
+    request,
+    stage,
+    staged_frame,
+)
 
 ROWS = [request(f"{day}/{code}", at(day), status=code) for day in (8, 9) for code in (200, 404, None)]
 
 
 def sync(warehouse):
-    """Archive, check that the copy is exact, and return the folders that got a new file."""
+    """Archive, check that it is exact and lost no file, and return the folders that got one."""
     root = warehouse.settings.archive_root
     before = data_files(root)
     archiving.archive_days(warehouse)
     assert bag(archiving.read_archive(warehouse)) == bag(warehouse.staged_rows())
+    assert before.items() <= data_files(root).items()
     return sorted(name.rpartition("/")[0] for name, _ in data_files(root).items() - before.items())
 
 
@@ -60,6 +72,37 @@ def test_a_lost_archive_file_is_noticed_and_copied_again(archived):
     assert sync(archived) == ["date=2026-03-08/status=200"]
 
 
+def test_staging_the_same_rows_again_copies_nothing(archived):
+    stage(archived, ROWS[:1] + ROWS[::-1])
+    assert sync(archived) == []
+
+
+def test_files_with_equal_content_are_each_archived_once(spark, archived):
+    for _ in range(2):
+        archived.table(STAGING).append(to_folder_layout(staged_frame(spark, ROWS[1:2])))
+        assert sync(archived) == ["date=2026-03-08/status=404"]
+    stage(archived, ROWS + ROWS[:1])
+    assert sync(archived) == []
+
+
+def test_content_that_comes_back_is_copied_again(archived):
+    stage(archived, [request("mistake", at(9))])
+    sync(archived)
+    stage(archived, ROWS[3:])
+    assert len(sync(archived)) == 3
+
+
+def test_a_pass_that_stopped_after_copying_is_completed_by_the_next(archived, monkeypatch):
+    def stop(*args, **kwargs):
+        raise Stopped
+
+    stage(archived, [request("corrected", at(8))])
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(DataFrameWriter, "json", stop)
+        archiving.archive_days(archived)
+    assert sync(archived) == []
+
+
 def test_a_date_that_is_no_longer_staged_stays_archived(archived):
     before = data_files(archived.settings.archive_root)
     staging.drop_staged(archived, [march(8)])
