@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logkiln.cli.commands import COMMANDS
 from logkiln.operators.quality import ParseLossError
 from logkiln.session import session_builder
-from logkiln.settings import Settings
+from logkiln.settings import Settings, parse_assignment
 from logkiln.sources.log_files import MissingLogError
 from logkiln.sources.warehouse import Warehouse
 
@@ -22,6 +22,14 @@ _FAILURES = {"outcome": "outcome = 'failed'", "passed": "NOT passed", "identical
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="logkiln", description="Process web access logs.")
     parser.add_argument("--settings", default="logkiln.toml", help="default: %(default)s")
+    parser.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        type=parse_assignment,
+        metavar="NAME=VALUE",
+        help="override a setting for this command",
+    )
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     parser.add_argument("--output", help="write the result to this new Parquet folder")
     parser.add_argument("--rows", type=int, default=50, help="how many result rows to print")
@@ -39,7 +47,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
-    settings = Settings.from_file(args.settings)
+    settings = Settings.from_file(args.settings, **dict(args.set))
     # Tables must outlive the process, so they are kept in the metastore.
     spark = spark or session_builder(args.local).enableHiveSupport().getOrCreate()
     try:

@@ -11,7 +11,9 @@ from logkiln import schemas
 from logkiln.cli.reports import REPORTS, Period, compute_report
 from logkiln.learning import bots, forecast
 from logkiln.operators import audit
-from logkiln.plans import archiving, loading, modelling, retention, runs, staging
+from logkiln.plans import archiving, compaction, loading, modelling, retention, runs, staging
+from logkiln.runtime import written_out
+from logkiln.settings import parse_assignment
 from logkiln.sources import log_files, views
 from logkiln.sources.audit_trail import AuditTrail, utc_now
 from logkiln.sources.warehouse import Warehouse
@@ -134,10 +136,13 @@ def _load(warehouse: Warehouse, args: Arguments) -> None:
     LOAD_MODES[args.mode](warehouse, _chosen_dates(warehouse, args))
 
 
-@_command("import", _option("folder", help="Parquet files with the request table's columns"))
+@_command("import", _option("folder", nargs="?", help="Parquet files; default: the JDBC table"))
 def _import(warehouse: Warehouse, args: Arguments) -> None:
     """Take over the requests of an earlier installation."""
-    loading.import_history(warehouse, warehouse.spark.read.parquet(args.folder))
+    if args.folder:
+        loading.import_history(warehouse, warehouse.spark.read.parquet(args.folder))
+    else:
+        loading.import_history(warehouse, written_out(warehouse.external_table().read()))
 
 
 @_command("marts", _DATES)
@@ -150,6 +155,18 @@ def _marts(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return modelling.describe_models(warehouse)
 
 
+@_command("repair-marts", _option("--dry-run", action="store_true", help="only list the days"))
+def _repair_marts(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Recompute the days on which the marts have fallen behind the request table."""
+    return modelling.stale_days(warehouse) if args.dry_run else modelling.repair_marts(warehouse)
+
+
+@_command("compact-table")
+def _compact_table(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Merge small files in the request table."""
+    return compaction.compact_requests(warehouse)
+
+
 @_command("compact", _DATES)
 def _compact(warehouse: Warehouse, args: Arguments) -> None:
     """Rewrite staged dates into few files per hour."""
@@ -181,6 +198,16 @@ def _day(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return views.requests_on_day(warehouse.spark, table=warehouse.requests.name, day=args.day)
 
 
+@_command(
+    "sql",
+    _option("statement", help="Spark SQL, with :name for each parameter"),
+    _option("--param", action="append", default=[], type=parse_assignment, metavar="NAME=VALUE"),
+)
+def _sql(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Run a SQL statement on the warehouse's tables."""
+    return warehouse.sql(args.statement, **dict(args.param))
+
+
 @_command("audit", _date("date"))
 def _audit_trail(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Show one date's audit trail."""
@@ -211,15 +238,18 @@ def _forecast(warehouse: Warehouse, args: Arguments) -> DataFrame:
     _option("name", choices=STREAMS),
     _option("--source", help="folder to watch; default for text streams: the log folder"),
     _option("--interval", help="such as '5 minutes'; default: take what is there and stop"),
+    _option("--files-per-batch", type=int, help="work through a backlog in steps of this size"),
 )
 def _stream(warehouse: Warehouse, args: Arguments) -> None:
     """Run a streaming job."""
     start, schema = STREAMS[args.name]
     if schema is None:
         folder = args.source or warehouse.settings.require("log_dir")
-        stream = log_files.watch_log_folder(warehouse.spark, folder)
+        stream = log_files.watch_log_folder(warehouse.spark, folder, args.files_per_batch)
     elif args.source:
         reader = warehouse.spark.readStream.schema(schema)
+        if args.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", args.files_per_batch)
         stream = reader.parquet(args.source, recursiveFileLookup=True)
     else:
         raise SystemExit(f"The stream '{args.name}' needs --source, a folder of Parquet files")

@@ -45,10 +45,19 @@ def event_hour() -> Column:
     return F.expr(_EVENT_HOUR).alias("hour")
 
 
+def is_among(expression: str, periods: Collection[dt.date] | Collection[int]) -> Column:
+    """Whether a SQL expression gives one of some dates or numbers.
+
+    Unlike ``Column.isin``, SQL text is quick to build for a long list, and can carry the dates
+    before the year 1000 that an unset clock writes.
+    """
+    literals = (f"DATE '{at}'" if isinstance(at, dt.date) else f"{at:d}" for at in sorted(periods))
+    return F.expr(f"{expression} IN ({', '.join(literals)})") if periods else F.lit(False)
+
+
 def within_hours(hours: Collection[int]) -> Column:
-    """Whether ``event_hour`` is among ``hours``. As SQL text, a long list is quick to build."""
-    listed = ", ".join(map(str, sorted(hours)))
-    return F.expr(f"{_EVENT_HOUR} IN ({listed})") if hours else F.lit(False)
+    """Whether ``event_hour`` is among ``hours``."""
+    return is_among(_EVENT_HOUR, hours)
 
 
 def day_of(hour: int) -> dt.date:

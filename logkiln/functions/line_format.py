@@ -104,6 +104,11 @@ def utc_time(padded: Column) -> Column:
     return F.when(padded.rlike(_TIME_SHAPE), utc)
 
 
+def in_calendar(ts: Column) -> Column:
+    """``ts`` if its year lies from 1 to 9999, beyond which no day has a name."""
+    return F.when(ts.between("0001-01-01 00:00:00", "9999-12-31 23:59:59"), ts)
+
+
 def _month_number(name: Column) -> Column:
     """1 to 12 for an English month in any case, else 0."""
     as_usual = F.find_in_set(name, F.lit(_MONTHS))

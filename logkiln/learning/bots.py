@@ -41,7 +41,8 @@ def address_features(requests: DataFrame) -> DataFrame:
 
     def variety(values: Column, bins: int) -> Column:
         """How many of up to 64 bins the values fall into, kept in the bits of one number."""
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(values, bins).cast("int"))
+        place = F.pmod(values, bins).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
         return F.log(F.bit_count(F.bit_or(bit)))
 
     page, agent, status = F.col("path_clean"), F.col("user_agent"), F.col("status")
@@ -94,7 +95,8 @@ def train(features: DataFrame, labels: DataFrame) -> BotModel:
             return BotModel({}, math.log((bots + 1) / (people + 2)))
         fitted = LogisticRegression(regParam=_REGULARISATION, tol=1e-4).fit(examples)
     weights = (round(float(weight), _WEIGHT_DECIMALS) for weight in fitted.coefficients)
-    return BotModel(dict(zip(names, weights, strict=True)), round(fitted.intercept, _WEIGHT_DECIMALS))
+    intercept = round(fitted.intercept, _WEIGHT_DECIMALS)
+    return BotModel(dict(zip(names, weights, strict=True)), intercept)
 
 
 def classify(requests: DataFrame, verdicts: DataFrame, hold_out_from: dt.date) -> DataFrame:

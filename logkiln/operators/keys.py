@@ -10,7 +10,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logkiln.functions.clock import event_date
+from logkiln.functions.clock import event_date, is_among
 from logkiln.schemas import KEY, REQUEST_FIELDS, STORED_COLUMNS
 
 
@@ -61,7 +61,7 @@ def split_day_loads(staged: DataFrame, days: Collection[dt.date]) -> tuple[DataF
     own batch and later ones hold for it, while any other day only gains rows. The result is these
     two parts, with one row per key: the new content of ``days``, and the rows of other days.
     """
-    on_loaded_day = event_date().isin(list(days))
+    on_loaded_day = is_among("to_date(ts)", days)
     survives_wipe = F.col("log_date") >= event_date()
     return (
         earliest_per_key(staged.where(on_loaded_day & survives_wipe)),
@@ -93,7 +93,7 @@ def with_merge_action(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 def _touched_days(staged: DataFrame) -> DataFrame:
     """The days that batches are named for or have rows on; one row per day, so broadcast."""
-    days = staged.select(F.explode(F.array("log_date", event_date())).alias("event_date"), "log_date")
+    days = staged.withColumn("event_date", F.explode(F.array("log_date", event_date())))
     has_batch = F.bool_or(F.col("event_date") == F.col("log_date"))
     return F.broadcast(days.groupBy("event_date").agg(has_batch.alias("has_batch")))
 

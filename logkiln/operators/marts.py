@@ -23,13 +23,17 @@ def _percent(part: Column, whole: Column) -> Column:
 
 
 def hourly_requests(requests: DataFrame) -> DataFrame:
-    """Per UTC hour: requests, addresses, bytes, errors and the server error rate."""
+    """Per UTC hour: requests, addresses, bytes, errors and the server error rate.
+
+    Absurd sizes can push an hour's bytes beyond bigint. That gives null rather than an error,
+    which would stop every later build of the mart.
+    """
     return (
         requests.groupBy(event_hour())
         .agg(
             F.count("*").alias("requests"),
             F.count_distinct("remote_ip").alias("unique_ips"),
-            F.sum("bytes").alias("total_bytes"),
+            F.try_sum("bytes").alias("total_bytes"),
             F.count_if(is_server_error()).alias("errors_5xx"),
             F.count_if(is_client_error()).alias("errors_4xx"),
         )

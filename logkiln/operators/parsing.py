@@ -4,7 +4,7 @@ The input has the columns ``file_name`` and ``line``; any others, such as a line
 along. Nothing here shuffles, and all of it works on streams too.
 """
 
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,8 @@ def _line_columns() -> dict[str, Column]:
         "counted": line_format.is_counted(line),
         "_time": line_format.time_text(line),
         "_padded": F.when(F.col("counted"), line_format.zero_padded(time)),
-        "ts": line_format.utc_time(F.col("_padded")),
+        "_utc": line_format.utc_time(F.col("_padded")),
+        "ts": line_format.in_calendar(F.col("_utc")),
         "_pieces": line_format.quote_pieces(line),
         **line_format.request_fields(line, F.col("_pieces")),
     }
@@ -48,8 +49,9 @@ def dated_lines(lines: DataFrame) -> DataFrame:
 
 def timed_lines(lines: DataFrame) -> DataFrame:
     """Dated lines with ``counted`` and ``ts``. A line is parsed exactly if it has a ``ts``."""
-    padded = _with(_with(dated_lines(lines), "counted", "_time"), "_padded")
-    return _with_computed_once(padded, "ts").drop("_time", "_padded")
+    steps = ("_time", "_padded", "_utc")
+    converted = reduce(_with, steps, _with(dated_lines(lines), "counted"))
+    return _with_computed_once(converted, "ts").drop(*steps)
 
 
 def with_request_fields(timed: DataFrame) -> DataFrame:

@@ -137,7 +137,7 @@ def field_gaps(staged: DataFrame) -> DataFrame:
 
 
 def table_violations(requests: DataFrame) -> DataFrame:
-    """Per day, the stored rows that break the request table's rules, which Parquet can't enforce."""
+    """Per day, the rows that break the request table's rules, which Parquet can't enforce."""
     return (
         requests.groupBy(event_date())
         .agg(

@@ -23,7 +23,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logkiln.functions.clock import day_of, event_date, event_hour, within_hours
+from logkiln.functions.clock import day_of, event_date, event_hour, is_among, within_hours
 from logkiln.functions.requests import fits, lacks_required
 from logkiln.operators import keys
 from logkiln.operators.audit import LOAD
@@ -56,7 +56,7 @@ def admit(warehouse: Warehouse, staged: DataFrame, dates: Dates) -> Stock:
 
     quarantine = warehouse.table(REJECTED_ROWS)
     if with_rejects := {part.log_date for part in found if not part.fits}:
-        _, rejected = split_by_limits(staged.where(F.col("log_date").isin(with_rejects)))
+        _, rejected = split_by_limits(staged.where(is_among("log_date", with_rejects)))
         quarantine.replace(dates, rejected)
     else:
         quarantine.drop(dates)
@@ -99,7 +99,7 @@ def replace_days(
         _, stock = concurrently(warehouse.spark, write_own_days, take_stock)
         other_hours = [hour for hour in stock.hours if day_of(hour) not in dates]
         insert_missing(table, other_days, other_hours)
-        if warehouse.settings.jdbc:
+        if warehouse.settings.mirrors_requests:
             external = warehouse.external_table()
             external.delete_days(dates)
             external.insert_missing(own_days.unionByName(other_days))
@@ -158,7 +158,7 @@ def merge(warehouse: Warehouse, dates: Dates | None = None) -> DataFrame:
     corrects = F.bool_or(F.col("merge_action") == "updated")
     days = changes.groupBy("event_date").agg(corrects).collect()
     corrected = [day for day, has_correction in days if has_correction]
-    on_corrected_day = F.col("event_date").isin(corrected)
+    on_corrected_day = is_among("event_date", corrected)
     if corrected:
         table.upsert(corrected, changes.where(on_corrected_day), KEY)
     if len(corrected) < len(days):

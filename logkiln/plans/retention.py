@@ -34,6 +34,6 @@ def expire_days(warehouse: Warehouse, today: dt.date, keep_days: int) -> DataFra
 
 def _drop_days(warehouse: Warehouse, days: list[dt.date]) -> None:
     """The external copy goes first, so that a stopped job finds the days again when it is rerun."""
-    if warehouse.settings.jdbc:
+    if warehouse.settings.mirrors_requests:
         warehouse.external_table().delete_days(days)
     warehouse.requests.drop(days)

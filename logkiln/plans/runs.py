@@ -96,7 +96,7 @@ def _load_and_finish(warehouse: Warehouse, dates: Collection[dt.date], audit: Au
 
 
 def _run_files(warehouse: Warehouse, files: Sequence[LogFile]) -> list[Row]:
-    """Take files through all steps. A date that fails the gate stays staged and holds up no other."""
+    """Take files through all steps. A date that fails the gate stays staged; others go on."""
     verdicts = staging.stage_and_gate(warehouse, files)
     if passed := [verdict.log_date for verdict in verdicts if verdict.passed]:
         audit = AuditTrail(warehouse, first_names(files))

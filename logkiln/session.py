@@ -22,7 +22,7 @@ _ONE_MACHINE = {
 
 
 def session_builder(local_cores: int | None = None) -> SparkSession.Builder:
-    """A builder for a session on ``local_cores`` of this machine, or else as Spark is configured."""
+    """A builder for a session on ``local_cores`` of this machine, or as Spark is configured."""
     builder = SparkSession.builder.appName("logkiln").config(map=_ANYWHERE)
     if local_cores is None:
         return builder

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import tomllib
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 
 MAX_LOSS_PCT = 0.1
 MAX_INSERT_BATCH = 200_000
@@ -13,7 +13,7 @@ PASSWORD_VARIABLE = "LOGKILN_JDBC_PASSWORD"
 
 @dataclass(frozen=True)
 class JdbcSettings:
-    """The external relational table that receives a copy of the loaded rows."""
+    """The external database that receives a copy of the loaded rows, of the marts, or of both."""
 
     url: str
     table: str = "stg_access_log"
@@ -21,6 +21,8 @@ class JdbcSettings:
     password: str | None = field(default=None, repr=False)
     batch_rows: int = 10_000
     connections: int = 8
+    mirror_requests: bool = True
+    mirror_marts: bool = True
 
     def __post_init__(self) -> None:
         if not 1 <= self.batch_rows <= MAX_INSERT_BATCH:
@@ -49,6 +51,14 @@ class Settings:
         if not 0 <= self.max_loss_pct <= 100:
             raise ValueError("max_loss_pct must lie between 0 and 100")
 
+    @property
+    def mirrors_requests(self) -> bool:
+        return self.jdbc is not None and self.jdbc.mirror_requests
+
+    @property
+    def mirrors_marts(self) -> bool:
+        return self.jdbc is not None and self.jdbc.mirror_marts
+
     def require(self, name: str):
         """The value of a setting that only some jobs need."""
         value = getattr(self, name)
@@ -57,12 +67,33 @@ class Settings:
         return value
 
     @classmethod
-    def from_file(cls, path: str) -> Settings:
+    def from_file(cls, path: str, /, **overrides) -> Settings:
         """Read a TOML file. The JDBC password comes from the environment, so it stays out of it."""
         with open(path, "rb") as file:
-            values = tomllib.load(file)
-        values["models"] = tuple(values.get("models", ()))
+            values = tomllib.load(file) | overrides
+        models = values.get("models", ())
+        values["models"] = tuple(models.split() if isinstance(models, str) else models)
         if "jdbc" in values:
-            password = os.environ.get(PASSWORD_VARIABLE)
-            values["jdbc"] = JdbcSettings(**{"password": password, **values["jdbc"]})
-        return cls(**values)
+            login = {"password": os.environ.get(PASSWORD_VARIABLE)}
+            values["jdbc"] = _checked(JdbcSettings, login | values["jdbc"])
+        return _checked(cls, values)
+
+
+def _checked(kind: type, values: dict):
+    """Refuse misspelt names, and switches given as text: ``"false"`` would count as on."""
+    defaults = {known.name: known.default for known in fields(kind)}
+    for name, value in values.items():
+        if name not in defaults:
+            raise ValueError(f"Unknown setting '{name}'; choose from {', '.join(defaults)}")
+        if isinstance(defaults[name], bool) and not isinstance(value, bool):
+            raise ValueError(f"The setting '{name}' must be true or false")
+    return kind(**values)
+
+
+def parse_assignment(text: str) -> tuple[str, object]:
+    """Split ``name=value``. The value is read as in a TOML file, or failing that as plain text."""
+    name, value = text.split("=", 1)
+    try:
+        return name, tomllib.loads(f"value = {value}")["value"]
+    except tomllib.TOMLDecodeError:
+        return name, value

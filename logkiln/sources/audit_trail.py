@@ -11,6 +11,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from logkiln.functions.clock import is_among
 from logkiln.functions.line_format import FILE_PREFIX
 from logkiln.operators.audit import FAILED, SUCCESS, run_states
 from logkiln.runtime import small_frame
@@ -53,7 +54,7 @@ class AuditTrail:
         """The row of ``run_states`` for each of the given dates, or of all, that has been run."""
         audit = self.read()
         if dates is not None:
-            audit = audit.where(F.col("log_date").isin(list(dates)))
+            audit = audit.where(is_among("log_date", list(dates)))
         return {row.log_date: row for row in run_states(audit).collect()}
 
     def finished(self, dates: Iterable[dt.date]) -> set[dt.date]:

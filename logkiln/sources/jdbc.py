@@ -1,27 +1,23 @@
-"""A copy of the request table in an external relational database, reached through JDBC."""
+"""An external relational database, reached through JDBC."""
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
-from collections.abc import Iterable, Iterator
-from contextlib import closing, contextmanager
-from itertools import pairwise
+from collections.abc import Callable, Sequence
+from contextlib import closing
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from logkiln.runtime import cached
-from logkiln.schemas import KEY, STORED_COLUMNS
 from logkiln.settings import JdbcSettings
-from logkiln.sources.tables import plain_name
 
 logger = logging.getLogger(__name__)
 
-# Column types of the request table, by the database named in the JDBC URL. Derby measures text
-# in UTF-16 units, of which one character can take two. It keeps times as ISO text, because its
-# own timestamps can't take those that the JVM's zone skips for daylight saving.
+# Column types, by the database named in the JDBC URL; all other columns are BIGINT. Derby measures
+# text in UTF-16 units, of which one character can take two. It keeps times as ISO text, because
+# its own timestamps can't take those that the JVM's zone skips for daylight saving.
 _MYSQL_TYPES = {
     "line_hash": "CHAR(32) NOT NULL",
     "remote_ip": "VARCHAR(45) NOT NULL",
@@ -29,8 +25,12 @@ _MYSQL_TYPES = {
     "method": "VARCHAR(10)",
     "path": "TEXT",
     "status": "SMALLINT",
-    "bytes": "BIGINT",
     "user_agent": "TEXT",
+    "hour_bucket": "CHAR(19) NOT NULL",
+    "error_5xx_pct": "DOUBLE",
+    "event_date": "DATE NOT NULL",
+    "log_date": "DATE NOT NULL",
+    "path_clean": "TEXT",
 }
 _DERBY_TYPES = _MYSQL_TYPES | {
     "remote_ip": "VARCHAR(90) NOT NULL",
@@ -38,105 +38,109 @@ _DERBY_TYPES = _MYSQL_TYPES | {
     "method": "CLOB(20)",
     "path": "CLOB(65535)",
     "user_agent": "CLOB(65535)",
+    "path_clean": "CLOB(65535)",
 }
 _COLUMN_TYPES = {"mysql": _MYSQL_TYPES, "mariadb": _MYSQL_TYPES, "derby": _DERBY_TYPES}
 
-_HASH_PREFIXES = 16**4
-_DELIVERY_ATTEMPTS = 4
+# JDBC passes times through the JVM's time zone and calendar. As text, they stay as they are.
+_SENT_AS_TEXT = ("ts", "event_date", "log_date")
+_WRITE_ATTEMPTS = 4
 
 
-class ExternalTable:
-    """The external table, with the primary key ``(line_hash, ts)``.
+class RepeatedWriteError(Exception):
+    """The database holds other than the number of rows that were sent."""
 
-    JDBC timestamps pass through the JVM's time zone. To keep them as they are, times are sent and
-    fetched as text.
-    """
+
+class Database:
+    """Executors move the rows. Only statements that carry none are sent from the application."""
 
     def __init__(self, spark: SparkSession, settings: JdbcSettings) -> None:
-        database = settings.url.removeprefix("jdbc:").partition(":")[0]
-        if database not in _COLUMN_TYPES:
-            raise ValueError(f"Unsupported database '{database}'; use {', '.join(_COLUMN_TYPES)}")
+        kind = settings.url.removeprefix("jdbc:").partition(":")[0]
+        if kind not in _COLUMN_TYPES:
+            raise ValueError(f"Unsupported database '{kind}'; use {', '.join(_COLUMN_TYPES)}")
+        self.connections = settings.connections
         self._spark = spark
-        self._settings = settings
-        self._types = _COLUMN_TYPES[database]
-        self._name = plain_name(settings.table)
-        login = {"user": settings.user, "password": settings.password}
-        self._login = {key: value for key, value in login.items() if value is not None}
-
-    def create_if_absent(self) -> None:
-        columns = ", ".join(f"{name} {kind}" for name, kind in self._types.items())
-        with self._statement() as statement:
+        self._url = settings.url
+        self._types = _COLUMN_TYPES[kind]
+        options = {
+            "user": settings.user,
+            "password": settings.password,
+            "fetchsize": str(settings.batch_rows),
+            "batchsize": str(settings.batch_rows),
+        }
+        self._options = {key: value for key, value in options.items() if value is not None}
+
+    def create_if_absent(self, table: str, columns: Sequence[str], key: Sequence[str] = ()) -> None:
+        parts = [f"{name} {self._types.get(name, 'BIGINT')}" for name in columns]
+        if key:
+            parts.append(f"PRIMARY KEY ({', '.join(key)})")
+        try:
+            self.execute(f"SELECT 1 FROM {table} WHERE 1 = 0")
+        except Py4JJavaError:
+            self.execute(f"CREATE TABLE {table} ({', '.join(parts)})")
+
+    def execute(self, *statements: str) -> None:
+        """Run statements as one transaction."""
+        with closing(self._connect()) as connection:
+            connection.setAutoCommit(False)
             try:
-                statement.execute(f"SELECT 1 FROM {self._name} WHERE 1 = 0")
+                with closing(connection.createStatement()) as runner:
+                    for statement in statements:
+                        runner.execute(statement)
+                connection.commit()
             except Py4JJavaError:
-                key = ", ".join(KEY)
-                statement.execute(f"CREATE TABLE {self._name} ({columns}, PRIMARY KEY ({key}))")
-
-    def delete_days(self, days: Iterable[dt.date]) -> None:
-        with self._statement() as statement:
-            for day in days:
-                span = f"ts >= '{day} 00:00:00' AND ts < '{day + dt.timedelta(days=1)} 00:00:00'"
-                statement.executeUpdate(f"DELETE FROM {self._name} WHERE {span}")
-
-    def read(self, condition: str = "1 = 1") -> DataFrame:
-        """The rows that meet a SQL condition, fetched in parallel by ranges of the primary key."""
-        columns = [name for name in STORED_COLUMNS if name != "ts"]
-        columns.append("CAST(ts AS CHAR(26)) AS ts_text")
-        rows = self._spark.read.jdbc(
-            self._settings.url,
-            f"(SELECT {', '.join(columns)} FROM {self._name} WHERE {condition}) delivered",
-            predicates=_hash_ranges(self._settings.connections),
-            properties={**self._login, "fetchsize": str(self._settings.batch_rows)},
+                connection.rollback()
+                raise
+
+    def read(self, table: str, schema: StructType, parts: Sequence[str]) -> DataFrame:
+        """The rows that meet one of the SQL conditions in ``parts``, each fetched by one task."""
+        fetched = self._spark.read.jdbc(
+            self._url,
+            f"(SELECT {', '.join(_with_text_forms(schema.names))} FROM {table}) fetched",
+            predicates=list(parts) or ["1 = 0"],
+            properties=self._options,
         )
-        ts = F.col("ts_text").cast("timestamp_ntz")
-        typed = rows.withColumns({"ts": ts, "status": F.col("status").cast("smallint")})
-        return typed.select(*(F.col(name).alias(name, metadata={}) for name in STORED_COLUMNS))
-
-    def insert_missing(self, rows: DataFrame) -> None:
-        """Insert those of ``rows``, one per key, that the table lacks.
-
-        Each task commits on its own. If an executor is lost just after its commit, the repeated
-        task runs into the primary key. The delivery then starts over with what is still missing.
-        """
-        with cached(rows.select(*STORED_COLUMNS)) as pending:
-            first, last = pending.agg(*(end("ts").cast("string") for end in (F.min, F.max))).first()
-            if first is None:
-                return
-            for attempt in range(1, _DELIVERY_ATTEMPTS + 1):
-                present = self.read(f"ts BETWEEN '{first}' AND '{last}'").select(*KEY)
-                try:
-                    return self._insert(pending.join(present, list(KEY), "left_anti"))
-                except Py4JJavaError:
-                    if attempt == _DELIVERY_ATTEMPTS:
-                        raise
-                    logger.warning("Delivery to %s failed on attempt %d", self._name, attempt)
-
-    def _insert(self, rows: DataFrame) -> None:
-        """Rows go in key order, which spares the database's index from random writes."""
-        (
-            rows.repartition(self._settings.connections, *KEY)
-            .sortWithinPartitions(*KEY)
-            .withColumn("ts", F.col("ts").cast("string"))
-            .write.option("batchsize", self._settings.batch_rows)
-            .jdbc(self._settings.url, self._name, mode="append", properties=self._login)
+        typed = (
+            F.col(_text_form(field.name)).cast(field.dataType).alias(field.name, metadata={})
+            for field in schema
         )
+        return fetched.select(*typed)
+
+    def count(self, table: str) -> int:
+        counted = f"(SELECT COUNT(*) AS n FROM {table}) counted"
+        return self._spark.read.jdbc(self._url, counted, properties=self._options).first()[0]
 
-    @contextmanager
-    def _statement(self) -> Iterator:
-        """A JDBC statement, opened the way Spark would, so that jars given to Spark are found."""
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Insert rows by column name, in batches. Each partition is one transaction."""
+        texts = {name: F.col(name).cast("string") for name in rows.columns if name in _SENT_AS_TEXT}
+        rows.withColumns(texts).write.jdbc(self._url, table, "append", self._options)
+
+    def _connect(self):
+        """A connection, opened the way Spark would, so that jars given to Spark are found."""
         sql = self._spark._jvm.org.apache.spark.sql
-        login = self._spark._jvm.PythonUtils.toScalaMap(self._login)
-        options = sql.execution.datasources.jdbc.JDBCOptions(self._settings.url, self._name, login)
-        connect = sql.jdbc.JdbcDialects.get(self._settings.url).createConnectionFactory(options)
-        with closing(connect.apply(-1)) as connection:
-            with closing(connection.createStatement()) as statement:
-                yield statement
-
-
-def _hash_ranges(count: int) -> list[str]:
-    """Conditions that split all hashes evenly. The outer ranges are open, so none is missed."""
-    cuts = [f"'{part * _HASH_PREFIXES // count:04x}'" for part in range(1, count)]
-    if not cuts:
-        return ["1 = 1"]
-    inner = [f"line_hash >= {low} AND line_hash < {high}" for low, high in pairwise(cuts)]
-    return [f"line_hash < {cuts[0]}", *inner, f"line_hash >= {cuts[-1]}"]
+        settings = self._spark._jvm.PythonUtils.toScalaMap(self._options)
+        options = sql.execution.datasources.jdbc.JDBCOptions(self._url, "unused", settings)
+        return sql.jdbc.JdbcDialects.get(self._url).createConnectionFactory(options).apply(-1)
+
+
+def with_retries(write: Callable[[], None], table: str) -> None:
+    """Start a write over if it fails.
+
+    Each task commits on its own. If an executor is lost just after its commit, Spark repeats the
+    task, and its rows arrive twice. ``write`` must notice that, and be able to begin again.
+    """
+    for attempt in range(1, _WRITE_ATTEMPTS):
+        try:
+            return write()
+        except (Py4JJavaError, RepeatedWriteError):
+            logger.warning("Writing to %s failed on attempt %d", table, attempt)
+    return write()
+
+
+def _text_form(column: str) -> str:
+    return f"{column}_text" if column in _SENT_AS_TEXT else column
+
+
+def _with_text_forms(columns: Sequence[str]) -> list[str]:
+    as_text = [name for name in columns if name in _SENT_AS_TEXT]
+    return [*columns, *(f"CAST({name} AS CHAR(26)) AS {_text_form(name)}" for name in as_text)]

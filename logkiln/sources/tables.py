@@ -7,10 +7,11 @@ from collections.abc import Collection, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logkiln.functions.clock import is_among
 from logkiln.operators.keys import join_null_safe
 from logkiln.runtime import rebalanced, uneven_files
 
@@ -78,7 +79,7 @@ class Table:
         rows = self.spark.table(self.name)
         if partitions is None:
             return rows
-        return rows.where(F.col(self.spec.partition_by[0]).isin(list(partitions)))
+        return rows.where(is_among(self.spec.partition_by[0], partitions))
 
     def partitions(self) -> set[str]:
         """The values of the first partition column, as text. Reads only the catalog."""
@@ -102,9 +103,9 @@ class Table:
         rows = self._arranged(rows, rebalance)
         if before := self._folders(partitions):
             seen = Observation()
-            filled = F.collect_set(F.struct(*self.spec.partition_by)).alias("filled")
+            filled = F.collect_set(_folder_of_row(self.spec)).alias("filled")
             self._insert(rows.observe(seen, filled), overwrite=True)
-            self._drop_folders(before - {_as_folder(values) for values in seen.get["filled"]})
+            self._drop_folders(before - set(map(tuple, seen.get["filled"])))
         else:
             self._insert(rows, overwrite=True)
 
@@ -157,5 +158,6 @@ class Table:
         return f"PARTITION ({', '.join(pairs)})"
 
 
-def _as_folder(values: Sequence) -> Folder:
-    return tuple(_NULL_PARTITION if value is None else str(value) for value in values)
+def _folder_of_row(spec: TableSpec) -> Column:
+    texts = (F.col(name).cast("string") for name in spec.partition_by)
+    return F.struct(*(F.coalesce(text, F.lit(_NULL_PARTITION)) for text in texts))

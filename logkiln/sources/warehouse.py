@@ -13,7 +13,7 @@ from logkiln import schemas
 from logkiln.schemas import PARSED_COLUMNS, STAGED_COLUMNS, STORED_COLUMNS, schema_of
 from logkiln.settings import Settings
 from logkiln.sources.dated_folders import read_dated_folders
-from logkiln.sources.jdbc import ExternalTable
+from logkiln.sources.external import ExternalMart, ExternalTable
 from logkiln.sources.tables import Table, TableSpec, plain_name
 
 STAGING = TableSpec("staged", schema_of(*PARSED_COLUMNS, "date"), ("date", "status"))
@@ -65,12 +65,25 @@ class Warehouse:
     def stored_requests(self) -> DataFrame:
         return self.requests.read().select(*STORED_COLUMNS)
 
+    def sql(self, statement: str, /, **parameters) -> DataFrame:
+        """Run SQL in which tables go by their bare names. An unbound ``:name`` is an error."""
+        catalog = self.spark.catalog
+        before = catalog.currentDatabase()
+        catalog.setCurrentDatabase(self.database)
+        try:
+            return self.spark.sql(statement, args=parameters)
+        finally:
+            catalog.setCurrentDatabase(before)
+
     def external_table(self) -> ExternalTable:
         """The request table's copy in the database of the ``jdbc`` setting, created if absent."""
         external = ExternalTable(self.spark, self.settings.require("jdbc"))
         external.create_if_absent()
         return external
 
+    def external_mart(self, spec: TableSpec) -> ExternalMart:
+        return ExternalMart(self.spark, self.settings.require("jdbc"), spec)
+
     @property
     def staging_root(self) -> str:
         return f"{self.location}/{STAGING.name}"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logkiln.functions.clock import day_of, event_hour
+from logkiln.functions.clock import day_of, event_hour, is_among
 from logkiln.operators import marts
 from logkiln.operators.keys import join_null_safe
 from logkiln.plans.loading import insert_missing, read_hours
@@ -77,7 +77,7 @@ def start_error_mart(
             groups = tally.select(*ERROR_GROUP).distinct()
             totals = (
                 tallies.read()
-                .where(F.col("log_date").isin(days))
+                .where(is_among("log_date", days))
                 .groupBy(*ERROR_GROUP)
                 .agg(
                     F.sum("error_count").alias("error_count"),

@@ -55,9 +55,9 @@ def live_sessions(warehouse: Warehouse) -> DataFrame:
 def _changes(pieces: DataFrame, stored: DataFrame) -> DataFrame:
     """The sessions that new pieces take away (``change`` -1) and bring about (+1)."""
     reach = F.timestamp_add("SECOND", F.lit(-IDLE_SECONDS), F.min("session_start"))
-    (first_day,) = pieces.agg(F.to_date(reach)).first()
+    (first_day,) = pieces.agg(F.unix_date(F.to_date(reach))).first()
     before = (
-        stored.where(F.col("end_date") >= F.lit(first_day))
+        stored.where(F.col("end_date") >= F.date_from_unix_date(F.lit(first_day)))
         .join(pieces.select("remote_ip").distinct(), "remote_ip", "left_semi")
         .select(*SESSION_COLUMNS)
     )

@@ -21,8 +21,8 @@ SCHEMAS = {
 
 _ADDRESSES = ["10.0.0.1"] * 4 + ["", "10.0.0.2", "10.0.0.2 ", "::1", "🌿" * 45, "ｚ"]
 _PATHS = [
-    "/", "/", "/a", "/a", "/a?x=1", "/A", "/b/", "/b/12/7/c3", "/b/9/1/c3?z", "12", "", "?q", "/x.css",
-    "/Café", "/CAFE", "/café", "/a b", "/a b", "/🌿", "/ｚ", "/a\n",
+    "/", "/", "/a", "/a", "/a?x=1", "/A", "/b/", "/b/12/7/c3", "/b/9/1/c3?z", "12", "", "?q",
+    "/x.css", "/Café", "/CAFE", "/café", "/a b", "/a b", "/🌿", "/ｚ", "/a\n",
 ]
 _STATUSES = [None, 0, 9, 200, 200, 200, 200, 304, 399, 400, 404, 410, 499, 500, 503, 599, 600, 999]
 _AGENTS = [None, "-", "-/1", " - x", "  Tool/1", "tool 2", "ÉCLAIR/3", "/", " ", "\tTab/1", "--"]
@@ -90,7 +90,8 @@ def _lines(pick):
         ) + pick(["", "", "\r", " extra"])
 
     files = {"access.log-20260309": [None, "short"]}
-    for day, suffix in ((8, ""), (10, ".gz"), (16, ""), (17, ""), (17, ".gz"), (18, ""), (18, ".bak")):
+    endings = ((8, ""), (10, ".gz"), (16, ""), (17, ""), (17, ".gz"), (18, ""), (18, ".bak"))
+    for day, suffix in endings:
         texts = [text(row) for row in _requests(pick, f"{day}{suffix}", at(day - 1, 20), 150)]
         files[f"access.log-202603{day:02}{suffix}"] = [*texts, *texts[:5], None, "", "0123456789"]
     files["access.log-20260318"] += files["access.log-20260317"][-40:]
@@ -101,7 +102,8 @@ def _lines(pick):
 
 
 def _audit(pick):
-    steps, outcomes = ["parse", "dq", "gcs", "mysql", "dbt", "DBT"], ["success", "failed", "Success"]
+    steps = ["parse", "dq", "gcs", "mysql", "dbt", "DBT"]
+    outcomes = ["success", "failed", "Success"]
     runs = [(pick(range(1, 25)), pick(steps), pick(outcomes)) for _ in range(150)]
     runs += [(8, "dbt", "success"), (9, "gcs", "failed"), (11, "dq", "success"), (12, "dbt", "x")]
     return [

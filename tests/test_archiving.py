@@ -19,7 +19,9 @@ from tests.support import (
     staged_frame,
 )
 
-ROWS = [request(f"{day}/{code}", at(day), status=code) for day in (8, 9) for code in (200, 404, None)]
+ROWS = [
+    request(f"{day}/{code}", at(day), status=code) for day in (8, 9) for code in (200, 404, None)
+]
 
 
 def sync(warehouse):

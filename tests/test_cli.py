@@ -3,13 +3,26 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from logkiln import cli, schemas
 from logkiln.cli.reports import REPORTS
+from logkiln.plans import modelling
 from logkiln.runtime import small_frame
-from logkiln.settings import PASSWORD_VARIABLE, Settings
+from logkiln.settings import PASSWORD_VARIABLE, JdbcSettings, Settings
+from logkiln.sources.external import ExternalTable
 from logkiln.streaming import monitors
-from tests.support import at, audit_steps, line, march, paths, request, requests_frame, write_log
+from tests.support import (
+    at,
+    audit_steps,
+    line,
+    march,
+    paths,
+    request,
+    requests_frame,
+    store,
+    write_log,
+)
 
 # Made up for the tests.
 GARBAGE = "this is no log line"
@@ -41,7 +54,8 @@ def test_a_scheduler_can_run_the_steps_one_by_one(run, warehouse, capsys):
 
     finished = [(8, step, "success") for step in ("parse", "gcs", "mysql", "dbt")]
     assert audit_steps(warehouse) == [(9, "dq", "failed"), *finished]
-    assert (paths(warehouse.stored_requests()), warehouse.staged_dates()) == (["/", "/a"], [march(9)])
+    assert paths(warehouse.stored_requests()) == ["/", "/a"]
+    assert warehouse.staged_dates() == [march(9)]
 
     assert run("quarantine") == 0
     assert GARBAGE in capsys.readouterr().out
@@ -67,8 +81,44 @@ def test_history_is_imported_and_days_are_withdrawn(run, spark, warehouse, tmp_p
     assert paths(warehouse.stored_requests()) == ["/3"]
 
 
+def test_history_is_imported_from_the_external_database(run, spark, warehouse):
+    url = f"jdbc:derby:memory:{warehouse.database};create=true"
+    external = ExternalTable(spark, JdbcSettings(url))
+    external.create_if_absent()
+    external.insert_missing(requests_frame(spark, [request("old", at(1), status=404)]))
+    assert run("--set", f'jdbc={{url = "{url}"}}', "import") == 0
+
+    assert run("repair-marts", "--dry-run") == run("compact-table") == 0
+    assert modelling.error_mart(warehouse).isEmpty()
+    assert run("repair-marts") == 0
+    assert modelling.error_mart(warehouse).collect() == [(march(1), "/old", 404, 1, 1)]
+
+
+def test_sql_takes_typed_parameters_and_refuses_unbound_ones(run, spark, warehouse, tmp_path):
+    store(warehouse, [request("it's", at(8)), request("it's", at(9)), request("other", at(8))])
+    query = "SELECT count(*) AS n FROM stg_access_log WHERE event_date = :day AND path = :path"
+    bound = ["--param", "day=2026-03-08", "--param", "path=/it's"]
+    assert run("--output", tmp_path / "answer", "sql", query, *bound) == 0
+    assert spark.read.parquet(str(tmp_path / "answer")).collect() == [(1,)]
+    with pytest.raises(AnalysisException, match="UNBOUND_SQL_PARAMETER"):
+        run("sql", query, *bound[:2])
+    assert spark.catalog.currentDatabase() == "default"
+
+
+def test_settings_are_overridden_for_one_command(run, warehouse):
+    overrides = ["max_loss_pct=50", "skip_archive=true", "models=fct_errors_daily"]
+    assert run(*(f"--set={override}" for override in overrides), "run", "2026-03-09") == 0
+    assert [step for _, step, _ in audit_steps(warehouse)] == ["parse", "mysql", "dbt"]
+    assert modelling.hourly_mart(warehouse).isEmpty()
+    assert modelling.error_mart(warehouse).count() == 1
+    with pytest.raises(ValueError, match="Unknown setting 'skip_archiv'"):
+        run("--set", "skip_archiv=true", "catch-up")
+    with pytest.raises(ValueError, match="must be true or false"):
+        run("--set", "skip_archive=False", "catch-up")
+
+
 def test_a_stream_takes_what_is_there_and_stops(run, warehouse):
-    assert run("stream", "parse-loss") == 0
+    assert run("stream", "parse-loss", "--files-per-batch", 1) == 0
     standings = warehouse.table(monitors.PARSE_LOSS).read().select("log_date", "passed")
     assert sorted(standings.collect()) == [(march(8), True), (march(9), False)]
     with pytest.raises(SystemExit, match="needs --source"):

@@ -47,7 +47,8 @@ def test_distinct_addresses_are_within_five_percent(spark, folder):
     periods = defaultdict(list)
     for row in stored_rows(folder):
         hour = row["ts"].replace(minute=0, second=0)
-        for period in (("hour", hour), ("day", dt.datetime.combine(hour, dt.time())), ("all", None)):
+        midnight = dt.datetime.combine(hour, dt.time())
+        for period in (("hour", hour), ("day", midnight), ("all", None)):
             periods[period].append(row["remote_ip"])
 
     found = queries.approx_unique_ips(spark, folder).collect()

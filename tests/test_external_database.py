@@ -3,11 +3,14 @@
 import uuid
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
-from logkiln.plans import loading, retention
+from logkiln.plans import loading, modelling, retention
 from logkiln.settings import JdbcSettings
-from logkiln.sources.jdbc import ExternalTable
-from tests.support import at, bag, march, paths, request, requests_frame, stage
+from logkiln.sources.external import ExternalTable
+from logkiln.sources.jdbc import Database
+from logkiln.sources.warehouse import ERROR_MART, HOURLY_MART
+from tests.support import at, bag, march, paths, request, requests_frame, stage, store
 
 
 @pytest.fixture
@@ -59,6 +62,51 @@ def test_day_loads_and_deletes_are_mirrored(spark, open_warehouse, jdbc):
     assert paths(ExternalTable(spark, jdbc).read()) == ["/spilled"]
 
 
+def assert_marts_are_mirrored(warehouse, rows):
+    for spec in (HOURLY_MART, ERROR_MART):
+        mirrored = bag(warehouse.external_mart(spec).read(map(march, range(6, 10))))
+        assert mirrored == bag(warehouse.table(spec).read(), *spec.schema.names)
+        assert mirrored.total() == rows
+
+
+def test_builds_and_refreshes_of_the_marts_are_mirrored(open_warehouse, jdbc):
+    warehouse = open_warehouse(jdbc=jdbc)
+    spellings = {6: None, 7: "", 8: "/Café"}
+    rows = [request("x", at(day, 2), path=path, status=500) for day, path in spellings.items()]
+    store(warehouse, [rows[0] | {"bytes": None}, *rows[1:]])
+    for _ in range(2):
+        modelling.build_marts(warehouse)
+        assert_marts_are_mirrored(warehouse, rows=3)
+
+    retention.delete_day(warehouse, march(7))
+    store(warehouse, [request(f"{hour}", at(9, hour), status=404) for hour in (1, 2)])
+    modelling.refresh_marts(warehouse, [march(7), march(9)])
+    assert_marts_are_mirrored(warehouse, rows=4)
+
+
+def test_rows_that_arrive_twice_never_reach_a_mirrored_mart(open_warehouse, jdbc, monkeypatch):
+    append, doubled = Database.append, set()
+
+    def append_twice_at_first(database, table, rows):
+        append(database, table, rows if table in doubled else rows.union(rows))
+        doubled.add(table)
+
+    monkeypatch.setattr(Database, "append", append_twice_at_first)
+    warehouse = open_warehouse(jdbc=jdbc)
+    store(warehouse, [request("a", at(8), status=500)])
+    modelling.build_marts(warehouse)
+    assert_marts_are_mirrored(warehouse, rows=1)
+
+
+def test_statements_take_effect_together_or_not_at_all(spark, jdbc):
+    database = Database(spark, jdbc)
+    database.create_if_absent("totals", ["requests"])
+    database.execute("INSERT INTO totals VALUES (1)")
+    with pytest.raises(Py4JJavaError):
+        database.execute("DELETE FROM totals", "INSERT INTO nowhere VALUES (2)")
+    assert database.count("totals") == 1
+
+
 def test_unknown_databases_and_oversized_batches_are_refused(spark):
     with pytest.raises(ValueError, match="Unsupported database 'other'"):
         ExternalTable(spark, JdbcSettings("jdbc:other://db.example/logs"))

@@ -19,7 +19,8 @@ SELECT remote_ip, any_value(is_bot) FROM ip_labels GROUP BY remote_ip
 HAVING count(DISTINCT is_bot) = 1 AND min(labelled_on) >= '2026-03-13'"""
 
 ADDRESS_PROFILES = """
-SELECT remote_ip, count(*) AS requests, count(DISTINCT string_split(path, '?')[1]) AS distinct_paths,
+SELECT remote_ip, count(*) AS requests,
+       count(DISTINCT string_split(path, '?')[1]) AS distinct_paths,
        count(*) FILTER (status >= 400) / requests AS error_share,
        count(*) FILTER (method IS DISTINCT FROM 'GET') / requests AS non_get_share
 FROM stg_access_log GROUP BY remote_ip"""
@@ -31,7 +32,7 @@ def test_bots_score_above_people_among_held_out_addresses(spark, data_root, scal
     scores = dict(queries.bot_classifier(spark, folder).select("remote_ip", "bot_score").collect())
     labels = connect(folder).execute(HELD_OUT_LABELS).fetchall()
     of_bots, of_people = (
-        np.array([scores[address] for address, is_bot in labels if is_bot == kind and address in scores])
+        np.array([scores[ip] for ip, is_bot in labels if is_bot == kind and ip in scores])
         for kind in (True, False)
     )
     area_under_curve = (np.sign(of_bots[:, None] - of_people).mean() + 1) / 2
@@ -112,7 +113,8 @@ def test_segments_explain_most_of_the_variation(spark, data_root, scale):
 
 def test_addresses_that_all_behave_alike_share_one_segment(spark):
     rows = [request("a", at(8), remote_ip=f"10.0.0.{n}") for n in range(9)]
-    assert [row.segment for row in segments.segment(requests_frame(spark, rows)).collect()] == [0] * 9
+    found = segments.segment(requests_frame(spark, rows)).collect()
+    assert [row.segment for row in found] == [0] * 9
 
 
 def test_segments_do_not_depend_on_how_the_input_is_split(spark, shop_dir):

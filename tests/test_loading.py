@@ -97,7 +97,8 @@ def test_appending_takes_the_earliest_fitting_row_and_changes_nothing_stored(war
     stage(warehouse, [request("old", at(8), bytes=0), request("new", at(8), method=TOO_LONG), *new])
     for _ in range(2):
         loading.append_missing(warehouse)
-        assert bag(warehouse.stored_requests(), "path", "bytes") == {("/old", 10): 1, ("/new", 9): 1}
+        stored = bag(warehouse.stored_requests(), "path", "bytes")
+        assert stored == {("/old", 10): 1, ("/new", 9): 1}
 
 
 def test_merging_corrects_rows_and_rewrites_only_their_days(warehouse):

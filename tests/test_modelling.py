@@ -38,6 +38,29 @@ def test_the_error_rate_rounds_exact_halves_up(spark):
     assert mart.collect() == [("2026-03-08 02:00:00", 4_000, 1, 40_000, 23, 0, 0.58)]
 
 
+def test_absurd_sizes_blank_only_the_bytes_of_their_own_hour(spark):
+    rows = [request(f"{n}", at(8, hour), bytes=2**63 - 1) for n, hour in enumerate((2, 2, 3))]
+    mart = marts.hourly_requests(requests_frame(spark, rows))
+    assert set(bag(mart, "requests", "total_bytes")) == {(2, None), (1, 2**63 - 1)}
+
+
+def test_a_repair_finds_and_recomputes_just_the_days_that_changed(built):
+    before = table_files(built, MART_TABLES[0])
+    retention.delete_day(built, march(6))
+    store(built, [request("more", at(7), status=None), request("new", at(9), status=404)])
+    hourly, errors = MART_TABLES
+    assert sorted(modelling.repair_marts(built).collect()) == [
+        (errors, march(6), 0, 1),
+        (errors, march(9), 1, 0),
+        (hourly, march(6), 0, 1),
+        (hourly, march(7), 2, 1),
+        (hourly, march(9), 1, 0),
+    ]
+    assert_marts_are_current(built)
+    assert modelling.stale_days(built).isEmpty()
+    assert "event_date=2026-03-08" not in rewritten_folders(before, table_files(built, hourly))
+
+
 def test_a_rebuild_replaces_each_mart_whole(built):
     retention.delete_day(built, march(6))
     modelling.build_marts(built)

@@ -149,7 +149,8 @@ def test_length_limits_count_characters_below_and_bytes_above(spark):
 def test_reasons_for_unparsed_lines(spark):
     texts = ["nothing bracketed", "empty [] brackets", f"[::1] {HEAD}", f"[] {HEAD}", "short"]
     dropped = parsing.unparsed(lines_frame(spark, texts), "line_id")
-    assert set(bag(dropped, "line_id", "reason")) == {(0, "no_time"), (1, "no_time"), (2, "bad_time")}
+    reasons = set(bag(dropped, "line_id", "reason"))
+    assert reasons == {(0, "no_time"), (1, "no_time"), (2, "bad_time")}
 
 
 def test_hostile_long_lines_take_linear_time(spark):

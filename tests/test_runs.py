@@ -59,6 +59,21 @@ def test_a_missing_file_or_a_failed_gate_changes_neither_archive_nor_table(wareh
     assert audit_steps(warehouse) == [(10, "dq", "failed")]
 
 
+def test_times_at_the_ends_of_the_calendar_do_not_stop_a_run(open_warehouse, log_dir):
+    # Made-up lines, as from unset clocks. The last three fall outside the years 1 to 9999.
+    times = ["01/Jan/0001:0:0:0 +0000", "10/Oct/1582:12:0:0 +0000", "31/Dec/9999:23:59:59 +0000"]
+    times += ["01/Jan/0001:00:00:00 +0100", "31/Dec/9999:23:59:59 -0100", "01/Jan/0000:0:0:0 +0000"]
+    write_log(log_dir, "access.log-20260312", [f'a [{time}] "GET / x" 500 1' for time in times])
+    warehouse = open_warehouse(max_loss_pct=50, incremental_marts=True, skip_archive=True)
+    for _ in range(2):
+        assert runs.run_day(warehouse, march(12)).collect() == [(march(12), "loaded", 6, 3, 0)]
+        assert sorted(bag(modelling.hourly_mart(warehouse), "hour_bucket", "requests")) == [
+            ("0001-01-01 00:00:00", 1),
+            ("1582-10-10 12:00:00", 1),
+            ("9999-12-31 23:00:00", 1),
+        ]
+
+
 def test_settings_loosen_the_gate_skip_the_archive_and_keep_staged_rows(open_warehouse):
     warehouse = open_warehouse(max_loss_pct=50, skip_archive=True, keep_staged=True)
     runs.run_day(warehouse, march(10))

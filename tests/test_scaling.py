@@ -34,7 +34,8 @@ def test_parsing_shuffles_nothing_and_works_out_each_time_once(spark, shop_dir):
 
 def test_the_marts_read_only_what_they_need(spark, shop_dir):
     requests = snapshot.requests(spark, shop_dir)
-    hourly, errors = map(physical_plan, (marts.hourly_requests(requests), marts.daily_errors(requests)))
+    hourly = physical_plan(marts.hourly_requests(requests))
+    errors = physical_plan(marts.daily_errors(requests))
     assert "struct<remote_ip:string,ts:timestamp_ntz,status:smallint,bytes:bigint>" in hourly
     assert "struct<remote_ip:string,ts:timestamp_ntz,path:string,status:smallint>" in errors
     assert "GreaterThanOrEqual(status,400)" in errors
