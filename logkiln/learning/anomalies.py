@@ -3,9 +3,15 @@
 Normal behaviour is learned as the distribution of several signals over all addresses and days.
 A score is the sum, over the signals, of how rare a value at least that high is, in bits. This
 follows Li et al., "ECOD: Unsupervised Outlier Detection Using Empirical Cumulative Distribution
-Functions" (2022). It needs no labels or tuning, and can name the signal behind a score.
+Functions" (2022). It needs no labels, and can name the signal behind a score.
+
+Two things keep familiar clients from crowding out new abuse. A count that grows with traffic is
+judged by its excess over what that much traffic usually brings, so a gateway stands out for its
+size alone. And a second score counts only what goes beyond the address's own earlier days.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,81 +19,110 @@ from logkiln.functions.clock import event_date
 from logkiln.functions.requests import is_server_error, path_clean
 from logkiln.runtime import checkpoint
 
-# Counts are binned by logarithm, so that all of bigint takes at most 350 bins per signal.
+_GROW_WITH_TRAFFIC = (
+    "distinct_paths", "not_found", "denied", "malformed", "server_errors", "writes",
+)
+SIGNALS = ("requests", "active_hours", "mean_bytes", "longest_path", *_GROW_WITH_TRAFFIC)
+
+# Values are binned by logarithm, so that all of bigint takes at most 350 bins per signal.
 _BINS_PER_LOG_UNIT = 8
 
 
-def _signals() -> dict[str, Column]:
-    """Counts in which abuse stands out upwards."""
+@dataclass(frozen=True)
+class NormalBehaviour:
+    """What was learned: usual shares of requests, and per signal and bin the surprise in bits.
+
+    The last entry of each list in ``surprise`` stands for everything beyond what was seen.
+    """
+
+    shares: dict[str, float]
+    surprise: dict[str, list[float]]
+
+    def bits(self, signal: str) -> Column:
+        by_bin = self.surprise[signal]
+        table = F.from_json(F.lit(str(by_bin)), "array<double>")
+        return table[F.least(_bin(signal, self.shares), F.lit(len(by_bin) - 1))]
+
+
+def _bin(signal: str, shares: dict[str, float]) -> Column:
+    value = F.col(signal)
+    if signal in shares:
+        # Chance explains up to twice the expected count, and one stray event on top.
+        value = value - (2 * shares[signal] * F.col("requests") + 1)
+    return F.floor(F.log1p(F.greatest(value, F.lit(0))) * _BINS_PER_LOG_UNIT).cast("int")
+
+
+def daily_behaviour(requests: DataFrame) -> DataFrame:
+    """One row per UTC day and address, with a column per signal. Abuse stands out upwards."""
     status = F.col("status")
     hour_bit = F.call_function("shiftleft", F.lit(1), F.hour("ts"))
-    return {
+    signals = {
         "requests": F.count("*"),
-        "distinct_paths": F.count_distinct(path_clean()),
         "active_hours": F.bit_count(F.bit_or(hour_bit)),
-        "bytes": F.sum("bytes"),
+        "mean_bytes": F.avg("bytes"),
+        "longest_path": F.max(F.octet_length("path")),
+        "distinct_paths": F.count_distinct(path_clean()),
         "not_found": F.count_if(status.isin(404, 410)),
         "denied": F.count_if(status.isin(401, 403, 429)),
         "malformed": F.count_if(status.isin(400, 405, 414) | (F.col("method") == "")),
         "server_errors": F.count_if(is_server_error()),
         "writes": F.count_if(F.col("method").isin("POST", "PUT", "PATCH", "DELETE")),
-        "longest_path": F.max(F.octet_length("path")),
     }
-
-
-def _bin(count: Column) -> Column:
-    return F.floor(F.log1p(F.greatest(count, F.lit(0))) * _BINS_PER_LOG_UNIT).cast("int")
-
-
-def daily_behaviour(requests: DataFrame) -> DataFrame:
-    """One row per UTC day and address, with a column per signal."""
     return requests.groupBy(event_date(), "remote_ip").agg(
-        *(signal.cast("bigint").alias(name) for name, signal in _signals().items())
+        *(signals[name].try_cast("bigint").alias(name) for name in SIGNALS)
     )
 
 
-def learn_surprise(behaviour: DataFrame) -> dict[str, list[float]]:
-    """For each signal and bin, how many bits of surprise a value that high carries.
+def learn(behaviour: DataFrame) -> NormalBehaviour:
+    """Learn from ``daily_behaviour``. Each of its rows has one vote, however busy the address."""
+    mean_shares = behaviour.agg(
+        *(F.avg(F.col(name) / F.col("requests")).alias(name) for name in _GROW_WITH_TRAFFIC)
+    )
+    # Sums of doubles vary in their last digits with the order of tasks. Rounded shares don't.
+    shares = {name: round(share or 0, 6) for name, share in mean_shares.first().asDict().items()}
 
-    The last entry stands for everything beyond what was seen.
-    """
     at_least = F.sum("count").over(Window.partitionBy("signal").orderBy(F.desc("bin")))
     tails = (
-        behaviour.unpivot([], list(_signals()), "signal", "value")
-        .groupBy("signal", _bin(F.col("value")).alias("bin"))
+        behaviour.select(*(_bin(name, shares).alias(name) for name in SIGNALS))
+        .unpivot([], list(SIGNALS), "signal", "bin")
+        .groupBy("signal", "bin")
         .count()
         .withColumn("tail", at_least)
     )
     total = F.max("tail").over(Window.partitionBy("signal"))
     learned = tails.select("signal", "bin", F.log2(total / F.col("tail")), F.log2(total + 1))
 
-    surprise: dict[str, list[float]] = {name: [0.0] for name in _signals()}
+    surprise: dict[str, list[float]] = {name: [0.0] for name in SIGNALS}
     for signal, number, bits, unseen_bits in sorted(learned.collect()):
         known = surprise[signal][:-1]
         surprise[signal] = known + [bits] * (number + 1 - len(known)) + [unseen_bits]
-    return surprise
-
+    return NormalBehaviour(shares, surprise)
 
-def score(behaviour: DataFrame, surprise: dict[str, list[float]]) -> DataFrame:
-    """Add up each row's surprise, and name the signal that contributes the most."""
 
-    def bits(name: str) -> Column:
-        table = F.from_json(F.lit(str(surprise[name])), "array<double>")
-        return table[F.least(_bin(F.col(name)), F.lit(len(surprise[name]) - 1))]
+def score(behaviour: DataFrame, normal: NormalBehaviour) -> DataFrame:
+    """Score rows of ``daily_behaviour``, and name the signal that contributes the most.
 
-    parts = F.col("parts")
-    strongest = F.array_position(parts, F.array_max(parts)).cast("int")
-    return behaviour.withColumn("parts", F.array(*map(bits, surprise))).select(
+    ``anomaly_score`` is the whole surprise. ``novelty_score`` is the part of it that exceeds,
+    signal by signal, all earlier days of the same address.
+    """
+    bits = {f"{name}_bits": normal.bits(name) for name in SIGNALS}
+    # One row per day, so the window is short even for the busiest address.
+    by_day = Window.partitionBy("remote_ip").orderBy("event_date")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    rises = (F.col(name) - F.zeroifnull(F.max(name).over(earlier)) for name in bits)
+    strongest = F.array_position(F.array(*bits), F.greatest(*bits)).cast("int")
+    return behaviour.withColumns(bits).select(
         "event_date",
         "remote_ip",
         "requests",
-        sum(parts[index] for index in range(len(surprise))).alias("anomaly_score"),
-        F.element_at(F.lit(list(surprise)), strongest).alias("main_signal"),
-        F.element_at(F.array(*surprise), strongest).alias("main_value"),
+        sum(map(F.col, bits)).alias("anomaly_score"),
+        sum(F.greatest(rise, F.lit(0.0)) for rise in rises).alias("novelty_score"),
+        F.element_at(F.lit(list(SIGNALS)), strongest).alias("main_signal"),
+        F.element_at(F.array(*SIGNALS), strongest).alias("main_value"),
     )
 
 
 def unusual_clients(requests: DataFrame) -> DataFrame:
     """Learn what is normal from ``requests`` and score each of their addresses and days."""
     behaviour = checkpoint(daily_behaviour(requests))
-    return score(behaviour, learn_surprise(behaviour))
+    return score(behaviour, learn(behaviour))

@@ -7,6 +7,9 @@ _ANYWHERE = {
     "spark.ui.showConsoleProgress": "false",
     # Noting the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run compiles several hundred classes. These let later dates and batches use them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Without Hadoop's native library, every local file costs a chmod process, and its checksum file

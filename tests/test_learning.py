@@ -122,13 +122,23 @@ def test_segments_do_not_depend_on_how_the_input_is_split(spark, shop_dir):
     assert bag(segments.segment(requests)) == bag(segments.segment(requests.repartition(7)))
 
 
-def test_planted_abuse_gets_the_highest_scores_for_the_right_reason(spark):
+def visitors(day, address=None):
+    """Three hundred ordinary clients, each with its own address or all behind the given one."""
     chance = random.Random(6)
-    rows = [
-        request(f"{client}/{n}", at(8), remote_ip=f"ip{client}", path=f"/{chance.randrange(9)}")
+    return [
+        request(
+            f"{client}/{n}",
+            at(day),
+            remote_ip=address or f"ip{client}",
+            path=f"/{chance.randrange(9)}",
+        )
         for client in range(300)
         for n in range(chance.randrange(1, 30))
     ]
+
+
+def test_planted_abuse_gets_the_highest_scores_for_the_right_reason(spark):
+    rows = visitors(8)
     guess = {"remote_ip": "guesser", "path": "/0", "status": 401}
     rows += [request(f"g{n}", at(8), **guess) for n in range(25)]
     scan = {"remote_ip": "scanner", "status": 404}
@@ -141,6 +151,35 @@ def test_planted_abuse_gets_the_highest_scores_for_the_right_reason(spark):
     assert set(bag(top, "remote_ip", "main_signal", "main_value")) == expected
 
 
+def test_a_gateway_with_the_usual_mix_ranks_below_a_small_abuser(spark):
+    rows = visitors(8) + visitors(8, "gateway")
+    mishaps = [{"status": 404}, {"status": 401}, {"status": 500}, {"method": "POST"}]
+    for number, mishap in enumerate(mishaps):
+        for row in rows[number::40]:
+            row.update(mishap)
+    guess = {"remote_ip": "guesser", "path": "/0", "method": "POST", "status": 401}
+    rows += [request(f"g{n}", at(8), **guess) for n in range(10)]
+
+    scored = anomalies.unusual_clients(requests_frame(spark, rows))
+
+    assert scored.orderBy(F.desc("anomaly_score")).first().remote_ip == "guesser"
+    assert scored.where("remote_ip = 'gateway'").first().main_signal == "requests"
+
+
+def test_only_a_change_in_an_address_is_novel(spark):
+    statuses = {7: 404, 8: 404, 9: 401}
+    rows = visitors(8) + [
+        request(f"{n}", at(day), remote_ip="probe", path="/0", status=status)
+        for day, status in statuses.items()
+        for n in range(20)
+    ]
+    scored = anomalies.unusual_clients(requests_frame(spark, rows))
+    first, repeated, changed = sorted(scored.where("remote_ip = 'probe'").collect())
+    assert first.novelty_score == first.anomaly_score == repeated.anomaly_score
+    assert repeated.novelty_score == 0
+    assert 5 < changed.novelty_score < changed.anomaly_score
+
+
 def test_every_address_and_day_gets_an_anomaly_score(spark, data_dir):
     scored = queries.anomalous_clients(spark, data_dir).where("anomaly_score BETWEEN 0 AND 1000")
     expected = "SELECT ts::DATE event_date, remote_ip, count(*) requests FROM stg_access_log"
@@ -152,7 +191,7 @@ def test_templates_keep_what_lines_share(spark):
     # Foreign and damaged lines, made up for the test.
     texts = [f"worker {n}: slow reply for {name}" for n, name in enumerate(["ann", "bo", "cy"])]
     texts += [f'10.0.0.{n} [2026-03-0{n}T01:02:03Z] "GET /{"x" * n}" 200' for n in (1, 2)]
-    unparsed = parsing.unparsed(parsing.timed_lines(lines_frame(spark, texts)))
+    unparsed = parsing.unparsed(lines_frame(spark, texts))
     assert set(bag(templates.learn_templates(unparsed), "template", "lines")) == {
         ("worker #: slow reply for <*>", 3),
         ('#.#.#.# [#-#-#T#:#:#Z] "<*>" #', 2),

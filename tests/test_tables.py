@@ -2,7 +2,7 @@ import pytest
 
 from logkiln.runtime import small_frame
 from logkiln.schemas import schema_of
-from logkiln.sources import views
+from logkiln.sources import snapshot, views
 from logkiln.sources.tables import TableSpec
 from tests.support import at, bag, march, paths, physical_plan, request, store
 
@@ -49,6 +49,14 @@ def test_a_failed_write_leaves_the_old_rows(table):
     assert content(table) == before
 
 
+@pytest.mark.parametrize("partition_by", [(), ("log_date",)])
+def test_publishing_to_a_database_replaces_the_table_whole(spark, warehouse, partition_by):
+    for row in ((1, "/old", 1), (2, None, 2)):
+        rows = things(spark, row)
+        assert bag(snapshot.publish(rows, "result", warehouse.database, *partition_by)) == bag(rows)
+    assert warehouse.sql("SELECT requests FROM result").collect() == [(2,)]
+
+
 def test_names_that_could_carry_sql_are_refused(open_warehouse):
     with pytest.raises(ValueError, match="plain SQL name"):
         open_warehouse(requests_table="a; b").stored_requests()
