@@ -17,8 +17,8 @@ from logkiln.schemas import KEY, REQUEST_FIELDS, STORED_COLUMNS
 def _first_per_key(staged: DataFrame, order: Column) -> DataFrame:
     """Each key's first row. Spark applies the limit on both sides of the shuffle.
 
-    Time leads the sort: logs are nearly in that order already, and files written in it can be
-    skipped by time.
+    Time leads the sort: logs are nearly in that order already, and files written in it are
+    smaller.
     """
     position = F.row_number().over(Window.partitionBy("ts", "line_hash").orderBy(order))
     return staged.withColumn("_position", position).where("_position = 1").drop("_position")

@@ -4,8 +4,9 @@ The input has the columns ``file_name`` and ``line``; any others, such as a line
 along. Nothing here shuffles, and all of it works on streams too.
 """
 
-from functools import cache, reduce
+from functools import lru_cache, reduce
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +14,9 @@ from logkiln.functions import line_format
 from logkiln.schemas import REQUEST_FIELDS, STAGED_COLUMNS
 
 
-@cache
-def _line_columns() -> dict[str, Column]:
-    """What is derived from a line. Built once, as that takes hundreds of calls into the JVM."""
+@lru_cache(maxsize=1)
+def _line_columns(context: SparkContext) -> dict[str, Column]:
+    """What is derived from a line. Built once per ``context``, as that takes many JVM calls."""
     line, time = F.col("line"), F.col("_time")
     return {
         "log_date": line_format.file_date(F.col("file_name")),
@@ -30,7 +31,8 @@ def _line_columns() -> dict[str, Column]:
 
 
 def _with(lines: DataFrame, *names: str) -> DataFrame:
-    return lines.withColumns({name: _line_columns()[name] for name in names})
+    columns = _line_columns(lines.sparkSession.sparkContext)
+    return lines.withColumns({name: columns[name] for name in names})
 
 
 def _with_computed_once(lines: DataFrame, name: str) -> DataFrame:

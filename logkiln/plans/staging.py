@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logkiln.operators import parsing, quality
 from logkiln.operators.audit import FAILED, GATE, PARSE
-from logkiln.runtime import rebalanced, small_frame
+from logkiln.runtime import rebalanced, shared_write, small_frame
 from logkiln.schemas import STAGED_COLUMNS, schema_of
 from logkiln.sources.audit_trail import AuditEntry, AuditTrail
 from logkiln.sources.dated_folders import from_folder_layout, to_folder_layout
@@ -19,6 +19,7 @@ from logkiln.sources.log_files import LogFile, first_names, read_log_files
 from logkiln.sources.warehouse import STAGING, STAGING_BY_HOUR, UNPARSED_LINES, Warehouse
 
 _LINE_COUNTS = schema_of("log_date", "raw_lines", "parsed_lines")
+_TEXT_PER_SHUFFLE_BYTE = 3
 
 
 def stage_rows(warehouse: Warehouse, rows: DataFrame, dates: Collection[dt.date]) -> None:
@@ -46,7 +47,9 @@ def stage_files(warehouse: Warehouse, files: Sequence[LogFile]) -> DataFrame:
         _rows_per_date(is_parsed, len(dates)).alias("parsed"),
         _rows_per_date(~is_parsed, len(dates)).alias("lost"),
     )
-    warehouse.table(STAGING).replace(dates, rows.where(is_parsed), rebalance=False)
+    shuffle_bytes = sum(file.text_size for file in files) // _TEXT_PER_SHUFFLE_BYTE
+    with shared_write(warehouse.spark, shuffle_bytes):
+        warehouse.table(STAGING).replace(dates, rows.where(is_parsed), rebalance=False)
 
     parsed, lost = (Counter(dict(observed.get[kind])) for kind in ("parsed", "lost"))
     counts = (

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -26,6 +26,10 @@ _UNEVEN_FILE_SETTINGS = {
 # With fewer shuffle partitions than this, several large folders would often share one.
 _MIN_FOLDER_PARTITIONS = 64
 
+_WRITE_SHARES = 16
+_MIN_WRITE_SHARE = 1024 * 1024
+_MAX_WRITE_SHARE = 64 * 1024 * 1024
+
 
 def shared_root(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach.
@@ -92,17 +96,24 @@ def session_settings(spark: SparkSession, values: Mapping[str, str | int]) -> It
                 spark.conf.set(key, value)
 
 
-@contextmanager
-def uneven_files(spark: SparkSession) -> Iterator[None]:
-    """Plan the enclosed work for files of very different sizes, unless the session says how."""
-    unset = [key for key in _UNEVEN_FILE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _UNEVEN_FILE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _unless_set(spark: SparkSession, values: Mapping[str, str | int]) -> AbstractContextManager:
+    """Like ``session_settings``, but leaving alone what the session has set itself."""
+    unset = {key: value for key, value in values.items() if spark.conf.get(key, None) is None}
+    return session_settings(spark, unset)
+
+
+def uneven_files(spark: SparkSession) -> AbstractContextManager:
+    """Plan the enclosed work for files of very different sizes."""
+    return _unless_set(spark, _UNEVEN_FILE_SETTINGS)
+
+
+def shared_write(spark: SparkSession, shuffle_bytes: int) -> AbstractContextManager:
+    """Have several tasks share the hot folder of a write that shuffles about so many bytes.
+
+    By itself, Spark splits only what exceeds 64 MB. A smaller write would wait for one task.
+    """
+    share = min(max(shuffle_bytes // _WRITE_SHARES, _MIN_WRITE_SHARE), _MAX_WRITE_SHARE)
+    return _unless_set(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": share})
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], object]) -> list:
@@ -128,15 +139,10 @@ def rebalanced(rows: DataFrame, *folders: str) -> DataFrame:
     return rows.hint("rebalance", partitions, *folders)
 
 
-def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether a scan has too few splits to keep even half of the cores busy."""
-    return 2 * scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
-
-
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that would leave most cores idle; one with enough splits is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if leaves_cores_idle(scan) else scan
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
 def periods_in(rows: DataFrame, period: Column | str) -> list:

@@ -18,7 +18,8 @@ from logkiln.runtime import rebalanced, small_frame
 from logkiln.schemas import schema_of
 from logkiln.sources.filesystem import list_folder
 
-# The least and the most gzip that one task should parse. Logs shrink about tenfold.
+_USUAL_GZIP_RATIO = 10
+# The least and the most gzip that one task should parse.
 _MIN_GZIP_SHARE = 512 * 1024
 _MAX_GZIP_SHARE = 32 * 1024 * 1024
 
@@ -39,6 +40,11 @@ class LogFile(NamedTuple):
     def is_gzip(self) -> bool:
         return self.name.endswith(GZIP_SUFFIX)
 
+    @property
+    def text_size(self) -> int:
+        """About how many bytes of text the file holds."""
+        return self.size * _USUAL_GZIP_RATIO if self.is_gzip else self.size
+
 
 def _date_in(name: str) -> dt.date | None:
     if not re.fullmatch(DATED_FILE, name):

@@ -15,8 +15,8 @@ from logkiln.functions.clock import is_among
 from logkiln.operators.keys import join_null_safe
 from logkiln.runtime import rebalanced, uneven_files
 
-# Short row groups let several tasks share a file and time filters skip most of it. Hashes never
-# repeat, so building a dictionary of them would be wasted.
+# Short row groups let several tasks share a file. Hashes never repeat, so building a dictionary of
+# them would be wasted.
 PARQUET_OPTIONS = {
     "compression": "zstd",
     "parquet.block.row.count.limit": "100000",

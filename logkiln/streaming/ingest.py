@@ -13,7 +13,7 @@ from logkiln.plans.loading import insert_missing
 from logkiln.runtime import cached, concurrently, periods_in, use_all_cores
 from logkiln.schemas import KEY, PARSED_COLUMNS, STAGED_COLUMNS, STORED_COLUMNS, schema_of
 from logkiln.sources.dated_folders import from_folder_layout, to_folder_layout
-from logkiln.sources.tables import Table, TableSpec
+from logkiln.sources.tables import PARQUET_OPTIONS, Table, TableSpec
 from logkiln.sources.warehouse import REJECTED_ROWS, UNPARSED_LINES, Warehouse
 from logkiln.streaming.runner import start, start_batches
 
@@ -46,7 +46,7 @@ def start_staging(
     writer = (
         to_folder_layout(parsing.parse(lines))
         .writeStream.format("parquet")
-        .options(path=f"{warehouse.location}/{_LIVE_STAGING}", compression="zstd")
+        .options(path=f"{warehouse.location}/{_LIVE_STAGING}", **PARQUET_OPTIONS)
         .partitionBy("date")
     )
     return start(warehouse, _LIVE_STAGING, writer, interval)
