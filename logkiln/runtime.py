@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -54,9 +55,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where they outlive any executor."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_root(rows.sparkSession))
+    context, root = rows.sparkSession.sparkContext, shared_root(rows.sparkSession)
+    in_use = urlsplit(context.getCheckpointDir() or "").path
+    if not f"{in_use}/".startswith(f"{urlsplit(root).path}/"):
+        context.setCheckpointDir(root)
     return rows.checkpoint()
 
 
@@ -66,7 +68,7 @@ def written_out(rows: DataFrame) -> DataFrame:
     A checkpoint keeps its plan's size estimate, and that squares with each pass of self-joins.
     """
     folder = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
