@@ -14,12 +14,12 @@ WINDOW equals AS (PARTITION BY content)
 
 NEAREST_EMBEDDINGS = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(64 * x::DOUBLE)) AS vector
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), scores AS (
     SELECT asked.vec_id AS query_id, other.vec_id, coalesce(list_sum(list_transform(
-        list_zip(asked.vector, other.vector), pair -> pair[1] * pair[2])), 0)::BIGINT AS score
+        list_zip(asked.vector, other.vector), lambda two: two[1] * two[2])), 0)::BIGINT AS score
     FROM vectors asked JOIN vectors other ON asked.vec_id <> other.vec_id
     WHERE asked.vec_id % 20 = 0
 )

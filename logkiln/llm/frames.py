@@ -19,22 +19,26 @@ def document_key() -> Column:
     return F.struct(doc_id, F.xxhash64("text").alias("text_hash")).alias("key")
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """``(key, doc)``. Inside the struct ``doc``, no column of the caller clashes with ours."""
-    return docs.select(document_key(), F.struct("*").alias("doc"))
+class Carried:
+    """Documents as ``rows`` with a ``key``, their own columns renamed so that none can clash."""
 
+    def __init__(self, docs: DataFrame) -> None:
+        self._aliases = {name: f"carried_{number}" for number, name in enumerate(docs.columns)}
+        self.rows = docs.select(document_key(), "*").toDF("key", *self._aliases.values())
 
-def unwrapped(rows: DataFrame, **columns: Column) -> DataFrame:
-    """The fields of ``doc`` as columns again. Named ``columns`` replace fields or follow them."""
-    names = rows.schema["doc"].dataType.names
-    fields = [columns.pop(name.lower(), F.col("doc")[name]).alias(name) for name in names]
-    return rows.select(*fields, *(column.alias(name) for name, column in columns.items()))
+    def __getitem__(self, name: str) -> Column:
+        return F.col(self._aliases[name])
+
+    def restore(self, rows: DataFrame, **columns: Column) -> DataFrame:
+        """The documents' columns under their own names. ``columns`` replace or follow them."""
+        own = [columns.pop(name.lower(), self[name]).alias(name) for name in self._aliases]
+        return rows.select(*own, *(column.alias(name) for name, column in columns.items()))
 
 
 def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``key`` that is ``kept``."""
-    kept = written_out(verdicts.where("kept").select("key"))
-    return unwrapped(keyed(docs).dropDuplicates(["key"]).join(kept, "key", "left_semi"))
+    kept, carried = written_out(verdicts.where("kept").select("key")), Carried(docs)
+    return carried.restore(carried.rows.dropDuplicates(["key"]).join(kept, "key", "left_semi"))
 
 
 def uniform(*seeds: Column) -> Column:

@@ -186,7 +186,7 @@ class _Leader:
 def _learned_weights(
     examples: DataFrame, classes: int, idf: np.ndarray, training: Training
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The optimiser is sequential, so the bounded sample streams through one task, in hash order."""
+    """The optimiser is sequential, so the bounded sample streams through one task, shuffled."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leader = _Leader(classes, training)

@@ -15,7 +15,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logkiln.llm.frames import document_key, keyed, quotient, unwrapped
+from logkiln.llm.frames import Carried, document_key, quotient
 from logkiln.runtime import written_out
 
 WILDCARD = "<*>"
@@ -105,16 +105,13 @@ def drop_recurring_lines(
     An empty table gives an empty one.
     """
     recurring = written_out(_recurring_lines(docs, min_documents, leading_tokens))
-    rows = (
-        keyed(docs)
-        .join(recurring, "key", "left")
-        .select("doc", "dropped", F.split("doc.text", "\n").alias("lines"))
-    )
-    dropped = F.col("dropped")
+    carried = Carried(docs)
+    text, dropped = carried["text"], F.col("dropped")
+    rows = carried.rows.join(recurring, "key", "left").withColumn("lines", F.split(text, "\n"))
     remaining = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), dropped)
     cleaned = F.array_join(F.transform(remaining, lambda number: F.col("lines")[number]), "\n")
-    return unwrapped(
+    return carried.restore(
         rows,
-        text=F.when(dropped.isNull(), F.col("doc.text")).otherwise(cleaned),
+        text=F.when(dropped.isNull(), text).otherwise(cleaned),
         dropped_lines=F.coalesce(dropped, F.array().cast("array<int>")),
     )

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logkiln.llm.frames import broadcast_if_few, keyed, uniform, unwrapped
+from logkiln.llm.frames import Carried, broadcast_if_few, uniform
 from logkiln.runtime import shuffle_partitions, written_out
 
 _MAX_RATE_IN_PLACE = 16
@@ -101,10 +101,9 @@ def mix(
     highest_rate = rates.agg(F.max("rate")).first()[0] or 0
     rates = broadcast_if_few(rates.select(F.xxhash64("source").alias("source_hash"), "rate"))
 
-    draw = uniform(F.lit("copies"), F.lit(seed), F.col("key"))
+    carried, draw = Carried(docs), uniform(F.lit("copies"), F.lit(seed), F.col("key"))
     rows = (
-        keyed(docs)
-        .withColumns({"source_hash": F.xxhash64("doc.source"), "draw": draw})
+        carried.rows.withColumns({"source_hash": F.xxhash64(carried["source"]), "draw": draw})
         .join(rates, "source_hash")
         .select("key", "doc", poisson_quantile(F.col("draw"), F.col("rate")).alias("copies"))
     )
@@ -117,4 +116,5 @@ def mix(
     partitions = shuffle_partitions(docs.sparkSession)
     ranges = copies.repartitionById(partitions, (shuffle_key * partitions).cast("int"))
     ordered = ranges.sortWithinPartitions(shuffle_key, "key", copy)
-    return unwrapped(ordered, **{"copy": copy, "shuffle_key": shuffle_key} if numbered else {})
+    added = {"copy": copy, "shuffle_key": shuffle_key} if numbered else {}
+    return carried.restore(ordered, **added)
