@@ -1,11 +1,14 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
 
+from logkiln.llm.arrays import slices
 from logkiln.runtime import small_frame, written_out
 
 MAX_BROADCAST_ROWS = 1_000_000
@@ -56,6 +59,29 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
+def feature_counts(
+    docs: DataFrame, features_of: Callable[[pa.Array], np.ndarray], features: int
+) -> np.ndarray:
+    """How often ``features_of`` gives each number below ``features``, over all texts.
+
+    A task sends at most one row per feature, however much it has read.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(features, np.int64)
+        for batch in batches:
+            for texts in slices(batch["text"]):
+                np.add.at(counts, features_of(texts), 1)
+        seen = np.flatnonzero(counts)
+        yield pa.record_batch({"feature": seen, "count": counts[seen]})
+
+    partial = docs.select("text").mapInArrow(count, "feature long, count long")
+    totals = partial.groupBy("feature").agg(F.sum("count").alias("count")).toArrow()
+    counts = np.zeros(features, np.int64)
+    counts[totals["feature"].to_numpy()] = totals["count"].to_numpy()
+    return counts
+
+
 def with_position(
     rows: DataFrame, order: Sequence[Column | str], size: Column | None = None
 ) -> DataFrame:

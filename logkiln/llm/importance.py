@@ -4,9 +4,10 @@ After Xie et al., "Data Selection for Language Models via Importance Resampling"
 raw text are each modelled as a bag of hashed words and word pairs, a document weighs the ratio of
 its likelihoods under the two, and the largest log weights after adding Gumbel noise are a weighted
 sample without replacement.
-"""
 
-from collections.abc import Iterator
+That work weighs passages of equal length. Whole documents would be ranked mostly by their length,
+so a document gets the weight of its average passage.
+"""
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.llm.arrays import Words, slices
-from logkiln.llm.frames import document_key, uniform, with_position
+from logkiln.llm.frames import document_key, feature_counts, uniform, with_position
 from logkiln.runtime import written_out
 
-BUCKETS = 10_000
+BUCKETS = 2**18
+PASSAGE_NGRAMS = 256
+PSEUDO_COUNT = 16
 
 
 def hashed_ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -29,47 +32,33 @@ def hashed_ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray
 
 
 def bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
-    """How many n-grams of all texts fall into each bucket. Every task sends one row per bucket."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(buckets, np.int64)
-        for batch in batches:
-            for texts in slices(batch["text"]):
-                counts += np.bincount(hashed_ngrams(texts, buckets)[1], minlength=buckets)
-        used = np.flatnonzero(counts)
-        yield pa.record_batch({"bucket": used, "count": counts[used]})
-
-    partial = docs.select("text").mapInArrow(count, "bucket long, count long")
-    totals = partial.groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(buckets, np.int64)
-    counts[totals["bucket"].to_numpy()] = totals["count"].to_numpy()
-    return counts
+    """How many n-grams of all texts fall into each bucket."""
+    return feature_counts(docs, lambda texts: hashed_ngrams(texts, buckets)[1], buckets)
 
 
 def log_ratios(target_counts: np.ndarray, raw_counts: np.ndarray) -> np.ndarray:
     """Per bucket, the log of its probability in target text over that in raw text.
 
-    Each model gets one pseudo-count per bucket. The target's follow the raw model, so a bucket
-    about which a small target says nothing stays neutral.
+    Both models are scaled to the target's size and smoothed alike, so a bucket that is too rare
+    for the target to say much about stays nearly neutral.
     """
-    buckets = len(raw_counts)
-    raw = (raw_counts + 1) / (raw_counts.sum() + buckets)
-    target = (target_counts + buckets * raw) / (target_counts.sum() + buckets)
-    return np.log(target / raw)
+    scaled_raw = raw_counts * (target_counts.sum() / max(raw_counts.sum(), 1))
+    return np.log((target_counts + PSEUDO_COUNT) / (scaled_raw + PSEUDO_COUNT))
 
 
 def log_weight(text: Column, ratios: np.ndarray) -> Column:
-    """The sum of ``ratios`` over a text's n-grams."""
+    """The sum of ``ratios`` over all of a text's n-grams, per ``PASSAGE_NGRAMS`` of them."""
 
     @F.arrow_udf("double")
-    def summed_ratios(batch: pa.Array) -> pa.Array:
-        sums = []
+    def mean_ratio(batch: pa.Array) -> pa.Array:
+        means = []
         for texts in slices(batch):
             owners, ngrams = hashed_ngrams(texts, len(ratios))
-            sums.append(np.bincount(owners, ratios[ngrams], minlength=len(texts)))
-        return pa.array(np.concatenate(sums), pa.float64())
+            lengths = np.bincount(owners, minlength=len(texts))
+            means.append(np.bincount(owners, ratios[ngrams], len(texts)) / np.maximum(lengths, 1))
+        return pa.array(np.concatenate(means))
 
-    return summed_ratios(text)
+    return PASSAGE_NGRAMS * mean_ratio(text)
 
 
 def gumbel_top_k(weighted: DataFrame, k: int, seed: int) -> DataFrame:

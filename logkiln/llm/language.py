@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logkiln.llm.arrays import Characters, slices
-from logkiln.llm.frames import uniform
+from logkiln.llm.frames import feature_counts, uniform
 from logkiln.runtime import written_out
 
 UNDETERMINED = "und"
@@ -122,18 +122,7 @@ class LanguageModel:
 
 
 def _inverse_document_frequencies(docs: DataFrame, documents: int) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(FEATURES, np.int64)
-        for batch in batches:
-            for texts in slices(batch["text"]):
-                np.add.at(counts, _ngram_counts(texts).feature, 1)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"feature": seen, "count": counts[seen]})
-
-    partial = docs.select("text").mapInArrow(count, "feature long, count long")
-    totals = partial.groupBy("feature").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(FEATURES)
-    counts[totals["feature"].to_numpy()] = totals["count"].to_numpy()
+    counts = feature_counts(docs, lambda texts: _ngram_counts(texts).feature, FEATURES)
     return (1 + np.log((1 + documents) / (1 + counts))).astype(np.float32)
 
 
