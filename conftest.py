@@ -1,3 +1,5 @@
+"""Fixtures for all test folders. They are defined once, so that all share one Spark session."""
+
 import os
 import uuid
 from pathlib import Path

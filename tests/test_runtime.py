@@ -48,3 +48,11 @@ def test_a_failure_waits_for_the_other_jobs_and_leaves_the_session_as_it_was(spa
     with pytest.raises(Stopped):
         runtime.concurrently(spark, fail, slow)
     assert (finished, spark.conf.getAll) == (["slow"], settings)
+
+
+def test_checkpoints_return_to_the_folder_of_the_setting(spark, tmp_path):
+    context = spark.sparkContext
+    runtime.checkpoint(spark.range(1))
+    context.setCheckpointDir(str(tmp_path))
+    runtime.checkpoint(spark.range(1))
+    assert spark.conf.get(runtime.CHECKPOINT_SETTING) in context.getCheckpointDir()
