@@ -11,7 +11,16 @@ from logkiln import schemas
 from logkiln.cli.reports import REPORTS, Period, compute_report
 from logkiln.learning import bots, forecast
 from logkiln.operators import audit
-from logkiln.plans import archiving, compaction, loading, modelling, retention, runs, staging
+from logkiln.plans import (
+    archiving,
+    compaction,
+    erasure,
+    loading,
+    modelling,
+    retention,
+    runs,
+    staging,
+)
 from logkiln.runtime import written_out
 from logkiln.settings import parse_assignment
 from logkiln.sources import log_files, views
@@ -19,6 +28,7 @@ from logkiln.sources.audit_trail import AuditTrail, utc_now
 from logkiln.sources.warehouse import Warehouse
 from logkiln.streaming import ingest, monitors
 from logkiln.streaming import marts as live_marts
+from logkiln.streaming import runs as live_runs
 from logkiln.streaming import sessions as live_sessions
 
 logger = logging.getLogger(__name__)
@@ -57,6 +67,8 @@ def _date(name: str, **how) -> tuple[tuple[str, ...], dict]:
 
 _RANGE = (_date("--first", default=dt.date.min), _date("--last", default=dt.date.max))
 _DATES = _date("--dates", nargs="+", help="default: all")
+_INTERVAL = _option("--interval", help="such as '5 minutes'; default: take what is there and stop")
+_FILES_PER_BATCH = _option("--files-per-batch", type=int, help="take a backlog in such steps")
 
 # Each command by name: its function, whose docstring is its help, and its options.
 COMMANDS: dict[str, tuple[Callable, tuple]] = {}
@@ -97,6 +109,14 @@ def _catch_up(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return runs.catch_up(warehouse)
 
 
+@_command("watch", _INTERVAL, _FILES_PER_BATCH)
+def _watch(warehouse: Warehouse, args: Arguments) -> None:
+    """Take each arriving log file through gate, archive and load into the marts."""
+    log_dir = warehouse.settings.require("log_dir")
+    arrivals = log_files.watch_arrivals(warehouse.spark, log_dir, args.files_per_batch)
+    live_runs.start_runs(warehouse, arrivals, args.interval).awaitTermination()
+
+
 @_command("resume")
 def _resume(warehouse: Warehouse, args: Arguments) -> None:
     """Continue stopped runs from their staged rows."""
@@ -192,6 +212,13 @@ def _expire(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return retention.expire_days(warehouse, args.today or utc_now().date(), args.keep_days)
 
 
+@_command("erase", _option("addresses", help="text file with one address per line"))
+def _erase(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Erase all requests of some addresses, and correct the marts."""
+    listed = warehouse.spark.read.text(args.addresses).toDF("remote_ip").where("remote_ip <> ''")
+    return erasure.erase_and_report(warehouse, listed)
+
+
 @_command("day", _date("day"))
 def _day(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Fetch one UTC day of requests."""
@@ -237,8 +264,8 @@ def _forecast(warehouse: Warehouse, args: Arguments) -> DataFrame:
     "stream",
     _option("name", choices=STREAMS),
     _option("--source", help="folder to watch; default for text streams: the log folder"),
-    _option("--interval", help="such as '5 minutes'; default: take what is there and stop"),
-    _option("--files-per-batch", type=int, help="work through a backlog in steps of this size"),
+    _INTERVAL,
+    _FILES_PER_BATCH,
 )
 def _stream(warehouse: Warehouse, args: Arguments) -> None:
     """Run a streaming job."""

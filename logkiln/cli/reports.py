@@ -39,7 +39,7 @@ class Period:
         return self._within(self.warehouse.staged_rows(), "log_date")
 
     def requests(self) -> DataFrame:
-        return self._within(self.warehouse.requests.read(), "event_date").select(*STORED_COLUMNS)
+        return self._within(self.warehouse.dated_requests(), "event_date").select(*STORED_COLUMNS)
 
     def address_sketches(self) -> DataFrame:
         return estimates.hourly_address_sketches(self.requests())

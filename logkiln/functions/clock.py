@@ -6,8 +6,9 @@ moves times that fall into a daylight saving gap. These helpers count epoch seco
 
 import datetime as dt
 from collections.abc import Collection
+from itertools import pairwise
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MINUTE = 60
@@ -15,7 +16,8 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 EPOCH = dt.date(1970, 1, 1)
 
-_EVENT_HOUR = f"floor(unix_timestamp(ts) / {HOUR})"
+_DAY_HOURS = 24
+_MAX_TIME_RANGES = 64
 
 
 def epoch_seconds(ts: Column | str) -> Column:
@@ -42,7 +44,7 @@ def event_date() -> Column:
 
 def event_hour() -> Column:
     """The UTC hour of a request, counted from the epoch."""
-    return F.expr(_EVENT_HOUR).alias("hour")
+    return slot("ts", HOUR).alias("hour")
 
 
 def is_among(expression: str, periods: Collection[dt.date] | Collection[int]) -> Column:
@@ -56,8 +58,46 @@ def is_among(expression: str, periods: Collection[dt.date] | Collection[int]) ->
 
 
 def within_hours(hours: Collection[int]) -> Column:
-    """Whether ``event_hour`` is among ``hours``."""
-    return is_among(_EVENT_HOUR, hours)
+    """Plain ranges of ``ts``, which a scan can take over, that cover values of ``event_hour``.
+
+    To keep the condition short, the smallest gaps between very many ranges are covered too.
+    """
+    if not hours:
+        return F.lit(False)
+    gaps = [(before, after) for before, after in pairwise(sorted(hours)) if after > before + 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_TIME_RANGES - 1]
+    ends = sorted([min(hours), max(hours), *(hour for gap in widest for hour in gap)])
+
+    def moment(hour: int, rest: str) -> str:
+        return f"TIMESTAMP_NTZ '{day_of(hour)} {hour % _DAY_HOURS:02}:{rest}'"
+
+    ranges = (
+        f"ts >= {moment(first, '00:00')} AND ts <= {moment(last, '59:59.999999')}"
+        for first, last in zip(ends[::2], ends[1::2])
+    )
+    return F.expr(" OR ".join(ranges))
+
+
+def within_days(days: Collection[dt.date]) -> Column:
+    """Whether ``ts`` lies on one of some UTC days, with ranges that a scan can take over."""
+    hours = [(day - EPOCH).days * _DAY_HOURS + hour for day in days for hour in range(_DAY_HOURS)]
+    return within_hours(hours) & is_among("to_date(ts)", days)
+
+
+def hour_bits() -> Column:
+    """An aggregate with a bit for each hour of day that has a row, so a day needs only one row."""
+    return F.expr("bit_or(shiftleft(1, hour(ts))) AS hour_bits")
+
+
+def hours_of(day: int, bits: int) -> set[int]:
+    """The values of ``event_hour`` in the ``hour_bits`` of a day, counted from the epoch."""
+    return {day * _DAY_HOURS + hour for hour in range(_DAY_HOURS) if bits >> hour & 1}
+
+
+def hours_in(rows: DataFrame) -> set[int]:
+    """The values of ``event_hour`` that rows touch. One row is fetched per day."""
+    days = rows.groupBy(slot("ts", DAY)).agg(hour_bits()).collect()
+    return {hour for day, bits in days for hour in hours_of(day, bits)}
 
 
 def day_of(hour: int) -> dt.date:

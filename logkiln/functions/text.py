@@ -1,17 +1,15 @@
 """String helpers that Spark's own functions come close to, but not close enough."""
 
-import re
 import string
-import unicodedata
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The combining diacritical marks.
 _ACCENTS = r"[\u0300-\u036f]+"
-# No character beyond Unicode's first two planes has a case or an accent.
-_LETTER_CODES = range(0x20000)
+# Unicode's decomposition and case folding, from the ICU library that comes with Spark.
+_DECOMPOSE = ("com.ibm.icu.text.Normalizer", "decompose", False)
+_FOLD_CASE = ("com.ibm.icu.lang.UCharacter", "foldCase", True)
 
 
 def ascii_lower(text: Column) -> Column:
@@ -44,15 +42,9 @@ def without_case_and_accents(text: Column) -> Column:
     An insensitive collation would also equate kinds of white space and skip control characters,
     and grouping by one is several times slower.
     """
-    return F.translate(F.regexp_replace(text, _ACCENTS, ""), *_plain_letters())
-
-
-@cache
-def _plain_letters() -> tuple[str, str]:
-    """All capital or accented letters, and in the same order the plain letter for each."""
-    accents, pairs = re.compile(_ACCENTS), {}
-    for letter in filter(str.isalpha, map(chr, _LETTER_CODES)):
-        plain = accents.sub("", unicodedata.normalize("NFD", letter)).casefold()
-        if len(plain) == 1 and plain != letter:
-            pairs[letter] = plain
-    return "".join(pairs), "".join(pairs.values())
+
+    def call(owner: str, method: str, option: bool, argument: Column) -> Column:
+        return F.java_method(F.lit(owner), F.lit(method), argument, F.lit(option))
+
+    unaccented = F.regexp_replace(call(*_DECOMPOSE, text), _ACCENTS, "")
+    return F.when(text.isNotNull(), call(*_FOLD_CASE, unaccented))

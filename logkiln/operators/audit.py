@@ -48,7 +48,9 @@ def run_states(audit: DataFrame) -> DataFrame:
         .when(step != MARTS, PARSE)
     )
     after_failure = F.when(step.isin(ARCHIVE, LOAD, MARTS), step).otherwise(PARSE)
-    archived_since_parse = F.max_by("step", _id_of_success(PARSE, ARCHIVE)).eqNullSafe(ARCHIVE)
+    # Any later parse, gate or failed copy means that the archive may differ from what is staged.
+    last_doubt = F.max(F.when(F.col("step").isin(PARSE, GATE, ARCHIVE), F.col("id")))
+    archived = F.coalesce(F.max(_id_of_success(ARCHIVE)) == last_doubt, F.lit(False))
     return (
         audit.groupBy("log_date")
         .agg(
@@ -57,7 +59,7 @@ def run_states(audit: DataFrame) -> DataFrame:
             F.max_by("status", "id").alias("last_status"),
             F.count_if(F.col("status") != SUCCESS).alias("failures"),
             F.max_by("filename", "id").alias("filename"),
-            archived_since_parse.alias("archived"),
+            archived.alias("archived"),
         )
         .withColumn(
             "next_step",

@@ -9,7 +9,7 @@ from logkiln.runtime import use_all_cores
 from logkiln.schemas import KEY
 from logkiln.settings import MAX_LOSS_PCT
 from logkiln.sources import snapshot, views
-from logkiln.sources.warehouse import ERROR_MART, HOURLY_MART, REJECTED_ROWS, UNPARSED_LINES
+from logkiln.sources.warehouse import ERROR_MART, HOURLY_MART, REJECTED_ROWS
 
 
 def parse_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def log_file_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def unparsed_lines(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Write the lines that parsing drops, with the reason, to a quarantine table by date."""
     dropped = parsing.unparsed(snapshot.lines(spark, data_dir), "line_id")
-    return snapshot.publish(dropped, UNPARSED_LINES.name, database, "log_date")
+    return snapshot.publish(dropped, "unparsed_lines_by_id", database, "log_date")
 
 
 def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +87,8 @@ def select_day(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2026,
 
 def requests_hourly(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Build the hourly request mart: requests, addresses, bytes and errors."""
-    mart = marts.hourly_requests(snapshot.requests(spark, data_dir))
-    return snapshot.publish(mart, HOURLY_MART.name, database)
+    mart = marts.hourly_requests_by_day(snapshot.requests(spark, data_dir))
+    return snapshot.publish(mart, HOURLY_MART.name, database).drop("event_date")
 
 
 def errors_daily(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:

@@ -33,7 +33,7 @@ def session_pieces(requests: DataFrame, *extra) -> DataFrame:
             F.max("ts").alias("session_end"),
             F.count("*").alias("requests"),
             F.count_if(is_error()).alias("errors"),
-            F.sum("bytes").alias("total_bytes"),
+            F.try_sum("bytes").alias("total_bytes"),
             *extra,
         )
         .drop("slot")
@@ -55,7 +55,7 @@ def join_pieces(pieces: DataFrame, *extra) -> DataFrame:
             F.max("session_end").alias("session_end"),
             F.sum("requests").alias("requests"),
             F.sum("errors").alias("errors"),
-            F.sum("total_bytes").alias("total_bytes"),
+            F.try_sum("total_bytes").alias("total_bytes"),
             *extra,
         )
         .drop("session")

@@ -1,15 +1,14 @@
 """Copying staged dates to the archive, which may lie on any file system that Spark can write to.
 
-Nothing in the archive is ever overwritten or deleted, so a bad re-run can't destroy a day whose
-raw files are gone. Each archived row says which staged file it came from and when it was copied.
-When a date's content changes, its outdated copies are listed in ``_superseded``, and
-``read_archive`` passes over them.
+A date's folder holds exactly that date's rows, so any Parquet reader can use it. New files are
+added to it. A status folder whose rows have changed is replaced, as a partition of a table over the
+archive. Dates that aren't being archived are never touched.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import time
+import hashlib
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 from logkiln.functions.requests import content_hash
 from logkiln.operators.audit import ARCHIVE
+from logkiln.operators.keys import join_null_safe
 from logkiln.operators.quality import checksum, compare_copies
 from logkiln.runtime import periods_in, uneven_files, written_out
 from logkiln.schemas import schema_of
@@ -24,16 +24,14 @@ from logkiln.sources.audit_trail import AuditTrail
 from logkiln.sources.dated_folders import (
     date_folder,
     folder_dates,
-    from_folder_layout,
+    read_dated_folders,
     scan_dated_folders,
 )
-from logkiln.sources.filesystem import list_folder
-from logkiln.sources.tables import PARQUET_OPTIONS
+from logkiln.sources.filesystem import parquet_files
+from logkiln.sources.tables import PARQUET_OPTIONS, Table, TableSpec, folders_in, is_in_folders
 from logkiln.sources.warehouse import STAGING, Warehouse
 
-_SUPERSEDED = "_superseded"
-# What tells the copies in the archive apart.
-_COPY = ("date", "source_file", "copied_at_ns")
+_FOLDER = STAGING.partition_by
 
 
 def archive_days(
@@ -61,15 +59,15 @@ def sync_archive(warehouse: Warehouse, dates: Collection[dt.date]) -> None:
     dates = set(warehouse.staged_dates(dates))
     known = archived_dates(warehouse, dates)
     with uneven_files(warehouse.spark):
-        if known:
-            _update(warehouse, known)
+        if known and (in_doubt := _dates_in_doubt(warehouse, known)):
+            _update(warehouse, in_doubt)
         if dates - known:
-            _copy(warehouse, _staged_files(warehouse, dates - known))
+            _add(warehouse, _staged(warehouse, dates - known))
 
 
 def read_archive(warehouse: Warehouse, dates: Collection[dt.date] | None = None) -> DataFrame:
     """The archived rows of the given dates, or of all, in the shape of staged rows."""
-    return from_folder_layout(_current_copies(warehouse, archived_dates(warehouse, dates)))
+    return read_dated_folders(warehouse.spark, _root(warehouse), archived_dates(warehouse, dates))
 
 
 def archived_dates(warehouse: Warehouse, among: Collection[dt.date] | None = None) -> set[dt.date]:
@@ -84,59 +82,85 @@ def verify_archive(warehouse: Warehouse, dates: Collection[dt.date] | None = Non
     return compared.toDF("log_date", "staged_rows", "archived_rows", "identical")
 
 
-def _update(warehouse: Warehouse, dates: Collection[dt.date]) -> None:
-    """Bring dates up to date that have been archived before.
+def archive_table(warehouse: Warehouse) -> Table:
+    """The archive as a table, for replacing status folders. Dropping it would leave the files.
 
-    A quick check by name, size and time reads no request. Only dates that fail it, as they do
-    after every new parse, are compared by content.
+    It is named after the root, so that a changed setting can't send writes to the former one.
+    Its ``status`` is text, because no write can name the null partition of a numeric column.
     """
-    dates = periods_in(_unmatched_files(warehouse, dates, F.col("source_file")), "date")
-    if not dates:
-        return
-    unmatched = written_out(_unmatched_files(warehouse, dates, content_hash()))
-    missing = unmatched.where(F.col("copied_at_ns").isNull())
-    outdated = unmatched.where(F.col("copied_at_ns").isNotNull())
-    if not missing.isEmpty():
-        _copy(warehouse, _staged_files(warehouse, dates).join(missing, "source_file", "left_semi"))
-    if not outdated.isEmpty():
-        outdated.write.json(f"{_root(warehouse)}/{_SUPERSEDED}", mode="append")
-
-
-def _unmatched_files(warehouse: Warehouse, dates: Collection[dt.date], mark: Column) -> DataFrame:
-    """The staged files and copies that are left when those with the same marks are paired off."""
-    staged, copies = _staged_files(warehouse, dates), _current_copies(warehouse, dates)
-    files = (
-        staged.unionByName(copies, allowMissingColumns=True)
-        .groupBy(*_COPY, "status")
-        .agg(F.count("*").alias("rows"), checksum(mark).alias("checksum"))
-    )
-    alike, is_copy = ("date", "status", "rows", "checksum"), F.col("copied_at_ns").isNotNull()
-    among_alike = Window.partitionBy(*alike)
-    pairs = F.least(F.count_if(is_copy).over(among_alike), F.count_if(~is_copy).over(among_alike))
-    number = F.row_number().over(Window.partitionBy(*alike, is_copy).orderBy(*_COPY))
-    return files.withColumn("is_left", number > pairs).where("is_left").select(*_COPY)
+    root = _root(warehouse)
+    name = f"archive_{hashlib.sha256(root.encode()).hexdigest()[:12]}"
+    schema = schema_of(*STAGING.columns[:-1]).add("status", "string")
+    return warehouse.table(TableSpec(name, schema, _FOLDER, location=root))
+
+
+def _dates_in_doubt(warehouse: Warehouse, dates: Collection[dt.date]) -> list[dt.date]:
+    """By file listings alone: dates with a folder that differs in size or was staged later."""
+
+    def listed(root: str, side: int) -> DataFrame:
+        files = parquet_files(warehouse.spark, root, *(date_folder(root, date) for date in dates))
+        folder = F.slice(F.split("path", "/"), -len(_FOLDER) - 1, len(_FOLDER))
+        return files.select(folder, "length", "modificationTime", F.lit(side))
+
+    files = listed(warehouse.staging_root, 1).union(listed(_root(warehouse), -1))
+    folders = files.toDF("folder", "size", "time", "side").groupBy("folder")
+    differs = F.sum(F.col("side") * F.col("size")) != 0
+    is_newer = F.max(F.struct("time", "side"))["side"] > 0
+    doubted = folders.agg((differs | is_newer).alias("in_doubt")).where("in_doubt")
+    return periods_in(doubted, F.substring_index(F.col("folder")[0], "=", -1).cast("date"))
 
 
-def _staged_files(warehouse: Warehouse, dates: Collection[dt.date]) -> DataFrame:
-    """Staged rows with ``source_file``, a hash of their file's path, size and time."""
-    file = F.col("_metadata")
-    version = F.xxhash64(file.file_path, file.file_size, file.file_modification_time)
-    rows = scan_dated_folders(warehouse.spark, warehouse.staging_root, dates)
-    return rows.withColumn("source_file", version)
+def _update(warehouse: Warehouse, dates: Collection[dt.date]) -> None:
+    """Add the files that explain why a folder differs; replace the folder if no such files do."""
+    staged, changed = _staged(warehouse, dates), written_out(_changed_folders(warehouse, dates))
+    if not (grown := changed.where("has_grown")).isEmpty():
+        timed = staged.withColumn("time", F.col("_metadata.file_modification_time"))
+        rows = join_null_safe(timed, F.broadcast(grown), _FOLDER, "inner")
+        _add(warehouse, rows.where(F.col("time") > F.col("archived_at")))
+    if folders := folders_in(changed.where("NOT has_grown"), STAGING):
+        rows = staged.where(is_in_folders(STAGING, folders))
+        archive_table(warehouse).replace_folders(folders, rows, rebalance=False)
+
+
+def _changed_folders(warehouse: Warehouse, dates: Collection[dt.date]) -> DataFrame:
+    """One row per date and status whose content differs.
+
+    A folder ``has_grown`` if the archive holds just what was staged before ``archived_at``.
+    """
+
+    def digests(root: str, side: int) -> DataFrame:
+        rows = scan_dated_folders(warehouse.spark, root, dates)
+        return rows.groupBy(*_FOLDER, F.col("_metadata.file_modification_time").alias("time")).agg(
+            (side * F.count("*")).alias("rows"), (side * checksum(content_hash())).alias("checksum")
+        )
+
+    def cancel_out(chosen: Column) -> Column:
+        rows, hashes = (F.sum(F.when(chosen, F.col(name))) for name in ("rows", "checksum"))
+        return rows.eqNullSafe(0) & hashes.eqNullSafe(0)
+
+    time = F.col("time")
+    archived_at = F.max(F.when(F.col("rows") < 0, time)).over(Window.partitionBy(*_FOLDER))
+    return (
+        digests(warehouse.staging_root, 1)
+        .union(digests(_root(warehouse), -1))
+        .withColumn("archived_at", archived_at)
+        .groupBy(*_FOLDER, "archived_at")
+        .agg(
+            cancel_out(F.lit(True)).alias("is_equal"),
+            cancel_out(time <= F.col("archived_at")).alias("has_grown"),
+        )
+        .where("NOT is_equal")
+    )
 
 
-def _current_copies(warehouse: Warehouse, dates: Collection[dt.date]) -> DataFrame:
-    spark, root = warehouse.spark, _root(warehouse)
-    rows = scan_dated_folders(spark, root, dates, "source_file", "copied_at_ns")
-    if lists := [file.path for file in list_folder(spark, root, f"{_SUPERSEDED}/*.json")]:
-        return rows.join(spark.read.json(lists, schema_of(*_COPY)), list(_COPY), "left_anti")
-    return rows
+def _staged(warehouse: Warehouse, dates: Collection[dt.date]) -> DataFrame:
+    return scan_dated_folders(warehouse.spark, warehouse.staging_root, dates)
 
 
-def _copy(warehouse: Warehouse, rows: DataFrame) -> None:
+def _add(warehouse: Warehouse, rows: DataFrame) -> None:
     """Staged files are well sized already, so each task copies its own and nothing is shuffled."""
-    writer = rows.withColumn("copied_at_ns", F.lit(time.time_ns())).write.options(**PARQUET_OPTIONS)
-    writer.parquet(_root(warehouse), mode="append", partitionBy=list(STAGING.partition_by))
+    writer = rows.select(*STAGING.columns).write.options(**PARQUET_OPTIONS)
+    writer.parquet(_root(warehouse), mode="append", partitionBy=list(_FOLDER))
 
 
 def _root(warehouse: Warehouse) -> str:

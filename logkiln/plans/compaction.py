@@ -1,39 +1,54 @@
-"""Merging the small files that late rows and streams leave in the days of the request table."""
+"""Merging the small files that late rows and streams leave in tables that are divided by day."""
+
+import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.runtime import checkpoint, periods_in
+from logkiln.sources.filesystem import parquet_files
+from logkiln.sources.tables import Table
 from logkiln.sources.warehouse import Warehouse
 
+MAX_SMALL_FILES = 16
+
 # Well below what a rewrite produces, so that no day is rewritten over and over.
 _SMALL_FILE_BYTES = 4 * 1024 * 1024
 
 
-def compact_requests(warehouse: Warehouse, max_small_files: int = 16) -> DataFrame:
-    """Rewrite the days that have too many small files, without changing a row.
+def scattered_days(table: Table, days: Collection, max_small_files: int) -> list[dt.date]:
+    """Those of ``days`` that have a folder with too many small files. No file is opened.
 
-    A day is left alone while its small files are no more than ``max_small_files``, or fewer than
-    its large ones: rewriting it would cost more than it saves. Returns each day's rows and files
-    before and after.
+    A folder is left alone while its small files are no more than ``max_small_files``, or fewer than
+    its large ones: rewriting it would cost more than it saves.
     """
+    if not days:
+        return []
+    day = table.spec.partition_by[0]
+    folders = (f"{table.location}/{day}={value}" for value in days)
+    small = F.count_if(F.col("length") < _SMALL_FILE_BYTES)
+    is_scattered = (small > max_small_files) & (2 * small >= F.count("*"))
+    files = parquet_files(table.spark, table.location, *folders).groupBy(*table.spec.partition_by)
+    return periods_in(files.agg(is_scattered.alias("is_scattered")).where("is_scattered"), day)
+
+
+def compact(table: Table, days: Collection, max_small_files: int = MAX_SMALL_FILES) -> None:
+    """Rewrite the ``scattered_days``, without changing a row."""
+    if scattered := scattered_days(table, days, max_small_files):
+        table.replace(scattered, table.read(scattered))
+
+
+def compact_requests(warehouse: Warehouse, max_small_files: int = MAX_SMALL_FILES) -> DataFrame:
+    """Compact the request table. Returns each rewritten day's rows and files, before and after."""
     table = warehouse.requests
+    days = scattered_days(table, table.partitions(), max_small_files)
 
     def measure(when: str) -> DataFrame:
-        file = F.col("_metadata")
-        files = table.read().groupBy("event_date", file.file_path, file.file_size.alias("size"))
-        return (
-            files.count()
-            .groupBy("event_date")
-            .agg(
-                F.sum("count").alias(f"rows_{when}"),
-                F.count("*").alias(f"files_{when}"),
-                F.count_if(F.col("size") < _SMALL_FILE_BYTES).alias("small"),
-            )
-        )
-
-    before, small = checkpoint(measure("before")), F.col("small")
-    scattered = before.where((small > max_small_files) & (2 * small >= F.col("files_before")))
-    if days := periods_in(scattered, "event_date"):
-        table.replace(days, table.read(days))
-    return before.drop("small").join(measure("after").drop("small"), "event_date")
+        files = table.read(days).groupBy("event_date", "_metadata.file_path").count()
+        totals = F.sum("count").alias(f"rows_{when}"), F.count("*").alias(f"files_{when}")
+        return files.groupBy("event_date").agg(*totals)
+
+    before = checkpoint(measure("before"))
+    compact(table, days, max_small_files)
+    return before.join(measure("after"), "event_date")

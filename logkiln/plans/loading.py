@@ -23,12 +23,23 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logkiln.functions.clock import day_of, event_date, event_hour, is_among, within_hours
+from logkiln.functions.clock import (
+    DAY,
+    day_of,
+    event_date,
+    hour_bits,
+    hours_in,
+    hours_of,
+    is_among,
+    slot,
+    within_hours,
+)
 from logkiln.functions.requests import fits, lacks_required
 from logkiln.operators import keys
 from logkiln.operators.audit import LOAD
 from logkiln.operators.quality import split_by_limits
-from logkiln.runtime import concurrently, uneven_files, written_out
+from logkiln.plans import modelling
+from logkiln.runtime import concurrently, rebalanced, uneven_files, written_out
 from logkiln.schemas import KEY, STORED, STORED_COLUMNS
 from logkiln.sources.audit_trail import AuditTrail
 from logkiln.sources.tables import Table
@@ -47,9 +58,9 @@ class Stock:
 
 def admit(warehouse: Warehouse, staged: DataFrame, dates: Dates) -> Stock:
     """Take stock of the staged rows of ``dates``, and quarantine those that don't fit."""
-    parts = staged.groupBy("log_date", event_hour(), fits().alias("fits"))
+    parts = staged.groupBy("log_date", slot("ts", DAY).alias("day"), fits().alias("fits"))
     with uneven_files(warehouse.spark):
-        found = parts.agg(F.count("*").alias("rows")).collect()
+        found = parts.agg(F.count("*").alias("rows"), hour_bits()).collect()
     row_counts: Counter[dt.date] = Counter()
     for part in found:
         row_counts[part.log_date] += part.rows
@@ -60,11 +71,12 @@ def admit(warehouse: Warehouse, staged: DataFrame, dates: Dates) -> Stock:
         quarantine.replace(dates, rejected)
     else:
         quarantine.drop(dates)
-    return Stock(row_counts, {part.hour for part in found if part.fits})
+    hours = {hour for part in found if part.fits for hour in hours_of(part.day, part.hour_bits)}
+    return Stock(row_counts, hours)
 
 
 def read_hours(table: Table, hours: Collection[int]) -> DataFrame:
-    """The rows of some hours, from a table that is divided by the UTC date of ``ts``."""
+    """At least the rows of some hours, from a table that is divided by the UTC date of ``ts``."""
     return table.read(set(map(day_of, hours))).where(within_hours(hours))
 
 
@@ -72,7 +84,8 @@ def insert_missing(table: Table, rows: DataFrame, hours: Collection[int]) -> Non
     """Append those of ``rows``, one per key and all within ``hours``, that the table lacks."""
     if hours:
         missing = rows.join(read_hours(table, hours).select(*KEY), list(KEY), "left_anti")
-        table.append(missing.select("*", event_date()))
+        by_day = rebalanced(missing.select("*", event_date()), "event_date")
+        table.append(by_day.sortWithinPartitions("event_date", "ts"), rebalance=False)
 
 
 def replace_days(
@@ -84,11 +97,17 @@ def replace_days(
     that is named but has no staged rows empties its day. If an external database is configured,
     its table is changed in the same way.
     """
-    dates, staged = _batches(warehouse, dates)
+    return replace_days_from(warehouse, *_batches(warehouse, dates), audit)
+
+
+def replace_days_from(
+    warehouse: Warehouse, dates: set[dt.date], batches: DataFrame, audit: AuditTrail | None
+) -> set[dt.date]:
+    """``replace_days`` for given rows, which may include what later batches hold for those days."""
     if not dates:
         return set()
-    table = warehouse.requests
-    own_days, other_days = keys.split_day_loads(staged.where(fits()), dates)
+    table, staged = warehouse.requests, batches.where(is_among("log_date", dates))
+    own_days, other_days = keys.split_day_loads(batches.where(fits()), dates)
 
     def write_own_days() -> None:
         # The shuffle by key has already cut a single day into even files.
@@ -108,20 +127,34 @@ def replace_days(
     return dates | set(map(day_of, stock.hours))
 
 
-def replace_files(warehouse: Warehouse, dates: Dates | None = None) -> DataFrame:
+def replace_files(
+    warehouse: Warehouse, dates: Dates | None = None, audit: AuditTrail | None = None
+) -> DataFrame:
     """Replace each date's own share of the table that is divided by file, and return that table.
 
-    Rows that spill over midnight stay with their file, so the order of loading doesn't matter.
+    Rows that spill over midnight stay with their file, so the order of loading doesn't matter. The
+    marts and reports read this table together with the request table, and count each key once.
     """
     dates, staged = _batches(warehouse, dates)
-    fitting, rejected = split_by_limits(staged)
-    table, quarantine = map(warehouse.table, (REQUESTS_BY_FILE, REJECTED_ROWS))
-    concurrently(
-        warehouse.spark,
-        partial(table.replace, dates, fitting.distinct(), rebalance=len(dates) > 1),
-        partial(quarantine.replace, dates, rejected),
-    )
-    return table.read().select(*REQUESTS_BY_FILE.schema.names)
+    table = warehouse.table(REQUESTS_BY_FILE)
+    with (audit or AuditTrail(warehouse)).step(LOAD, dates) as entries:
+        stock = admit(warehouse, staged, dates)
+        modelling.mark_outdated(warehouse, _days_held(table, dates) | set(map(day_of, stock.hours)))
+        table.replace(dates, staged.where(fits()).distinct().select("*", event_date()))
+        for entry in entries.values():
+            entry.mysql_rows = stock.row_counts[entry.log_date]
+    return table.read().select("log_date", *STORED_COLUMNS)
+
+
+def withdraw_files(warehouse: Warehouse, dates: Dates) -> None:
+    """Take back what ``replace_files`` has loaded for some dates."""
+    table = warehouse.table(REQUESTS_BY_FILE)
+    modelling.mark_outdated(warehouse, _days_held(table, dates))
+    table.drop(dates)
+
+
+def _days_held(by_file: Table, dates: Dates) -> set[dt.date]:
+    return {dt.date.fromisoformat(day) for _, day in by_file.folders(dates)}
 
 
 def append_missing(warehouse: Warehouse, dates: Dates | None = None) -> None:
@@ -137,17 +170,17 @@ def import_history(warehouse: Warehouse, requests: DataFrame) -> None:
     Columns are matched by name. Nothing is added if any row breaks the table's rules.
     """
     rows = requests.select(*STORED_COLUMNS).to(STORED)
-    found = rows.groupBy(event_hour()).agg(F.count_if(lacks_required() | ~fits())).collect()
-    if unfit := sum(count for _, count in found):
+    if unfit := rows.where(lacks_required() | ~fits()).count():
         raise ValueError(f"{unfit} row(s) lack a required value or hold an over-long one")
     once = keys.earliest_per_key(rows.withColumn("log_date", event_date()))
-    insert_missing(warehouse.requests, once, [hour for hour, _ in found])
+    insert_missing(warehouse.requests, once, hours_in(rows))
 
 
 def merge(warehouse: Warehouse, dates: Dates | None = None) -> DataFrame:
     """Insert new keys and correct stored rows from the latest batch. Returns the changed rows.
 
-    Only days with a correction are rewritten; days that merely gain rows are appended to.
+    Only days with a correction are rewritten; days that merely gain rows are appended to. Marts
+    that have been built are refreshed on all those days.
     """
     dates, staged = _batches(warehouse, dates)
     table = warehouse.requests
@@ -159,10 +192,12 @@ def merge(warehouse: Warehouse, dates: Dates | None = None) -> DataFrame:
     days = changes.groupBy("event_date").agg(corrects).collect()
     corrected = [day for day, has_correction in days if has_correction]
     on_corrected_day = is_among("event_date", corrected)
+    modelling.mark_outdated(warehouse, [day for day, _ in days])
     if corrected:
         table.upsert(corrected, changes.where(on_corrected_day), KEY)
     if len(corrected) < len(days):
         table.append(changes.where(~on_corrected_day))
+    modelling.refresh_outdated(warehouse)
     return changes.drop("event_date")
 
 

@@ -21,11 +21,10 @@ def expire_days(warehouse: Warehouse, today: dt.date, keep_days: int) -> DataFra
     """
     if keep_days < 0:
         raise ValueError("keep_days must not be negative")
-    table = warehouse.requests
     cut_off = today - dt.timedelta(days=keep_days)
 
     def count_rows(name: str) -> DataFrame:
-        return table.read().groupBy("event_date").agg(F.count("*").alias(name))
+        return warehouse.dated_requests().groupBy("event_date").agg(F.count("*").alias(name))
 
     before = checkpoint(count_rows("rows_before"))
     _drop_days(warehouse, periods_in(before.where(F.col("event_date") < cut_off), "event_date"))
@@ -36,4 +35,6 @@ def _drop_days(warehouse: Warehouse, days: list[dt.date]) -> None:
     """The external copy goes first, so that a stopped job finds the days again when it is rerun."""
     if warehouse.settings.mirrors_requests:
         warehouse.external_table().delete_days(days)
-    warehouse.requests.drop(days)
+    named = set(map(str, days))
+    for table in warehouse.request_tables():
+        table.drop_folders([folder for folder in table.folders() if folder[-1] in named])

@@ -11,6 +11,7 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, Row
 
+from logkiln.functions.clock import within_days
 from logkiln.operators.audit import ARCHIVE, LOAD, MARTS, stored_rows_per_day
 from logkiln.operators.quality import ParseLossError, loss_message
 from logkiln.plans import archiving, loading, modelling, staging
@@ -81,18 +82,21 @@ def resume(warehouse: Warehouse) -> list[dt.date]:
 
 
 def restore(warehouse: Warehouse, dates: Collection[dt.date] | None = None) -> None:
-    """Load the given dates, or all, from the archive, for when their raw files are gone."""
-    available = archiving.archived_dates(warehouse, dates)
-    if missing := set(dates or ()) - available:
-        raise MissingLogError(f"Not in the archive: {', '.join(map(str, sorted(missing)))}")
-    staging.stage_rows(warehouse, archiving.read_archive(warehouse, available), available)
-    _load_and_finish(warehouse, available, AuditTrail(warehouse))
-
+    """Load the given dates, or all, from the archive, for when their raw files are gone.
 
-def _load_and_finish(warehouse: Warehouse, dates: Collection[dt.date], audit: AuditTrail) -> None:
-    loading.replace_days(warehouse, dates, audit)
-    modelling.finish_runs(warehouse, dates, audit)
-    staging.drop_staged(warehouse, dates)
+    A day's late rows are archived under later dates, so those are searched for them too. The
+    staging area isn't used; a restore that has stopped is simply run again.
+    """
+    archived = archiving.archived_dates(warehouse)
+    dates = archived if dates is None else set(dates)
+    if missing := dates - archived:
+        raise MissingLogError(f"Not in the archive: {', '.join(map(str, sorted(missing)))}")
+    first = min(dates, default=dt.date.max)
+    later = archiving.read_archive(warehouse, {date for date in archived - dates if date > first})
+    late_rows = later.where(within_days(dates))
+    audit, batches = AuditTrail(warehouse), archiving.read_archive(warehouse, dates)
+    days = loading.replace_days_from(warehouse, dates, batches.union(late_rows), audit)
+    modelling.finish_runs(warehouse, dates, audit, days)
 
 
 def _run_files(warehouse: Warehouse, files: Sequence[LogFile]) -> list[Row]:
@@ -101,7 +105,9 @@ def _run_files(warehouse: Warehouse, files: Sequence[LogFile]) -> list[Row]:
     if passed := [verdict.log_date for verdict in verdicts if verdict.passed]:
         audit = AuditTrail(warehouse, first_names(files))
         archiving.archive_days(warehouse, passed, audit)
-        _load_and_finish(warehouse, passed, audit)
+        days = loading.replace_days(warehouse, passed, audit)
+        modelling.finish_runs(warehouse, passed, audit, days)
+        staging.drop_staged(warehouse, passed)
     return verdicts
 
 

@@ -24,6 +24,7 @@ _TEXT_PER_SHUFFLE_BYTE = 3
 
 def stage_rows(warehouse: Warehouse, rows: DataFrame, dates: Collection[dt.date]) -> None:
     """Stage the already parsed rows of ``dates``, in place of what those dates had."""
+    _drop_compacted(warehouse, dates)
     warehouse.table(STAGING).replace(dates, to_folder_layout(rows))
 
 
@@ -48,6 +49,7 @@ def stage_files(warehouse: Warehouse, files: Sequence[LogFile]) -> DataFrame:
         _rows_per_date(~is_parsed, len(dates)).alias("lost"),
     )
     shuffle_bytes = sum(file.text_size for file in files) // _TEXT_PER_SHUFFLE_BYTE
+    _drop_compacted(warehouse, dates)
     with shared_write(warehouse.spark, shuffle_bytes):
         warehouse.table(STAGING).replace(dates, rows.where(is_parsed), rebalance=False)
 
@@ -119,18 +121,25 @@ def quarantine_unparsed(warehouse: Warehouse, files: Sequence[LogFile]) -> DataF
 def compact_by_hour(warehouse: Warehouse, dates: Collection[dt.date] | None = None) -> DataFrame:
     """Rewrite staged dates by hour of day, and return them from the new layout.
 
-    Nearly all rows share a few statuses, so most status folders are tiny. Hours are even.
+    Nearly all rows share a few statuses, so most status folders are tiny. Hours are even. Loads and
+    reports read this copy from then on, until its date is staged anew or dropped.
     """
     dates = warehouse.staged_dates(dates)
-    rows = to_folder_layout(warehouse.staged_rows(dates)).withColumn("hour", F.hour("ts"))
+    rows = warehouse.table(STAGING).read(dates).withColumn("hour", F.hour("ts"))
     compacted = warehouse.table(STAGING_BY_HOUR)
     compacted.replace(dates, rows)
     return from_folder_layout(compacted.read(dates), F.col("hour").alias("event_hour"))
 
 
+def _drop_compacted(warehouse: Warehouse, dates: Collection[dt.date]) -> None:
+    for copy in warehouse.existing(STAGING_BY_HOUR):
+        copy.drop(dates)
+
+
 def drop_staged(warehouse: Warehouse, dates: Collection[dt.date]) -> list[dt.date]:
     """Drop dates from the staging area, unless ``keep_staged`` is set. Returns those dropped."""
     dropped = [] if warehouse.settings.keep_staged else warehouse.staged_dates(dates)
+    _drop_compacted(warehouse, dropped)
     warehouse.table(STAGING).drop(dropped)
     return dropped
 

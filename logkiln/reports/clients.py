@@ -16,7 +16,7 @@ def top_clients(requests: DataFrame, count: int = 10) -> DataFrame:
     Paths are counted in a second pass and only for the winners, ``count`` rows per day.
     """
     totals = requests.groupBy(event_date(), "remote_ip").agg(
-        F.coalesce(F.sum("bytes"), F.lit(0)).alias("total_bytes"),
+        F.coalesce(F.try_sum("bytes"), F.lit(0)).alias("total_bytes"),
         F.count("*").alias("requests"),
         F.count_if(is_error()).alias("errors"),
     )

@@ -25,13 +25,13 @@ def rollup(requests: DataFrame) -> DataFrame:
     levels = ("event_date", "status_class", "method")
     return (
         requests.groupBy(event_date(), status_class(), "method", "remote_ip")
-        .agg(F.count("*").alias("requests"), F.sum("bytes").alias("bytes"))
+        .agg(F.count("*").alias("requests"), F.try_sum("bytes").alias("bytes"))
         .rollup(*levels)
         .agg(
             (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
             F.sum("requests").alias("requests"),
             F.count_distinct("remote_ip").alias("unique_ips"),
-            F.sum("bytes").alias("total_bytes"),
+            F.try_sum("bytes").alias("total_bytes"),
         )
         .select("depth", *levels, "requests", "unique_ips", "total_bytes")
     )

@@ -13,10 +13,10 @@ _COLUMNS_BY_TYPE = {
     T.LongType(): (
         "line_id", "bytes", "found_length", "raw_lines", "parsed_lines", "requests", "errors",
         "unique_ips", "total_bytes", "errors_5xx", "errors_4xx", "error_count", "affected_ips",
-        "batch_id", "change", "source_file", "copied_at_ns", "stored", "covered",
+        "batch_id", "change", "end_quarter", "start_day", "stored", "covered",
     ),
     T.TimestampNTZType(): ("ts", "session_start", "session_end", "window_start", "window_end"),
-    T.DateType(): ("log_date", "event_date", "date", "end_date", "labelled_on"),
+    T.DateType(): ("log_date", "event_date", "date", "labelled_on"),
     T.DoubleType(): ("loss_pct", "error_5xx_pct"),
     T.BooleanType(): ("passed", "is_bot"),
     T.ShortType(): ("status",),

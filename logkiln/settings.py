@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import tomllib
+from collections.abc import Sequence
 from dataclasses import dataclass, field, fields
 
 MAX_LOSS_PCT = 0.1
 MAX_INSERT_BATCH = 200_000
 PASSWORD_VARIABLE = "LOGKILN_JDBC_PASSWORD"
+ACCESS_LOG_TAG = "tag:access_logs"
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,21 @@ class JdbcSettings:
             raise ValueError("connections must be at least 1")
 
 
+@dataclass(frozen=True)
+class Model:
+    """A user's own table or view: a ``select`` over the models and tables named in ``inputs``."""
+
+    name: str
+    select: str
+    inputs: Sequence[str]
+    kind: str = "table"
+    tags: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        if self.kind not in ("table", "view"):
+            raise ValueError(f"The kind of the model '{self.name}' must be 'table' or 'view'")
+
+
 @dataclass(frozen=True)
 class Settings:
     """Where the data lives and how a run behaves. Folders may be any Hadoop file system URI."""
@@ -39,11 +56,13 @@ class Settings:
     database: str = "logkiln"
     warehouse_dir: str | None = None
     requests_table: str = "stg_access_log"
+    staging_dir: str | None = None
     archive_root: str | None = None
     skip_archive: bool = False
     keep_staged: bool = False
     max_loss_pct: float = MAX_LOSS_PCT
     models: tuple[str, ...] = ()
+    own_models: tuple[Model, ...] = ()
     incremental_marts: bool = False
     jdbc: JdbcSettings | None = None
 
@@ -73,6 +92,7 @@ class Settings:
             values = tomllib.load(file) | overrides
         models = values.get("models", ())
         values["models"] = tuple(models.split() if isinstance(models, str) else models)
+        values["own_models"] = tuple(_checked(Model, own) for own in values.get("own_models", ()))
         if "jdbc" in values:
             login = {"password": os.environ.get(PASSWORD_VARIABLE)}
             values["jdbc"] = _checked(JdbcSettings, login | values["jdbc"])

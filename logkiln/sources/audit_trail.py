@@ -93,4 +93,4 @@ class AuditTrail:
             for number, entry in enumerate(entries, start=last_id + 1)
         )
         frame = small_frame(self._table.spark, rows, AUDIT.schema)
-        frame.coalesce(1).write.insertInto(self._table.name)
+        self._table.append(frame.coalesce(1), rebalance=False)

@@ -9,8 +9,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logkiln.runtime import cached
-from logkiln.schemas import KEY, STORED, STORED_COLUMNS
+from logkiln.runtime import cached, periods_in
+from logkiln.schemas import KEY, STORED, STORED_COLUMNS, schema_of
 from logkiln.settings import JdbcSettings
 from logkiln.sources.jdbc import Database, RepeatedWriteError, with_retries
 from logkiln.sources.tables import TableSpec, plain_name
@@ -20,7 +20,7 @@ _HASH_PREFIXES = 16**_PREFIX_DIGITS
 
 
 class ExternalTable:
-    """The external request table, with the primary key ``(line_hash, ts)``.
+    """The external request table, with the key ``(line_hash, ts)`` and an index on ``ts``.
 
     Each connection reads or writes its own range of that key, in order, so that connections
     don't compete for the same pages of the index.
@@ -31,31 +31,33 @@ class ExternalTable:
         self._name = plain_name(settings.table)
 
     def create_if_absent(self) -> None:
-        self._database.create_if_absent(self._name, STORED_COLUMNS, KEY)
+        self._database.create_if_absent(self._name, STORED_COLUMNS, KEY, index="ts")
 
     def delete_days(self, days: Iterable[dt.date]) -> None:
         for day in days:
-            whole_day = f"ts BETWEEN '{day} 00:00:00' AND '{day} 23:59:59'"
+            whole_day = _between(f"{day} 00:00:00", f"{day} 23:59:59")
             self._database.execute(f"DELETE FROM {self._name} WHERE {whole_day}")
 
-    def read(self, condition: str = "1 = 1") -> DataFrame:
-        """The rows that meet a SQL condition."""
-        ranges = _hash_ranges(self._database.connections)
-        return self._database.read(self._name, STORED, [f"{condition} AND {r}" for r in ranges])
+    def read(self) -> DataFrame:
+        return self._database.read(self._name, STORED, _hash_ranges(self._database.connections))
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Insert those of ``rows``, one per key, that the table lacks.
 
+        Stored keys are fetched day by day, so a stray old row doesn't bring in all days since.
         A repeated task runs into the primary key. The next attempt sends what is still missing.
         """
         with cached(rows.select(*STORED_COLUMNS)) as pending:
-            first, last = pending.agg(*(end("ts").cast("string") for end in (F.min, F.max))).first()
+            ends = (end("ts").cast("string") for end in (F.min, F.max))
+            days = pending.groupBy(F.to_date("ts").cast("string")).agg(*ends).collect()
+            spans = [_between(first, last) for _, first, last in days]
 
             def insert() -> None:
-                present = self.read(f"ts BETWEEN '{first}' AND '{last}'").select(*KEY)
+                stored = self._database.read(self._name, STORED, spans).select(*KEY)
+                present = stored.coalesce(self._database.connections)
                 self._insert(pending.join(present, list(KEY), "left_anti"))
 
-            if first is not None:
+            if spans:
                 with_retries(insert, self._name)
 
     def _insert(self, rows: DataFrame) -> None:
@@ -78,11 +80,14 @@ class ExternalMart:
         self._spec = spec
         self._incoming = f"{spec.name}_incoming"
         (self._day,) = spec.partition_by
-        for table in (spec.name, self._incoming):
-            self._database.create_if_absent(table, spec.schema.names)
-
-    def read(self, days: Iterable[dt.date | str]) -> DataFrame:
-        """The rows of the given days."""
+        self._database.create_if_absent(spec.name, spec.schema.names, index=self._day)
+        self._database.create_if_absent(self._incoming, spec.schema.names)
+
+    def read(self, days: Iterable[dt.date | str] | None = None) -> DataFrame:
+        """The rows of the given days, or of all that the database holds."""
+        if days is None:
+            held = f"(SELECT DISTINCT {self._day} FROM {self._spec.name}) held"
+            days = periods_in(self._database.read(held, schema_of(self._day), ["1 = 1"]), self._day)
         parts = [self._on_days([day]) for day in days]
         rows = self._database.read(self._spec.name, self._spec.schema, parts)
         return rows.coalesce(self._database.connections)
@@ -110,6 +115,10 @@ class ExternalMart:
         return f"{self._day} IN ({listed})" if days else "1 = 0"
 
 
+def _between(first: str, last: str) -> str:
+    return f"ts BETWEEN '{first}' AND '{last}'"
+
+
 def _hash_ranges(count: int) -> list[str]:
     """Conditions that split all hashes evenly. The outer ranges are open, so none is missed."""
     cuts = [f"'{part * _HASH_PREFIXES // count:0{_PREFIX_DIGITS}x}'" for part in range(1, count)]

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Entry(NamedTuple):
@@ -22,3 +22,13 @@ def list_folder(spark: SparkSession, folder: str, pattern: str = "*") -> list[En
         name = location.rpartition("/")[2]
         entries.append(Entry(location, name, status.getLen(), status.isDirectory()))
     return entries
+
+
+def parquet_files(spark: SparkSession, root: str, *folders: str) -> DataFrame:
+    """One row per Parquet file under ``folders``, without opening any.
+
+    The columns are ``path``, ``length``, ``modificationTime`` and those that the names of the
+    folders below ``root`` give.
+    """
+    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.parquet", basePath=root)
+    return reader.load(list(folders)).drop("content")

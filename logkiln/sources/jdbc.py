@@ -70,14 +70,17 @@ class Database:
         }
         self._options = {key: value for key, value in options.items() if value is not None}
 
-    def create_if_absent(self, table: str, columns: Sequence[str], key: Sequence[str] = ()) -> None:
+    def create_if_absent(
+        self, table: str, columns: Sequence[str], key: Sequence[str] = (), index: str | None = None
+    ) -> None:
         parts = [f"{name} {self._types.get(name, 'BIGINT')}" for name in columns]
         if key:
             parts.append(f"PRIMARY KEY ({', '.join(key)})")
         try:
             self.execute(f"SELECT 1 FROM {table} WHERE 1 = 0")
         except Py4JJavaError:
-            self.execute(f"CREATE TABLE {table} ({', '.join(parts)})")
+            indexes = [f"CREATE INDEX {table}_{index} ON {table} ({index})"] if index else []
+            self.execute(f"CREATE TABLE {table} ({', '.join(parts)})", *indexes)
 
     def execute(self, *statements: str) -> None:
         """Run statements as one transaction."""

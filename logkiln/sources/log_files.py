@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from logkiln.functions.line_format import DATED_FILE, FILE_PREFIX, GZIP_SUFFIX
 from logkiln.operators.quality import file_inventory
@@ -129,6 +130,26 @@ def measure_log_files(spark: SparkSession, files: Sequence[LogFile]) -> DataFram
     return listed.join(measured, listed.columns, "left").fillna(0)
 
 
+def _watcher(spark: SparkSession, pattern: str, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.options(
+        pathGlobFilter=pattern,
+        recursiveFileLookup=True,
+        # By default, a file delivered over a week after its modification time would be skipped.
+        maxFileAge="36500d",
+    )
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def watch_arrivals(
+    spark: SparkSession, log_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The ``file_name`` of each arriving file that isn't empty, as a stream. None is opened."""
+    reader = _watcher(spark, f"{_PLAIN_GLOB}*", files_per_batch).format("binaryFile")
+    columns = "path string, modificationTime timestamp, length long, content binary"
+    files = reader.schema(columns).load(log_dir)
+    return files.select(F.substring_index("path", "/", -1).alias("file_name"))
+
+
 def watch_log_folder(
     spark: SparkSession, log_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -139,14 +160,6 @@ def watch_log_folder(
     """
 
     def watch(pattern: str) -> DataFrame:
-        reader = spark.readStream.options(
-            pathGlobFilter=pattern,
-            recursiveFileLookup=True,
-            # By default, a file delivered over a week after its modification time would be skipped.
-            maxFileAge="36500d",
-        )
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return _named_lines(reader.text(log_dir, lineSep="\n"))
+        return _named_lines(_watcher(spark, pattern, files_per_batch).text(log_dir, lineSep="\n"))
 
     return watch(_PLAIN_GLOB).union(rebalanced(watch(_PLAIN_GLOB + GZIP_SUFFIX)))

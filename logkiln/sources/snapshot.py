@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 from logkiln import schemas
 from logkiln.runtime import new_folder, rebalanced
 from logkiln.sources.tables import PARQUET_OPTIONS, Table, TableSpec
+from logkiln.sources.warehouse import OWN_TABLES
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -50,11 +51,13 @@ def register_requests(spark: SparkSession, data_dir: str) -> str:
 def publish(rows: DataFrame, table: str, database: str | None, *partition_by: str) -> DataFrame:
     """Make ``rows`` the whole content of a table in ``database``, and return them as read back.
 
-    Without a ``database`` the table goes to a fresh folder in the shared scratch space.
+    A table that warehouses have too gets the same layout as there. Without a ``database`` the rows
+    go to a fresh folder in the shared scratch space.
     """
     spark = rows.sparkSession
     if database:
-        target = Table(spark, database, TableSpec(table, rows.schema.toNullable(), partition_by))
+        own_layout = TableSpec(table, rows.schema.toNullable(), partition_by)
+        target = Table(spark, database, OWN_TABLES.get(table, own_layout))
         target.overwrite(rows)
         return target.read().select(*rows.columns)
     folder = new_folder(spark, "output")

@@ -1,7 +1,8 @@
-"""Managed Parquet tables in the Spark catalog, changed only through Spark's table commands."""
+"""Parquet tables in the Spark catalog, changed only through Spark's table commands."""
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Collection, Sequence
 from contextlib import nullcontext
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from logkiln.functions.clock import is_among
 from logkiln.operators.keys import join_null_safe
-from logkiln.runtime import rebalanced, uneven_files
+from logkiln.runtime import periods_in, rebalanced, uneven_files
 
 # Short row groups let several tasks share a file. Hashes never repeat, so building a dictionary of
 # them would be wasted.
@@ -25,6 +26,13 @@ PARQUET_OPTIONS = {
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_OVERWRITE_MODE = "partitionOverwriteMode"
+# With either of these on, Spark ignores the options that a statement gives for a table.
+_LEGACY_SETTINGS = (
+    "spark.sql.legacy.extraOptionsBehavior.enabled",
+    "spark.sql.legacy.readFileSourceTableCacheIgnoreOptions",
+)
+
 # One leaf folder of a table: the value of each partition column, as it stands in the path.
 Folder = tuple[str, ...]
 
@@ -36,13 +44,21 @@ def plain_name(name: str) -> str:
     return name
 
 
+class IncompatibleTableError(Exception):
+    """A table exists already, in a form that can't be written safely."""
+
+
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's layout. Its first partition column is the unit of replacing and dropping."""
+    """A table's layout. Its first partition column is the unit of replacing and dropping.
+
+    Without a ``location``, the table lies in its database's folder.
+    """
 
     name: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
+    location: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -54,6 +70,9 @@ class TableSpec:
 class Table:
     """One table, created if it is absent. Rows are matched to its columns by name.
 
+    A table that was made elsewhere may order its columns differently. If its format, columns or
+    partitioning differ, opening it raises ``IncompatibleTableError``, so nothing is written.
+
     Spark commits a write only after all its tasks have succeeded, so a lost executor costs a
     retry and nothing else. There are no locks: a table takes one writer at a time.
 
@@ -70,8 +89,15 @@ class Table:
         options = ", ".join(f"'{key}' '{value}'" for key, value in PARQUET_OPTIONS.items())
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({spec.schema.toDDL()}) USING parquet "
-            f"OPTIONS ({options}, partitionOverwriteMode 'dynamic') {partitioning}"
+            f"OPTIONS ({options}, {_OVERWRITE_MODE} 'dynamic') {partitioning} "
+            f"{'LOCATION :folder' if spec.location else ''}",
+            args={"folder": spec.location},
         )
+        found = json.loads(spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()[0][0])
+        self._check_layout(found)
+        self.location = found["location"]
+        self._is_external = found["type"] == "EXTERNAL"
+        self._write_options = self._options_to_keep_other_partitions(found)
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The current rows of the given partitions, or of all."""
@@ -83,7 +109,16 @@ class Table:
 
     def partitions(self) -> set[str]:
         """The values of the first partition column, as text. Reads only the catalog."""
-        return {folder[0] for folder in self._list_folders()}
+        return {folder[0] for folder in self.folders()}
+
+    def folders(self, partitions: Collection | None = None) -> set[Folder]:
+        """The leaf folders of the given partitions, or of all. Reads only the catalog."""
+        if partitions is None:
+            return self._list_folders()
+        # A stream asks for one partition per batch, which mustn't list all the earlier ones.
+        wanted = {str(value) for value in partitions}
+        found = self._list_folders(under=tuple(wanted) if len(wanted) == 1 else ())
+        return {folder for folder in found if folder[0] in wanted}
 
     def append(self, rows: DataFrame, rebalance: bool = True) -> None:
         self._insert(self._arranged(rows, rebalance), overwrite=False)
@@ -96,16 +131,23 @@ class Table:
             self._insert(self._arranged(rows), overwrite=True)
 
     def replace(self, partitions: Collection, rows: DataFrame, rebalance: bool = True) -> None:
-        """Make ``rows`` the content of ``partitions``. The old rows stay until the write is done.
+        """Make ``rows`` the content of ``partitions``. Old rows stay until the write is done."""
+        self.replace_folders(self.folders(partitions), rows, rebalance)
+
+    def replace_folders(
+        self, folders: Collection[Folder], rows: DataFrame, rebalance: bool = True
+    ) -> None:
+        """Like ``replace``, for single leaf folders.
 
         A dynamic overwrite leaves alone the folders that get no row, so those are then dropped.
         """
         rows = self._arranged(rows, rebalance)
-        if before := self._folders(partitions):
+        if folders:
             seen = Observation()
-            filled = F.collect_set(_folder_of_row(self.spec)).alias("filled")
+            filled = F.collect_set(_path_of_row(self.spec)).alias("filled")
             self._insert(rows.observe(seen, filled), overwrite=True)
-            self._drop_folders(before - set(map(tuple, seen.get["filled"])))
+            paths = set(seen.get["filled"])
+            self.drop_folders([folder for folder in folders if "/".join(folder) not in paths])
         else:
             self._insert(rows, overwrite=True)
 
@@ -126,38 +168,77 @@ class Table:
 
     def drop(self, partitions: Collection) -> None:
         """Drop whole partitions without touching any other. Absent ones are no error."""
-        self._drop_folders(self._folders(partitions))
+        self.drop_folders(self.folders(partitions))
+
+    def drop_folders(self, folders: Collection[Folder]) -> None:
+        """Like ``drop``, for single leaf folders.
+
+        A table with a location of its own keeps the files of a dropped partition, whose rows would
+        come back with the next write to it. Such partitions are emptied first.
+        """
+        if self._is_external:
+            nulls = ", ".join(["NULL"] * (len(self.spec.schema) - len(self.spec.partition_by)))
+            no_rows = f"SELECT * FROM VALUES ({nulls}) WHERE false"
+            for folder in folders:
+                clause = self._clause(folder, null=f"'{_NULL_PARTITION}'")
+                self.spark.sql(f"INSERT OVERWRITE {self.name} {clause} {no_rows}")
+        if folders:
+            clauses = ", ".join(map(self._clause, folders))
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
+
+    def _check_layout(self, found: dict) -> None:
+        def typed(schema: StructType) -> list[str]:
+            return sorted(field.simpleString().lower() for field in schema)
+
+        aspects = {
+            "format": (found.get("provider", found["type"]).lower(), "parquet"),
+            "columns": (typed(self.spark.table(self.name).schema), typed(self.spec.schema)),
+            "partitioning": (tuple(found.get("partition_columns", ())), self.spec.partition_by),
+        }
+        for aspect, (actual, needed) in aspects.items():
+            if actual != needed:
+                raise IncompatibleTableError(f"{self.name} has the {aspect} {actual}, not {needed}")
+
+    def _options_to_keep_other_partitions(self, found: dict) -> str:
+        """By Spark's default, an overwrite empties every partition, not just those it fills."""
+        stored = {key.lower(): value for key, value in found.get("storage_properties", {}).items()}
+        mode = stored.get(_OVERWRITE_MODE.lower(), "").lower()
+        if mode == "dynamic" or not self.spec.partition_by:
+            return ""
+        if mode or any(self.spark.conf.get(key).lower() == "true" for key in _LEGACY_SETTINGS):
+            raise IncompatibleTableError(f"{self.name} needs {_OVERWRITE_MODE} set to 'dynamic'")
+        return f"WITH ('{_OVERWRITE_MODE}' = 'dynamic')"
 
     def _arranged(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         rows = rows.select(*self.spec.columns)
         return rebalanced(rows, *self.spec.partition_by) if rebalance else rows
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+        target = f"{'OVERWRITE' if overwrite else 'INTO'} {self.name} {self._write_options}"
         with uneven_files(rows.sparkSession) if self.spec.partition_by else nullcontext():
-            rows.write.insertInto(self.name, overwrite)
+            rows.sparkSession.sql(f"INSERT {target} BY NAME SELECT * FROM {{rows}}", rows=rows)
 
     def _list_folders(self, under: Folder = ()) -> set[Folder]:
         narrowed = self._clause(under) if under else ""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name} {narrowed}").collect()
         return {tuple(part.partition("=")[2] for part in path.split("/")) for (path,) in listed}
 
-    def _folders(self, partitions: Collection) -> set[Folder]:
-        """A stream asks for one partition per batch, which mustn't list all the earlier ones."""
-        wanted = {str(value) for value in partitions}
-        found = self._list_folders(under=tuple(wanted) if len(wanted) == 1 else ())
-        return {folder for folder in found if folder[0] in wanted}
-
-    def _drop_folders(self, folders: Collection[Folder]) -> None:
-        if folders:
-            clauses = ", ".join(map(self._clause, folders))
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
-
-    def _clause(self, folder: Folder) -> str:
-        values = ("NULL" if text == _NULL_PARTITION else f"'{text}'" for text in folder)
+    def _clause(self, folder: Folder, null: str = "NULL") -> str:
+        values = (null if text == _NULL_PARTITION else f"'{text}'" for text in folder)
         pairs = map("{} = {}".format, self.spec.partition_by, values)
         return f"PARTITION ({', '.join(pairs)})"
 
 
-def _folder_of_row(spec: TableSpec) -> Column:
+def folders_in(rows: DataFrame, spec: TableSpec) -> set[Folder]:
+    """The folders in which ``rows`` belong."""
+    return {tuple(path.split("/")) for path in periods_in(rows, _path_of_row(spec))}
+
+
+def is_in_folders(spec: TableSpec, folders: Collection[Folder]) -> Column:
+    """A condition on the partition columns alone, so a scan opens no other folder."""
+    return _path_of_row(spec).isin(["/".join(folder) for folder in folders])
+
+
+def _path_of_row(spec: TableSpec) -> Column:
     texts = (F.col(name).cast("string") for name in spec.partition_by)
-    return F.struct(*(F.coalesce(text, F.lit(_NULL_PARTITION)) for text in texts))
+    return F.concat_ws("/", *(F.coalesce(text, F.lit(_NULL_PARTITION)) for text in texts))

@@ -10,6 +10,20 @@ from logkiln.schemas import STORED_COLUMNS
 REQUESTS_VIEW = "stg_requests"
 
 
+def once_per_key(by_day: str, by_file: str) -> str:
+    """SQL for the rows of both request tables; of several with one key, that loaded earliest.
+
+    A filter on ``event_date`` passes through it, and prunes the partitions of both tables.
+    """
+    columns = ", ".join([*STORED_COLUMNS, "event_date"])
+    return f"""(
+        SELECT {columns} FROM (
+            SELECT *, row_number() OVER (PARTITION BY event_date, ts, line_hash ORDER BY log_date) n
+            FROM (SELECT {columns}, NULL AS log_date FROM {by_day}
+                  UNION ALL SELECT {columns}, log_date FROM {by_file}))
+        WHERE n = 1)"""
+
+
 def define_requests_view(
     spark: SparkSession, view: str, table: str, temporary: bool = False
 ) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from logkiln import schemas
 from logkiln.schemas import PARSED_COLUMNS, STAGED_COLUMNS, STORED_COLUMNS, schema_of
 from logkiln.settings import Settings
-from logkiln.sources.dated_folders import read_dated_folders
+from logkiln.sources.dated_folders import from_folder_layout, read_dated_folders
 from logkiln.sources.external import ExternalMart, ExternalTable
 from logkiln.sources.tables import Table, TableSpec, plain_name
+from logkiln.sources.views import once_per_key
 
 STAGING = TableSpec("staged", schema_of(*PARSED_COLUMNS, "date"), ("date", "status"))
 STAGING_BY_HOUR = TableSpec(
@@ -22,7 +23,9 @@ STAGING_BY_HOUR = TableSpec(
 )
 REQUESTS = TableSpec("stg_access_log", schema_of(*STORED_COLUMNS, "event_date"), ("event_date",))
 REQUESTS_BY_FILE = TableSpec(
-    "requests_by_file", schema_of("log_date", *STORED_COLUMNS), ("log_date",)
+    "requests_by_file",
+    schema_of("log_date", *STORED_COLUMNS, "event_date"),
+    ("log_date", "event_date"),
 )
 REJECTED_ROWS = TableSpec(
     "rejected_rows", schema_of(*STAGED_COLUMNS, "bad_column", "found_length"), ("log_date",)
@@ -35,6 +38,15 @@ HOURLY_MART = TableSpec(
 )
 ERROR_MART = TableSpec("fct_errors_daily", schema_of(*schemas.ERROR_COLUMNS), ("log_date",))
 AUDIT = TableSpec("run_audit", schemas.AUDIT)
+OUTDATED_DAYS = TableSpec("outdated_mart_days", schema_of("event_date"))
+
+OWN_TABLES = {
+    spec.name: spec
+    for spec in (
+        STAGING, STAGING_BY_HOUR, REQUESTS, REQUESTS_BY_FILE, REJECTED_ROWS, UNPARSED_LINES,
+        HOURLY_MART, ERROR_MART, AUDIT, OUTDATED_DAYS,
+    )
+}
 
 
 class Warehouse:
@@ -44,26 +56,52 @@ class Warehouse:
         self.spark = spark
         self.settings = settings
         self.database = plain_name(settings.database)
-        location = " LOCATION :folder" if settings.warehouse_dir else ""
-        spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.database}{location}",
-            args={"folder": settings.warehouse_dir},
-        )
-        self.location = unquote(spark.catalog.getDatabase(self.database).locationUri).rstrip("/")
+        self.location = self._open_database(self.database, settings.warehouse_dir)
+        self._staging_database = self.database
+        if settings.staging_dir:
+            self._staging_database = f"{self.database}_staging"
+            self._open_database(self._staging_database, settings.staging_dir)
         self._tables: dict[str, Table] = {}
 
+    def _open_database(self, name: str, folder: str | None) -> str:
+        location = " LOCATION :folder" if folder else ""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{location}", args={"folder": folder})
+        return unquote(self.spark.catalog.getDatabase(name).locationUri).rstrip("/")
+
+    def _database_of(self, spec: TableSpec) -> str:
+        return self._staging_database if spec in (STAGING, STAGING_BY_HOUR) else self.database
+
     def table(self, spec: TableSpec) -> Table:
         if spec.name not in self._tables:
-            self._tables[spec.name] = Table(self.spark, self.database, spec)
+            self._tables[spec.name] = Table(self.spark, self._database_of(spec), spec)
         return self._tables[spec.name]
 
+    def existing(self, *specs: TableSpec) -> list[Table]:
+        """Those of the tables that some job has created already."""
+        exists = self.spark.catalog.tableExists
+        return [self.table(s) for s in specs if exists(f"{self._database_of(s)}.{s.name}")]
+
     @property
     def requests(self) -> Table:
         """The request table: one row per key, divided by the UTC date of the request."""
         return self.table(replace(REQUESTS, name=self.settings.requests_table))
 
+    def request_tables(self) -> list[Table]:
+        """The request table and, once files have been loaded whole, the table that holds those."""
+        return [self.requests, *self.existing(REQUESTS_BY_FILE)]
+
+    def requests_relation(self) -> str:
+        """SQL for all loaded requests with their ``event_date``, each key once."""
+        names = [table.name for table in self.request_tables()]
+        for name in names:
+            self.spark.catalog.refreshTable(name)
+        return once_per_key(*names) if len(names) > 1 else names[0]
+
+    def dated_requests(self) -> DataFrame:
+        return self.spark.sql(f"SELECT * FROM {self.requests_relation()}")
+
     def stored_requests(self) -> DataFrame:
-        return self.requests.read().select(*STORED_COLUMNS)
+        return self.dated_requests().select(*STORED_COLUMNS)
 
     def sql(self, statement: str, /, **parameters) -> DataFrame:
         """Run SQL in which tables go by their bare names. An unbound ``:name`` is an error."""
@@ -86,7 +124,7 @@ class Warehouse:
 
     @property
     def staging_root(self) -> str:
-        return f"{self.location}/{STAGING.name}"
+        return self.table(STAGING).location
 
     def staged_dates(self, among: Collection[dt.date] | None = None) -> list[dt.date]:
         """The log dates that have rows in the staging area, ascending."""
@@ -94,5 +132,9 @@ class Warehouse:
         return sorted(date for date in dates if among is None or date in among)
 
     def staged_rows(self, dates: Collection[dt.date] | None = None) -> DataFrame:
-        """The staged rows of the given log dates, or of all."""
-        return read_dated_folders(self.spark, self.staging_root, self.staged_dates(dates))
+        """The staged rows of the given log dates, or of all, from a compacted copy if any."""
+        dates, copies = self.staged_dates(dates), self.existing(STAGING_BY_HOUR)
+        in_copy = copies[0].partitions() if copies else ()
+        compacted = {date for date in dates if str(date) in in_copy}
+        rows = read_dated_folders(self.spark, self.staging_root, sorted(set(dates) - compacted))
+        return rows.union(from_folder_layout(copies[0].read(compacted))) if compacted else rows

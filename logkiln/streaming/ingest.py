@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logkiln.functions.clock import HOUR, epoch_seconds, event_hour
+from logkiln.functions.clock import HOUR, epoch_seconds, hours_in
 from logkiln.operators import keys, parsing
 from logkiln.operators.quality import split_by_limits
 from logkiln.plans.loading import insert_missing
-from logkiln.runtime import cached, concurrently, periods_in, use_all_cores
+from logkiln.runtime import cached, concurrently, use_all_cores
 from logkiln.schemas import KEY, PARSED_COLUMNS, STAGED_COLUMNS, STORED_COLUMNS, schema_of
 from logkiln.sources.dated_folders import from_folder_layout, to_folder_layout
 from logkiln.sources.tables import PARQUET_OPTIONS, Table, TableSpec
@@ -108,7 +108,7 @@ def start_loading(
 ) -> StreamingQuery:
     """Add each arriving line to the request table once, however often or late it comes.
 
-    The table itself is the memory: a batch is checked against the keys of the days it touches.
+    The table itself is the memory: a batch is checked against the keys of the hours it touches.
     """
     requests = warehouse.requests
     unparsed_lines, rejected_rows = map(warehouse.table, (LIVE_UNPARSED_LINES, LIVE_REJECTED_ROWS))
@@ -121,7 +121,7 @@ def start_loading(
         with cached(rows.withColumn("line", F.when(~is_parsed, F.col("line")))) as rows:
             fitting, rejected = split_by_limits(rows.where(is_parsed).select(*STAGED_COLUMNS))
             unparsed = parsing.unparsed(rows.select("file_name", "line"), "file_name")
-            hours = periods_in(rows.where(is_parsed), event_hour())
+            hours = hours_in(rows.where(is_parsed))
             concurrently(
                 batch.sparkSession,
                 partial(insert_missing, requests, keys.earliest_per_key(fitting), hours),

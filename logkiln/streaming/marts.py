@@ -1,8 +1,8 @@
 """The two marts, kept current batch by batch.
 
 No row is too late and addresses are counted exactly, so what has been seen must be kept for good.
-That belongs in tables divided by day rather than in a state store: a batch reads only the days it
-touches, and old days cost nothing but disk.
+That belongs in partitioned tables rather than in a state store: a batch reads only the partitions
+it touches, and old ones cost nothing but disk.
 """
 
 from dataclasses import replace
@@ -11,27 +11,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logkiln.functions.clock import day_of, event_hour, is_among
+from logkiln.functions.clock import day_of, event_hour, hours_in, is_among
 from logkiln.operators import marts
 from logkiln.operators.keys import join_null_safe
-from logkiln.plans.loading import insert_missing, read_hours
-from logkiln.runtime import cached, periods_in, use_all_cores
-from logkiln.schemas import ERROR_COLUMNS, ERROR_GROUP, HOURLY_COLUMNS, schema_of
-from logkiln.sources.tables import TableSpec
+from logkiln.plans.compaction import compact
+from logkiln.runtime import cached, periods_in, use_all_cores, written_out
+from logkiln.schemas import ERROR_COLUMNS, ERROR_GROUP, HOURLY_COLUMNS, KEY, schema_of
+from logkiln.sources.tables import Table, TableSpec
 from logkiln.sources.warehouse import ERROR_MART, HOURLY_MART, Warehouse
 from logkiln.streaming.runner import start_batches
 
 LIVE_HOURLY_MART = replace(HOURLY_MART, name="live_requests_hourly")
 LIVE_ERROR_MART = replace(ERROR_MART, name="live_errors_daily")
-SEEN_LINES = TableSpec(
-    "live_seen_lines", schema_of(*marts.HOURLY_INPUT, "event_date"), ("event_date",)
+SEEN_LINES = TableSpec("live_seen_lines", schema_of(*marts.HOURLY_INPUT, "hour"), ("hour",))
+ERROR_ADDRESSES = TableSpec(
+    "live_error_addresses", schema_of(*ERROR_GROUP, "remote_ip"), ("log_date", "status")
 )
 ERROR_TALLIES = TableSpec(
-    "live_error_tallies",
-    schema_of(*ERROR_GROUP, "remote_ip", "error_count", "batch_id"),
-    ("batch_id", "log_date"),
+    "live_error_tallies", schema_of(*ERROR_COLUMNS, "batch_id"), ("batch_id",)
 )
 
+BATCHES_PER_COMPACTION = 16
+
 
 def start_hourly_mart(
     warehouse: Warehouse, lines: DataFrame, interval: str | None = None
@@ -44,11 +45,12 @@ def start_hourly_mart(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(marts.distinct_hourly_input(use_all_cores(batch))) as rows:
-            hours = periods_in(rows, event_hour())
-            insert_missing(seen, rows, hours)
-        if hours:
-            with cached(marts.hourly_requests_by_day(read_hours(seen, hours))) as changed:
-                mart.upsert(set(map(day_of, hours)), changed, ["hour_bucket"])
+            if not (hours := hours_in(rows)):
+                return
+            unseen = rows.join(seen.read(hours).select(*KEY), list(KEY), "left_anti")
+            seen.append(unseen.withColumn("hour", event_hour().cast("int")))
+        with cached(marts.hourly_requests_by_day(seen.read(hours).drop("hour"))) as changed:
+            mart.upsert(set(map(day_of, hours)), changed, ["hour_bucket"])
 
     return start_batches(warehouse, LIVE_HOURLY_MART.name, lines, handle, interval)
 
@@ -62,33 +64,48 @@ def start_error_mart(
 ) -> StreamingQuery:
     """Maintain the daily error mart from a stream of stored requests.
 
-    A batch writes its counts per group and address under its own id, so a replay can't add them
-    twice. The groups that it touched are then summed over all batches.
+    A group grows by the batch's errors and by the addresses that it hasn't had before. The new
+    totals are written down before anything else changes, so a replay can't add to them twice.
     """
-    tallies, mart = map(warehouse.table, (ERROR_TALLIES, LIVE_ERROR_MART))
+    seen, tallies, mart = map(warehouse.table, (ERROR_ADDRESSES, ERROR_TALLIES, LIVE_ERROR_MART))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = marts.error_requests(batch).groupBy(*ERROR_GROUP, "remote_ip")
-        with cached(counts.agg(F.count("*").alias("error_count"))) as tally:
-            days = periods_in(tally, "log_date")
-            if not days:
-                return
-            tallies.replace([batch_id], tally.withColumn("batch_id", F.lit(batch_id)))
-            groups = tally.select(*ERROR_GROUP).distinct()
-            totals = (
-                tallies.read()
-                .where(is_among("log_date", days))
-                .groupBy(*ERROR_GROUP)
-                .agg(
-                    F.sum("error_count").alias("error_count"),
-                    F.count_distinct("remote_ip").alias("affected_ips"),
-                )
-            )
-            changed = join_null_safe(totals, groups, ERROR_GROUP, "left_semi")
-            mart.upsert(days, changed, ERROR_GROUP, superseded=groups)
+        pairs = marts.error_requests(batch).groupBy(*ERROR_GROUP, "remote_ip")
+        pairs = written_out(pairs.agg(F.count("*").alias("error_count")))
+        if not (days := periods_in(pairs, "log_date")):
+            return
+        unseen = written_out(_unseen(pairs, seen, days))
+        if str(batch_id) not in tallies.partitions():
+            totals = _new_totals(mart.read(days), pairs, unseen)
+            tallies.replace([batch_id], totals.withColumn("batch_id", F.lit(batch_id)))
+        seen.append(unseen)
+        mart.upsert(days, tallies.read([batch_id]), ERROR_GROUP)
+        tallies.drop(tallies.partitions() - {str(batch_id)})
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            compact(seen, days, BATCHES_PER_COMPACTION - 1)
 
     return start_batches(warehouse, LIVE_ERROR_MART.name, requests, handle, interval)
 
 
+def _unseen(pairs: DataFrame, seen: Table, days: list) -> DataFrame:
+    """The pairs of group and address that are new. Only their days and statuses are read."""
+    nearby = seen.read(days).where(is_among("status", periods_in(pairs, "status")))
+    # Narrowing to the batch's own pairs first spares a small batch any shuffle of stored ones.
+    known = join_null_safe(nearby, pairs, seen.spec.columns, "left_semi")
+    return join_null_safe(pairs, known, seen.spec.columns, "left_anti")
+
+
+def _new_totals(stored: DataFrame, pairs: DataFrame, unseen: DataFrame) -> DataFrame:
+    none, new_address = F.lit(0), F.col("remote_ip").isNotNull().cast("int")
+    return (
+        join_null_safe(stored, pairs, ERROR_GROUP, "left_semi")
+        .select(*ERROR_COLUMNS)
+        .union(pairs.select(*ERROR_GROUP, "error_count", none))
+        .union(unseen.select(*ERROR_GROUP, none, new_address))
+        .groupBy(*ERROR_GROUP)
+        .agg(*(F.sum(name).alias(name) for name in ("error_count", "affected_ips")))
+    )
+
+
 def error_mart(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(LIVE_ERROR_MART).read().select(*ERROR_COLUMNS)

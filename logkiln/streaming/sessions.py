@@ -1,26 +1,32 @@
 """Each address's visits, extended and joined as requests arrive in any order.
 
 Spark's session windows either close sessions for good or emit all of them in every batch. Here
-the sessions stay in a table divided by the day they end on, so that a batch looks no further back
-than its oldest request, and a late request can still join two old sessions.
+the sessions stay in a table divided by the quarter of a day in which they end, and within that by
+the day on which they start. A batch opens only the folders whose span of time it can meet, and a
+late request can still join two old sessions of any length.
 """
 
+from bisect import bisect_left
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logkiln.functions.clock import DAY, epoch_seconds, slot
 from logkiln.operators.sessions import IDLE_SECONDS, SESSION_COLUMNS, join_pieces, session_pieces
 from logkiln.runtime import cached, periods_in
 from logkiln.schemas import schema_of
-from logkiln.sources.tables import TableSpec
+from logkiln.sources.tables import Table, TableSpec
 from logkiln.sources.warehouse import Warehouse
 from logkiln.streaming.runner import start_batches
 
-SESSIONS = TableSpec("live_sessions", schema_of(*SESSION_COLUMNS, "end_date"), ("end_date",))
+_SPAN = ("end_quarter", "start_day")
+_QUARTERS_PER_DAY = 4
+_QUARTER = DAY // _QUARTERS_PER_DAY
+
+SESSIONS = TableSpec("live_sessions", schema_of(*SESSION_COLUMNS, *_SPAN), _SPAN)
 SESSION_CHANGES = TableSpec(
-    "live_session_changes",
-    schema_of(*SESSION_COLUMNS, "end_date", "change", "batch_id"),
-    ("batch_id",),
+    "live_session_changes", schema_of(*SESSION_COLUMNS, *_SPAN, "change", "batch_id"), ("batch_id",)
 )
 
 
@@ -37,12 +43,12 @@ def start_sessions(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if str(batch_id) not in change_log.partitions():
             with cached(session_pieces(batch)) as pieces:
-                changes = _changes(pieces, table.read()).withColumn("batch_id", F.lit(batch_id))
-                change_log.replace([batch_id], changes)
+                changes = _changes(pieces, sessions_near(table, pieces))
+                change_log.replace([batch_id], changes.withColumn("batch_id", F.lit(batch_id)))
         changes = change_log.read([batch_id])
-        if days := periods_in(changes, "end_date"):
+        if quarters := periods_in(changes, "end_quarter"):
             key = ["remote_ip", "session_start"]
-            table.upsert(days, changes.where("change > 0"), key, superseded=changes)
+            table.upsert(quarters, changes.where("change > 0"), key, superseded=changes)
         change_log.drop([batch_id - 1])
 
     return start_batches(warehouse, SESSIONS.name, requests, handle, interval)
@@ -52,20 +58,31 @@ def live_sessions(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(SESSIONS).read().select(*SESSION_COLUMNS)
 
 
+def sessions_near(table: Table, pieces: DataFrame) -> DataFrame:
+    """The stored sessions of the partitions that reach to within the idle time of a piece."""
+    earliest = F.floor((epoch_seconds("session_start") - IDLE_SECONDS) / _QUARTER)
+    latest = F.floor((epoch_seconds("session_end") + IDLE_SECONDS) / _QUARTER)
+    touched = sorted(periods_in(pieces, F.explode(F.sequence(earliest, latest))))
+
+    def is_touched(end_quarter: int, start_day: int) -> bool:
+        first = bisect_left(touched, start_day * _QUARTERS_PER_DAY)
+        return first < len(touched) and touched[first] <= end_quarter
+
+    spans = (map(int, folder) for folder in table.folders())
+    return table.read({end for end, start in spans if is_touched(end, start)})
+
+
 def _changes(pieces: DataFrame, stored: DataFrame) -> DataFrame:
     """The sessions that new pieces take away (``change`` -1) and bring about (+1)."""
-    reach = F.timestamp_add("SECOND", F.lit(-IDLE_SECONDS), F.min("session_start"))
-    (first_day,) = pieces.agg(F.unix_date(F.to_date(reach))).first()
-    before = (
-        stored.where(F.col("end_date") >= F.date_from_unix_date(F.lit(first_day)))
-        .join(pieces.select("remote_ip").distinct(), "remote_ip", "left_semi")
-        .select(*SESSION_COLUMNS)
-    )
+    addresses = pieces.select("remote_ip").distinct()
+    before = stored.join(addresses, "remote_ip", "left_semi").select(*SESSION_COLUMNS)
     after = join_pieces(before.unionByName(pieces))
     return (
         before.withColumn("change", F.lit(-1))
         .unionByName(after.withColumn("change", F.lit(1)))
         .groupBy(*SESSION_COLUMNS)
-        .agg(F.sum("change").alias("change"), F.to_date("session_end").alias("end_date"))
+        .agg(F.sum("change").alias("change"))
         .where("change <> 0")
+        .withColumn("end_quarter", slot("session_end", _QUARTER))
+        .withColumn("start_day", slot("session_start", DAY))
     )

@@ -1,7 +1,6 @@
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from logkiln.plans import archiving, staging
 from logkiln.sources.audit_trail import AuditTrail
@@ -17,6 +16,7 @@ from tests.support import (
     request,
     stage,
     staged_frame,
+    stopping_after_write_to,
 )
 
 ROWS = [
@@ -25,12 +25,13 @@ ROWS = [
 
 
 def sync(warehouse):
-    """Archive, check that it is exact and lost no file, and return the folders that got one."""
+    """Archive, check that any reader sees the staged rows, and return the folders written to."""
     root = warehouse.settings.archive_root
     before = data_files(root)
     archiving.archive_days(warehouse)
+    plain_read = warehouse.spark.read.parquet
     assert bag(archiving.read_archive(warehouse)) == bag(warehouse.staged_rows())
-    assert before.items() <= data_files(root).items()
+    assert bag(plain_read(root)) == bag(plain_read(warehouse.staging_root))
     return sorted(name.rpartition("/")[0] for name, _ in data_files(root).items() - before.items())
 
 
@@ -84,7 +85,7 @@ def test_files_with_equal_content_are_each_archived_once(spark, archived):
         archived.table(STAGING).append(to_folder_layout(staged_frame(spark, ROWS[1:2])))
         assert sync(archived) == ["date=2026-03-08/status=404"]
     stage(archived, ROWS + ROWS[:1])
-    assert sync(archived) == []
+    assert sync(archived) == ["date=2026-03-08/status=404"]
 
 
 def test_content_that_comes_back_is_copied_again(archived):
@@ -94,17 +95,28 @@ def test_content_that_comes_back_is_copied_again(archived):
     assert len(sync(archived)) == 3
 
 
-def test_a_pass_that_stopped_after_copying_is_completed_by_the_next(archived, monkeypatch):
-    def stop(*args, **kwargs):
-        raise Stopped
-
+def test_a_pass_that_stopped_after_copying_is_completed_by_the_next(archived):
     stage(archived, [request("corrected", at(8))])
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(DataFrameWriter, "json", stop)
+    table = archiving.archive_table(archived).spec.name
+    with stopping_after_write_to(table), pytest.raises(Stopped):
         archiving.archive_days(archived)
     assert sync(archived) == []
 
 
+def test_an_unchanged_date_is_recognised_without_reading_it(archived, monkeypatch):
+    monkeypatch.setattr(archiving, "scan_dated_folders", None)
+    assert sync(archived) == []
+
+
+def test_a_changed_date_leaves_everything_else_under_the_root(archived):
+    root = Path(archived.settings.archive_root)
+    (root / "notes.txt").write_text("kept by hand")
+    other_date = data_files(root / "date=2026-03-09")
+    stage(archived, [request("only", at(8), status=301)])
+    archiving.archive_days(archived)
+    assert (root / "notes.txt").exists() and data_files(root / "date=2026-03-09") == other_date
+
+
 def test_a_date_that_is_no_longer_staged_stays_archived(archived):
     before = data_files(archived.settings.archive_root)
     staging.drop_staged(archived, [march(8)])

@@ -137,3 +137,11 @@ def test_the_password_comes_from_the_environment_and_is_never_shown(tmp_path, mo
     settings = Settings.from_file(tmp_path / "settings.toml")
     assert settings.jdbc.password == "not-a-real-password"
     assert "not-a-real-password" not in repr(settings)
+
+
+def test_watched_files_are_loaded_and_an_address_is_erased(run, warehouse, tmp_path):
+    assert run("watch") == 0
+    assert paths(warehouse.stored_requests()) == ["/", "/a"]
+    (tmp_path / "addresses.txt").write_text("10.0.0.1\n")
+    assert run("erase", tmp_path / "addresses.txt") == 0
+    assert warehouse.stored_requests().isEmpty() and modelling.hourly_mart(warehouse).isEmpty()

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 from logkiln.plans.compaction import compact_requests
 from tests.support import at, bag, march, request, rewritten_folders, store, table_files
 
@@ -10,7 +12,7 @@ def test_only_scattered_days_are_rewritten_and_no_row_changes(warehouse):
 
     report = compact_requests(warehouse, max_small_files=2)
 
-    assert sorted(report.collect()) == [(march(7), 1, 1, 1, 1), (march(8), 3, 3, 3, 1)]
+    assert report.collect() == [(march(8), 3, 3, 3, 1)]
     assert bag(warehouse.stored_requests()) == rows
     after = table_files(warehouse, "stg_access_log")
     assert rewritten_folders(before, after) == {"event_date=2026-03-08"}
@@ -21,3 +23,12 @@ def test_only_scattered_days_are_rewritten_and_no_row_changes(warehouse):
 
 def test_an_empty_table_has_nothing_to_compact(warehouse):
     assert compact_requests(warehouse).isEmpty()
+
+
+def test_the_files_of_tidy_days_are_never_opened(warehouse):
+    for day in (7, 8, 8):
+        store(warehouse, [request(f"{day}", at(day))])
+    # Deliberately corrupted, so that opening it would fail.
+    (tidy,) = Path(warehouse.settings.warehouse_dir).glob("*/event_date=2026-03-07/*.parquet")
+    tidy.write_bytes(b"no Parquet")
+    assert compact_requests(warehouse, max_small_files=1).collect() == [(march(8), 2, 2, 2, 1)]

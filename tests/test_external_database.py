@@ -112,3 +112,21 @@ def test_unknown_databases_and_oversized_batches_are_refused(spark):
         ExternalTable(spark, JdbcSettings("jdbc:other://db.example/logs"))
     with pytest.raises(ValueError, match="batch_rows"):
         JdbcSettings("jdbc:mysql://db.example/logs", batch_rows=200_001)
+
+
+def test_a_stray_old_row_fetches_no_keys_of_the_days_between(spark, jdbc, monkeypatch):
+    table = ExternalTable(spark, jdbc)
+    table.create_if_absent()
+    stored = [request(f"{day}", at(day)) for day in range(1, 10)]
+    table.insert_missing(requests_frame(spark, stored))
+    fetched, read = [], Database.read
+
+    def noting(*args):
+        fetched.extend(paths(read(*args)))
+        return read(*args)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Database, "read", noting)
+        table.insert_missing(requests_frame(spark, [stored[0], request("new", at(9))]))
+    assert (fetched, table.read().count()) == (["/1", "/9"], 10)
+    Database(spark, jdbc).execute("DROP INDEX stg_access_log_ts")

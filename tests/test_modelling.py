@@ -4,14 +4,18 @@ from logkiln.operators import marts
 from logkiln.plans import loading, modelling, retention
 from logkiln.sources.audit_trail import AuditTrail
 from tests.support import (
+    Stopped,
+    assert_marts_are_current,
     at,
     bag,
     march,
+    paths,
     record,
     request,
     requests_frame,
     rewritten_folders,
     stage,
+    stopping_after_write_to,
     store,
     table_files,
 )
@@ -19,12 +23,6 @@ from tests.support import (
 MART_TABLES = ("fct_requests_hourly", "fct_errors_daily")
 
 
-def assert_marts_are_current(warehouse):
-    stored = warehouse.stored_requests()
-    assert bag(modelling.hourly_mart(warehouse)) == bag(marts.hourly_requests(stored))
-    assert bag(modelling.error_mart(warehouse)) == bag(marts.daily_errors(stored))
-
-
 @pytest.fixture
 def built(warehouse):
     store(warehouse, [request(f"{day}", at(day, 2), status=500) for day in (6, 7, 8)])
@@ -95,3 +93,38 @@ def test_marts_are_selected_by_name_or_tag():
     assert selected("fct_errors_daily", "stg_requests") == ("fct_errors_daily",)
     with pytest.raises(ValueError, match="tag:other"):
         selected("tag:other")
+
+
+def test_a_refresh_builds_absent_marts_whole(warehouse):
+    store(warehouse, [request(f"{day}", at(day), status=500) for day in (6, 7, 8)])
+    modelling.refresh_marts(warehouse, [march(8)])
+    assert_marts_are_current(warehouse)
+
+
+def test_a_merge_refreshes_its_days_even_if_it_has_to_be_run_again(built):
+    stage(built, [request("7", at(7, 2), status=500, bytes=999)])
+    with stopping_after_write_to("stg_access_log"), pytest.raises(Stopped):
+        loading.merge(built)
+    assert loading.merge(built).isEmpty()
+    assert bag(modelling.hourly_mart(built), "total_bytes") == {(10,): 2, (999,): 1}
+
+
+def test_a_load_by_file_reaches_both_marts_with_each_key_once(built):
+    shared = request("shared", at(9, 0), status=404)
+    stage(built, [shared, shared | {"log_date": march(8)}, request("8", at(8, 2), status=500)])
+    loading.replace_files(built)
+    modelling.refresh_outdated(built)
+    assert paths(built.stored_requests()) == ["/6", "/7", "/8", "/shared"]
+    assert_marts_are_current(built)
+
+    retention.delete_day(built, march(9))
+    modelling.build_marts(built)
+    assert modelling.error_mart(built).count() == 3
+
+
+def test_folding_merges_case_and_accents_but_nothing_else(spark):
+    groups = [["straße", "STRAẞE"], ["Ⅷ", "ⅷ"], ["\u304c", "\u304b\u3099"], ["Café", "cafe\u0301"]]
+    groups += [["ΣΟΦΌΣ", "σοφος"], ["a b"], ["a\u00a0b"], ["a-b"], ["ab"], ["ab/"], ["null"], [None]]
+    rows = [request(f"{path}", at(8), path=path, status=404) for group in groups for path in group]
+    folded = marts.daily_errors_folded(requests_frame(spark, rows))
+    assert set(bag(folded, "path_clean", "error_count")) == {(min(g), len(g)) for g in groups}

@@ -157,3 +157,26 @@ def test_a_deleted_day_can_be_restored_from_the_archive(warehouse):
         runs.restore(warehouse, [march(8), march(9)])
     runs.restore(warehouse, [march(9)])
     assert (bag(warehouse.stored_requests()), warehouse.staged_dates()) == (before, [])
+
+
+@pytest.mark.parametrize(
+    "trail",
+    [
+        [("parse", "success"), ("gcs", "success"), ("gcs", "failed")],
+        [*((step, "success") for step in ALL_STEPS), ("dq", "success")],
+    ],
+)
+def test_an_earlier_archive_row_does_not_excuse_a_resumed_day(warehouse, trail):
+    stage(warehouse, [request("a", at(8))])
+    for step, status in trail:
+        record(warehouse, march(8), step, status)
+    runs.resume(warehouse)
+    assert paths(archiving.read_archive(warehouse)) == ["/a"]
+    assert audit_steps(warehouse)[len(trail) :] == [(8, step, "success") for step in ALL_STEPS[1:]]
+
+
+def test_restoring_a_day_brings_back_its_late_rows_but_not_the_rest_of_their_batch(warehouse):
+    runs.backfill(warehouse, march(8), march(9))
+    retention.delete_day(warehouse, march(9))
+    runs.restore(warehouse, [march(8)])
+    assert paths(warehouse.stored_requests()) == ["/a", "/b", "/c"]

@@ -1,26 +1,36 @@
 """Each stream is restarted for every delivery, and is also stopped in the middle of a batch."""
 
+import datetime as dt
 import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from logkiln import schemas
+from logkiln.functions.clock import hours_in, within_hours
 from logkiln.operators import marts as batch_marts
 from logkiln.operators import sessions as batch_sessions
+from logkiln.plans import archiving, loading
 from logkiln.runtime import small_frame
-from logkiln.sources.log_files import watch_log_folder
-from logkiln.streaming import ingest, marts, monitors, sessions
+from logkiln.sources.log_files import watch_arrivals, watch_log_folder
+from logkiln.sources.warehouse import REJECTED_ROWS
+from logkiln.streaming import ingest, marts, monitors, runs, sessions
 from tests.snapshots import odd_tables
 from tests.support import (
+    assert_marts_are_current,
     at,
+    audit_steps,
     bag,
     line,
     march,
     paths,
+    physical_plan,
     request,
+    requests_frame,
+    rewritten_folders,
     stopping_after_write_to,
     store,
+    table_files,
     write_log,
 )
 
@@ -163,3 +173,80 @@ def test_a_late_request_joins_two_sessions_across_midnight(warehouse, feed):
     requests.deliver([request("b", at(8, 0, 10), status=404)])
     joined = ("10.0.0.1", at(7, 23, 40), at(8, 0, 40), 3, 1, 20)
     assert sessions.live_sessions(warehouse).collect() == [joined]
+
+
+def test_a_batch_filters_stored_rows_by_ranges_that_reach_the_scan(spark, warehouse):
+    rows = [request(f"{hour}", at(8, hour, 59, 59)) for hour in range(5)]
+    store(warehouse, rows)
+    nearby = loading.read_hours(warehouse.requests, hours_in(requests_frame(spark, rows[::2])))
+    assert paths(nearby) == ["/0", "/2", "/4"]
+    assert "PushedFilters: [Or(" in physical_plan(nearby)
+
+
+def test_very_many_scattered_hours_make_a_short_condition_that_covers_them(spark):
+    times = [dt.datetime(1969, 6, 1) + dt.timedelta(hours=n * n) for n in range(500)]
+    rows = requests_frame(spark, [request(f"{ts}", ts) for ts in times])
+    condition = within_hours(hours_in(rows))
+    assert rows.where(condition).count() == 500 and str(condition).count("ts >=") <= 64
+
+
+def test_the_error_mart_keeps_no_more_state_after_many_batches(warehouse, feed, monkeypatch):
+    monkeypatch.setattr(marts, "BATCHES_PER_COMPACTION", 2)
+    requests = feed(marts.start_error_mart, schemas.STORED)
+    for number, stop in enumerate([None, marts.ERROR_ADDRESSES.name, None, None]):
+        failed = [request("a", at(8), status=404, remote_ip=f"{ip}") for ip in (0, number)]
+        requests.deliver(failed, stop)
+    assert marts.error_mart(warehouse).collect() == [(march(8), "/a", 404, 8, 4)]
+    for spec in (marts.ERROR_TALLIES, marts.ERROR_ADDRESSES):
+        assert len(table_files(warehouse, spec.name)) == 1
+
+
+def test_an_old_request_opens_only_the_sessions_that_it_can_meet(spark, warehouse, feed):
+    long_visit = [at(4, 0) + dt.timedelta(minutes=30 * n) for n in range(100)]
+    times = [*long_visit, *(at(day, hour) for day in (1, 2, 9) for hour in (3, 15))]
+    requests = feed(sessions.start_sessions, schemas.STORED)
+    requests.deliver([request(f"{ts}", ts) for ts in times])
+    before = table_files(warehouse, sessions.SESSIONS.name)
+
+    late = [request("stray", dt.datetime(1999, 1, 1)), request("inside", at(4, 9, 5))]
+    pieces = batch_sessions.session_pieces(requests_frame(spark, late))
+    near = sessions.sessions_near(warehouse.table(sessions.SESSIONS), pieces)
+    assert bag(near, "requests") == {(100,): 1}
+
+    requests.deliver(late)
+    assert bag(sessions.live_sessions(warehouse), "requests") == {(101,): 1, (1,): 7}
+    assert len(rewritten_folders(before, table_files(warehouse, sessions.SESSIONS.name))) == 2
+
+
+def test_absurd_sizes_do_not_stop_the_session_stream(warehouse, feed):
+    huge = [request(name, at(8), bytes=2**63 - 1) for name in "ab"]
+    feed(sessions.start_sessions, schemas.STORED).deliver(huge)
+    assert bag(sessions.live_sessions(warehouse), "requests", "total_bytes") == {(2, None): 1}
+
+
+def test_arriving_files_reach_both_marts_and_a_date_is_judged_whole(spark, warehouse, log_dir):
+    def run():
+        runs.start_runs(warehouse, watch_arrivals(spark, str(log_dir))).awaitTermination()
+        assert_marts_are_current(warehouse)
+        return paths(warehouse.stored_requests())
+
+    spilled = line(at(9, 0), "/spilled", 500)
+    write_log(log_dir, "access.log-20260309.gz", [line(at(9), "/b"), spilled])
+    write_log(log_dir, "access.log-20260310", [line(at(11, 0), "/withdrawn", 404)])
+    write_log(log_dir, "access.log-20260308.bak", [GARBAGE])
+    assert run() == ["/b", "/spilled", "/withdrawn"]
+
+    write_log(log_dir, "access.log-20260308", [line(at(9, 0, 1), "/a"), spilled])
+    write_log(log_dir / "web-2", "access.log-20260309", [line(at(9), "/unfit", ip="x" * 46)])
+    write_log(log_dir, "access.log-20260310.gz", [GARBAGE])
+    with stopping_after_write_to("requests_by_file"), pytest.raises(StreamingQueryException):
+        run()
+    assert run() == ["/a", "/b", "/spilled"]
+    assert paths(archiving.read_archive(warehouse, [march(9)])) == ["/b", "/spilled", "/unfit"]
+    assert paths(warehouse.table(REJECTED_ROWS).read()) == ["/unfit"]
+    assert warehouse.staged_dates() == [march(10)]
+
+    trail = audit_steps(warehouse)
+    assert (10, "dq", "failed") in trail and trail[-1] == (9, "dbt", "success")
+    run()
+    assert audit_steps(warehouse) == trail

@@ -1,10 +1,25 @@
 import pytest
+from pyspark.sql.types import StructType
 
+from logkiln.operators import queries
+from logkiln.plans import loading, modelling
 from logkiln.runtime import small_frame
-from logkiln.schemas import schema_of
+from logkiln.schemas import AUDIT, STORED, schema_of
 from logkiln.sources import snapshot, views
-from logkiln.sources.tables import TableSpec
-from tests.support import at, bag, march, paths, physical_plan, request, store
+from logkiln.sources.tables import IncompatibleTableError, TableSpec
+from logkiln.sources.warehouse import OWN_TABLES
+from tests.support import (
+    at,
+    audit_steps,
+    bag,
+    march,
+    paths,
+    physical_plan,
+    request,
+    requests_frame,
+    stage,
+    store,
+)
 
 SPEC = TableSpec("things", schema_of("log_date", "path", "requests"), ("log_date",))
 
@@ -77,3 +92,57 @@ def test_one_day_is_read_from_its_partition(spark, warehouse):
     assert "InMemoryFileIndex(1 paths)" in physical_plan(rows)
     with pytest.raises(ValueError, match="must be given"):
         views.requests_on_day(spark, table=warehouse.requests.name, day=None)
+
+
+def reversed_columns(schema):
+    return StructType(schema.fields[::-1]).toDDL()
+
+
+@pytest.mark.parametrize("has_location", [False, True])
+def test_a_load_into_plainly_created_tables_keeps_other_days_and_matches_names(
+    spark, warehouse, tmp_path, has_location
+):
+    warehouse.sql(
+        f"""CREATE TABLE stg_access_log ({reversed_columns(STORED)}, event_date DATE) USING parquet
+        PARTITIONED BY (event_date) {f"LOCATION '{tmp_path}/own'" if has_location else ""}"""
+    )
+    warehouse.sql(f"CREATE TABLE run_audit ({reversed_columns(AUDIT)}) USING parquet")
+    kept, new = [request(f"{day}", at(day)) for day in (5, 6, 7)], request("new", at(8))
+    store(warehouse, [*kept, request("replaced", at(8))])
+    stage(warehouse, [new])
+    loading.replace_days(warehouse)
+    assert bag(warehouse.stored_requests()) == bag(requests_frame(spark, [*kept, new]))
+    assert audit_steps(warehouse) == [(8, "mysql", "success")]
+
+    warehouse.requests.drop([march(5)])
+    store(warehouse, [request("afresh", at(5))])
+    assert paths(warehouse.stored_requests()) == ["/6", "/7", "/afresh", "/new"]
+
+
+@pytest.mark.parametrize(
+    ("columns", "rest", "complaint"),
+    [
+        ("requests BIGINT", "USING parquet", "partitioning"),
+        ("requests BIGINT", "USING orc PARTITIONED BY (log_date)", "format"),
+        ("requests INT", "USING parquet PARTITIONED BY (log_date)", "columns"),
+        ("visits BIGINT", "USING parquet PARTITIONED BY (log_date)", "columns"),
+        (
+            "requests BIGINT",
+            "USING parquet OPTIONS (partitionOverwriteMode 'static') PARTITIONED BY (log_date)",
+            "dynamic",
+        ),
+    ],
+)
+def test_an_incompatible_table_is_refused_before_any_write(warehouse, columns, rest, complaint):
+    warehouse.sql(f"CREATE TABLE things (path STRING, {columns}, log_date DATE) {rest}")
+    with pytest.raises(IncompatibleTableError, match=complaint):
+        warehouse.table(SPEC)
+
+
+def test_snapshot_results_can_be_published_into_a_warehouse(spark, warehouse, odd_dir):
+    for spec in OWN_TABLES.values():
+        warehouse.table(spec)
+    publishers = ("requests_hourly", "errors_daily", "unparsed_lines", "constraint_rejects")
+    for query in (getattr(queries, name) for name in publishers):
+        assert bag(query(spark, odd_dir, warehouse.database)) == bag(query(spark, odd_dir))
+    assert bag(modelling.hourly_mart(warehouse)) == bag(queries.requests_hourly(spark, odd_dir))
