@@ -11,12 +11,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logkiln.functions.clock import DAY, HOUR, slot
+from logkiln.functions.clock import DAY, hour_bits, slot
 from logkiln.functions.requests import is_client_error, path_clean
 from logkiln.runtime import cached, checkpoint
 
 _ASSET = r"\.(?:css|js|png|jpe?g|gif|webp|svg|ico|woff2?)$"
 _REGULARISATION = 0.02
+_VARIETY_ERROR = 0.1
 # Sums of doubles vary in their last digits with the order of tasks. Rounded weights don't.
 _WEIGHT_DECIMALS = 5
 
@@ -39,19 +40,17 @@ def address_features(requests: DataFrame) -> DataFrame:
     def share(condition: Column) -> Column:
         return F.count_if(condition) / F.count("*")
 
-    def variety(values: Column, bins: int) -> Column:
-        """How many of up to 64 bins the values fall into, kept in the bits of one number."""
-        place = F.pmod(values, bins).cast("int")
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-        return F.log(F.bit_count(F.bit_or(bit)))
+    def variety(values: Column) -> Column:
+        """The log of the distinct values, null included, from a sketch that has no upper limit."""
+        return F.log(F.approx_count_distinct(F.xxhash64(values), _VARIETY_ERROR))
 
     page, agent, status = F.col("path_clean"), F.col("user_agent"), F.col("status")
     features = {
         "volume": F.log(F.count("*")),
-        "path_variety": variety(F.xxhash64(page), 64),
-        "agent_variety": variety(F.xxhash64(agent), 64),
-        "hour_variety": variety(slot("ts", HOUR), 24),
-        "day_variety": variety(slot("ts", DAY), 64),
+        "path_variety": variety(page),
+        "agent_variety": variety(agent),
+        "hour_variety": F.log(F.bit_count(hour_bits())),
+        "day_variety": variety(slot("ts", DAY)),
         "asset_share": share(F.col("is_asset")),
         "fetches_assets": F.coalesce(F.bool_or("is_asset").cast("double"), F.lit(0.0)),
         "home_share": share(page == "/"),

@@ -1,7 +1,8 @@
 """A week's forecast of hourly requests: a trend, times a weekday factor, times an hourly profile.
 
 The requests are reduced to hourly counts in one pass. Everything after that works on one row per
-hour of a fixed stretch of the calendar, which is why it may use windows over all of them.
+hour of the days that have traffic, which is why it may use windows over all of them. All history
+counts, with a weight that falls with its age.
 """
 
 import datetime as dt
@@ -19,15 +20,17 @@ _COMPLETE_DAY_SHARE = 0.5
 _NEVER_EMPTY_FROM = 8
 # The trend counts half once this many days support it, and more as they grow.
 _TREND_HALF_WEIGHT_DAYS = 7
+# An hour this old counts half.
+_HALF_WEIGHT_AGE_DAYS = 56
 
 
-def forecast_week(requests: DataFrame, cut_off: dt.date, history_weeks: int = 8) -> DataFrame:
+def forecast_week(requests: DataFrame, cut_off: dt.date) -> DataFrame:
     """The 168 hours from ``cut_off``: forecast, actual requests and those of a week before.
 
     Only requests before the cut-off influence the forecast.
     """
     zero = (cut_off - EPOCH).days * _DAY_HOURS
-    hours = _hourly_counts(requests, zero - history_weeks * _WEEK_HOURS, zero + _WEEK_HOURS)
+    hours = _hourly_counts(requests, zero - _WEEK_HOURS, zero + _WEEK_HOURS)
     hours = hours.withColumns(
         {
             "day": F.floor((F.col("hour") - zero) / _DAY_HOURS),
@@ -48,15 +51,20 @@ def forecast_week(requests: DataFrame, cut_off: dt.date, history_weeks: int = 8)
 
 
 def _hourly_counts(requests: DataFrame, first: int, end: int) -> DataFrame:
-    """Requests in each hour from ``first`` up to ``end``, empty hours included."""
-    start_time, end_time = (slot_start(F.lit(hour).cast("bigint"), HOUR) for hour in (first, end))
-    inside = requests.where((F.col("ts") >= start_time) & (F.col("ts") < end_time))
+    """Requests per hour before ``end``.
+
+    Empty hours are included from ``first`` on, and before that on the days that have any request.
+    """
+    before_end = requests.where(F.col("ts") < slot_start(F.lit(end).cast("bigint"), HOUR))
     calendar = requests.sparkSession.range(first, end, numPartitions=1)
+    counts = before_end.groupBy(event_hour()).count().union(calendar.select("id", F.lit(0)))
+    midnight = F.col("hour") - F.pmod("hour", _DAY_HOURS)
+    own_count = F.when(F.col("each") == F.col("hour"), F.col("count")).otherwise(0)
     return (
-        inside.select(event_hour(), F.lit(1).alias("requests"))
-        .union(calendar.select("id", F.lit(0)))
-        .groupBy("hour")
-        .agg(F.sum("requests").alias("requests"))
+        counts.withColumn("each", F.explode(F.sequence(midnight, midnight + _DAY_HOURS - 1)))
+        .groupBy("each")
+        .agg(F.sum(own_count))
+        .toDF("hour", "requests")
     )
 
 
@@ -66,16 +74,24 @@ def _over(aggregate: Column, *group: Column | str) -> Column:
     return aggregate.over(Window.partitionBy(*group).orderBy("hour").rowsBetween(*everything))
 
 
+def _mean(value: Column, *group: Column | str) -> Column:
+    """The mean of a group's values that aren't null, weighted by age."""
+    weight = F.when(value.isNotNull(), F.col("weight"))
+    return F.try_divide(_over(F.sum(weight * value), *group), _over(F.sum(weight), *group))
+
+
 def _with_usable_history(hours: DataFrame) -> DataFrame:
     """Add ``seen``: the count of a past hour, unless an outage or a missing load distorts it."""
     seen, day_total = F.col("seen"), F.col("day_total")
+    votes = F.ceil(F.col("weight") * F.zeroifnull(seen))
     return (
         hours.withColumn("seen", F.when(F.col("day") < 0, F.col("requests")))
+        .withColumn("weight", 1 / (1 + (F.col("day") / _HALF_WEIGHT_AGE_DAYS) ** 2))
         .withColumn("day_total", _over(F.sum(seen), "day"))
         # The median is weighted by requests, so that days with a few stray rows don't lower it.
-        .withColumn("usual_day", _over(F.percentile(day_total, 0.5, F.zeroifnull(seen))))
+        .withColumn("usual_day", _over(F.percentile(day_total, 0.5, votes)))
         .withColumn("seen", F.when(day_total >= _COMPLETE_DAY_SHARE * F.col("usual_day"), seen))
-        .withColumn("usual_hour", _over(F.avg(seen), "hour_of_day"))
+        .withColumn("usual_hour", _mean(seen, "hour_of_day"))
         .withColumn("seen", F.when((seen > 0) | (F.col("usual_hour") < _NEVER_EMPTY_FROM), seen))
     )
 
@@ -88,17 +104,17 @@ def _with_forecast(hours: DataFrame) -> DataFrame:
     def where_seen(value: Column) -> Column:
         return F.when(seen.isNotNull(), value)
 
-    weekday_factor = F.try_divide(
-        _over(F.sum(seen), weekday), _over(F.sum(where_seen(expected)), weekday)
-    )
+    weekday_factor = F.try_divide(_mean(seen, weekday), _mean(where_seen(expected), weekday))
     seen_days = _over(F.count(seen)) / _DAY_HOURS
     trust = seen_days**2 / (seen_days**2 + _TREND_HALF_WEIGHT_DAYS**2)
-    growth = trust * _over(F.regr_slope(F.try_divide(seen, expected), "days_on"))
+    excess, days_on = F.try_divide(seen, expected) - 1, F.col("days_on")
+    spread = _mean(F.when(excess.isNotNull(), days_on**2))
+    growth = trust * F.try_divide(_mean(excess * days_on), spread)
     return (
-        hours.withColumn("expected", F.zeroifnull(_over(F.avg(seen), "hour_of_day")))
+        hours.withColumn("expected", F.zeroifnull(_mean(seen, "hour_of_day")))
         .withColumn("expected", expected * F.coalesce(weekday_factor, F.lit(1.0)))
         # Time is measured from each weekday's own mean, as its factor already holds that level.
-        .withColumn("days_on", day - F.coalesce(_over(F.avg(where_seen(day)), weekday), day))
-        .withColumn("trend", 1 + F.zeroifnull(growth) * F.col("days_on"))
+        .withColumn("days_on", day - F.coalesce(_mean(where_seen(day), weekday), day))
+        .withColumn("trend", 1 + F.zeroifnull(growth) * days_on)
         .withColumn("forecast_requests", F.greatest(expected * F.col("trend"), F.lit(0.0)))
     )

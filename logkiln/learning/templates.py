@@ -1,20 +1,24 @@
 """Learning the recurring shapes of lines that don't parse.
 
 Lines are cut into tokens and grouped by outline: the order of their words, quoted texts and
-bracketed texts. Within an outline, a token that nearly all lines share is part of the template,
-and any other position becomes ``<*>``. Runs of digits always read ``#``.
+bracketed texts. An outline that several writers share is split by its frequent words. Then a token
+that nearly all lines have is part of the template, and any other position becomes ``<*>``. Runs of
+digits always read ``#``.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logkiln.runtime import checkpoint
+from logkiln.runtime import written_out
 
 _QUOTED = r'"[^"]*+"'
 _BRACKETED = r"\[[^\[\]]*+\]"
 _WORD = r'[^\s"\[]++'
 _TOKEN = rf"\G\s*+(?:{_QUOTED}|{_BRACKETED}|{_WORD}|\S)"
 _WILDCARD = "<*>"
+# A word is frequent at its position if so many of an outline's lines have it, and such a share.
+_FREQUENT_LINES = 5
+_FREQUENT_SHARE = 0.05
 
 
 def _outline(token: Column) -> Column:
@@ -29,17 +33,49 @@ def _outline(token: Column) -> Column:
     )
 
 
+def _token_counts(lines: DataFrame) -> DataFrame:
+    tokens = lines.select("outline", F.posexplode("tokens").alias("position", "token"))
+    return written_out(tokens.groupBy(*tokens.columns).agg(F.count("*").alias("lines")))
+
+
+def _splits(counts: DataFrame, agreement: float) -> DataFrame:
+    """``(outline, position, words)`` for each outline that seems to hold several writers.
+
+    A position is contested if it has frequent words but none is agreed on. One such position is a
+    variable field; with more, the outline is split by the frequent words of the first.
+    """
+    lines, total = F.col("lines"), F.col("total")
+    totals = counts.where("position = 0").groupBy("outline").agg(F.sum(lines).alias("total"))
+    contested = (
+        counts.where((lines >= _FREQUENT_LINES) & F.col("token").rlike(r"^\s*\pL"))
+        .join(totals, "outline")
+        .where(lines >= _FREQUENT_SHARE * total)
+        .groupBy("outline", "position")
+        .agg(F.collect_list("token").alias("words"), F.max(lines / total).alias("top_share"))
+        .where(F.col("top_share") < agreement)
+    )
+    first = F.min(F.struct("position", "words")).alias("first")
+    splits = contested.groupBy("outline").agg(first, F.count("*").alias("positions"))
+    return written_out(splits.where("positions > 1").select("outline", "first.*"))
+
+
 def learn_templates(unparsed: DataFrame, agreement: float = 0.9) -> DataFrame:
     """One row per template: its lines, the dates it spans, its usual reason and an example.
 
     A token is kept if at least the share ``agreement`` of the outline's lines have it there.
     """
     tokens = F.regexp_extract_all(F.regexp_replace("line", "[0-9]++", "#"), F.lit(_TOKEN), 0)
-    lines = checkpoint(
+    lines = written_out(
         unparsed.withColumn("tokens", tokens).withColumn(
             "outline", F.md5(F.array_join(F.transform("tokens", _outline), "\n"))
         )
     )
+    word = F.get("tokens", F.col("position"))
+    branch = F.when(F.array_contains("words", word), word).when(word.isNotNull(), "")
+    narrower = F.coalesce(F.md5(F.concat("outline", branch)), "outline")
+    while not (splits := _splits(counts := _token_counts(lines), agreement)).isEmpty():
+        split = lines.join(splits, "outline", "left").withColumn("outline", narrower)
+        lines = written_out(split.select(*lines.columns))
 
     commonest = F.max(F.struct("lines", "token"))
     is_agreed = commonest["lines"] >= agreement * F.sum("lines")
@@ -47,10 +83,7 @@ def learn_templates(unparsed: DataFrame, agreement: float = 0.9) -> DataFrame:
     # An outline has as many positions as one of its lines has tokens.
     in_order = F.array_sort(F.collect_list(F.struct("position", "text")))["text"]
     templates = (
-        lines.select("outline", F.posexplode("tokens").alias("position", "token"))
-        .groupBy("outline", "position", "token")
-        .agg(F.count("*").alias("lines"))
-        .groupBy("outline", "position")
+        counts.groupBy("outline", "position")
         .agg(text.alias("text"))
         .groupBy("outline")
         .agg(F.array_join(in_order, "").alias("template"))

@@ -203,3 +203,30 @@ def test_few_templates_cover_all_unparsed_lines(spark, data_dir):
     unparsed = connect(data_dir).execute(UNPARSED_LINES).fetchall()
     assert sum(row.lines for row in found) == len(unparsed)
     assert len({row.template for row in found}) == len(found) <= 20
+
+
+def test_writers_with_the_same_word_count_get_their_own_templates(spark):
+    # Foreign lines, made up for the test.
+    texts = [f"worker {n}: slow reply {['again', 'today'][n % 2]}" for n in range(50)]
+    texts += [f"disk sda{n} is nearly full" for n in range(50)]
+    texts += [f"disk sda{n} has gone away" for n in range(20)]
+    unparsed = parsing.unparsed(lines_frame(spark, texts))
+    assert set(bag(templates.learn_templates(unparsed), "template", "lines")) == {
+        ("worker #: slow reply <*>", 50),
+        ("disk sda# is nearly full", 50),
+        ("disk sda# has gone away", 20),
+    }
+
+
+def test_history_of_any_age_moves_the_forecast(spark):
+    december = [dt.datetime(2025, 12, 1) + dt.timedelta(hours=n) for n in range(28 * 24)]
+    rows = [request(f"{hour}{n}", hour) for hour in december for n in range(3)]
+    rows.append(request("unset clock", dt.datetime(1, 1, 1)))
+    hours = forecast.forecast_week(requests_frame(spark, rows), march(23)).collect()
+    assert [hour.forecast_requests for hour in hours] == pytest.approx([3] * 168)
+
+
+def test_the_variety_of_paths_has_no_ceiling(spark):
+    rows = [request(f"{n}", at(8), remote_ip=f"{m}") for m in (100, 10_000) for n in range(m)]
+    for row in bots.address_features(requests_frame(spark, rows)).collect():
+        assert np.exp(row.path_variety) == pytest.approx(row.requests, rel=0.25)
