@@ -5,6 +5,7 @@ short and lets it carry on after the loss of an executor.
 """
 
 import math
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -137,23 +138,22 @@ def shortest_routes(
 ) -> DataFrame:
     """``(name, depth, via)``: the fewest edges from ``start``, and the least node just before.
 
-    Both are null for nodes that can't be reached.
+    Both are null for nodes that can't be reached. Only the nodes that a step has newly reached send
+    in the next, so every edge is followed once.
     """
     graph = _Graph(edges.withColumn("weight", F.lit(1)), links_per_task)
-    is_edge = F.col("share").isNotNull()
-    depth = F.min(F.col("depth") + is_edge.cast("int"))
-
-    origin = graph.nodes.where(F.col("name") == start)
-    state, steps = origin.select("node", "parts", F.lit(0).alias("depth")), 0
-    while state.agg(F.max("depth")).first()[0] == steps:
-        state = graph.propagate(state, _STEPS_PER_CHECKPOINT, depth=depth)
-        steps += _STEPS_PER_CHECKPOINT
-
-    names = graph.nodes.select("node", "name")
-    nearest = F.min(F.when(is_edge, F.struct("depth", "name")))
-    via = F.when(depth > 0, nearest["name"])
-    routes = graph.propagate(state.join(names, "node"), 1, depth=depth, via=via)
-    return names.join(routes, "node", "left").select("name", "depth", "via")
+    name, via = F.col("name"), F.lit(None).cast("string").alias("via")
+    names = graph.nodes.select("node", name)
+    origin = graph.nodes.where(name == start)
+    frontier = reached = origin.select("node", "parts", F.lit(0).alias("depth"), via, name)
+    for depth in count(1):
+        arrived = graph.propagate(frontier, 1, depth=F.lit(depth), via=F.min(name))
+        frontier = written_out(arrived.join(reached, "node", "left_anti").join(names, "node"))
+        if frontier.isEmpty():
+            return names.join(reached.drop("name"), "node", "left").select(name, "depth", "via")
+        reached = reached.unionByName(frontier)
+        if depth % _STEPS_PER_CHECKPOINT == 0:
+            reached = written_out(reached)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

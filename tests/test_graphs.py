@@ -60,3 +60,15 @@ def test_components_of_long_chains_and_a_star(spark):
     pairs = [*pairwise(ordered), *pairwise(scrambled), *star, *star]
     found = graphs.connected_components(edge_frame(spark, [(*pair, 1) for pair in pairs])).collect()
     assert sorted(found) == sorted({(name, f"{name[0]}0000") for pair in pairs for name in pair})
+
+
+def test_each_node_sends_along_its_edges_only_once(spark, monkeypatch):
+    senders, propagate = [], graphs._Graph.propagate
+
+    def noting(graph, state, steps, **updates):
+        senders.extend(row.name for row in state.collect() * steps)
+        return propagate(graph, state, steps, **updates)
+
+    monkeypatch.setattr(graphs._Graph, "propagate", noting)
+    graphs.shortest_routes(edge_frame(spark, [(*pair, 1) for pair in pairwise("abcadb")]), "a")
+    assert sorted(senders) == ["a", "b", "c", "d"]
