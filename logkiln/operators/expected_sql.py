@@ -3,7 +3,17 @@
 The snapshot's tables are expected as views under their own names.
 """
 
-from logkiln.functions.line_format import FIELD_PATTERNS
+# The log format's fields, stated apart from the parser so that a change to it shows.
+FIELD_PATTERNS = {
+    "remote_ip": r"^(\S+)",
+    "time": r"\[([^\]]+)\]",
+    "method": r'"([A-Z]+) ',
+    "path": r'"[A-Z]+ (\S+)',
+    "status": r'" (\d{3}) ',
+    "bytes": r'" \d{3} (\d+)',
+    "referer": r'" \d{3} \S+ "([^"]*)"',
+    "user_agent": r'"([^"]*)"\s*$',
+}
 
 
 def field_sql(name: str) -> str:

@@ -8,8 +8,9 @@ import time
 from collections import Counter
 
 from logkiln import schemas
-from logkiln.functions.line_format import FIELD_PATTERNS, MAX_LINE_BYTES
+from logkiln.functions.line_format import MAX_LINE_BYTES
 from logkiln.operators import parsing
+from logkiln.operators.expected_sql import FIELD_PATTERNS
 from logkiln.runtime import session_settings, small_frame
 from tests.support import at, bag, line, lines_frame, march
 
@@ -46,7 +47,7 @@ def plain_fields(text):
     """The fields by their patterns alone, with none of the parser's shortcuts."""
 
     def group(name):
-        match = re.search(FIELD_PATTERNS[name].replace(r"\z", r"\Z"), text, re.ASCII)
+        match = re.search(FIELD_PATTERNS[name], text, re.ASCII)
         return match[1] if match else ""
 
     def number(name):
