@@ -40,10 +40,15 @@ class Carried:
 
 def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``key`` that is ``kept``."""
-    kept, carried = written_out(verdicts.where("kept").select("key")), Carried(docs)
+    kept, carried = stored_for_join(verdicts.where("kept").select("key")), Carried(docs)
     return carried.restore(carried.rows.dropDuplicates(["key"]).join(kept, "key", "left_semi"))
 
 
+def decodable(text: Column | str = "text") -> Column:
+    """``text`` with U+FFFD for any bytes that aren't UTF-8, which would fail a Python task."""
+    return F.make_valid_utf8(text).alias("text")
+
+
 def uniform(*seeds: Column) -> Column:
     """A number strictly between 0 and 1 that looks random, but is the same in every attempt."""
     return (F.shiftrightunsigned(F.xxhash64(*seeds), 12) + 0.5) / float(2**52)
@@ -54,6 +59,15 @@ def quotient(dividend: Column | str, divisor: int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def stored_for_join(rows: DataFrame) -> DataFrame:
+    """Store a table that grows with the corpus, and have it joined by shuffle at every size.
+
+    Its compressed size says little about what a broadcast would take. And since it no longer comes
+    straight from an aggregation, Spark is free to split the hot keys of the other side.
+    """
+    return written_out(rows).hint("merge")
+
+
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Mark rows of a few numbers each for broadcast. Too many are left to a shuffled join."""
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
@@ -75,7 +89,7 @@ def feature_counts(
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"feature": seen, "count": counts[seen]})
 
-    partial = docs.select("text").mapInArrow(count, "feature long, count long")
+    partial = docs.select(decodable()).mapInArrow(count, "feature long, count long")
     totals = partial.groupBy("feature").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(features, np.int64)
     counts[totals["feature"].to_numpy()] = totals["count"].to_numpy()

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.llm.arrays import Words, slices
-from logkiln.llm.frames import document_key, feature_counts, uniform, with_position
+from logkiln.llm.frames import decodable, document_key, feature_counts, uniform, with_position
 from logkiln.runtime import written_out
 
 BUCKETS = 2**18
@@ -58,7 +58,7 @@ def log_weight(text: Column, ratios: np.ndarray) -> Column:
             means.append(np.bincount(owners, ratios[ngrams], len(texts)) / np.maximum(lengths, 1))
         return pa.array(np.concatenate(means))
 
-    return PASSAGE_NGRAMS * mean_ratio(text)
+    return PASSAGE_NGRAMS * mean_ratio(decodable(text))
 
 
 def gumbel_top_k(weighted: DataFrame, k: int, seed: int) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logkiln.llm.arrays import Characters, slices
-from logkiln.llm.frames import feature_counts, uniform
+from logkiln.llm.frames import decodable, feature_counts, uniform
 from logkiln.runtime import written_out
 
 UNDETERMINED = "und"
@@ -118,7 +118,7 @@ class LanguageModel:
             score = pc.if_else(has_letter, chances.max(axis=1), 0.0)
             return pa.StructArray.from_arrays([language, score], ["language", "score"])
 
-        return likeliest_language(text)
+        return likeliest_language(decodable(text))
 
 
 def _inverse_document_frequencies(docs: DataFrame, documents: int) -> np.ndarray:

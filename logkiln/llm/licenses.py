@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from logkiln.llm.arrays import Words, slices
+from logkiln.llm.frames import decodable
 from logkiln.llm.license_templates import TEMPLATES
 
 MIN_DICE = 0.8
@@ -144,7 +145,7 @@ def license_matches(
         found = [matches for texts in slices(batch) for matches in catalog.matches(texts)]
         return pa.array(found, _MATCHES)
 
-    return matching_passages(text)
+    return matching_passages(decodable(text))
 
 
 def scan_licenses(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.llm.arrays import slices
-from logkiln.llm.frames import quotient, with_position
+from logkiln.llm.frames import decodable, quotient, with_position
 from logkiln.llm.hilbert import curve_keys
 from logkiln.llm.tokens import ID_BYTES, NO_IDS, Encoder
 from logkiln.runtime import written_out
@@ -45,7 +45,7 @@ def _tokenized(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
                 )
                 done += len(texts)
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    rows = docs.select(F.col("doc_id").cast("long"), decodable())
     return rows.mapInArrow(tokenize, "doc_id long, curve_key long, doc_tokens long, ids binary")
 
 

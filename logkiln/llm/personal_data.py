@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from logkiln.llm.arrays import slices
+from logkiln.llm.frames import decodable
 
 # Parsers see the text with A-Z lower-cased.
 _DIGITS = frozenset(string.digits)
@@ -245,7 +246,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     def expanded_anchors(batch: pa.Array) -> pa.Array:
         return pa.array(list(_spans_of_each(batch)), _SPANS)
 
-    return docs.select("doc_id", expanded_anchors("text").alias("spans"))
+    return docs.select("doc_id", expanded_anchors(decodable()).alias("spans"))
 
 
 def _masked(text: str, spans: list[tuple[str, int, int]]) -> str:
@@ -268,4 +269,4 @@ def redact(docs: DataFrame) -> DataFrame:
         found = zip(batch.to_pylist(), _spans_of_each(batch))
         return pa.array([text and _masked(text, spans) for text, spans in found], pa.string())
 
-    return docs.withColumn("text", masked_spans("text"))
+    return docs.withColumn("text", masked_spans(decodable()))

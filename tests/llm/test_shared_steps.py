@@ -52,6 +52,28 @@ def test_only_few_rows_are_marked_for_broadcast(spark, monkeypatch):
     assert (is_marked(10), is_marked(11)) == (True, False)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.without_boilerplate,
+        queries.quality_sample,
+        queries.exact_copies,
+        queries.license_notices,
+        queries.packing_manifest,
+        queries.personal_data_report,
+        queries.predicted_languages,
+        queries.near_copies,
+    ],
+)
+def test_a_text_that_is_not_utf8_stops_no_query(spark, tmp_path, monkeypatch, query):
+    # Deliberately corrupted text, made up for the test.
+    text = F.concat(F.lit("a stray byte "), F.lit(b"\xff").cast("string"))
+    docs = corpora.frame(spark, corpora.numbered([""] * 3)).withColumn("text", text)
+    monkeypatch.setattr(queries, "documents", lambda *_: docs)
+    rows = query(spark, corpora.write(tmp_path)).collect()
+    assert sorted(row.doc_id for row in rows) == [0, 1, 2]
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
