@@ -105,7 +105,7 @@ def mix(
     rows = (
         carried.rows.withColumns({"source_hash": F.xxhash64(carried["source"]), "draw": draw})
         .join(rates, "source_hash")
-        .select("key", "doc", poisson_quantile(F.col("draw"), F.col("rate")).alias("copies"))
+        .withColumn("copies", poisson_quantile(F.col("draw"), F.col("rate")))
     )
     copy, shuffle_key = F.col("copy"), F.col("shuffle_key")
     copies = _replicated(rows, highest_rate).withColumn(
