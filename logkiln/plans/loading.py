@@ -137,10 +137,11 @@ def replace_files(
     """
     dates, staged = _batches(warehouse, dates)
     table = warehouse.table(REQUESTS_BY_FILE)
+    write = partial(table.replace, dates, staged.where(fits()).distinct().select("*", event_date()))
     with (audit or AuditTrail(warehouse)).step(LOAD, dates) as entries:
-        stock = admit(warehouse, staged, dates)
-        modelling.mark_outdated(warehouse, _days_held(table, dates) | set(map(day_of, stock.hours)))
-        table.replace(dates, staged.where(fits()).distinct().select("*", event_date()))
+        modelling.mark_outdated(warehouse, _days_held(table, dates))
+        _, stock = concurrently(warehouse.spark, write, partial(admit, warehouse, staged, dates))
+        modelling.mark_outdated(warehouse, _days_held(table, dates))
         for entry in entries.values():
             entry.mysql_rows = stock.row_counts[entry.log_date]
     return table.read().select("log_date", *STORED_COLUMNS)

@@ -124,7 +124,7 @@ def test_a_load_by_file_reaches_both_marts_with_each_key_once(built):
 
 def test_folding_merges_case_and_accents_but_nothing_else(spark):
     groups = [["straße", "STRAẞE"], ["Ⅷ", "ⅷ"], ["\u304c", "\u304b\u3099"], ["Café", "cafe\u0301"]]
-    groups += [["ΣΟΦΌΣ", "σοφος"], ["a b"], ["a\u00a0b"], ["a-b"], ["ab"], ["ab/"], ["null"], [None]]
+    groups += [["ΣΟΦΌΣ", "σοφος"], ["a b"], ["a\u00a0b"], ["a-b"], ["ab"], ["ab/"], [""], [None]]
     rows = [request(f"{path}", at(8), path=path, status=404) for group in groups for path in group]
     folded = marts.daily_errors_folded(requests_frame(spark, rows))
     assert set(bag(folded, "path_clean", "error_count")) == {(min(g), len(g)) for g in groups}
