@@ -15,7 +15,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logkiln.llm.frames import Carried, document_key, quotient
+from logkiln.llm.frames import Carried, document_key, quotient, stored_for_join
 from logkiln.runtime import written_out
 
 WILDCARD = "<*>"
@@ -74,18 +74,15 @@ def _templates() -> Column:
 
 
 def _recurring_lines(docs: DataFrame, min_documents: int, leading_tokens: int) -> DataFrame:
-    """``(key, dropped)``: the numbers of a document's lines that fit a recurring template.
-
-    Counts are stored before they are joined, which lets Spark split the rows of a hot template.
-    """
+    """``(key, dropped)``: the numbers of a document's lines that fit a recurring template."""
     lines = written_out(_parsed_lines(docs, leading_tokens))
     often = F.col("count") >= min_documents
-    busy_leaves = written_out(lines.groupBy("leaf").count().where(often).select("leaf"))
+    busy_leaves = stored_for_join(lines.groupBy("leaf").count().where(often).select("leaf"))
     fits = written_out(lines.join(busy_leaves, "leaf", "left_semi")).select(
         "key", "number", F.explode(_templates()).alias("template")
     )
     documents = fits.select("template", "key").distinct().groupBy("template").count()
-    recurring = written_out(documents.where(often).select("template"))
+    recurring = stored_for_join(documents.where(often).select("template"))
     return (
         fits.join(recurring, "template", "left_semi")
         .groupBy("key")
@@ -104,7 +101,7 @@ def drop_recurring_lines(
     with the same id and text count as one document, and lines that repeat only within one stay.
     An empty table gives an empty one.
     """
-    recurring = written_out(_recurring_lines(docs, min_documents, leading_tokens))
+    recurring = stored_for_join(_recurring_lines(docs, min_documents, leading_tokens))
     carried = Carried(docs)
     text, dropped = carried["text"], F.col("dropped")
     rows = carried.rows.join(recurring, "key", "left").withColumn("lines", F.split(text, "\n"))
