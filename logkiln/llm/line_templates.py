@@ -10,7 +10,7 @@ place and depends on their order. Here a line names every template that it fits
 counts them, so the result is the same for any order, partitioning and size of leaf.
 """
 
-from itertools import combinations
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,42 +26,47 @@ MIN_FIXED_TOKENS = 4
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*"
 
 
+def _lines(docs: DataFrame) -> DataFrame:
+    """``(key, number, line)`` for the lines that aren't blank."""
+    each_line = F.posexplode(F.split("text", "\n")).alias("number", "line")
+    lines = docs.select(document_key(), "text").select("key", each_line)
+    return lines.where(F.col("line").rlike(r"\S"))
+
+
 def _tokens(line: Column) -> Column:
     masked = F.regexp_replace(line, _TOKEN_WITH_DIGIT, WILDCARD)
     masked = F.when(line.rlike("[0-9]"), masked).otherwise(line)
     return F.regexp_extract_all(masked, F.lit(r"\S+"), 0)
 
 
-def _parsed_lines(docs: DataFrame, leading_tokens: int) -> DataFrame:
-    """Each line that isn't blank, reduced to hashes of its ``leaf`` and of its ``fields``."""
-    lines = docs.select(document_key(), "text").select(
-        "key", F.posexplode(F.split("text", "\n")).alias("number", "line")
-    )
-    lines = lines.where(F.col("line").rlike(r"\S"))
-    width = F.size("tokens")
-    rest = F.greatest(width - leading_tokens, F.lit(0)).cast("long")
+def _fields(leading_tokens: int) -> list[Column]:
+    """The ``tokens`` after the leading ones, in runs that are as even as can be."""
+    rest = F.greatest(F.size("tokens") - leading_tokens, F.lit(0)).cast("long")
     cuts = [quotient(rest * field, FIELDS).cast("int") for field in range(FIELDS + 1)]
-    fields = [
-        F.xxhash64(F.slice("tokens", leading_tokens + first + 1, last - first))
-        for first, last in zip(cuts, cuts[1:])
-    ]
-    return lines.withColumn("tokens", _tokens(F.col("line"))).select(
+    return [F.slice("tokens", leading_tokens + cut + 1, end - cut) for cut, end in pairwise(cuts)]
+
+
+def _parsed_lines(docs: DataFrame, leading_tokens: int) -> DataFrame:
+    """Each line, reduced to hashes of its ``leaf`` and of its ``fields``."""
+    lines, width = _lines(docs).withColumn("tokens", _tokens(F.col("line"))), F.size("tokens")
+    return lines.select(
         "key",
         "number",
         width.alias("width"),
         F.xxhash64(width, F.slice("tokens", 1, leading_tokens)).alias("leaf"),
-        F.array(*fields).alias("fields"),
+        F.array(*map(F.xxhash64, _fields(leading_tokens))).alias("fields"),
     )
 
 
 def _templates_with(variable_fields: int) -> Column:
-    """The ids of a line's templates that leave so many fields variable."""
-    return F.array(
-        *(
-            F.xxhash64("leaf", F.lit(str(fixed)), *(F.col("fields")[field] for field in fixed))
-            for fixed in combinations(range(FIELDS), FIELDS - variable_fields)
-        )
-    )
+    """A line's templates that leave so many fields variable: an id, and a bit per ``fixed`` one."""
+
+    def template(fixed: tuple[int, ...]) -> Column:
+        bits = F.lit(sum(1 << field for field in fixed))
+        identity = F.xxhash64("leaf", bits, *(F.col("fields")[field] for field in fixed))
+        return F.struct(identity.alias("template"), bits.alias("fixed"))
+
+    return F.array(*map(template, combinations(range(FIELDS), FIELDS - variable_fields)))
 
 
 def _templates() -> Column:
@@ -73,21 +78,43 @@ def _templates() -> Column:
     return templates
 
 
-def _recurring_lines(docs: DataFrame, min_documents: int, leading_tokens: int) -> DataFrame:
-    """``(key, dropped)``: the numbers of a document's lines that fit a recurring template."""
+def _recurring_fits(docs: DataFrame, min_documents: int, leading_tokens: int) -> DataFrame:
+    """A row per line and recurring template that it fits, with the latter's ``documents``."""
     lines = written_out(_parsed_lines(docs, leading_tokens))
     often = F.col("count") >= min_documents
     busy_leaves = stored_for_join(lines.groupBy("leaf").count().where(often).select("leaf"))
     fits = written_out(lines.join(busy_leaves, "leaf", "left_semi")).select(
-        "key", "number", F.explode(_templates()).alias("template")
+        "key", "number", F.inline(_templates())
     )
     documents = fits.select("template", "key").distinct().groupBy("template").count()
-    recurring = stored_for_join(documents.where(often).select("template"))
-    return (
-        fits.join(recurring, "template", "left_semi")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set("number")).alias("dropped"))
+    recurring = stored_for_join(documents.where(often).toDF("template", "documents"))
+    return fits.join(recurring, "template")
+
+
+def recurring_templates(
+    docs: DataFrame, min_documents: int = 3, leading_tokens: int = 2
+) -> DataFrame:
+    """``(template, documents)``: what ``drop_recurring_lines`` would drop, spelled out for review.
+
+    A line that is always the same shows up under each of its templates.
+    """
+    examples = (
+        _recurring_fits(docs, min_documents, leading_tokens)
+        .groupBy("template", "fixed", "documents")
+        .agg(F.min(F.struct("key", "number")).alias("example"))
+        .groupBy("example.key", "example.number")
+        .agg(F.collect_list(F.struct("fixed", "documents")).alias("templates"))
     )
+    lines = _lines(docs).join(stored_for_join(examples), ["key", "number"])
+    shown = [
+        F.when(F.getbit("fixed", F.lit(number)) == 1, field).otherwise(
+            F.array_repeat(F.lit(WILDCARD), F.size(field))
+        )
+        for number, field in enumerate(_fields(leading_tokens))
+    ]
+    text = F.concat_ws(" ", F.slice("tokens", 1, leading_tokens), *shown)
+    spelled = lines.select(_tokens(F.col("line")).alias("tokens"), F.inline("templates"))
+    return spelled.select(text.alias("template"), "documents").distinct()
 
 
 def drop_recurring_lines(
@@ -99,9 +126,10 @@ def drop_recurring_lines(
     input column of that name is replaced. Lines end at line feeds and are read whole, however long.
     Blank lines stay, as do null and empty texts; a text that loses every line becomes empty. Rows
     with the same id and text count as one document, and lines that repeat only within one stay.
-    An empty table gives an empty one.
+    An empty table gives an empty one. Deduplicate first, or a much-copied text loses every copy.
     """
-    recurring = stored_for_join(_recurring_lines(docs, min_documents, leading_tokens))
+    fits = _recurring_fits(docs, min_documents, leading_tokens).groupBy("key")
+    recurring = stored_for_join(fits.agg(F.sort_array(F.collect_set("number")).alias("dropped")))
     carried = Carried(docs)
     text, dropped = carried["text"], F.col("dropped")
     rows = carried.rows.join(recurring, "key", "left").withColumn("lines", F.split(text, "\n"))

@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 from logkiln.llm import queries
-from logkiln.llm.line_templates import drop_recurring_lines
+from logkiln.llm.line_templates import drop_recurring_lines, recurring_templates
 from tests.llm import corpora
 from tests.llm.corpora import prose
 from tests.support import bag
@@ -53,6 +53,13 @@ def test_variable_fields_are_generalised_and_prose_is_left_alone(spark):
     assert cleaned(spark, texts, min_documents=4) == texts
 
 
+def test_recurring_templates_are_spelled_out(spark):
+    posts = [("ann", "Monday"), ("bo", "Friday"), ("cy", "Sunday")]
+    texts = [f"Page {n}\nPosted by {name} on {day} night" for n, (name, day) in enumerate(posts)]
+    found = recurring_templates(corpora.frame(spark, corpora.numbered([*texts, "Page 9", None])))
+    assert sorted(found.collect()) == [("Page <*>", 4), ("Posted by <*> on <*> night", 3)]
+
+
 def test_lines_of_other_leaves_do_not_add_up(spark):
     texts = ["Read our terms of use here", "See our terms of use here", "Read our terms of use"]
     assert cleaned(spark, texts, min_documents=2) == texts
