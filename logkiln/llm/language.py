@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.llm.arrays import Characters, slices
@@ -127,20 +127,22 @@ def _inverse_document_frequencies(docs: DataFrame, documents: int) -> np.ndarray
 
 
 def _sample(labelled: DataFrame, sizes: dict[str, int], rows: int) -> DataFrame:
-    """``(label, text, draw, number)``: distinct texts, numbered from 1 within their language."""
-    quota = max(rows // len(sizes), 1)
+    """At most ``rows`` distinct texts with their ``label``, a hash ``draw``, and ``set_aside``.
+
+    A language with very few texts keeps them all for learning.
+    """
     label = F.array_position(F.lit(list(sizes)), F.col("lang")).cast("int") - 1
-    # Twice the quota is drawn before the shuffle, so that chance seldom leaves it unfilled.
-    chance = F.lit([2 * quota / size for size in sizes.values()])[F.col("label")]
-    drawn = labelled.withColumn("label", label).where(
-        uniform(F.lit("language sample"), F.col("doc_id"), F.col("text")) < chance
-    )
-    by_draw = Window.partitionBy("label").orderBy("draw")
+    size = F.lit(list(map(float, sizes.values())))[F.col("label")]
+    lot = uniform(F.lit("language sample"), F.col("doc_id"), F.col("text"))
+    set_aside = (F.col("draw") % _CALIBRATION_PERIOD == 0) & (size > 2 * _CALIBRATION_PERIOD)
     return (
-        drawn.select("label", "text", F.xxhash64("text").alias("draw"))
+        labelled.withColumn("label", label)
+        .where(lot * size < rows / len(sizes))
+        .select("label", decodable(), F.xxhash64("text").alias("draw"))
         .distinct()
-        .withColumn("number", F.row_number().over(by_draw))
-        .where(F.col("number") <= quota)
+        .orderBy("draw", "label")
+        .limit(rows)
+        .withColumn("set_aside", set_aside)
     )
 
 
@@ -229,7 +231,7 @@ def train(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn the values of ``lang`` from the rows that have one and a text that isn't empty.
 
     Document frequencies count all those rows. Weights come from a sample within the bound in
-    ``training``, in which a repeated text counts once; every fifth text of it is set aside for the
+    ``training``, in which a repeated text counts once; about a fifth of it is set aside for the
     temperature. ``doc_id`` only seeds the sample. Without such rows the model knows no language.
     """
     labelled = docs.select("doc_id", "text", "lang").where(
@@ -243,7 +245,7 @@ def train(docs: DataFrame, training: Training = Training()) -> LanguageModel:
 
     idf = _inverse_document_frequencies(labelled, sum(sizes.values()))
     sample = written_out(_sample(labelled, sizes, training.sample_rows))
-    set_aside = F.col("number") % _CALIBRATION_PERIOD == 0
+    set_aside = F.col("set_aside")
     features, weights = _learned_weights(sample.where(~set_aside), len(sizes), idf, training)
     return _calibrated(LanguageModel(tuple(sizes), idf, features, weights), sample.where(set_aside))
 

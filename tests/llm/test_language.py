@@ -92,7 +92,8 @@ def test_the_l1_penalty_makes_the_model_sparse(labelled, model):
 
 def test_the_sample_is_bounded_but_frequencies_count_every_row(labelled, model):
     sample = language._sample(labelled, {"aa": 200, "bb": 30, "cc": 10}, rows=45)
-    assert bag(sample, "label") == {(0,): 15, (1,): 15, (2,): 10}
+    assert bag(sample, "label") == pytest.approx({(0,): 15, (1,): 15, (2,): 10}, abs=6)
+    assert language._sample(labelled, {"aa": 1, "bb": 1, "cc": 1}, rows=45).count() == 45
     assert np.array_equal(language.train(labelled, language.Training(sample_rows=6)).idf, model.idf)
 
 
