@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 SLICE_BYTES = 256 * 1024
 SLICE_ROWS = 4096
 
+_RUNS_AT_ONCE = 32 * 1024
+
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut a batch into runs of whole texts, so that working memory doesn't follow its size.
@@ -52,6 +54,16 @@ class Characters(NamedTuple):
         return test(alphabet).take(self.points)
 
 
+def _hashed_runs(points: np.ndarray, cuts: np.ndarray) -> Iterator[np.ndarray]:
+    """A hash of the code points between each two ``cuts``, a bounded number at a time."""
+    for first in range(0, len(cuts) - 1, _RUNS_AT_ONCE):
+        some = cuts[first : first + _RUNS_AT_ONCE + 1]
+        lengths = np.diff(some)
+        places = np.arange(some[0], some[-1]) - np.repeat(some[:-1], lengths)
+        terms = scrambled(np.arange(lengths.max())).take(places) * points[some[0] : some[-1]]
+        yield scrambled(np.add.reduceat(terms, some[:-1] - some[0]))
+
+
 class Words(NamedTuple):
     """Hashed words in reading order, with their text's number and their code points within it."""
 
@@ -67,16 +79,10 @@ class Words(NamedTuple):
         kinds = characters.satisfy(np.strings.isalnum).astype(np.int8)
         if with_symbols:
             kinds += ~characters.satisfy(np.strings.isspace)
-        starts = np.flatnonzero(np.diff(kinds, prepend=np.int8(-1)))
-        lengths = np.diff(starts, append=len(kinds))
-
-        places = np.arange(len(kinds)) - np.repeat(starts, lengths)
-        terms = scrambled(np.arange(lengths.max(initial=0))).take(places)
-        terms *= characters.points
-        wanted = kinds[starts] > 0
-        hashes = scrambled(np.add.reduceat(terms, starts)[wanted])
-
-        starts, lengths = starts[wanted], lengths[wanted]
+        cuts = np.append(np.flatnonzero(np.diff(kinds, prepend=np.int8(-1))), len(kinds))
+        hashes = np.concatenate(list(_hashed_runs(characters.points, cuts)))
+        wanted = np.flatnonzero(kinds[cuts[:-1]])
+        hashes, starts, lengths = hashes[wanted], cuts[wanted], cuts[wanted + 1] - cuts[wanted]
         words_per_text = np.diff(np.searchsorted(starts, characters.offsets))
         text = np.repeat(np.arange(len(texts)), words_per_text)
         starts = starts - characters.offsets[text] - 1

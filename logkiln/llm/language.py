@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logkiln.llm.arrays import Characters, slices
+from logkiln.llm.arrays import SLICE_BYTES, Characters, slices
 from logkiln.llm.frames import decodable, feature_counts, uniform
 from logkiln.runtime import written_out
 
@@ -28,6 +28,7 @@ _FEATURE_BITS = 18
 FEATURES = 2**_FEATURE_BITS
 
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
+_WINDOW = 2 * SLICE_BYTES
 _CALIBRATION_PERIOD = 5
 _TEMPERATURES = np.geomspace(0.01, 100, 401)
 
@@ -55,17 +56,30 @@ class _Vectors(NamedTuple):
     value: np.ndarray
 
 
-def _ngram_counts(texts: pa.Array) -> _Vectors:
-    points, offsets = Characters.of(texts)
-    # A slice has few enough texts for text and feature to share 32 bits, which sort fastest.
-    owners = np.repeat(np.arange(len(texts), dtype=np.uint32) << _FEATURE_BITS, np.diff(offsets))
+def _window_counts(points: np.ndarray, owners: np.ndarray, start: int) -> tuple[np.ndarray, ...]:
+    """The distinct ``owner | feature`` of the n-grams that begin in a window, and their counts."""
+    window = slice(start, start + _WINDOW + LONGEST_NGRAM - 1)
+    points, owners = points[window], owners[window]
     codes, entries = np.ones(len(points) + 1, np.uint32), []
     for extra in range(LONGEST_NGRAM):
         codes = (codes[:-1] + points[extra:]) * _ODD_MULTIPLIER
         codes ^= codes >> 15
         features = (codes * _ODD_MULTIPLIER) >> (32 - _FEATURE_BITS)
-        entries.append((owners[extra:] | features)[owners[extra:] == owners[: len(codes)]])
-    entries, counts = np.unique(np.concatenate(entries), return_counts=True)
+        counted = owners[extra:] == owners[: len(codes)]
+        counted[_WINDOW:] = False
+        entries.append((owners[extra:] | features)[counted])
+    return np.unique(np.concatenate(entries), return_counts=True)
+
+
+def _ngram_counts(texts: pa.Array) -> _Vectors:
+    points, offsets = Characters.of(texts)
+    # A slice has few enough texts for text and feature to share 32 bits, which sort fastest.
+    owners = np.repeat(np.arange(len(texts), dtype=np.uint32) << _FEATURE_BITS, np.diff(offsets))
+    entries, counts = _window_counts(points, owners, 0)
+    for start in range(_WINDOW, len(points), _WINDOW):
+        more_entries, more_counts = _window_counts(points, owners, start)
+        entries, places = np.unique(np.append(entries, more_entries), return_inverse=True)
+        counts = np.bincount(places, np.append(counts, more_counts))
     entries = entries.astype(np.intp)
     return _Vectors(entries >> _FEATURE_BITS, entries & (FEATURES - 1), counts)
 

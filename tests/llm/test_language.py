@@ -32,7 +32,9 @@ def model(labelled):
     return language.train(labelled)
 
 
-def test_features_count_the_character_ngrams_of_each_text():
+@pytest.mark.parametrize("window", [1, 4, 1000])
+def test_features_count_the_character_ngrams_of_each_text(monkeypatch, window):
+    monkeypatch.setattr(language, "_WINDOW", window)
     texts = ["Abab é🌿", "", "b"]
     vectors = language._ngram_counts(pa.array(texts))
     for number, text in enumerate(f" {text.lower()} " for text in texts):

@@ -32,6 +32,10 @@ def test_words_are_those_of_a_regular_expression(texts, with_symbols):
     assert len(set(spellings)) == len(set(words.hashes)) == len(set(zip(spellings, words.hashes)))
 
 
+def test_a_word_hashes_alike_wherever_it_stands_in_a_long_text():
+    assert len(set(arrays.Words.of(pa.array(["one two three " * 50_000])).hashes)) == 3
+
+
 def test_positions_run_across_partitions_and_split_a_hot_key(spark):
     chance = random.Random(1)
     rows = sorted((chance.choice([0, n, -n]), n, chance.randrange(9)) for n in range(900))
