@@ -53,9 +53,10 @@ def _one_liners(*names: str) -> tuple[str, ...]:
     return tuple(f"{verb} under {name}" for name in names for verb in verbs)
 
 
-def _gnu(name: str, version: str) -> tuple[str, ...]:
+def _gnu(name: str, version: str, date: str) -> tuple[str, ...]:
+    title = f"{name}, Version {version}, {date}"
     notice = _GNU_NOTICE.format(name=name, version=version)
-    return (notice, *_one_liners(f"the {name}, version {version}"))
+    return (title, notice, *_one_liners(f"the {name}, version {version}"))
 
 
 def _creative_commons(code: str, name: str) -> tuple[str, ...]:
@@ -63,7 +64,7 @@ def _creative_commons(code: str, name: str) -> tuple[str, ...]:
 
 
 TEMPLATES = {
-    "AGPL-3.0": _gnu("GNU Affero General Public License", "3"),
+    "AGPL-3.0": _gnu("GNU Affero General Public License", "3", "19 November 2007"),
     "Apache-2.0": (_APACHE_NOTICE, *_one_liners("the Apache License, Version 2.0")),
     "BSD-2-Clause": (_BSD_CONDITIONS, *_one_liners("the BSD 2-Clause License")),
     "BSD-3-Clause": (
@@ -76,12 +77,12 @@ TEMPLATES = {
     "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
-    "CC0-1.0": _one_liners("CC0 1.0 Universal"),
-    "GPL-2.0": _gnu("GNU General Public License", "2"),
-    "GPL-3.0": _gnu("GNU General Public License", "3"),
+    "CC0-1.0": ("Creative Commons Legal Code CC0 1.0 Universal", *_one_liners("CC0 1.0 Universal")),
+    "GPL-2.0": _gnu("GNU General Public License", "2", "June 1991"),
+    "GPL-3.0": _gnu("GNU General Public License", "3", "29 June 2007"),
     "ISC": (_ISC_GRANT, *_one_liners("the ISC License")),
-    "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1"),
-    "LGPL-3.0": _gnu("GNU Lesser General Public License", "3"),
+    "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": _gnu("GNU Lesser General Public License", "3", "29 June 2007"),
     "LicenseRef-All-Rights-Reserved": ("All rights reserved",),
     "MIT": (_MIT_GRANT, *_one_liners("the MIT License")),
     "MPL-2.0": (_MOZILLA_NOTICE, *_one_liners("the Mozilla Public License, version 2.0")),

@@ -43,17 +43,23 @@ class _Template(NamedTuple):
 
 
 class _Passage(NamedTuple):
-    """From bigram ``first`` to ``last`` of a document, with ``shared`` of the template's."""
+    """From bigram ``first`` to ``last`` of a document.
 
+    Its ``evidence`` is the number of shared bigrams times ``dice``. By that, a lightly edited
+    licence beats a shorter relative that it contains word for word.
+    """
+
+    evidence: float
     dice: float
-    shared: int
     first: int
     last: int
     license: str
 
 
-def _passages(template: _Template, hits: list[tuple[int, int]]) -> Iterator[_Passage]:
-    """The best passage from each start that the size bounds allow.
+def _passages(
+    template: _Template, hits: list[tuple[int, int]], min_dice: float
+) -> Iterator[_Passage]:
+    """From each start that the size bounds allow, the matching passage with the most evidence.
 
     ``hits`` are the places and numbers of a document's known bigrams. Only passages that begin
     and end with one of the template's can be best.
@@ -62,20 +68,22 @@ def _passages(template: _Template, hits: list[tuple[int, int]]) -> Iterator[_Pas
     places = np.array([place for place, _ in hits])
     reach = np.searchsorted(places, places + template.longest_passage)
     for start in np.flatnonzero(reach - np.arange(len(hits)) >= template.least_shared):
-        first, unused, shared, best = hits[start][0], dict(template.bag), 0, (0.0,)
+        first, unused, shared, best = hits[start][0], dict(template.bag), 0, ()
         for place, bigram in hits[start : reach[start]]:
             if unused[bigram]:
                 unused[bigram] -= 1
                 shared += 1
                 dice = 2 * shared / (place - first + 1 + template.size)
-                best = max(best, (dice, shared, first, place))
-        yield _Passage(*best, template.license)
+                if dice >= min_dice:
+                    best = max(best, (shared * dice, dice, first, place))
+        if best:
+            yield _Passage(*best, template.license)
 
 
 def _best_apart(passages: Iterable[_Passage]) -> list[_Passage]:
-    """Of passages that overlap, the one that fits best, then the longer, then the earlier."""
+    """Of passages that overlap, the one with the most evidence."""
     taken, chosen = set(), []
-    for passage in sorted(passages, key=lambda p: (-p.dice, -p.shared, p.first, p.license)):
+    for passage in sorted(passages, key=lambda p: (-p.evidence, -p.dice, p.first, p.license)):
         places = range(passage.first, passage.last + 1)
         if taken.isdisjoint(places):
             taken.update(places)
@@ -125,8 +133,7 @@ class _Catalog:
             passages = (
                 passage
                 for template in self._candidates(found)
-                for passage in _passages(template, hits)
-                if passage.dice >= self._min_dice
+                for passage in _passages(template, hits, self._min_dice)
             )
             yield [
                 (p.license, bigrams.start[p.first], bigrams.end[p.last], p.dice)
@@ -155,9 +162,9 @@ def scan_licenses(
 
     ``templates`` gives the wordings of each licence. Texts are searched from end to end. Without a
     match, as for null and empty texts, ``license`` and ``dice`` are null and ``matches`` is empty.
-    Ties go to the passage that shares more, then to the earlier one, then to the first name. Rows
-    are judged alone, so null ids and repeated rows pass through. Other columns are ignored, and an
-    empty table gives an empty one.
+    The best has the most shared bigrams, weighted by ``dice``; ties go to the higher ``dice``, the
+    earlier passage and the first name. Rows are judged alone, so null ids and repeated rows pass
+    through. Other columns are ignored, and an empty table gives an empty one.
     """
     matches = license_matches(F.col("text"), templates, min_dice).alias("matches")
     best = F.get("matches", 0)

@@ -25,13 +25,15 @@ def scanned(spark, texts, *options):
     return scan_licenses(docs, *options).orderBy("doc_id").collect()
 
 
-def best_dice(text, templates):
+def best_dice(text, templates, min_dice):
     """Every passage against every template, without any pruning."""
     words = text.split()
     passages = [Counter(pairwise(words[a : b + 1])) for a, b in combinations(range(len(words)), 2)]
     bags = [Counter(pairwise(template.split())) for template in templates]
-    scores = (2 * (p & t).total() / (p.total() + t.total()) for p in passages for t in bags)
-    return max(scores, default=0)
+    sizes = (((p & t).total(), p.total() + t.total()) for p in passages for t in bags)
+    scores = ((shared, 2 * shared / both) for shared, both in sizes)
+    matches = [(shared * dice, dice) for shared, dice in scores if dice >= min_dice]
+    return max(matches)[1] if matches else None
 
 
 @pytest.mark.parametrize("min_dice", [0.5, 0.8, 1])
@@ -40,8 +42,7 @@ def test_pruning_loses_no_match(spark, min_dice):
     wordings = [" ".join(chance.choices("abcd", k=size)) for size in (1, 5, 7, 10, 16)]
     texts = [" ".join(chance.choices("abcde", k=chance.randrange(30))) for _ in range(150)]
     rows = scanned(spark, texts, {text: [text] for text in wordings}, min_dice)
-    expected = [best_dice(text, wordings) for text in texts]
-    assert [row.dice for row in rows] == [dice if dice >= min_dice else None for dice in expected]
+    assert [row.dice for row in rows] == [best_dice(text, wordings, min_dice) for text in texts]
     assert any(row.dice for row in rows)
 
 
@@ -58,6 +59,12 @@ def test_a_reflowed_and_edited_text_still_matches(spark):
     assert row.license == "MIT" and 0.8 <= row.dice < 1
 
 
+def test_an_edited_licence_beats_a_shorter_one_that_it_contains(spark):
+    edited = TEMPLATES["BSD-3-Clause"][0].replace("the copyright holder", "Example Ltd")
+    (row,) = scanned(spark, [f"All rights reserved. {edited}"])
+    assert row.license == "BSD-3-Clause" and len(row.matches) == 2
+
+
 def test_all_notices_of_a_long_text_are_located(spark):
     first, last = "All rights reserved", "released under the\nMIT license"
     text = f"🌿İ {first}. {prose(1, 80_000)} ({last})"
