@@ -22,6 +22,7 @@ from logkiln.sources.log_files import (
     LogFile,
     MissingLogError,
     await_log_files,
+    find_log_dates,
     find_log_files,
     first_names,
 )
@@ -54,9 +55,10 @@ def backfill(warehouse: Warehouse, first: dt.date, last: dt.date) -> DataFrame:
 
 def catch_up(warehouse: Warehouse) -> DataFrame:
     """Run every date that has a file and that the audit trail doesn't show as finished."""
-    files = find_log_files(warehouse.spark, warehouse.settings.require("log_dir"))
-    finished = AuditTrail(warehouse).finished(first_names(files))
-    verdicts = _run_files(warehouse, [file for file in files if file.log_date not in finished])
+    spark, log_dir = warehouse.spark, warehouse.settings.require("log_dir")
+    dates = find_log_dates(spark, log_dir)
+    finished = AuditTrail(warehouse).finished(dates)
+    verdicts = _run_files(warehouse, find_log_files(spark, log_dir, among=dates - finished))
     return _report(warehouse, verdicts, skipped=finished)
 
 

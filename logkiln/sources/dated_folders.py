@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from logkiln.functions.requests import is_error
 from logkiln.schemas import PARSED_COLUMNS, schema_of
-from logkiln.sources.filesystem import list_folder
+from logkiln.sources.filesystem import list_names
 
 
 def date_folder(root: str, log_date: dt.date) -> str:
@@ -16,8 +16,8 @@ def date_folder(root: str, log_date: dt.date) -> str:
 
 
 def folder_dates(spark: SparkSession, root: str) -> list[dt.date]:
-    folders = list_folder(spark, root, "date=????-??-??")
-    return sorted(dt.date.fromisoformat(folder.name.removeprefix("date=")) for folder in folders)
+    names = list_names(spark, root, "date=????-??-??")
+    return sorted(dt.date.fromisoformat(name.removeprefix("date=")) for name in names)
 
 
 def to_folder_layout(staged: DataFrame) -> DataFrame:

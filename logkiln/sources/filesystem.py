@@ -1,5 +1,6 @@
 """Listing folders on any file system that Spark can reach."""
 
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +13,32 @@ class Entry(NamedTuple):
     is_folder: bool
 
 
-def list_folder(spark: SparkSession, folder: str, pattern: str = "*") -> list[Entry]:
-    """The entries of ``folder`` whose names match a glob; none if the folder doesn't exist."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{pattern}")
+def _glob(spark: SparkSession, pattern: str) -> tuple[Sequence, list[str]]:
+    """The statuses that match, and their paths. However many they are, it takes a few JVM calls."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(pattern)
     found = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
+    if not found:
+        return (), []
+    paths = spark._jvm.scala.Predef.genericWrapArray(hadoop.FileUtil.stat2Paths(found))
+    return found, paths.mkString("\0").split("\0")
+
+
+def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in ``folder`` that match a glob; none if the folder doesn't exist."""
+    return [path.rpartition("/")[2] for path in _glob(spark, f"{folder}/{pattern}")[1]]
+
+
+def list_folder(
+    spark: SparkSession, folder: str, pattern: str = "*", wanted: Callable[[str], bool] = bool
+) -> list[Entry]:
+    """Like ``list_names``, with details. Those cost JVM calls, so ``wanted`` picks names first."""
+    statuses, paths = _glob(spark, f"{folder}/{pattern}")
     entries = []
-    for status in found or ():
-        location = status.getPath().toString()
-        name = location.rpartition("/")[2]
-        entries.append(Entry(location, name, status.getLen(), status.isDirectory()))
+    for number, path in enumerate(paths):
+        if wanted(name := path.rpartition("/")[2]):
+            status = statuses[number]
+            entries.append(Entry(path, name, status.getLen(), status.isDirectory()))
     return entries
 
 

@@ -6,7 +6,7 @@ import datetime as dt
 import math
 import re
 import time
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from logkiln.functions.line_format import DATED_FILE, FILE_PREFIX, GZIP_SUFFIX
 from logkiln.operators.quality import file_inventory
 from logkiln.runtime import rebalanced, small_frame
 from logkiln.schemas import schema_of
-from logkiln.sources.filesystem import list_folder
+from logkiln.sources.filesystem import list_folder, list_names
 
 _USUAL_GZIP_RATIO = 10
 # The least and the most gzip that one task should parse.
@@ -25,6 +25,7 @@ _MIN_GZIP_SHARE = 512 * 1024
 _MAX_GZIP_SHARE = 32 * 1024 * 1024
 
 _PLAIN_GLOB = f"{FILE_PREFIX}????????"
+_HERE_OR_PER_HOST = ("", "[!._]*/")
 
 
 class MissingLogError(Exception):
@@ -56,16 +57,32 @@ def _date_in(name: str) -> dt.date | None:
         return None
 
 
+def find_log_dates(spark: SparkSession, log_dir: str) -> set[dt.date]:
+    """The dates that have a rotated file, by names alone."""
+    patterns = (f"{place}{_PLAIN_GLOB}*" for place in _HERE_OR_PER_HOST)
+    names = {name for pattern in patterns for name in list_names(spark, log_dir, pattern)}
+    return set(map(_date_in, names)) - {None}
+
+
 def find_log_files(
-    spark: SparkSession, log_dir: str, first: dt.date = dt.date.min, last: dt.date = dt.date.max
+    spark: SparkSession,
+    log_dir: str,
+    first: dt.date = dt.date.min,
+    last: dt.date = dt.date.max,
+    among: Collection[dt.date] | None = None,
 ) -> list[LogFile]:
     """The rotated files dated ``first`` to ``last``, empty ones included, by date and name."""
+
+    def wanted(name: str) -> bool:
+        date = _date_in(name)
+        return date is not None and first <= date <= last and (among is None or date in among)
+
     names = f"{FILE_PREFIX}{first:%Y%m%d}*" if first == last else f"{_PLAIN_GLOB}*"
-    entries = list_folder(spark, log_dir, names) + list_folder(spark, log_dir, f"[!._]*/{names}")
     return sorted(
-        LogFile(log_date, entry.name, entry.path, entry.size)
-        for entry in entries
-        if not entry.is_folder and (log_date := _date_in(entry.name)) and first <= log_date <= last
+        LogFile(_date_in(entry.name), entry.name, entry.path, entry.size)
+        for place in _HERE_OR_PER_HOST
+        for entry in list_folder(spark, log_dir, place + names, wanted)
+        if not entry.is_folder
     )
 
 

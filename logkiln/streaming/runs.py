@@ -38,9 +38,7 @@ def start_runs(
 
 
 def _run_dates(warehouse: Warehouse, dates: Collection[dt.date]) -> None:
-    log_dir = warehouse.settings.require("log_dir")
-    in_range = find_log_files(warehouse.spark, log_dir, min(dates), max(dates))
-    files = [file for file in in_range if file.log_date in dates]
+    files = find_log_files(warehouse.spark, warehouse.settings.require("log_dir"), among=dates)
     verdicts = staging.stage_and_gate(warehouse, files)
     passed = {verdict.log_date for verdict in verdicts if verdict.passed}
 
