@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 
 from logkiln.runtime import written_out
 
-QUERY_BLOCK = 2048
-CANDIDATE_BLOCK = 8192
+# How many components a block holds. The larger the blocks, the fewer times a vector is shuffled.
+QUERY_BLOCK = 2**20
+CANDIDATE_BLOCK = 2**22
 
 _BIN_BITS = 8
 _BINS = 2**_BIN_BITS
-_QUERIES_PER_PRODUCT = 64
+_QUERIES_PER_PRODUCT = 32
+# A row counts as at least so many components, which bounds the rows of a block.
+_MIN_WIDTH = 32
 _MAX_SCORE = 2**61
 
 
@@ -33,17 +36,18 @@ def quantized(vector: Column, scale: int) -> Column:
 
 
 class _Side:
-    """Stored vectors, each with a ``row`` number and a ``block`` of about ``block_rows``."""
+    """Stored vectors, each with a ``row`` number, dealt evenly into at least ``min_blocks``."""
 
-    def __init__(self, vectors: DataFrame, block_rows: int) -> None:
+    def __init__(self, vectors: DataFrame, block_size: int, min_blocks: int = 1) -> None:
         usable = vectors.select(
             F.col("id").cast("long"), F.col("vector").cast("array<long>")
         ).where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
         rows = written_out(usable.withColumn("row", F.monotonically_increasing_id()))
         square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-        count, greatest_square = rows.agg(F.count("*"), F.max(square)).first()
+        size = F.count("*") * F.greatest(F.max(F.size("vector")), F.lit(_MIN_WIDTH))
+        components, greatest_square = rows.agg(size, F.max(square)).first()
         self.longest = math.sqrt(greatest_square or 0)
-        self.blocks = max(math.ceil(count / block_rows), 1)
+        self.blocks = max(math.ceil(components / block_size), min_blocks)
         self.rows = rows.withColumn("block", F.pmod(F.xxhash64("row"), self.blocks).cast("int"))
 
 
@@ -159,8 +163,8 @@ def top_k(
     zeros. Repeated candidates each take a rank, and repeated queries are each answered. If either
     table is empty, so is the result. Vectors whose scores could overflow raise a ``ValueError``.
     """
-    asked = _Side(queries, query_block)
-    tiles = _Tiles(asked, _Side(candidates, candidate_block))
+    asked, cores = _Side(queries, query_block), queries.sparkSession.sparkContext.defaultParallelism
+    tiles = _Tiles(asked, _Side(candidates, candidate_block, math.ceil(cores / asked.blocks)))
     bounded = asked.rows.withColumn("low", F.lit(-tiles.score_bound).cast("long"))
     interval_bits = (2 * tiles.score_bound).bit_length()
     while interval_bits:

@@ -30,7 +30,7 @@ def test_many_tiles_agree_with_brute_force_for_narrow_and_wide_scores(spark, lar
     chance = random.Random(largest)
     rows = [(n, [chance.randint(-largest, largest) for _ in range(4)]) for n in range(240)]
     rows += [(n, rows[0][1]) for n in range(240, 360)]
-    found = top_k.top_k(table(spark, rows[::4]), table(spark, rows), 7, 70, 50)
+    found = top_k.top_k(table(spark, rows[::4]), table(spark, rows), 7, 2_000, 1_500)
     assert bag(found) == Counter(brute_force(rows[::4], rows, 7))
     assert "Cartesian" not in physical_plan(found) and "NestedLoop" not in physical_plan(found)
 
