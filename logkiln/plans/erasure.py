@@ -30,7 +30,7 @@ def erase(warehouse: Warehouse, addresses: DataFrame) -> None:
     for table in warehouse.existing(STAGING, STAGING_BY_HOUR, REJECTED_ROWS):
         rows = table.read()
         _rewrite(table, rows, _folders_with(table, rows, listed), listed)
-    if warehouse.settings.archive_root:
+    if warehouse.settings.archive_root and archiving.archived_dates(warehouse):
         table = archiving.archive_table(warehouse)
         rows = to_folder_layout(archiving.read_archive(warehouse))
         _rewrite(table, rows, _folders_with(table, rows, listed), listed)

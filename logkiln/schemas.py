@@ -8,12 +8,13 @@ from pyspark.sql import types as T
 _COLUMNS_BY_TYPE = {
     T.StringType(): (
         "file_name", "line", "line_hash", "remote_ip", "method", "path", "user_agent",
-        "path_clean", "hour_bucket", "reason", "bad_column", "outcome", "model",
+        "path_clean", "hour_bucket", "reason", "bad_column", "outcome", "model", "kind",
     ),
     T.LongType(): (
         "line_id", "bytes", "found_length", "raw_lines", "parsed_lines", "requests", "errors",
         "unique_ips", "total_bytes", "errors_5xx", "errors_4xx", "error_count", "affected_ips",
-        "batch_id", "change", "end_quarter", "start_day", "stored", "covered",
+        "batch_id", "change", "end_quarter", "start_day", "stored", "covered", "row_count",
+        "requests_covered",
     ),
     T.TimestampNTZType(): ("ts", "session_start", "session_end", "window_start", "window_end"),
     T.DateType(): ("log_date", "event_date", "date", "labelled_on"),

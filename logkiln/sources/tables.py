@@ -7,6 +7,7 @@ import re
 from collections.abc import Collection, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -84,20 +85,16 @@ class Table:
         self.spark = spark
         self.spec = spec
         self.name = f"{plain_name(database)}.{plain_name(spec.name)}"
-        divided_by = ", ".join(spec.partition_by)
-        partitioning = f"PARTITIONED BY ({divided_by})" if divided_by else ""
-        options = ", ".join(f"'{key}' '{value}'" for key, value in PARQUET_OPTIONS.items())
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({spec.schema.toDDL()}) USING parquet "
-            f"OPTIONS ({options}, {_OVERWRITE_MODE} 'dynamic') {partitioning} "
-            f"{'LOCATION :folder' if spec.location else ''}",
-            args={"folder": spec.location},
-        )
-        found = json.loads(spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()[0][0])
-        self._check_layout(found)
-        self.location = found["location"]
-        self._is_external = found["type"] == "EXTERNAL"
-        self._write_options = self._options_to_keep_other_partitions(found)
+        self._write_options = ""
+        if spark.catalog.tableExists(self.name):
+            self._check_layout()
+            self._write_options = self._options_to_keep_other_partitions()
+        else:
+            self._create()
+
+    @property
+    def location(self) -> str:
+        return self._description["location"]
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The current rows of the given partitions, or of all."""
@@ -176,7 +173,7 @@ class Table:
         A table with a location of its own keeps the files of a dropped partition, whose rows would
         come back with the next write to it. Such partitions are emptied first.
         """
-        if self._is_external:
+        if folders and self._description["type"] == "EXTERNAL":
             nulls = ", ".join(["NULL"] * (len(self.spec.schema) - len(self.spec.partition_by)))
             no_rows = f"SELECT * FROM VALUES ({nulls}) WHERE false"
             for folder in folders:
@@ -186,10 +183,27 @@ class Table:
             clauses = ", ".join(map(self._clause, folders))
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
 
-    def _check_layout(self, found: dict) -> None:
+    def _create(self) -> None:
+        spec = self.spec
+        options = ", ".join(f"'{key}' '{value}'" for key, value in PARQUET_OPTIONS.items())
+        divided_by = ", ".join(spec.partition_by)
+        partitioning = f"PARTITIONED BY ({divided_by})" if divided_by else ""
+        location = "LOCATION :folder" if spec.location else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({spec.schema.toDDL()}) USING parquet "
+            f"OPTIONS ({options}, {_OVERWRITE_MODE} 'dynamic') {partitioning} {location}",
+            args={"folder": spec.location},
+        )
+
+    @cached_property
+    def _description(self) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()[0][0])
+
+    def _check_layout(self) -> None:
         def typed(schema: StructType) -> list[str]:
             return sorted(field.simpleString().lower() for field in schema)
 
+        found = self._description
         aspects = {
             "format": (found.get("provider", found["type"]).lower(), "parquet"),
             "columns": (typed(self.spark.table(self.name).schema), typed(self.spec.schema)),
@@ -199,9 +213,10 @@ class Table:
             if actual != needed:
                 raise IncompatibleTableError(f"{self.name} has the {aspect} {actual}, not {needed}")
 
-    def _options_to_keep_other_partitions(self, found: dict) -> str:
+    def _options_to_keep_other_partitions(self) -> str:
         """By Spark's default, an overwrite empties every partition, not just those it fills."""
-        stored = {key.lower(): value for key, value in found.get("storage_properties", {}).items()}
+        options = self._description.get("storage_properties", {})
+        stored = {key.lower(): value for key, value in options.items()}
         mode = stored.get(_OVERWRITE_MODE.lower(), "").lower()
         if mode == "dynamic" or not self.spec.partition_by:
             return ""

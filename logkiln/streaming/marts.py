@@ -15,7 +15,7 @@ from logkiln.functions.clock import day_of, event_hour, hours_in, is_among
 from logkiln.operators import marts
 from logkiln.operators.keys import join_null_safe
 from logkiln.plans.compaction import compact
-from logkiln.runtime import cached, periods_in, use_all_cores, written_out
+from logkiln.runtime import cached, periods_in, use_all_cores
 from logkiln.schemas import ERROR_COLUMNS, ERROR_GROUP, HOURLY_COLUMNS, KEY, schema_of
 from logkiln.sources.tables import Table, TableSpec
 from logkiln.sources.warehouse import ERROR_MART, HOURLY_MART, Warehouse
@@ -69,16 +69,19 @@ def start_error_mart(
     """
     seen, tallies, mart = map(warehouse.table, (ERROR_ADDRESSES, ERROR_TALLIES, LIVE_ERROR_MART))
 
+    def note_totals(pairs: DataFrame, days: list, batch_id: int) -> None:
+        with cached(_unseen(pairs, seen, days)) as unseen:
+            if str(batch_id) not in tallies.partitions():
+                totals = _new_totals(mart.read(days), pairs, unseen)
+                tallies.replace([batch_id], totals.withColumn("batch_id", F.lit(batch_id)))
+            seen.append(unseen)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pairs = marts.error_requests(batch).groupBy(*ERROR_GROUP, "remote_ip")
-        pairs = written_out(pairs.agg(F.count("*").alias("error_count")))
-        if not (days := periods_in(pairs, "log_date")):
-            return
-        unseen = written_out(_unseen(pairs, seen, days))
-        if str(batch_id) not in tallies.partitions():
-            totals = _new_totals(mart.read(days), pairs, unseen)
-            tallies.replace([batch_id], totals.withColumn("batch_id", F.lit(batch_id)))
-        seen.append(unseen)
+        counts = marts.error_requests(batch).groupBy(*ERROR_GROUP, "remote_ip")
+        with cached(counts.agg(F.count("*").alias("error_count"))) as pairs:
+            if not (days := periods_in(pairs, "log_date")):
+                return
+            note_totals(pairs, days, batch_id)
         mart.upsert(days, tallies.read([batch_id]), ERROR_GROUP)
         tallies.drop(tallies.partitions() - {str(batch_id)})
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
