@@ -13,13 +13,14 @@ from logkiln.runtime import small_frame, written_out
 
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Nullable, as it comes back from Parquet: a join that must convert its key shuffles once more.
+_KEY = StructType().add("doc_id", LongType()).add("text_hash", LongType())
 _RANGE_OFFSETS = StructType().add("range", IntegerType()).add("range_offset", LongType())
 
 
 def document_key() -> Column:
     """Tells documents apart even where ids repeat or are null. Only repeated rows share a key."""
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64("text").alias("text_hash")).alias("key")
+    return F.struct("doc_id", F.xxhash64("text")).cast(_KEY).alias("key")
 
 
 class Carried:
@@ -40,8 +41,8 @@ class Carried:
 
 def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``key`` that is ``kept``."""
-    kept, carried = stored_for_join(verdicts.where("kept").select("key")), Carried(docs)
-    return carried.restore(carried.rows.dropDuplicates(["key"]).join(kept, "key", "left_semi"))
+    kept, carried = stored_for_join(verdicts.where("kept").select("key").distinct()), Carried(docs)
+    return carried.restore(carried.rows.dropDuplicates(["key"]).join(kept, "key"))
 
 
 def decodable(text: Column | str = "text") -> Column:

@@ -46,6 +46,12 @@ def test_positions_run_across_partitions_and_split_a_hot_key(spark):
     assert "SinglePartition" not in physical_plan(placed)
 
 
+def test_keeping_documents_shuffles_each_side_once(spark, shop_dir):
+    docs = queries.documents(spark, shop_dir)
+    verdicts = docs.select(frames.document_key(), F.lit(True).alias("kept"))
+    assert physical_plan(frames.kept_documents(docs, verdicts)).count("Exchange") == 2
+
+
 def test_only_few_rows_are_marked_for_broadcast(spark, monkeypatch):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 10)
 
