@@ -102,7 +102,7 @@ def with_position(
 ) -> DataFrame:
     """Add ``position``: the number, or total ``size``, of the rows that come earlier in ``order``.
 
-    No task sees more than one range of the order, which should therefore end in a unique column.
+    No window spans more than one range of the order, which should therefore end in a unique column.
     The ranges are stored first, so that their totals still hold when a task is run again.
     """
     size = F.lit(1) if size is None else size

@@ -15,7 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.llm.arrays import Words, slices
-from logkiln.llm.frames import decodable, document_key, feature_counts, uniform, with_position
+from logkiln.llm.frames import (
+    decodable,
+    document_key,
+    feature_counts,
+    kept_documents,
+    uniform,
+    with_position,
+)
 from logkiln.runtime import written_out
 
 BUCKETS = 2**18
@@ -72,6 +79,16 @@ def gumbel_top_k(weighted: DataFrame, k: int, seed: int) -> DataFrame:
     return ranked.select(*weighted.columns, rank.alias("rank"), (rank <= k).alias("kept"))
 
 
+def _verdicts(
+    raw: DataFrame, target: DataFrame, share: float, buckets: int, seed: int
+) -> DataFrame:
+    if not 0 <= share <= 1:
+        raise ValueError(f"share must lie between 0 and 1, not {share}")
+    ratios = log_ratios(bucket_counts(target, buckets), bucket_counts(raw, buckets))
+    weighted = raw.select(document_key(), log_weight(F.col("text"), ratios).alias("log_weight"))
+    return gumbel_top_k(weighted, round(share * raw.count()), seed)
+
+
 def resample(
     raw: DataFrame, target: DataFrame, share: float, buckets: int = BUCKETS, seed: int = 0
 ) -> DataFrame:
@@ -82,9 +99,12 @@ def resample(
     the sample uniform. Repeated rows each take a rank, next to each other. Ties go to the smaller
     id, with null first. An empty ``raw`` gives an empty result.
     """
-    if not 0 <= share <= 1:
-        raise ValueError(f"share must lie between 0 and 1, not {share}")
-    ratios = log_ratios(bucket_counts(target, buckets), bucket_counts(raw, buckets))
-    weighted = raw.select(document_key(), log_weight(F.col("text"), ratios).alias("log_weight"))
-    drawn = gumbel_top_k(weighted, round(share * raw.count()), seed)
-    return drawn.select("key.doc_id", "log_weight", "rank", "kept")
+    verdicts = _verdicts(raw, target, share, buckets, seed)
+    return verdicts.select("key.doc_id", "log_weight", "rank", "kept")
+
+
+def sampled_documents(
+    raw: DataFrame, target: DataFrame, share: float, buckets: int = BUCKETS, seed: int = 0
+) -> DataFrame:
+    """The rows that ``resample`` keeps, with all their columns unchanged; a repeated one once."""
+    return kept_documents(raw, _verdicts(raw, target, share, buckets, seed))

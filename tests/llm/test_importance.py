@@ -72,6 +72,14 @@ def test_unruly_rows_get_the_same_ranks_however_they_are_split(unruly):
     assert bag(result) == bag(importance.resample(unruly.repartition(7), target, 0.5))
 
 
+def test_the_sampled_documents_are_those_with_a_kept_rank(unruly):
+    target = unruly.where("doc_id > 20")
+    sampled = importance.sampled_documents(unruly, target, 0.5)
+    kept = importance.resample(unruly, target, 0.5).where("kept")
+    assert bag(sampled, "doc_id").keys() == bag(kept, "doc_id").keys()
+    assert bag(sampled) <= bag(unruly)
+
+
 def test_without_a_target_all_weights_are_equal(unruly):
     result = importance.resample(unruly, unruly.limit(0), 1).collect()
     assert all(row.kept and row.log_weight == pytest.approx(0, abs=1e-9) for row in result)
