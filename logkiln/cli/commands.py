@@ -23,7 +23,7 @@ from logkiln.plans import (
 )
 from logkiln.runtime import written_out
 from logkiln.settings import parse_assignment
-from logkiln.sources import log_files, views
+from logkiln.sources import log_files
 from logkiln.sources.audit_trail import AuditTrail, utc_now
 from logkiln.sources.warehouse import Warehouse
 from logkiln.streaming import ingest, monitors
@@ -222,7 +222,7 @@ def _erase(warehouse: Warehouse, args: Arguments) -> DataFrame:
 @_command("day", _date("day"))
 def _day(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Fetch one UTC day of requests."""
-    return views.requests_on_day(warehouse.spark, table=warehouse.requests.name, day=args.day)
+    return Period(warehouse, args.day, args.day).requests()
 
 
 @_command(

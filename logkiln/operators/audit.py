@@ -60,6 +60,7 @@ def run_states(audit: DataFrame) -> DataFrame:
             F.count_if(F.col("status") != SUCCESS).alias("failures"),
             F.max_by("filename", "id").alias("filename"),
             archived.alias("archived"),
+            F.max_by("mysql_rows", _id_of_success(LOAD)).alias("loaded_rows"),
         )
         .withColumn(
             "next_step",
@@ -70,7 +71,7 @@ def run_states(audit: DataFrame) -> DataFrame:
 
 def resume_points(audit: DataFrame) -> DataFrame:
     """Per log date: its last audit row, how often it failed and the step that must run next."""
-    return run_states(audit).drop("filename", "archived")
+    return run_states(audit).drop("filename", "archived", "loaded_rows")
 
 
 def stored_rows_per_day(requests: DataFrame) -> DataFrame:

@@ -86,13 +86,15 @@ def resume(warehouse: Warehouse) -> list[dt.date]:
 def restore(warehouse: Warehouse, dates: Collection[dt.date] | None = None) -> None:
     """Load the given dates, or all, from the archive, for when their raw files are gone.
 
-    A day's late rows are archived under later dates, so those are searched for them too. The
-    staging area isn't used; a restore that has stopped is simply run again.
+    A day's late rows are archived under later dates, so those are searched for them too. A restore
+    that has stopped is simply run again. What was staged for its dates is discarded first, or a
+    resume could take that for the restored rows and archive it.
     """
     archived = archiving.archived_dates(warehouse)
     dates = archived if dates is None else set(dates)
     if missing := dates - archived:
         raise MissingLogError(f"Not in the archive: {', '.join(map(str, sorted(missing)))}")
+    staging.discard_staged(warehouse, dates)
     first = min(dates, default=dt.date.max)
     later = archiving.read_archive(warehouse, {date for date in archived - dates if date > first})
     late_rows = later.where(within_days(dates))

@@ -136,11 +136,15 @@ def _drop_compacted(warehouse: Warehouse, dates: Collection[dt.date]) -> None:
         copy.drop(dates)
 
 
+def discard_staged(warehouse: Warehouse, dates: Collection[dt.date]) -> None:
+    _drop_compacted(warehouse, dates)
+    warehouse.table(STAGING).drop(dates)
+
+
 def drop_staged(warehouse: Warehouse, dates: Collection[dt.date]) -> list[dt.date]:
     """Drop dates from the staging area, unless ``keep_staged`` is set. Returns those dropped."""
     dropped = [] if warehouse.settings.keep_staged else warehouse.staged_dates(dates)
-    _drop_compacted(warehouse, dropped)
-    warehouse.table(STAGING).drop(dropped)
+    discard_staged(warehouse, dropped)
     return dropped
 
 

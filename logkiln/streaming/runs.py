@@ -8,10 +8,10 @@ order of arrival nor a replayed batch matters, and no row that spills over midni
 import datetime as dt
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import StreamingQuery
 
-from logkiln.operators.audit import MARTS
+from logkiln.operators.audit import FAILED, GATE, MARTS
 from logkiln.operators.parsing import dated_lines
 from logkiln.plans import archiving, loading, modelling, staging
 from logkiln.runtime import periods_in
@@ -28,6 +28,9 @@ def start_runs(
 
     A date that fails the gate stays staged and stops no other. It loses its share of the requests,
     even if its earlier files passed; what those put into the archive stays there.
+
+    A date with fewer rows than were loaded before must have lost files. It is recorded as failed
+    and otherwise left as it was, so that a straggler can't take the place of a whole day.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -40,13 +43,25 @@ def start_runs(
 def _run_dates(warehouse: Warehouse, dates: Collection[dt.date]) -> None:
     files = find_log_files(warehouse.spark, warehouse.settings.require("log_dir"), among=dates)
     verdicts = staging.stage_and_gate(warehouse, files)
-    passed = {verdict.log_date for verdict in verdicts if verdict.passed}
-
     audit = AuditTrail(warehouse, first_names(files))
-    loading.withdraw_files(warehouse, first_names(files).keys() - passed)
+    whole = first_names(files).keys() - _refuse_shrunken(verdicts, audit)
+    passed = whole & {verdict.log_date for verdict in verdicts if verdict.passed}
+
+    loading.withdraw_files(warehouse, whole - passed)
     if passed:
         archiving.archive_days(warehouse, passed, audit)
         loading.replace_files(warehouse, passed, audit)
     with audit.step(MARTS, passed):
         modelling.refresh_marts(warehouse, passed)
     staging.drop_staged(warehouse, passed)
+
+
+def _refuse_shrunken(verdicts: list[Row], audit: AuditTrail) -> set[dt.date]:
+    parsed = {verdict.log_date: verdict.parsed_lines for verdict in verdicts}
+    loaded = {date: state.loaded_rows or 0 for date, state in audit.states(parsed).items()}
+    shrunken = {date for date, rows in loaded.items() if parsed[date] < rows}
+    with audit.step(GATE, shrunken) as entries:
+        for date, entry in entries.items():
+            entry.status = FAILED
+            entry.error = f"{parsed[date]} rows are left of {loaded[date]}; are files missing?"
+    return shrunken

@@ -180,3 +180,14 @@ def test_restoring_a_day_brings_back_its_late_rows_but_not_the_rest_of_their_bat
     retention.delete_day(warehouse, march(9))
     runs.restore(warehouse, [march(8)])
     assert paths(warehouse.stored_requests()) == ["/a", "/b", "/c"]
+
+
+def test_resuming_after_a_stopped_restore_leaves_the_archive_alone(warehouse, log_dir):
+    runs.run_day(warehouse, march(8))
+    write_log(log_dir, "access.log-20260308.gz", [line(at(8), "/bad"), "a made-up bad line"])
+    with pytest.raises(ParseLossError):
+        runs.run_day(warehouse, march(8))
+    with stopping_after_write_to("stg_access_log"), pytest.raises(Stopped):
+        runs.restore(warehouse, [march(8)])
+    runs.resume(warehouse)
+    assert paths(archiving.read_archive(warehouse)) == ["/a", "/b"]

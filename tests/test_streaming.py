@@ -28,6 +28,7 @@ from tests.support import (
     request,
     requests_frame,
     rewritten_folders,
+    stage,
     stopping_after_write_to,
     store,
     table_files,
@@ -250,3 +251,14 @@ def test_arriving_files_reach_both_marts_and_a_date_is_judged_whole(spark, wareh
     assert (10, "dq", "failed") in trail and trail[-1] == (9, "dbt", "success")
     run()
     assert audit_steps(warehouse) == trail
+
+
+def test_a_straggler_does_not_replace_a_day_whose_files_are_gone(spark, warehouse, log_dir):
+    stage(warehouse, [request(name, at(8)) for name in "ab"])
+    archiving.archive_days(warehouse)
+    loading.replace_files(warehouse)
+    write_log(log_dir, "access.log-20260308", [line(at(8), "/straggler")])
+    runs.start_runs(warehouse, watch_arrivals(spark, str(log_dir))).awaitTermination()
+    for rows in (warehouse.stored_requests(), archiving.read_archive(warehouse)):
+        assert paths(rows) == ["/a", "/b"]
+    assert audit_steps(warehouse)[-1] == (8, "dq", "failed")
