@@ -6,9 +6,12 @@ its likelihoods under the two, and the largest log weights after adding Gumbel n
 sample without replacement.
 
 That work weighs passages of equal length. Whole documents would be ranked mostly by their length,
-so a document gets the weight of its average passage.
+so a document gets the weight of its average passage. An average would hide one abusive sentence in
+a long text, so that weight is multiplied by that of the document's worst run of words.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,11 +34,13 @@ PSEUDO_COUNT = 16
 
 
 def hashed_ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each word, run of symbols and pair of them: the number of its text, and its bucket."""
+    """Each word's text by number, and the buckets of all words followed by those of all pairs.
+
+    A run of symbols counts as a word.
+    """
     words = Words.of(texts, with_symbols=True)
-    pairs = words.bigrams()
-    hashes = np.concatenate([words.hashes, pairs.hashes])
-    return np.concatenate([words.text, pairs.text]), (hashes % buckets).astype(np.intp)
+    hashes = np.concatenate([words.hashes, words.bigrams().hashes])
+    return words.text, (hashes % buckets).astype(np.intp)
 
 
 def bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
@@ -53,19 +58,30 @@ def log_ratios(target_counts: np.ndarray, raw_counts: np.ndarray) -> np.ndarray:
     return np.log((target_counts + PSEUDO_COUNT) / (scaled_raw + PSEUDO_COUNT))
 
 
+def _log_weights(texts: pa.Array, ratios: np.ndarray) -> Iterator[float]:
+    """Each text is summed by itself, so that not even its rounding depends on its neighbours."""
+    owners, ngrams = hashed_ngrams(texts, len(ratios))
+    by_word, by_pair = np.split(ratios[ngrams], [len(owners)])
+    by_word[1:][owners[1:] == owners[:-1]] += by_pair
+    for terms in np.split(by_word, np.searchsorted(owners, np.arange(1, len(texts)))):
+        running = np.cumsum(np.append(0.0, terms))
+        average_passage = PASSAGE_NGRAMS * running[-1] / max(2 * len(terms) - 1, 1)
+        worst_run = (running - np.maximum.accumulate(running)).min()
+        yield average_passage + worst_run
+
+
 def log_weight(text: Column, ratios: np.ndarray) -> Column:
-    """The sum of ``ratios`` over all of a text's n-grams, per ``PASSAGE_NGRAMS`` of them."""
+    """The sum of ``ratios`` per ``PASSAGE_NGRAMS`` of a text, plus the least of any run of words.
+
+    A pair counts with its second word, and the run may be empty.
+    """
 
     @F.arrow_udf("double")
-    def mean_ratio(batch: pa.Array) -> pa.Array:
-        means = []
-        for texts in slices(batch):
-            owners, ngrams = hashed_ngrams(texts, len(ratios))
-            lengths = np.bincount(owners, minlength=len(texts))
-            means.append(np.bincount(owners, ratios[ngrams], len(texts)) / np.maximum(lengths, 1))
-        return pa.array(np.concatenate(means))
-
-    return PASSAGE_NGRAMS * mean_ratio(decodable(text))
+    def summed_ratios(batch: pa.Array) -> pa.Array:
+        weights = (weight for texts in slices(batch) for weight in _log_weights(texts, ratios))
+        return pa.array(weights, pa.float64())
+
+    return summed_ratios(decodable(text))
 
 
 def gumbel_top_k(weighted: DataFrame, k: int, seed: int) -> DataFrame:

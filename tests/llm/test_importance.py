@@ -1,7 +1,7 @@
 import math
 import re
 from collections import Counter
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -12,9 +12,19 @@ from tests.llm import corpora
 from tests.support import bag
 
 
+def words_of(text):
+    return re.findall(r"\w+|[^\w\s]+", (text or "").lower())
+
+
 def ngrams(text):
-    words = re.findall(r"\w+|[^\w\s]+", (text or "").lower())
-    return [*words, *pairwise(words)]
+    return [*words_of(text), *pairwise(words_of(text))]
+
+
+def runs(text):
+    """The n-grams that end within each run of words, the empty one included."""
+    words = words_of(text)
+    spans = combinations(range(len(words) + 1), 2)
+    return [[], *([*words[a:b], *pairwise(words[max(a - 1, 0) : b])] for a, b in spans)]
 
 
 def test_weights_are_likelihood_ratios_of_unhashed_models_when_nothing_collides(spark):
@@ -30,10 +40,21 @@ def test_weights_are_likelihood_ratios_of_unhashed_models_when_nothing_collides(
         return math.log(in_target / in_raw)
 
     means = [np.mean([*map(log_ratio, ngrams(text))] or [0]) for text in texts]
-    expected = [importance.PASSAGE_NGRAMS * mean for mean in means]
+    worst = [min(sum(map(log_ratio, run)) for run in runs(text)) for text in texts]
+    expected = [importance.PASSAGE_NGRAMS * mean + least for mean, least in zip(means, worst)]
     assert [row.log_weight for row in result.collect()] == pytest.approx(expected)
 
 
+def test_a_bad_sentence_counts_however_long_its_text_is(spark):
+    # The sales talk is made up for the test.
+    spam, long = "buy cheap pills now", corpora.prose("long", 20_000)
+    texts = [f"{corpora.prose(n)} {spam * (n % 4 == 0)}" for n in range(400)]
+    docs = corpora.frame(spark, corpora.numbered([*texts, long, f"{long} {spam}"]))
+    result = importance.resample(docs, docs.where(~F.col("text").contains(spam)), 0.5)
+    clean, tainted = result.where("doc_id >= 400").orderBy("doc_id").collect()
+    assert tainted.log_weight < clean.log_weight - 5
+
+
 def test_a_small_sample_draws_in_proportion_to_the_weights(spark):
     weighted = spark.range(60_000).select(
         F.col("id").alias("key"), F.log(1 + 2 * (F.col("id") % 2)).alias("log_weight")
@@ -52,9 +73,9 @@ def test_held_out_junk_is_dropped_and_good_documents_stay(spark, data_root):
     result = importance.resample(docs, docs.join(taught, "doc_id", "left_semi"), 0.8)
     held_out = result.join(labels.where("doc_id % 2 = 1"), "doc_id").groupBy("quality", "toxic")
     kept = {row[:2]: row[2] for row in held_out.agg(F.avg(F.col("kept").cast("int"))).collect()}
-    assert kept[1, 0] >= 0.9 and kept[0, 0] <= 0.05
-    # A few insults hardly move the weight of a long text, so toxic ones are only thinned out.
-    assert kept[1, 1] <= kept[1, 0] - 0.15
+    assert kept[1, 0] >= 0.95 and kept[0, 0] <= 0.05
+    # Junk takes most of the fifth that goes, so there is no room for all toxic texts in it.
+    assert kept[1, 1] <= 0.6
 
 
 def test_the_query_ranks_every_document_and_keeps_its_share(spark, corpus_dir):
