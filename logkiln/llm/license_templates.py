@@ -41,26 +41,61 @@ _MOZILLA_NOTICE = """
     This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy
     of the MPL was not distributed with this file, You can obtain one at"""
 
+_OLD_MOZILLA_NOTICE = """
+    The contents of this file are subject to the Mozilla Public License Version 1.1 (the
+    "License"); you may not use this file except in compliance with the License. You may obtain a
+    copy of the License at"""
+
 _UNLICENSE_GRANT = """
     This is free and unencumbered software released into the public domain.
     Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software,
     either in source code form or as a compiled binary, for any purpose, commercial or
     non-commercial, and by any means."""
 
+_ZLIB_GRANT = """
+    This software is provided 'as-is', without any express or implied warranty. In no event will
+    the authors be held liable for any damages arising from the use of this software.
+    Permission is granted to anyone to use this software for any purpose, including commercial
+    applications, and to alter it and redistribute it freely, subject to the following
+    restrictions:"""
+
+_FREE_DOCUMENTATION_NOTICE = """
+    Permission is granted to copy, distribute and/or modify this document under the terms of the
+    {name}, Version {version} or any later version published by the Free Software Foundation"""
+
+# The Creative Commons licences by their codes, and the versions that all six have.
+_COMMONS_NAMES = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+_COMMONS_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
 
 def _one_liners(*names: str) -> tuple[str, ...]:
     verbs = ("Licensed", "Released", "Distributed")
     return tuple(f"{verb} under {name}" for name in names for verb in verbs)
 
 
-def _gnu(name: str, version: str, date: str) -> tuple[str, ...]:
+def _gnu(name: str, version: str, date: str, notice: str = _GNU_NOTICE) -> tuple[str, ...]:
     title = f"{name}, Version {version}, {date}"
-    notice = _GNU_NOTICE.format(name=name, version=version)
+    notice = notice.format(name=name, version=version)
     return (title, notice, *_one_liners(f"the {name}, version {version}"))
 
 
-def _creative_commons(code: str, name: str) -> tuple[str, ...]:
-    return _one_liners(f"CC {code} 4.0", f"a Creative Commons {name} 4.0 International License")
+def _free_documentation(version: str, date: str) -> tuple[str, ...]:
+    return _gnu("GNU Free Documentation License", version, date, _FREE_DOCUMENTATION_NOTICE)
+
+
+def _creative_commons(code: str, version: str) -> tuple[str, ...]:
+    name = _COMMONS_NAMES[code]
+    if version < "4.0":
+        name = name.replace("NoDerivatives", "NoDerivs")
+    in_full = f"a Creative Commons {name} {version} {_COMMONS_VERSIONS[version]} License"
+    return _one_liners(f"CC {code} {version}", in_full)
 
 
 TEMPLATES = {
@@ -71,20 +106,28 @@ TEMPLATES = {
         _BSD_CONDITIONS + _BSD_THIRD_CONDITION,
         *_one_liners("the BSD 3-Clause License"),
     ),
-    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
-    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
-    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
-    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
-    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
-    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "BSL-1.0": _one_liners("the Boost Software License, Version 1.0"),
+    **{
+        f"CC-{code}-{version}": _creative_commons(code, version)
+        for code in _COMMONS_NAMES
+        for version in _COMMONS_VERSIONS
+    },
     "CC0-1.0": ("Creative Commons Legal Code CC0 1.0 Universal", *_one_liners("CC0 1.0 Universal")),
+    "EPL-1.0": _one_liners("the Eclipse Public License 1.0"),
+    "EPL-2.0": _one_liners("the Eclipse Public License 2.0"),
+    "GFDL-1.2": _free_documentation("1.2", "November 2002"),
+    "GFDL-1.3": _free_documentation("1.3", "3 November 2008"),
+    "GPL-1.0": _gnu("GNU General Public License", "1", "February 1989"),
     "GPL-2.0": _gnu("GNU General Public License", "2", "June 1991"),
     "GPL-3.0": _gnu("GNU General Public License", "3", "29 June 2007"),
     "ISC": (_ISC_GRANT, *_one_liners("the ISC License")),
+    "LGPL-2.0": _gnu("GNU Library General Public License", "2", "June 1991"),
     "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1", "February 1999"),
     "LGPL-3.0": _gnu("GNU Lesser General Public License", "3", "29 June 2007"),
     "LicenseRef-All-Rights-Reserved": ("All rights reserved",),
     "MIT": (_MIT_GRANT, *_one_liners("the MIT License")),
+    "MPL-1.1": (_OLD_MOZILLA_NOTICE, *_one_liners("the Mozilla Public License, version 1.1")),
     "MPL-2.0": (_MOZILLA_NOTICE, *_one_liners("the Mozilla Public License, version 2.0")),
     "Unlicense": (_UNLICENSE_GRANT,),
+    "Zlib": (_ZLIB_GRANT, *_one_liners("the zlib License")),
 }

@@ -53,6 +53,17 @@ def test_every_wording_is_told_from_its_relatives_inside_prose(spark):
     assert found == [[(name, 1.0)] for name, _ in named]
 
 
+def test_older_versions_are_not_taken_for_the_latest(spark):
+    notices = {
+        "Text is licensed under CC BY-SA 3.0.": "CC-BY-SA-3.0",
+        "Licensed under a Creative Commons Attribution-NoDerivs 2.0 License": "CC-BY-ND-2.0",
+        "GNU GENERAL PUBLIC LICENSE\nVersion 1, February 1989": "GPL-1.0",
+        "GNU LIBRARY GENERAL PUBLIC LICENSE\nVersion 2, June 1991": "LGPL-2.0",
+        "Released under the Mozilla Public License Version 1.1.": "MPL-1.1",
+    }
+    assert [row.license for row in scanned(spark, notices)] == list(notices.values())
+
+
 def test_a_reflowed_and_edited_text_still_matches(spark):
     edited = TEMPLATES["MIT"][0].replace("Software", "Work").replace("\n", "\r\n * ")
     (row,) = scanned(spark, [edited])
