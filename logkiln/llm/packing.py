@@ -3,6 +3,7 @@
 Documents are sorted by the Hilbert key of their projected token counts and laid end to end, and
 that stream is cut into sequences. So a sequence holds related documents, and only the very last
 one is short. Only keys and lengths are sorted; the tokens are shuffled once, to meet their place.
+Until then an id takes only the bytes that the vocabulary needs, which is two up to 65,536 ids.
 """
 
 from collections.abc import Iterator
@@ -10,13 +11,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.llm.arrays import slices
 from logkiln.llm.frames import decodable, quotient, with_position
 from logkiln.llm.hilbert import curve_keys
-from logkiln.llm.tokens import ID_BYTES, NO_IDS, Encoder
+from logkiln.llm.tokens import ID_BYTES, NO_IDS, Encoder, resized
 from logkiln.runtime import written_out
 
 SEQUENCE_TOKENS = 4096
@@ -24,8 +25,7 @@ SEQUENCE_TOKENS = 4096
 _SLICE_BYTES = 8 * 1024 * 1024
 
 
-def _tokenized(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    encode = Encoder(docs.sparkSession, tokenizer_file)
+def _tokenized(docs: DataFrame, encode: Encoder, end_id: int, id_bytes: int) -> DataFrame:
     end = pa.scalar(end_id.to_bytes(ID_BYTES, "little"), pa.large_binary())
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,7 +40,7 @@ def _tokenized(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
                         "doc_id": batch["doc_id"].slice(done, len(texts)),
                         "curve_key": curve_keys(end_to_end, lengths),
                         "doc_tokens": lengths,
-                        "ids": ids.cast(pa.binary()),
+                        "ids": resized(ids, ID_BYTES, id_bytes),
                     }
                 )
                 done += len(texts)
@@ -65,6 +65,14 @@ def _placed(tokenized: DataFrame) -> DataFrame:
     return placed.select("row", "copy", "position")
 
 
+def _widened(ids: Column, id_bytes: int) -> Column:
+    @F.arrow_udf("binary")
+    def full_width_ids(batch: pa.Array) -> pa.Array:
+        return resized(batch, id_bytes, ID_BYTES)
+
+    return ids if id_bytes == ID_BYTES else full_width_ids(ids)
+
+
 def pack(
     docs: DataFrame, tokenizer_file: str, end_id: int, sequence_tokens: int = SEQUENCE_TOKENS
 ) -> DataFrame:
@@ -76,7 +84,9 @@ def pack(
     ``curve_key`` go to the smaller id, with null first. Other columns are ignored, and an empty
     table gives an empty one.
     """
-    tokenized = _tokenized(docs, tokenizer_file, end_id)
+    encode = Encoder(docs.sparkSession, tokenizer_file)
+    id_bytes = np.min_scalar_type(max(encode.greatest_id, end_id)).itemsize
+    tokenized = _tokenized(docs, encode, end_id, id_bytes)
     tokenized = written_out(tokenized.withColumn("row", F.monotonically_increasing_id()))
     begin, end = F.col("position"), F.col("position") + F.col("doc_tokens")
     touched = F.sequence(quotient(begin, sequence_tokens), quotient(end - 1, sequence_tokens))
@@ -86,7 +96,7 @@ def pack(
     piece_begin = F.greatest(begin, sequence_begin)
     start = piece_begin - begin
     length = F.least(end, sequence_begin + sequence_tokens) - piece_begin
-    first_byte, byte_count = (start * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int")
+    first_byte, byte_count = (start * id_bytes + 1).cast("int"), (length * id_bytes).cast("int")
     return pieces.select(
         "doc_id",
         "copy",
@@ -96,7 +106,7 @@ def pack(
         length.alias("length"),
         "sequence_id",
         (piece_begin - sequence_begin).alias("offset"),
-        F.substring("ids", first_byte, byte_count).alias("ids"),
+        _widened(F.substring("ids", first_byte, byte_count), id_bytes).alias("ids"),
     )
 
 

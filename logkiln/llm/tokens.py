@@ -84,6 +84,16 @@ def _word_by_word(memory: SimpleNamespace, texts: pa.Array) -> pa.Array:
     return pc.binary_join(ids, NO_IDS)
 
 
+def resized(ids: pa.Array, old_bytes: int, new_bytes: int) -> pa.Array:
+    """The same ids with another number of bytes each. No value may be null."""
+    ids = ids.cast(pa.large_binary())
+    _, offsets, content = ids.buffers()
+    cuts = np.frombuffer(offsets, np.int64)[ids.offset : ids.offset + len(ids) + 1]
+    values = np.frombuffer(content[cuts[0] : cuts[-1]], f"<u{old_bytes}").astype(f"<u{new_bytes}")
+    buffers = [None, pa.py_buffer((cuts - cuts[0]) // old_bytes * new_bytes), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(ids), buffers).cast(pa.binary())
+
+
 class Encoder:
     """Made once, from a file that only the application's own machine needs; called in tasks."""
 
@@ -91,6 +101,7 @@ class Encoder:
         tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        self.greatest_id = max(tokenizer.get_vocab().values())
         memory, probe = SimpleNamespace(tokenizer=tokenizer), pa.array([_PROBE])
         _forget(memory)
         self.by_word = _word_by_word(memory, probe).equals(_whole_texts(tokenizer, probe))

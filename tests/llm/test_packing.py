@@ -94,3 +94,20 @@ def test_the_last_sequence_is_padded_unless_a_power_of_two(spark, tokenizer_file
     assert [row.lengths for row in rows] == [[8], [8], [words - 15]]
     (expected,) = encoded(tokenizer_file, [text], end=[2] + [7] * padding)
     assert b"".join(row.ids for row in rows) == expected
+
+
+@pytest.mark.parametrize(("end_id", "id_bytes"), [(65_535, 2), (65_536, 4)])
+def test_ids_travel_in_the_bytes_they_need(spark, tokenizer_file, monkeypatch, end_id, id_bytes):
+    stored, written_out = [], packing.written_out
+
+    def noting(rows):
+        stored.append(written_out(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(packing, "written_out", noting)
+    text = f"{corpora.prose(1)} <|endoftext|>"
+    pieces = packing.pack(corpora.frame(spark, corpora.numbered([text])), tokenizer_file, end_id, 7)
+    found = b"".join(row.ids for row in in_stream_order(pieces, 7))
+    assert [found] == encoded(tokenizer_file, [text], end=[end_id])
+    (document,) = stored[0].collect()
+    assert len(document.ids) == id_bytes * document.doc_tokens
