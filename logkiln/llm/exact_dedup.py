@@ -6,25 +6,30 @@ to files in the shared scratch folder and partitioned again with another hash, u
 
 A table folds the copies that it meets into one *leader*, and only leaders go on. The scan does so
 too, so even the largest group of copies reaches its bucket as one record per table, never whole.
+Where copies are only to be dropped, a leader carries the row that stays, and nothing is joined.
 """
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from functools import partial, reduce
+from itertools import count, groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from logkiln.llm.frames import document_key, kept_documents
+from logkiln.llm.frames import Carried, document_key
 from logkiln.runtime import shuffle_partitions, written_out
 
 TABLE_BYTES = 32 * 1024 * 1024
 
 # What a record takes in a table besides its content.
 _RECORD_BYTES = 1024
+# And what a carried row takes for each of its columns, besides the value.
+_COLUMN_BYTES = 512
 _BATCH_BYTES = 4 * 1024 * 1024
 _MIN_BUCKETS_PER_PARTITION = 16
 
@@ -44,6 +49,7 @@ _RECORD = pa.schema(
     }
 )
 _SETTLED = {"content": None, "cost": None}
+_FINDINGS = pa.schema([_RECORD.field("text_sha256"), _RECORD.field("cost")])
 
 
 class ContentTable:
@@ -121,15 +127,34 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
 
 
-def _batches(records: Iterable[dict]) -> Iterator[pa.RecordBatch]:
-    batch, size = [], 0
+def _runs(records: Iterable[dict], size_field: str) -> Iterator[list[dict]]:
+    run, size = [], 0
     for record in records:
-        batch.append(record)
-        size += record["cost"] or _RECORD_BYTES
+        run.append(record)
+        size += record[size_field] or _RECORD_BYTES
         if size >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(batch, _RECORD)
-            batch, size = [], 0
-    yield pa.RecordBatch.from_pylist(batch, _RECORD)
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
+
+
+def _batches(records: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    return (pa.RecordBatch.from_pylist(run, _RECORD) for run in _runs(records, "cost"))
+
+
+def _folded_buckets(records: Iterable[dict], table_bytes: int) -> Iterator[dict]:
+    """Records that haven't been partitioned yet have no ``bucket``, and can't be settled."""
+    for bucket, members in groupby(records, itemgetter("bucket")):
+        yield from _folded(members, table_bytes, whole_bucket=bucket is not None)
+
+
+def _in_buckets(rows: DataFrame, total_bytes: int, depth: int, table_bytes: int) -> DataFrame:
+    """Bring together the rows of each ``bucket``. On average, one fills half a table at most."""
+    evenly_dealt = _MIN_BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    buckets = max(2 * total_bytes // table_bytes, evenly_dealt)
+    rows = rows.withColumn("bucket", F.pmod(F.xxhash64(F.lit(depth), "text_sha256"), buckets))
+    return rows.repartition("bucket").sortWithinPartitions("bucket")
 
 
 def _scanned(docs: DataFrame, table_bytes: int) -> DataFrame:
@@ -141,16 +166,11 @@ def _scanned(docs: DataFrame, table_bytes: int) -> DataFrame:
     return rows.mapInArrow(fold, from_arrow_schema(_RECORD))
 
 
-def _partitioned(leaders: DataFrame, buckets: int, depth: int, table_bytes: int) -> DataFrame:
+def _partitioned(leaders: DataFrame, total_bytes: int, depth: int, table_bytes: int) -> DataFrame:
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batches(
-            record
-            for _, bucket in groupby(_rows(batches), itemgetter("bucket"))
-            for record in _folded(bucket, table_bytes, whole_bucket=True)
-        )
-
-    rows = leaders.withColumn("bucket", F.pmod(F.xxhash64(F.lit(depth), "text_sha256"), buckets))
-    rows = rows.repartition("bucket").sortWithinPartitions("bucket")
+        return _batches(_folded_buckets(_rows(batches), table_bytes))
+
+    rows = _in_buckets(leaders, total_bytes, depth, table_bytes)
     return rows.mapInArrow(fold, from_arrow_schema(_RECORD))
 
 
@@ -161,19 +181,11 @@ def _resolved(records: DataFrame, table_bytes: int, depth: int = 0) -> DataFrame
     is_open = F.col("cost").isNotNull()
     groups = spill.where((F.col("record") == F.col("leader")) & ~is_open).select("leader", *totals)
     if open_bytes := spill.agg(F.sum("cost")).first()[0]:
-        half_full = 2 * open_bytes // table_bytes
-        evenly_dealt = _MIN_BUCKETS_PER_PARTITION * shuffle_partitions(spill.sparkSession)
-        buckets = max(half_full, evenly_dealt)
-        deeper = _partitioned(spill.where(is_open), buckets, depth, table_bytes)
+        deeper = _partitioned(spill.where(is_open), open_bytes, depth, table_bytes)
         groups = groups.union(_resolved(deeper, table_bytes, depth + 1).select("record", *totals))
     return spill.select("record", "key", "text_sha256", "leader").join(groups, "leader")
 
 
-def _verdicts(docs: DataFrame, table_bytes: int) -> DataFrame:
-    resolved = _resolved(_scanned(docs, table_bytes), table_bytes)
-    return resolved.withColumn("kept", F.col("record") == F.col("keep_record"))
-
-
 def exact_copies(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
     """``(doc_id, keep_id, group_size, kept, text_sha256)`` for every row of ``docs``.
 
@@ -182,10 +194,53 @@ def exact_copies(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
     of rows that tie. A text longer than ``table_bytes`` gets a table to itself. Other columns are
     ignored, and an empty table gives an empty one.
     """
-    verdicts = _verdicts(docs, table_bytes)
-    return verdicts.select("key.doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    resolved = _resolved(_scanned(docs, table_bytes), table_bytes)
+    kept = (F.col("record") == F.col("keep_record")).alias("kept")
+    return resolved.select("key.doc_id", "keep_id", "group_size", kept, "text_sha256")
+
+
+def _carrying_records(batches: Iterable[pa.RecordBatch], text_column: str) -> Iterator[dict]:
+    """Records whose ``keep_record`` is the row itself, copied so that its batch can be freed."""
+    numbers = count()
+    for batch in batches:
+        texts = batch[text_column].cast(pa.large_binary())
+        fields = zip(batch["key"].to_pylist(), batch["bucket"].to_pylist(), texts)
+        for index, (key, bucket, text) in enumerate(fields):
+            record = _new_record({"record": next(numbers), "key": key, "text": text.as_py()})
+            row = pa.concat_batches([batch.slice(index, 1)])
+            size = record["cost"] + row.get_total_buffer_size() + _COLUMN_BYTES * row.num_columns
+            yield record | {"keep_record": row, "bucket": bucket, "cost": size, "size": size}
+
+
+def _leading_rows(rows: DataFrame, text_column: str, table_bytes: int) -> DataFrame:
+    """The row that stays for each leader, with its digest and, unless settled, its ``cost``."""
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = _folded_buckets(_carrying_records(batches, text_column), table_bytes)
+        leaders = (record for record in records if record["leader"] == record["record"])
+        for run in _runs(leaders, "size"):
+            batch = pa.concat_batches([leader["keep_record"] for leader in run])
+            for field in _FINDINGS:
+                values = pa.array([leader[field.name] for leader in run], field.type)
+                batch = batch.append_column(field, values)
+            yield batch
+
+    rows = rows.drop(*_FINDINGS.names)
+    return rows.mapInArrow(fold, StructType([*rows.schema, *from_arrow_schema(_FINDINGS)]))
 
 
 def drop_exact_copies(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
     """The rows that ``exact_copies`` keeps, with all their columns unchanged."""
-    return kept_documents(docs, _verdicts(docs, table_bytes))
+    carried, is_open = Carried(docs), F.col("cost").isNotNull()
+    fold = partial(_leading_rows, text_column=carried.aliases["text"], table_bytes=table_bytes)
+    leaders, settled = fold(carried.rows.withColumn("bucket", F.lit(None).cast("long"))), []
+
+    # A table holds each text twice: as it is, and lower-cased.
+    overhead = _RECORD_BYTES + _COLUMN_BYTES * len(leaders.columns)
+    text_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
+    open_bytes = docs.agg(F.sum(2 * text_bytes + overhead)).first()[0] or overhead
+    while open_bytes:
+        spill = written_out(fold(_in_buckets(leaders, open_bytes, len(settled), table_bytes)))
+        settled.append(spill.where(~is_open))
+        leaders, open_bytes = spill.where(is_open), spill.agg(F.sum("cost")).first()[0]
+    return carried.restore(reduce(DataFrame.union, settled))

@@ -27,15 +27,15 @@ class Carried:
     """Documents as ``rows`` with a ``key``, their own columns renamed so that none can clash."""
 
     def __init__(self, docs: DataFrame) -> None:
-        self._aliases = {name: f"carried_{number}" for number, name in enumerate(docs.columns)}
-        self.rows = docs.select(document_key(), "*").toDF("key", *self._aliases.values())
+        self.aliases = {name: f"carried_{number}" for number, name in enumerate(docs.columns)}
+        self.rows = docs.select(document_key(), "*").toDF("key", *self.aliases.values())
 
     def __getitem__(self, name: str) -> Column:
-        return F.col(self._aliases[name])
+        return F.col(self.aliases[name])
 
     def restore(self, rows: DataFrame, **columns: Column) -> DataFrame:
         """The documents' columns under their own names. ``columns`` replace or follow them."""
-        own = [columns.pop(name.lower(), self[name]).alias(name) for name in self._aliases]
+        own = [columns.pop(name.lower(), self[name]).alias(name) for name in self.aliases]
         return rows.select(*own, *(column.alias(name) for name, column in columns.items()))
 
 

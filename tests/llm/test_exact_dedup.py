@@ -2,10 +2,11 @@ import hashlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from logkiln.llm import exact_dedup
 from tests.llm import corpora
-from tests.support import bag
+from tests.support import bag, physical_plan
 
 
 def brute_force(rows):
@@ -63,3 +64,46 @@ def test_dropping_leaves_one_unchanged_row_per_group(unruly):
     verdicts = brute_force(corpora.unruly_documents())
     assert bag(kept, "doc_id") == Counter((doc_id,) for doc_id, _, _, stays, _ in verdicts if stays)
     assert kept.columns == unruly.columns and bag(kept) <= bag(unruly)
+
+
+@pytest.fixture
+def spilled_plans(monkeypatch):
+    plans, written_out = [], exact_dedup.written_out
+
+    def noting(rows):
+        plans.append(physical_plan(rows))
+        return written_out(rows)
+
+    monkeypatch.setattr(exact_dedup, "written_out", noting)
+    return plans
+
+
+def test_dropping_shuffles_once_and_joins_nothing(spark, shop_dir, spilled_plans):
+    kept = exact_dedup.drop_exact_copies(spark.read.parquet(f"{shop_dir}/documents.parquet"))
+    plans = "".join([*spilled_plans, physical_plan(kept)])
+    assert plans.count("Exchange") == 1 and "Join" not in plans
+    verdicts = brute_force(corpora.read(shop_dir))
+    assert bag(kept, "doc_id") == Counter((doc_id,) for doc_id, _, _, stays, _ in verdicts if stays)
+
+
+def test_dropping_partitions_again_until_wide_rows_fit(spark, spilled_plans):
+    rows = corpora.numbered([f"{'tT'[n % 2]}ext {n % 301}" for n in range(900)])
+    docs = corpora.frame(spark, rows).withColumn("page", F.lit("-" * 400_000))
+    kept = exact_dedup.drop_exact_copies(docs, table_bytes=1_000_000)
+    assert bag(kept.drop("page")) == bag(docs.where("doc_id >= 599").drop("page"))
+    assert len(spilled_plans) > 1
+
+
+def test_dropping_carries_columns_of_any_type_and_broken_text(spark):
+    docs = spark.range(4).selectExpr(
+        "cast(id AS int) AS doc_id",
+        # Deliberately corrupted text, made up for the test.
+        "concat(cast(x'ff' AS string), id % 2) AS text",
+        "map('a', array(id, NULL)) AS cost",
+        "timestamp_micros(id) AS seen",
+        "cast(id / 3 AS decimal(30, 20)) AS text_sha256",
+    )
+    kept = exact_dedup.drop_exact_copies(docs)
+    shown = ["hex(text)", "cast(struct(doc_id, cost, seen, text_sha256) AS string)"]
+    assert kept.dtypes == docs.dtypes
+    assert sorted(kept.selectExpr(*shown).collect()) == docs.selectExpr(*shown).collect()[2:]
