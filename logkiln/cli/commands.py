@@ -136,6 +136,12 @@ def _stage(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return warehouse.spark.createDataFrame(verdicts, schemas.GATE_VERDICTS)
 
 
+@_command("stage-streamed", *_RANGE)
+def _stage_streamed(warehouse: Warehouse, args: Arguments) -> None:
+    """Put the rows that the 'stage' stream has parsed into the staging area, without a gate."""
+    logger.info("Staged %d date(s)", len(ingest.stage_streamed(warehouse, args.first, args.last)))
+
+
 @_command("quarantine", *_RANGE)
 def _quarantine(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Store the lines that don't parse, with the reason."""

@@ -1,5 +1,6 @@
 """Taking in lines and staged rows as they arrive: parsing, deduplicating and loading."""
 
+import datetime as dt
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,9 +11,10 @@ from logkiln.functions.clock import HOUR, epoch_seconds, hours_in
 from logkiln.operators import keys, parsing
 from logkiln.operators.quality import split_by_limits
 from logkiln.plans.loading import insert_missing
-from logkiln.runtime import cached, concurrently, use_all_cores
+from logkiln.plans.staging import stage_rows
+from logkiln.runtime import cached, concurrently, periods_in, use_all_cores
 from logkiln.schemas import KEY, PARSED_COLUMNS, STAGED_COLUMNS, STORED_COLUMNS, schema_of
-from logkiln.sources.dated_folders import from_folder_layout, to_folder_layout
+from logkiln.sources.dated_folders import folder_dates, from_folder_layout, to_folder_layout
 from logkiln.sources.tables import PARQUET_OPTIONS, Table, TableSpec
 from logkiln.sources.warehouse import REJECTED_ROWS, UNPARSED_LINES, Warehouse
 from logkiln.streaming.runner import start, start_batches
@@ -58,6 +60,21 @@ def live_staged_rows(warehouse: Warehouse) -> DataFrame:
     return from_folder_layout(reader.parquet(f"{warehouse.location}/{_LIVE_STAGING}"))
 
 
+def stage_streamed(
+    warehouse: Warehouse, first: dt.date = dt.date.min, last: dt.date = dt.date.max
+) -> list[dt.date]:
+    """Hand what ``start_staging`` has committed for a range of dates to the archive and load jobs.
+
+    Each such date replaces what the staging area had for it, and is returned. No gate applies.
+    """
+    if not folder_dates(warehouse.spark, f"{warehouse.location}/{_LIVE_STAGING}"):
+        return []
+    rows = live_staged_rows(warehouse).where(f"log_date BETWEEN DATE '{first}' AND DATE '{last}'")
+    if dates := sorted(periods_in(rows, "log_date")):
+        stage_rows(warehouse, rows, dates)
+    return dates
+
+
 def start_dedup(
     warehouse: Warehouse, staged: DataFrame, interval: str | None = None, horizon: int = HOUR
 ) -> StreamingQuery:

@@ -10,7 +10,7 @@ from logkiln import schemas
 from logkiln.functions.clock import hours_in, within_hours
 from logkiln.operators import marts as batch_marts
 from logkiln.operators import sessions as batch_sessions
-from logkiln.plans import archiving, loading
+from logkiln.plans import archiving, loading, modelling
 from logkiln.runtime import small_frame
 from logkiln.sources.log_files import watch_arrivals, watch_log_folder
 from logkiln.sources.warehouse import REJECTED_ROWS
@@ -88,6 +88,23 @@ def test_files_are_staged_once_across_restarts(spark, warehouse, log_dir):
     assert run() == run() == {(march(9), "/a"): 2, (march(1), "/b"): 1}
 
 
+def test_streamed_rows_reach_the_archive_and_the_marts(spark, warehouse, log_dir):
+    assert ingest.stage_streamed(warehouse) == []
+    write_log(log_dir, "access.log-20260308", [line(at(8), "/a"), GARBAGE])
+    write_log(log_dir, "access.log-20260309", [line(at(9), "/b")])
+    ingest.start_staging(warehouse, watch_log_folder(spark, str(log_dir))).awaitTermination()
+
+    assert ingest.stage_streamed(warehouse, march(9)) == warehouse.staged_dates() == [march(9)]
+    dates = ingest.stage_streamed(warehouse)
+    archiving.archive_days(warehouse, dates)
+    loading.replace_days(warehouse, dates)
+    modelling.build_marts(warehouse)
+
+    archived = archiving.read_archive(warehouse, dates)
+    assert paths(archived) == paths(warehouse.stored_requests()) == ["/a", "/b"]
+    assert_marts_are_current(warehouse)
+
+
 def test_dedup_remembers_one_hour_and_sets_older_rows_aside(warehouse, feed):
     staged = feed(ingest.start_dedup, schemas.STAGED)
     newest, edge = request("newest", at(8, 3, 30)), request("edge", at(8, 2, 30))
