@@ -18,7 +18,7 @@ from logkiln.functions.requests import content_hash
 from logkiln.operators.audit import ARCHIVE
 from logkiln.operators.keys import join_null_safe
 from logkiln.operators.quality import checksum, compare_copies
-from logkiln.runtime import periods_in, uneven_files, written_out
+from logkiln.runtime import periods_in, short_splits, uneven_files, written_out
 from logkiln.schemas import schema_of
 from logkiln.sources.audit_trail import AuditTrail
 from logkiln.sources.dated_folders import (
@@ -58,7 +58,7 @@ def sync_archive(warehouse: Warehouse, dates: Collection[dt.date]) -> None:
     """
     dates = set(warehouse.staged_dates(dates))
     known = archived_dates(warehouse, dates)
-    with uneven_files(warehouse.spark):
+    with uneven_files(warehouse.spark), short_splits(warehouse.spark):
         if known and (in_doubt := _dates_in_doubt(warehouse, known)):
             _update(warehouse, in_doubt)
         if dates - known:

@@ -3,8 +3,10 @@
 import datetime as dt
 import gzip
 import hashlib
+import io
+import re
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import pytest
@@ -118,6 +120,15 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(frame):
+    """Compute a DataFrame, and add up the uncompressed sizes of its shuffles."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        frame.explain("formatted")
+    sizes = re.findall(r"ShuffleQueryStage.*Bytes=([\d.]+) (\w+).*\n.*- Exchange", plan.getvalue())
+    return sum(float(size) * 1024 ** ("B", "KiB", "MiB").index(unit) for size, unit in sizes)
+
+
 class Stopped(Exception):
     """Stands in for whatever ends a job midway."""
 

@@ -122,6 +122,16 @@ def test_a_load_by_file_reaches_both_marts_with_each_key_once(built):
     assert modelling.error_mart(built).count() == 3
 
 
+def test_of_differing_rows_with_one_key_the_marts_take_that_loaded_earliest(built):
+    corrected = request("8", at(8, 2), status=404)
+    first = request("twice", at(9, 0), log_date=march(8))
+    stage(built, [corrected, first, first | {"log_date": march(9), "status": 404}])
+    loading.replace_files(built)
+    modelling.refresh_outdated(built)
+    assert bag(modelling.error_mart(built), "status") == {(500,): 3}
+    assert_marts_are_current(built)
+
+
 def test_folding_merges_case_and_accents_but_nothing_else(spark):
     groups = [["straße", "STRAẞE"], ["Ⅷ", "ⅷ"], ["\u304c", "\u304b\u3099"], ["Café", "cafe\u0301"]]
     groups += [["ΣΟΦΌΣ", "σοφος"], ["a b"], ["a\u00a0b"], ["a-b"], ["ab"], ["ab/"], [""], [None]]

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from logkiln.operators import keys, marts, parsing, sessions
 from logkiln.operators import queries as operators
+from logkiln.plans import loading, modelling
 from logkiln.reports import queries as reports
 from logkiln.runtime import session_settings
 from logkiln.sources import snapshot
-from tests.support import at, bag, physical_plan, request, requests_frame
+from logkiln.sources.tables import Table
+from tests.support import at, bag, physical_plan, request, requests_frame, shuffled_bytes, stage
 
 QUERIES = [
     query
@@ -46,6 +48,36 @@ def test_copies_of_a_line_are_dropped_before_the_shuffle(spark, shop_dir):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_single_rows_reach_the_table_and_the_marts_unshuffled(warehouse, monkeypatch):
+    rows = [request(f"{n}", at(8), path=f"/{n}".ljust(1_000, "x")) for n in range(2_000)]
+    stage(warehouse, rows + rows[:10])
+    insert, shuffled = Table._insert, {}
+
+    def measure_and_insert(table, frame, overwrite):
+        shuffled[table.spec.name] = shuffled_bytes(frame)
+        insert(table, frame, overwrite)
+
+    monkeypatch.setattr(Table, "_insert", measure_and_insert)
+    assert loading.replace_files(warehouse).count() == len(rows)
+    modelling.build_marts(warehouse)
+    assert bag(modelling.hourly_mart(warehouse), "requests") == {(len(rows),): 1}
+    for table in ("requests_by_file", "fct_requests_hourly", "fct_errors_daily"):
+        assert shuffled[table] < 50 * len(rows)
+    assert shuffled["requests_by_file"] > 0
+
+
+@pytest.mark.parametrize("words, least_single", [(1, 0), (16, 1), (2**19, 700)])
+def test_no_repeated_key_passes_for_single_however_full_the_filter(
+    spark, monkeypatch, words, least_single
+):
+    monkeypatch.setattr(keys, "_FILTER_WORDS", words)
+    rows = spark.range(1_300).select("id", F.expr("nullif(id % 1000, 0) AS key"))
+    single, in_doubt = map(bag, keys.split_repeats(rows, ["key"]))
+    assert single + in_doubt == bag(rows)
+    assert {key for _, key in single} <= set(range(300, 1_000))
+    assert len(single) >= least_single
+
+
 def test_cutting_up_floods_changes_no_move(spark, odd_dir):
     flood = [request(f"{n}", at(8, 2, 4, 58 + n % 2), path=f"/{n % 7}") for n in range(2_000)]
     requests = snapshot.requests(spark, odd_dir).union(requests_frame(spark, flood))
